@@ -1,0 +1,39 @@
+"""Distinct counts that are estimated in bounded memory and don't depend on row order.
+
+This is HyperLogLog (Flajolet, Fusy, Gandouet and Meunier) with its registers held as rows. Spark's two
+built-in sketches don't fit: at this precision `approx_count_distinct` needs thousands of buffer
+columns per group, and the estimate of `hll_sketch_agg` changes with the order of its input.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# 2 to this power of registers per group give a standard error of 0.6%.
+REGISTER_BITS = 15
+
+_REGISTERS = 2**REGISTER_BITS
+_BIAS_CORRECTION = 0.7213 / (1 + 1.079 / _REGISTERS)
+
+# Up to this many values per register, the number of unused registers is the better guide.
+_LINEAR_COUNTING_LOAD = 3.5
+
+
+def estimate_distinct(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Per group: the exact `n_rows` and an estimate `n_distinct` of the values of a non-null column."""
+    digest = F.xxhash64(column)
+    register = F.shiftrightunsigned(digest, 64 - REGISTER_BITS)
+    remainder = digest.bitwiseAND(2 ** (64 - REGISTER_BITS) - 1)
+    lowest_set_bit = F.bit_count(remainder.bitwiseXOR(remainder - 1))
+    registers = rows.groupBy(*keys, register.alias("_register")).agg(
+        F.count("*").alias("n_rows"), F.max(lowest_set_bit).alias("_rank")
+    )
+
+    n_unused = _REGISTERS - F.count("*")
+    harmonic = _BIAS_CORRECTION * _REGISTERS**2 / (F.sum(F.pow(0.5, "_rank")) + n_unused)
+    linear = _REGISTERS * F.ln(F.try_divide(F.lit(_REGISTERS), n_unused))
+    estimate = F.when(linear <= _LINEAR_COUNTING_LOAD * _REGISTERS, linear).otherwise(harmonic)
+    return registers.groupBy(*keys).agg(
+        F.sum("n_rows").alias("n_rows"), F.rint(estimate).cast("bigint").alias("n_distinct")
+    )
