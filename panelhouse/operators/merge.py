@@ -48,6 +48,11 @@ def differs_beyond_noise(stored: Column, incoming: Column) -> Column:
     return F.coalesce(F.abs(finite(stored) - incoming) > NOISE * F.abs(incoming), F.lit(True))
 
 
+def highest_id(stored: DataFrame, id_column: str) -> int:
+    """The highest id in use, or 0 for an empty table."""
+    return stored.agg(F.max(id_column)).first()[0] or 0
+
+
 def insert_missing(
     stored: DataFrame, incoming: DataFrame, *, key: Sequence[str], id_column: str, order: Sequence[str]
 ) -> Merge:
@@ -59,8 +64,7 @@ def insert_missing(
     new = incoming.join(stored.select(*key).distinct(), list(key), "left_anti")
     numbered, n_inserted = number_rows(new, order, id_column)
     if n_inserted:
-        highest_id = stored.agg(F.max(id_column)).first()[0] or 0
-        numbered = numbered.withColumn(id_column, F.col(id_column) + (highest_id + 1))
+        numbered = numbered.withColumn(id_column, F.col(id_column) + highest_id(stored, id_column) + 1)
     inserted = numbered.select(*stored.columns, F.lit(INSERT).alias(CHANGE_TYPE))
     return Merge(stored.withColumn(CHANGE_TYPE, F.lit(KEEP)), inserted, n_inserted)
 

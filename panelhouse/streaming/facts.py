@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from panelhouse.functions.periods import UNFINISHED_YEAR
-from panelhouse.operators.merge import INSERT, UPDATE, differs_at_all, is_change
+from panelhouse.operators.merge import INSERT, UPDATE, differs_at_all, highest_id, is_change
 from panelhouse.operators.revisions import CELL, current_cells
 from panelhouse.plans.load.facts import resolve_codes, unresolved_rows, upsert_facts
 from panelhouse.scratch import checkpoint
@@ -19,7 +19,7 @@ def stream_upsert_facts(spark: SparkSession, source_dir: str, warehouse_dir: str
 
     A withdrawn value becomes null, and the unfinished year is left out. Cells whose codes are not
     stored go to the stream's `unresolved` table. Returns all facts, with the `stored_fact_id` of
-    those that were there before this call.
+    those that were there before the stream first started.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     job = StreamJob(warehouse, "upsert_facts")
@@ -27,7 +27,7 @@ def stream_upsert_facts(spark: SparkSession, source_dir: str, warehouse_dir: str
     cells = current_cells(feed).where(F.col("obs_year") != UNFINISHED_YEAR)
     facts = warehouse.table("indicator_facts")
     unresolved = job.table("unresolved", StructType([*cells.schema, StructField("reason", STRING)]), CELL)
-    highest_stored_id = facts.read().agg(F.max("fact_id")).first()[0]
+    highest_stored_id = job.starting_point("highest_fact_id", highest_id(facts.read(), "fact_id"))
 
     def merge_batch(changed_cells: DataFrame, _: int) -> None:
         resolved = resolve_codes(warehouse, checkpoint(changed_cells))
