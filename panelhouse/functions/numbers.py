@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Relative differences up to this size are floating-point noise.
 NOISE = 1e-9
 
+# A distinct-count sketch has 2 to this power of registers, for a standard error of 0.8%.
+SKETCH_BITS = 14
+
 # Optional sign, ASCII digits with an optional point, optional exponent; outer spaces are allowed.
 DECIMAL_PATTERN = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
@@ -49,3 +52,13 @@ def comparable(value: Column | str) -> Column:
 def total(count: str) -> Column:
     """The sum of a count column under the same name, taking null as 0."""
     return F.coalesce(F.sum(count), F.lit(0)).alias(count)
+
+
+def estimate_distinct(value: Column | str) -> Column:
+    """An aggregate that estimates the number of distinct values of a non-null column, in any row order.
+
+    A HyperLogLog sketch that was never merged refines its estimate by the order of its updates. Its
+    union with itself forgets that order. Values are hashed first because the sketch skips empty text.
+    """
+    sketch = F.hll_sketch_agg(F.xxhash64(value), SKETCH_BITS)
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

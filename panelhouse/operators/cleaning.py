@@ -1,20 +1,21 @@
 """The rules that decide which series of an extracted panel are fit to load.
 
 The operators take dense records of `country_code`, `obs_year`, `indicator_code` and `obs_value`:
-exactly one per cell, with null in the gaps. A series therefore has one row per extracted year, which
-bounds the window over it.
+exactly one per cell, with null in the gaps. There may be any number of countries, whereas the
+extraction bounds the years and the indicators.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelhouse.functions.periods import UNFINISHED_YEAR
-from panelhouse.operators.joins import attach
+from panelhouse.operators.reshape import pivot_to_array
 from panelhouse.operators.revisions import SERIES
+from panelhouse.scratch import checkpoint
 
 
 class Override(NamedTuple):
@@ -38,10 +39,10 @@ class CleaningRules:
     def in_scope(self, records: DataFrame) -> DataFrame:
         return records.where(~F.col("obs_year").isin(*self.excluded_years))
 
-    def is_thin(self, n_values: Column) -> Column:
+    def is_thin(self, n_values: Column | int) -> Column | bool:
         return n_values <= self.thin_limit
 
-    def is_sparse(self, n_missing: Column, n_years: Column) -> Column:
+    def is_sparse(self, n_missing: Column, n_years: Column | int) -> Column:
         return n_missing * self.max_missing_share.denominator > n_years * self.max_missing_share.numerator
 
     def override_value(self) -> Column:
@@ -72,42 +73,46 @@ def coverage(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFr
 
 def series_verdicts(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Per series: `n_years`, `n_missing` and the `verdict` that says what `clean` does with it."""
-    sizes = _series_sizes(records, rules).withColumn("n_missing", F.col("n_years") - F.col("n_values"))
+    sizes = checkpoint(_series_sizes(records, rules))
+    totals = sizes.groupBy("indicator_code").sum("n_values").collect()
+    kept_indicators = [code for code, n_values in totals if not rules.is_thin(n_values)]
+    n_missing = F.col("n_years") - F.col("n_values")
     verdict = (
-        F.when(F.col("is_thin"), "thin_indicator")
+        F.when(~F.col("indicator_code").isin(*kept_indicators), "thin_indicator")
         .when(rules.override_value().isNotNull(), "overridden")
-        .when(rules.is_sparse(F.col("n_missing"), F.col("n_years")), "sparse")
-        .when(F.col("n_missing") > 0, "imputed")
+        .when(rules.is_sparse(n_missing, F.col("n_years")), "sparse")
+        .when(n_missing > 0, "imputed")
         .otherwise("complete")
     )
-    judged = attach(sizes, _thinness(records, rules), ["indicator_code"])
-    return judged.select(*SERIES, "n_years", "n_missing", verdict.alias("verdict"))
+    return sizes.select(*SERIES, "n_years", n_missing.alias("n_missing"), verdict.alias("verdict"))
 
 
 def clean(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Drop thin indicators, apply the overrides, drop sparse series and fill gaps with the series mean.
 
     The order matters: an override doesn't count towards its indicator's coverage, but does save its
-    series from being dropped. Means are summed in year order, so a repeated load finds the same values.
+    series from being dropped. A series crosses the shuffle as one row, and its mean is summed in year
+    order, so that a repeated load finds exactly the same values.
     """
-    kept_indicators = _thinness(records, rules).where(~F.col("is_thin"))
-    kept = attach(rules.in_scope(records), kept_indicators, ["indicator_code"], "left_semi")
-    series = (
-        Window.partitionBy(*SERIES)
-        .orderBy("obs_year")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    records = rules.in_scope(records)
+    totals = records.groupBy("indicator_code", "obs_year").agg(F.count("obs_value").alias("n_values"))
+    totals = totals.groupBy("indicator_code").agg(F.sum("n_values"), F.collect_list("obs_year")).collect()
+    kept_indicators = [code for code, n_values, _ in totals if not rules.is_thin(n_values)]
+    years = sorted({year for *_, own_years in totals for year in own_years})
+
+    kept = records.where(F.col("indicator_code").isin(*kept_indicators))
+    overridden = kept.withColumn("obs_value", F.coalesce(rules.override_value(), "obs_value"))
+    n_values = F.col("n_values")
+    total = F.aggregate("cells", F.lit(0.0), lambda so_far, cell: so_far + F.coalesce(cell, F.lit(0.0)))
+    cells = (
+        pivot_to_array(overridden, SERIES, "obs_year", years)
+        .where((n_values > 0) & ~rules.is_sparse(len(years) - n_values, len(years)))
+        .withColumn("mean_value", total / n_values)
+        .select(*SERIES, "mean_value", F.posexplode_outer("cells").alias("position", "obs_value"))
     )
-    described = kept.withColumn("obs_value", F.coalesce(rules.override_value(), "obs_value")).withColumns(
-        {
-            "n_years": F.count("*").over(series),
-            "n_values": F.count("obs_value").over(series),
-            "mean_value": F.avg("obs_value").over(series),
-        }
-    )
-    is_sparse = rules.is_sparse(F.col("n_years") - F.col("n_values"), F.col("n_years"))
-    return described.where(~is_sparse & (F.col("n_values") > 0)).select(
+    return cells.select(
         "country_code",
-        "obs_year",
+        F.lit(years).cast("array<bigint>")[F.col("position")].alias("obs_year"),
         "indicator_code",
         F.coalesce("obs_value", "mean_value").alias("obs_value"),
         F.col("obs_value").isNull().alias("is_imputed"),
@@ -117,8 +122,3 @@ def clean(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame
 def _series_sizes(records: DataFrame, rules: CleaningRules) -> DataFrame:
     by_series = rules.in_scope(records).groupBy(*SERIES)
     return by_series.agg(F.count("*").alias("n_years"), F.count("obs_value").alias("n_values"))
-
-
-def _thinness(records: DataFrame, rules: CleaningRules) -> DataFrame:
-    by_indicator = rules.in_scope(records).groupBy("indicator_code")
-    return by_indicator.agg(rules.is_thin(F.count("obs_value")).alias("is_thin"))

@@ -1,16 +1,21 @@
 """Joins and repartitioning that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from panelhouse.functions.text import translate
 from panelhouse.scratch import checkpoint, measured
 
 BROADCAST_LIMIT_SETTING = "spark.panelhouse.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
+BUCKETS_PER_TASK = 64
+SALTS_PER_SHARE = 16
+
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many `rows` to a `lookup` of scalar columns with few rows per key.
@@ -33,33 +38,35 @@ def join_by_size(
     return salted_join(rows, lookup, keys, how)
 
 
-def total_bytes(rows: DataFrame) -> Column:
-    """An aggregate for the memory that rows of scalar columns take."""
+def total_bytes(rows: DataFrame, where: Column | None = None) -> Column:
+    """An aggregate for the memory that rows of scalar columns take, or those of them that meet `where`."""
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
     lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
-    return F.coalesce(F.sum(sum(lengths, F.lit(8 * (1 + len(rows.columns) + len(texts))))), F.lit(0))
+    row_bytes = sum(lengths, F.lit(8 * (1 + len(rows.columns) + len(texts))))
+    return F.coalesce(F.sum(row_bytes if where is None else F.when(where, row_bytes)), F.lit(0))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join that spreads each key with more than one task's share of `rows` over several tasks.
 
-    Only the lookup rows of such keys are replicated. There are fewer hot keys than tasks, which
-    bounds their broadcast. The salt depends on a row's content and partition but not on row order,
-    so a retried task sends every row to the same place.
+    Hot keys are found by counting rows per hash bucket, which takes a scan of the key columns but next
+    to no shuffle. Only the lookup rows in hot buckets are replicated. The salt depends on a row's content
+    and partition but not on row order, so a retried task sends every row to the same place.
     """
-    keys = list(keys)
-    sizes, totals = measured(checkpoint, rows.groupBy(*keys).count(), n_rows=F.sum("count"))
-    share = max((totals["n_rows"] or 0) / task_count(rows.sparkSession), 1)
-    hot = sizes.where(F.col("count") > share).select(*keys, F.ceil(4 * F.col("count") / share).alias("_salts"))
-    n_salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(F.broadcast(hot), keys, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_salts)
-    )
-    replicated = lookup.join(F.broadcast(hot), keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))
-    )
-    joined = salted.drop("_salts").join(replicated.drop("_salts").hint("merge"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    n_tasks = task_count(rows.sparkSession)
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    bucket = F.pmod(key_hash, F.lit(BUCKETS_PER_TASK * n_tasks))
+    sizes, totals = measured(checkpoint, rows.groupBy(bucket).count(), n_rows=F.sum("count"))
+    share = max((totals["n_rows"] or 0) / n_tasks, 1)
+    fewer_than_tasks = sizes.where(F.col("count") > share).collect()
+    hot = {number: ceil(SALTS_PER_SHARE * size / share) for number, size in fewer_than_tasks}
+    if not hot:
+        return rows.join(lookup.hint("merge"), list(keys), how)
+
+    n_salts = F.coalesce(translate(bucket, hot), F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_salts))
+    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(replicated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

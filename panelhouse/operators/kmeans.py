@@ -22,6 +22,8 @@ MAX_ITERATIONS = 300
 MOVEMENT_TOLERANCE = 1e-4
 # `fit_best` stops when at most this share of the points is nearer to another cluster's mean.
 UNSETTLED_SHARE = 0.005
+# A drawn start is given up if this many more steps like its last would not bring it into the lead.
+PATIENCE = 10
 # Standardized points within this squared distance differ only by floating-point noise.
 SAME_POINT = 1e-24
 
@@ -46,6 +48,10 @@ class Clustering:
     # The sum of the squared distances of all points to their cluster's mean.
     inertia: float
 
+    @property
+    def k(self) -> int:
+        return len(self.centroids)
+
 
 def quantile_starts(points: Points, ks: Iterable[int]) -> dict[int, np.ndarray]:
     """For each k, the middle points of k equal slices along the first coordinate, ties by id."""
@@ -78,11 +84,11 @@ def fit_best(points: Points, ks: Sequence[int], n_starts: int, seed: int) -> dic
     draws = _extend(points, [_matrix(points, [])] * (n_starts - 1), max(ks), seed)
     feasible = sorted({min(k, len(draws[0])) for k in ks} - {0})
     fixed = quantile_starts(points, feasible)
-    starts = [start for k in feasible for start in (fixed[k], *(draw[:k] for draw in draws))]
+    drawn = [draw[:k] for k in feasible for draw in draws]
 
     best: dict[int, Clustering] = {}
-    for clustering in _settle(points, starts, seed):
-        k = len(clustering.centroids)
+    for clustering in _settle(points, list(fixed.values()), drawn, seed):
+        k = clustering.k
         # Starts that reach the same clusters tie but for summation order, which must not pick the winner.
         if k not in best or clustering.inertia < best[k].inertia * (1 - 1e-9) - 1e-12:
             best[k] = clustering
@@ -119,9 +125,11 @@ def _matrix(points: Points, rows: Sequence[Sequence[float]]) -> np.ndarray:
     return np.array(rows, dtype=float).reshape(-1, len(points.columns))
 
 
-def _settle(points: Points, starts: Sequence[np.ndarray], seed: int) -> list[Clustering]:
-    """Iterate all starts together; each drops out once hardly any point would change its cluster."""
-    running = dict(enumerate(starts))
+def _settle(
+    points: Points, fixed: Sequence[np.ndarray], drawn: Sequence[np.ndarray], seed: int
+) -> list[Clustering]:
+    """Iterate all starts together, each until hardly any point would change its cluster."""
+    running = dict(enumerate([*fixed, *drawn]))
     latest: dict[int, Clustering] = {}
     for _ in range(MAX_ITERATIONS):
         if not running:
@@ -129,17 +137,25 @@ def _settle(points: Points, starts: Sequence[np.ndarray], seed: int) -> list[Clu
         earlier = [latest[start].centroids if start in latest else None for start in running]
         outcomes = _lloyd_pass(points, list(running.values()), earlier)
         for start, (clustering, n_moved) in zip(list(running), outcomes):
-            if start in latest and n_moved <= UNSETTLED_SHARE * clustering.sizes.sum():
+            previous = latest.get(start)
+            if previous and n_moved <= UNSETTLED_SHARE * clustering.sizes.sum():
                 del running[start]
+            elif previous and start >= len(fixed) and _is_outrun(previous, clustering, latest.values()):
+                del running[start], latest[start]
             elif clustering.sizes.all():
                 latest[start], running[start] = clustering, clustering.means
             else:
                 latest.pop(start, None)
                 survivors = clustering.means[clustering.sizes > 0]
-                [running[start]] = _extend(points, [survivors], len(clustering.sizes), seed)
+                [running[start]] = _extend(points, [survivors], clustering.k, seed)
     return [latest[start] for start in sorted(latest)]
 
 
+def _is_outrun(previous: Clustering, current: Clustering, rivals: Iterable[Clustering]) -> bool:
+    lead = min(rival.inertia for rival in rivals if rival.k == current.k)
+    return current.inertia - PATIENCE * (previous.inertia - current.inertia) > lead
+
+
 def _lloyd_pass(
     points: Points, models: Sequence[np.ndarray], earlier_models: Sequence[np.ndarray | None]
 ) -> list[tuple[Clustering, int]]:

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelhouse.functions.numbers import NOISE, finite
+from panelhouse.operators.joins import join_by_size, total_bytes
 from panelhouse.operators.numbering import number_rows
+from panelhouse.scratch import checkpoint, counted, measured
 
 CHANGE_TYPE = "change_type"
 INSERT, UPDATE, DELETE, KEEP = "insert", "update", "delete", "keep"
@@ -61,12 +63,9 @@ def insert_missing(
     New rows get consecutive ids above the highest stored one, in `order`. Incoming keys must be
     unique; stored keys may repeat any number of times.
     """
-    new = incoming.join(stored.select(*key).distinct(), list(key), "left_anti")
-    numbered, n_inserted = number_rows(new, order, id_column)
-    if n_inserted:
-        numbered = numbered.withColumn(id_column, F.col(id_column) + highest_id(stored, id_column) + 1)
-    inserted = numbered.select(*stored.columns, F.lit(INSERT).alias(CHANGE_TYPE))
-    return Merge(stored.withColumn(CHANGE_TYPE, F.lit(KEEP)), inserted, n_inserted)
+    new, n_new = counted(incoming.join(stored.select(*key).distinct(), list(key), "left_anti"))
+    inserted = _with_new_ids(stored, new, n_new, id_column, order)
+    return Merge(stored.withColumn(CHANGE_TYPE, F.lit(KEEP)), inserted, n_new)
 
 
 def upsert(
@@ -81,22 +80,38 @@ def upsert(
 ) -> Merge:
     """Like `insert_missing`, and every stored row takes its key's `update` columns if any differs.
 
-    Ids and all other columns survive an update. Two one-sided joins stand in for a full outer join,
-    which Spark could neither broadcast nor split on a hot key.
+    Ids and all other columns survive an update. Only one join sees both tables in full, and the stored
+    side enters it with one row per key. It leaves the incoming rows that may change something; these
+    are then numbered or, if they are few enough, broadcast over the stored rows.
     """
-    offers = incoming.select(*key, F.struct(*update).alias("_offer"))
-    offered = {name: F.col("_offer")[name] for name in update}
-    any_differs = reduce(or_, (differs(F.col(name), value) for name, value in offered.items()))
-    change_type = F.when(F.col("_offer").isNotNull() & any_differs, UPDATE).otherwise(KEEP)
-    taken = {name: F.when(is_change(UPDATE), value).otherwise(F.col(name)) for name, value in offered.items()}
+
+    def any_differs(stored_values: Column, offer: Column) -> Column:
+        return reduce(or_, (differs(stored_values[name], offer[name]) for name in update))
+
+    values = F.struct(*update)
+    is_new = F.col("_copies").isNull()
+    per_key = stored.groupBy(*key).agg(
+        F.count("*").alias("_copies"), F.struct(*(F.first(name).alias(name) for name in update)).alias("_first")
+    )
+    delta, size = measured(
+        checkpoint,
+        incoming.join(per_key, list(key), "left")
+        .where(is_new | (F.col("_copies") > 1) | any_differs(F.col("_first"), values))
+        .drop("_first"),
+        n_new=F.count_if(is_new),
+        offer_bytes=total_bytes(incoming.select(*key, *update), where=~is_new),
+    )
+
+    offer = F.col("_offer")
+    offers = delta.where(~is_new).select(*key, values.alias("_offer"))
     updated = (
-        stored.join(offers, list(key), "left")
-        .withColumn(CHANGE_TYPE, change_type)
-        .withColumns(taken)
+        join_by_size(stored, offers, key, size["offer_bytes"], "left")
+        .withColumn(CHANGE_TYPE, F.when(offer.isNotNull() & any_differs(values, offer), UPDATE).otherwise(KEEP))
+        .withColumns({name: F.when(is_change(UPDATE), offer[name]).otherwise(F.col(name)) for name in update})
         .select(*stored.columns, CHANGE_TYPE)
     )
-    added = insert_missing(stored, incoming, key=key, id_column=id_column, order=order)
-    return Merge(updated, added.inserted, added.n_inserted)
+    inserted = _with_new_ids(stored, delta.where(is_new), size["n_new"], id_column, order)
+    return Merge(updated, inserted, size["n_new"])
 
 
 def sync_links(stored: DataFrame, wanted: DataFrame, scope: DataFrame) -> DataFrame:
@@ -116,3 +131,11 @@ def sync_links(stored: DataFrame, wanted: DataFrame, scope: DataFrame) -> DataFr
         F.when(~F.col("_stored"), INSERT).when(F.col("_in_scope") & ~F.col("_wanted"), DELETE).otherwise(KEEP)
     )
     return links.select(*stored.columns, change_type.alias(CHANGE_TYPE))
+
+
+def _with_new_ids(stored: DataFrame, new: DataFrame, n_new: int, id_column: str, order: Sequence[str]) -> DataFrame:
+    if not n_new:
+        return stored.limit(0).withColumn(CHANGE_TYPE, F.lit(INSERT))
+    numbered, _ = number_rows(new, order, id_column)
+    numbered = numbered.withColumn(id_column, F.col(id_column) + (highest_id(stored, id_column) + 1))
+    return numbered.select(*stored.columns, F.lit(INSERT).alias(CHANGE_TYPE))

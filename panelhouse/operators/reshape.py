@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from panelhouse.functions.periods import label_year, year_label
 from panelhouse.operators.joins import spread
@@ -37,7 +38,9 @@ class WidePanel:
     @classmethod
     def from_columns(cls, columns: DataFrame, indicators: Sequence[str]) -> "WidePanel":
         """Take the two key columns and one column per indicator, by position."""
-        return cls(_pack_cells(columns, WIDE_KEYS), indicators)
+        names = [f"_{position}" for position in range(len(indicators))]
+        cells = F.array(*names).cast("array<double>").alias("cells")
+        return cls(columns.toDF(*WIDE_KEYS, *names).select(*WIDE_KEYS, cells), indicators)
 
     def to_records(self) -> DataFrame:
         """One record per country, year and indicator. Gaps keep their record."""
@@ -51,24 +54,39 @@ class WidePanel:
 
 
 def dense_panel(cells: DataFrame, countries: DataFrame, indicators: Sequence[str], n_years: int) -> WidePanel:
-    """Lay unique cells out on a grid of all `countries` and the latest `n_years` that have a value."""
+    """Lay unique cells out on a grid of all `countries` and the latest `n_years` that have a value.
+
+    Cells are shuffled while they are still narrow, and only then pivoted. All rows of a country end up in
+    one partition, so that later work per series combines fully before it shuffles.
+    """
     keys = ["country_code", "obs_year"]
     reported = cells.where(F.col("obs_value").isNotNull() & F.col("indicator_code").isin(*indicators))
-    pivoted = reported.groupBy(*keys).pivot("indicator_code", list(indicators) or [""]).agg(F.max("obs_value"))
-    filled = _pack_cells(pivoted, keys).join(countries, "country_code", "left_semi")
+    pivoted = pivot_to_array(spread(reported, "country_code"), keys, "indicator_code", indicators)
+    filled = pivoted.drop("n_values").join(countries, "country_code")
     filled, seen = measured(checkpoint, filled, years=F.collect_set("obs_year"))
 
-    years = F.lit(sorted(seen["years"])[-n_years:]).cast("array<bigint>")
-    grid = spread(countries.select("country_code", F.explode(years).alias("obs_year")), *keys)
+    years = sorted(seen["years"])[-n_years:]
+    blanks = countries.withColumn("obs_year", F.explode(F.lit(years).cast("array<bigint>")))
+    grid = filled.where(F.col("obs_year").isin(*years)).unionByName(blanks, allowMissingColumns=True)
     no_cells = F.array_repeat(F.lit(None).cast("double"), len(indicators))
-    rows = grid.join(filled.hint("merge"), keys, "left").select(
-        "country_code",
-        year_label(F.col("obs_year")).alias("period_label"),
-        F.coalesce("cells", no_cells).alias("cells"),
+    rows = (
+        spread(grid, "country_code")
+        .groupBy(*keys)
+        .agg(F.coalesce(F.first("cells", ignorenulls=True), no_cells).alias("cells"))
+        .select("country_code", year_label(F.col("obs_year")).alias("period_label"), "cells")
     )
     return WidePanel(rows, indicators)
 
 
-def _pack_cells(columns: DataFrame, keys: Sequence[str]) -> DataFrame:
-    cells = [f"_{position}" for position in range(len(columns.columns) - len(keys))]
-    return columns.toDF(*keys, *cells).select(*keys, F.array(*cells).cast("array<double>").alias("cells"))
+def pivot_to_array(cells: DataFrame, keys: Sequence[str], column: str, labels: Sequence) -> DataFrame:
+    """Per key, the `obs_value` for each of the `labels` of `column` as the array `cells`, and `n_values`.
+
+    Unlike Spark's `pivot`, which aggregates twice, this combines a key's cells before any shuffle.
+    """
+    known = F.lit(list(labels)).cast(ArrayType(cells.schema[column].dataType))
+    slots = ", ".join(f"max(obs_value) FILTER (WHERE _slot = {slot + 1})" for slot in range(len(labels)))
+    return (
+        cells.withColumn("_slot", F.array_position(known, F.col(column)))
+        .groupBy(*keys)
+        .agg(F.expr(f"CAST(array({slots}) AS array<double>) AS cells"), F.count("obs_value").alias("n_values"))
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panelhouse.errors import UnresolvedCodesError
 from panelhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, clean
-from panelhouse.operators.joins import attach, lowest_ids
+from panelhouse.operators.joins import lowest_ids
 from panelhouse.operators.merge import Comparison, Merge, differs_beyond_noise, upsert
 from panelhouse.plans.load.indicators import indicator_ids
 from panelhouse.plans.load.panel import RECORD_SCHEMA, RECORDS_FILE, write_panel_records, write_wide_panel
@@ -49,11 +49,14 @@ def merge_facts(warehouse: Warehouse, rules: CleaningRules = DEFAULT_RULES, stri
     return write_merged(table, upsert_facts(table.read(), incoming, differs_beyond_noise), totals["n_read"])
 
 
-def resolve_codes(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """Add the `country_id` and `indicator_id` of each row's codes; null where a code is not stored."""
+def resolve_codes(warehouse: Warehouse, cells: DataFrame) -> DataFrame:
+    """Add the `country_id` and `indicator_id` of each cell's codes; null where a code is not stored.
+
+    Cells are unique, so a country that floods the feed has no more of them than any other.
+    """
     country_ids = lowest_ids(warehouse.read("dim_country"), "country_code", "country_id")
-    with_country = attach(rows, country_ids, ["country_code"], "left")
-    return attach(with_country, indicator_ids(warehouse), ["indicator_code"], "left")
+    with_indicator = cells.join(indicator_ids(warehouse), "indicator_code", "left")
+    return with_indicator.join(country_ids, "country_code", "left")
 
 
 def unresolved_reason() -> Column:

@@ -9,8 +9,8 @@ from panelhouse.operators.joins import lowest_ids
 from panelhouse.operators.merge import DELETE, INSERT, insert_missing, is_change, sync_links, upsert
 from panelhouse.operators.validation import split_valid
 from panelhouse.plans.load.parameters import listed_codes
-from panelhouse.plans.steps import Outcome, append_inserts, counted, screen, step, write_merged
-from panelhouse.scratch import checkpoint, measured
+from panelhouse.plans.steps import Outcome, append_inserts, screen, step, write_merged
+from panelhouse.scratch import checkpoint, counted, measured
 from panelhouse.sources.audit import RowCounts
 from panelhouse.sources.schemas import INDICATOR_LIMITS, TOPIC_LIMITS
 from panelhouse.sources.warehouse import Warehouse
@@ -74,7 +74,7 @@ def merge_indicators(warehouse: Warehouse) -> Outcome:
     table = warehouse.table("dim_indicator")
     merge = upsert(
         table.read(),
-        checkpoint(valid.join(indicator_ids(warehouse), "indicator_code", "left")),
+        valid.join(indicator_ids(warehouse), "indicator_code", "left"),
         key=["indicator_id"],
         id_column="indicator_id",
         order=["first_line_id"],

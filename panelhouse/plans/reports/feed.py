@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelhouse.functions.numbers import is_finite
+from panelhouse.functions.numbers import estimate_distinct, is_finite
 from panelhouse.functions.text import folder_name, short_name
-from panelhouse.operators.cardinality import estimate_distinct
 from panelhouse.operators.quantiles import QUARTILES
 from panelhouse.operators.ranking import value_counts
 from panelhouse.operators.revisions import current_cells, yearly_observations
@@ -106,6 +105,9 @@ def approx_reporting_countries(
 ) -> DataFrame:
     """Estimate how many countries have ever reported a value of each indicator for each year."""
     observations = Warehouse(spark, source_dir, warehouse_dir).read("observations")
-    reports = yearly_observations(observations).where(F.col("obs_value").isNotNull())
-    counts = estimate_distinct(reports, ["indicator_code", "obs_year"], "country_code")
-    return counts.withColumnRenamed("n_distinct", "n_countries")
+    return (
+        yearly_observations(observations)
+        .where(F.col("obs_value").isNotNull())
+        .groupBy("indicator_code", "obs_year")
+        .agg(F.count("*").alias("n_rows"), estimate_distinct("country_code").alias("n_countries"))
+    )

@@ -8,7 +8,8 @@ from panelhouse.operators.joins import find_ids
 from panelhouse.operators.merge import insert_missing
 from panelhouse.plans.segments.features import FEATURES, POPULATION_SHARES, REPORTED_FEATURES
 from panelhouse.plans.segments.model import N_SEGMENTS, SEED, Segmentation, most_promising
-from panelhouse.plans.steps import Outcome, append_inserts, counted, step
+from panelhouse.plans.steps import Outcome, append_inserts, step
+from panelhouse.scratch import counted
 from panelhouse.sources.audit import RowCounts
 from panelhouse.sources.literals import literal_rows
 from panelhouse.sources.warehouse import Warehouse

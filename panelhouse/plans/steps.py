@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelhouse.operators.merge import UPDATE, Merge, is_change
 from panelhouse.operators.validation import FieldLimits, split_valid
-from panelhouse.scratch import checkpoint, measured
+from panelhouse.scratch import counted, measured
 from panelhouse.sources.audit import RowCounts
 from panelhouse.sources.tables import Table
 from panelhouse.sources.warehouse import Warehouse
@@ -47,12 +47,6 @@ def step(name: str, target_table: str | None = None) -> Callable[[Callable[...,
     return partial(Step, name, target_table)
 
 
-def counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint rows that a step reads several times, and count them on the way."""
-    rows, totals = measured(checkpoint, rows, n_rows=F.count("*"))
-    return rows, totals["n_rows"]
-
-
 def screen(warehouse: Warehouse, name: str, rows: DataFrame, limits: FieldLimits) -> tuple[DataFrame, int]:
     """Set aside the rows that break `limits`. Returns the others and the number of rows read."""
     rows, n_read = counted(rows)

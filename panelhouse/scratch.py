@@ -11,6 +11,7 @@ from typing import Any, TypeVar
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -54,6 +55,12 @@ def measured(
     return result, observation.get
 
 
+def counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint `rows` and count them on the way."""
+    rows, totals = measured(checkpoint, rows, n_rows=F.count("*"))
+    return rows, totals["n_rows"]
+
+
 def _temporary_folder(master: str) -> str:
     if not re.fullmatch(r"local(\[.*\])?", master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")

@@ -30,7 +30,7 @@ def stream_upsert_facts(spark: SparkSession, source_dir: str, warehouse_dir: str
     highest_stored_id = job.starting_point("highest_fact_id", highest_id(facts.read(), "fact_id"))
 
     def merge_batch(changed_cells: DataFrame, _: int) -> None:
-        resolved = resolve_codes(warehouse, checkpoint(changed_cells))
+        resolved = checkpoint(resolve_codes(warehouse, changed_cells))
         unresolved.upsert(unresolved_rows(resolved))
         merge = upsert_facts(facts.read(), resolved, differs_at_all)
         facts.upsert(merge.rows.where(is_change(INSERT, UPDATE)))

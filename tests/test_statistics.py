@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from panelhouse import jobs
 from panelhouse.errors import InputError
+from panelhouse.functions.numbers import estimate_distinct
 from panelhouse.operators import correlation, distributions
-from panelhouse.operators.cardinality import estimate_distinct
 from panelhouse.operators.quantiles import exact_quantiles
 from panelhouse.operators.scaling import Scaler
 from tests.comparison import assert_rows, assert_same_table
@@ -119,10 +119,10 @@ def test_distinct_estimates_are_close_at_every_size_and_ignore_order_and_copies(
     sizes = [1, 2, 40, 1000, 30_000, 110_000, 125_000, 600_000]
     rows = spark.range(1).select(F.explode(F.lit(sizes)).alias("size")).repartition(8)
     rows = rows.select("size", F.explode(F.sequence(F.lit(1), "size").cast("array<string>")).alias("code"))
-    once = estimate_distinct(rows, ["size"], "code").collect()
-    assert all(n_rows == size and abs(estimate - size) <= 0.025 * size for size, n_rows, estimate in once)
-    twice = estimate_distinct(rows.union(rows).orderBy(F.reverse("code")), ["size"], "code")
-    assert_rows(twice, [(size, 2 * size, estimate) for size, _, estimate in once])
+    once = rows.groupBy("size").agg(estimate_distinct("code")).collect()
+    assert all(abs(estimate - size) <= 0.025 * size for size, estimate in once)
+    twice = rows.union(rows).repartition(5, "code").groupBy("size").agg(estimate_distinct("code"))
+    assert_rows(twice, once)
 
 
 def test_approximate_quartiles_are_within_a_thousandth_of_their_rank(spark, source):
