@@ -58,6 +58,7 @@ from panelhouse.plans.segments.clusters import (
     cluster_histograms,
     cluster_profiles,
     kmeans_fixed_start,
+    segment_members,
     silhouette_estimate,
 )
 from panelhouse.plans.segments.curves import elbow_curve, silhouette_curve
@@ -69,19 +70,25 @@ from panelhouse.plans.segments.features import (
 )
 from panelhouse.plans.segments.labels import label_profitable_countries, reset_profitable_labels
 from panelhouse.plans.segments.publish import register_derived_indicators, segment_countries, segment_envelope
+from panelhouse.plans.sheets.insights import (
+    extreme_gdp_years,
+    prepared_sheet_histograms,
+    prepared_sheet_summary,
+    sheet_continent_means,
+    top_countries_recent,
+)
 from panelhouse.plans.sheets.merged import (
     life_correlations,
     merge_prepared_sheets,
     merged_country_means,
     merged_sheets_to_records,
+    merged_year_coverage,
 )
 from panelhouse.plans.sheets.prepared import (
-    extreme_gdp_years,
     prepare_gdp_sheet,
     prepare_growth_sheet,
     prepare_life_sheet,
     prepare_population_sheets,
-    top_countries_recent,
 )
 from panelhouse.plans.sheets.quality import (
     sheet_country_names,
@@ -92,7 +99,13 @@ from panelhouse.plans.sheets.quality import (
     sheet_year_summary,
 )
 from panelhouse.plans.sheets.records import sheet_to_records
-from panelhouse.plans.sheets.topics import stack_topic_sheets, top_countries_per_indicator
+from panelhouse.plans.sheets.topics import (
+    stack_topic_sheets,
+    top_countries_per_indicator,
+    topic_box_stats,
+    topic_correlation_matrix,
+    topic_summary,
+)
 from panelhouse.streaming.audit import stream_audit_steps
 from panelhouse.streaming.facts import stream_upsert_facts
 from panelhouse.streaming.kpis import stream_annual_kpis
@@ -155,12 +168,15 @@ __all__ = [
     "merge_prepared_sheets",
     "merged_country_means",
     "merged_sheets_to_records",
+    "merged_year_coverage",
     "orphan_codes",
     "population_ratios",
     "prepare_gdp_sheet",
     "prepare_growth_sheet",
     "prepare_life_sheet",
     "prepare_population_sheets",
+    "prepared_sheet_histograms",
+    "prepared_sheet_summary",
     "rebuild_warehouse",
     "register_derived_indicators",
     "reset_profitable_labels",
@@ -168,7 +184,9 @@ __all__ = [
     "schema_violations",
     "segment_countries",
     "segment_envelope",
+    "segment_members",
     "segmentation_run",
+    "sheet_continent_means",
     "sheet_country_names",
     "sheet_duplicate_rows",
     "sheet_incomplete_rows",
@@ -191,6 +209,9 @@ __all__ = [
     "sync_indicator_categories",
     "top_countries_per_indicator",
     "top_countries_recent",
+    "topic_box_stats",
+    "topic_correlation_matrix",
+    "topic_summary",
     "warehouse_load_run",
     "wide_panel_to_records",
 ]

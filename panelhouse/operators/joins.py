@@ -32,12 +32,16 @@ def join_by_size(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_bytes: int, how: str = "inner"
 ) -> DataFrame:
     """Like `attach`, for a lookup that has already been measured with `total_bytes`."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if lookup_bytes <= limit:
+    if lookup_bytes <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most memory that the rows of a broadcast lookup may take."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def total_bytes(rows: DataFrame, where: Column | None = None) -> Column:
     """An aggregate for the memory that rows of scalar columns take, or those of them that meet `where`."""
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]

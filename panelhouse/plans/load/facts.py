@@ -55,8 +55,8 @@ def resolve_codes(warehouse: Warehouse, cells: DataFrame) -> DataFrame:
     Cells are unique, so a country that floods the feed has no more of them than any other.
     """
     country_ids = lowest_ids(warehouse.read("dim_country"), "country_code", "country_id")
-    with_indicator = cells.join(indicator_ids(warehouse), "indicator_code", "left")
-    return with_indicator.join(country_ids, "country_code", "left")
+    indicators = warehouse.lookup("dim_indicator", indicator_ids)
+    return cells.join(indicators, "indicator_code", "left").join(country_ids, "country_code", "left")
 
 
 def unresolved_reason() -> Column:

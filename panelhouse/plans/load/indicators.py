@@ -72,9 +72,10 @@ def merge_indicators(warehouse: Warehouse) -> Outcome:
     described = _listed_indicators(warehouse).join(descriptions, "indicator_code", "left")
     valid, n_read = screen(warehouse, "indicators", described, INDICATOR_LIMITS)
     table = warehouse.table("dim_indicator")
+    stored = table.read()
     merge = upsert(
-        table.read(),
-        valid.join(indicator_ids(warehouse), "indicator_code", "left"),
+        stored,
+        valid.join(indicator_ids(stored), "indicator_code", "left"),
         key=["indicator_id"],
         id_column="indicator_id",
         order=["first_line_id"],
@@ -85,7 +86,8 @@ def merge_indicators(warehouse: Warehouse) -> Outcome:
 
 @step("load_indicators", "indicator_category")
 def link_categories(warehouse: Warehouse) -> Outcome:
-    in_scope = indicator_ids(warehouse).join(_listed_indicators(warehouse), "indicator_code", "left_semi")
+    stored = indicator_ids(warehouse.read("dim_indicator"))
+    in_scope = stored.join(_listed_indicators(warehouse), "indicator_code", "left_semi")
     wanted = (
         _topics(warehouse.read("indicator_catalog"))
         .join(in_scope, "indicator_code")
@@ -104,9 +106,9 @@ def link_categories(warehouse: Warehouse) -> Outcome:
     return Outcome(links, RowCounts(**counts))
 
 
-def indicator_ids(warehouse: Warehouse) -> DataFrame:
+def indicator_ids(indicators: DataFrame) -> DataFrame:
     """The id that each stored indicator code resolves to."""
-    return lowest_ids(warehouse.read("dim_indicator"), "indicator_code", "indicator_id")
+    return lowest_ids(indicators, "indicator_code", "indicator_id")
 
 
 def _listed_indicators(warehouse: Warehouse) -> DataFrame:

@@ -72,8 +72,8 @@ def facts_by_category(spark: SparkSession, source_dir: str, warehouse_dir: str |
     return (
         warehouse.read("indicator_facts")
         .join(_indicator_names(warehouse), "indicator_id")
-        .join(warehouse.read("indicator_category"), "indicator_id")
-        .join(warehouse.read("dim_category"), "category_id")
+        .join(warehouse.lookup("indicator_category"), "indicator_id")
+        .join(warehouse.lookup("dim_category"), "category_id")
         .select("country_id", "obs_year", "obs_value", "indicator_id", "indicator_name", "category_name")
     )
 
@@ -111,8 +111,8 @@ def _compare_series(warehouse: Warehouse, block_size: int) -> DataFrame:
 
 
 def _indicator_names(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read("dim_indicator").select("indicator_id", F.col("description").alias("indicator_name"))
+    return warehouse.lookup("dim_indicator").select("indicator_id", F.col("description").alias("indicator_name"))
 
 
 def _class_names(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read("dim_class").select("class_id", F.col("description").alias("class_name"))
+    return warehouse.lookup("dim_class").select("class_id", F.col("description").alias("class_name"))

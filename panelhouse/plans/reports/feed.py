@@ -15,6 +15,8 @@ from panelhouse.sources.warehouse import Warehouse
 # An estimated quantile is off by at most one part in this many ranks.
 QUANTILE_ACCURACY = 5000
 
+WRITERS_PER_INDICATOR = 8
+
 
 def current_observations(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Collapse the feed's revisions and redeliveries to one current row per cell, and count its versions."""
@@ -59,13 +61,18 @@ def split_by_indicator(spark: SparkSession, source_dir: str, warehouse_dir: str
     """Store the feed as one Parquet folder per indicator, and report what each reads back with.
 
     The folders are `feed_by_indicator/indicator=<code>`. Their files keep all columns, so one can be
-    read on its own. Rebalancing shares a large indicator between tasks and keeps small ones in one file.
+    read on its own. Every indicator is shared between a few tasks, and a large one between as many as it
+    takes to keep the files even.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     code = F.col("indicator_code")
     observations = warehouse.read("observations").where(code != "")
     path = f"{warehouse.folder}/feed_by_indicator"
-    balanced = observations.hint("rebalance", code).withColumn("indicator", folder_name(code))
+    balanced = (
+        observations.withColumn("salt", F.spark_partition_id() % WRITERS_PER_INDICATOR)
+        .hint("rebalance", "indicator_code", "salt")
+        .select(*observations.columns, folder_name(code).alias("indicator"))
+    )
     writer = balanced.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy="indicator")
 

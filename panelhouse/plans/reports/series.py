@@ -77,7 +77,7 @@ def indicators_per_country(spark: SparkSession, source_dir: str, warehouse_dir:
         warehouse.read("indicator_facts")
         .select("country_id", "indicator_id")
         .distinct()
-        .join(warehouse.read("dim_indicator"), "indicator_id")
+        .join(warehouse.lookup("dim_indicator"), "indicator_id")
         .groupBy("country_id")
         .agg(F.sort_array(F.collect_set("indicator_code")).alias("codes"))
     )
@@ -95,4 +95,8 @@ def indicators_per_country(spark: SparkSession, source_dir: str, warehouse_dir:
 
 def _indicator_facts(warehouse: Warehouse, indicator_code: str) -> DataFrame:
     indicators = warehouse.read("dim_indicator").where(F.col("indicator_code") == indicator_code)
-    return warehouse.read("indicator_facts").join(indicators.drop("description"), "indicator_id")
+    # A join alone would read every fact; a range of ids lets the scan skip other indicators' row groups.
+    id_range = indicators.agg(F.min("indicator_id"), F.max("indicator_id")).first()
+    facts = warehouse.read("indicator_facts").where(F.col("indicator_id").between(*id_range))
+    coded = facts.join(warehouse.lookup("dim_indicator"), "indicator_id").drop("description")
+    return coded.where(F.col("indicator_code") == indicator_code)

@@ -116,7 +116,7 @@ def rebuild_warehouse(
     warehouse_load_run(spark, source_dir, warehouse.folder, rules=rules, resume=False)
     return (
         warehouse.read("indicator_facts")
-        .join(warehouse.read("dim_indicator"), "indicator_id")
+        .join(warehouse.lookup("dim_indicator"), "indicator_id")
         .join(warehouse.read("dim_country"), "country_id")
         .select("fact_id", "country_id", "country_code", "indicator_id", "indicator_code", "obs_year", "obs_value")
     )

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelhouse.functions.continents import english_name
 from panelhouse.operators.distributions import DEFAULT_BINS, box_stats, histogram
 from panelhouse.operators.silhouette import cluster_silhouettes
-from panelhouse.plans.segments.features import yearly_features
+from panelhouse.plans.segments.features import FEATURES, yearly_features
 from panelhouse.plans.segments.model import N_SEGMENTS, PROMISE_FEATURES, Segmentation, most_promising
 from panelhouse.scratch import checkpoint
 from panelhouse.sources.literals import literal_rows
@@ -33,6 +34,17 @@ def cluster_profiles(
     return profiles.withColumn("is_selected", F.col("cluster_no").eqNullSafe(most_promising(profiles)))
 
 
+def segment_members(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, k: int = N_SEGMENTS
+) -> DataFrame:
+    """List the countries by name and continent with their segment and unscaled features, for a scatter plot."""
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    names = warehouse.read("dim_country").select("country_id", "country_name")
+    members = Segmentation.from_fixed_start(warehouse, k).members().join(names, "country_id")
+    continent = english_name(F.col("continent_no")).alias("continent")
+    return members.select("country_id", "country_name", continent, "cluster_no", *FEATURES)
+
+
 def cluster_box_stats(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, k: int = N_SEGMENTS
 ) -> DataFrame:

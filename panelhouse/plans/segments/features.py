@@ -107,7 +107,7 @@ def named_facts(warehouse: Warehouse) -> DataFrame:
     countries = _placed_countries(warehouse).select(
         "country_id", "country_name", spanish_name(F.col("continent_no")).alias("continent")
     )
-    facts = warehouse.read("indicator_facts").join(warehouse.read("dim_indicator"), "indicator_id")
+    facts = warehouse.read("indicator_facts").join(warehouse.lookup("dim_indicator"), "indicator_id")
     return attach(facts, countries, ["country_id"]).select(
         "country_name",
         "continent",
@@ -133,7 +133,7 @@ def _placed_countries(warehouse: Warehouse) -> DataFrame:
 
 def _coded_values(warehouse: Warehouse) -> DataFrame:
     facts = warehouse.read("indicator_facts").where(F.col("obs_year").isNotNull() & is_finite("obs_value"))
-    return facts.join(warehouse.read("dim_indicator"), "indicator_id")
+    return facts.join(warehouse.lookup("dim_indicator"), "indicator_id")
 
 
 def _mean_per_country_year(values: DataFrame, codes: Mapping[str, str]) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelhouse.operators.correlation import target_correlations
@@ -37,7 +37,7 @@ def merged_sheets_to_records(
     Returns the file as it reads back. Null values keep their record.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    shared = shared_country_years(warehouse, ECONOMY_AND_POPULATION)
+    shared = _shared_country_years(warehouse, ECONOMY_AND_POPULATION)
     records = shared.unpivot(list(COUNTRY_YEAR), measures_of(ECONOMY_AND_POPULATION), "measure", "obs_value")
     file = warehouse.file("merged_records")
     file.write(records)
@@ -46,7 +46,7 @@ def merged_sheets_to_records(
 
 def life_correlations(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Correlate the year and every merged figure with the three life expectancies, across country-years."""
-    shared = shared_country_years(Warehouse(spark, source_dir, warehouse_dir), ALL_RECIPES)
+    shared = _shared_country_years(Warehouse(spark, source_dir, warehouse_dir), ALL_RECIPES)
     return target_correlations(shared, ["obs_year", *measures_of(ALL_RECIPES)], list(LIFE.measures))
 
 
@@ -61,13 +61,27 @@ def merged_country_means(
     """Average every merged figure per country over recent years, skipping nulls."""
     means = (F.avg(measure).alias(measure) for measure in measures_of(ALL_RECIPES))
     return (
-        shared_country_years(Warehouse(spark, source_dir, warehouse_dir), ALL_RECIPES)
+        _shared_country_years(Warehouse(spark, source_dir, warehouse_dir), ALL_RECIPES)
         .where(F.col("obs_year").between(first_year, last_year))
         .groupBy("country_code")
         .agg(F.count("*").alias("n_years"), *means)
     )
 
 
-def shared_country_years(warehouse: Warehouse, recipes: Sequence[Recipe]) -> DataFrame:
+def merged_year_coverage(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Count per year the countries in each prepared table and in the merge, to show which sheet limits it."""
+    per_sheet = (F.count_if(recipe.has_value()).alias(f"n_{recipe.sheet}") for recipe in ALL_RECIPES)
+    return (
+        country_years(Warehouse(spark, source_dir, warehouse_dir), ALL_RECIPES)
+        .groupBy("obs_year")
+        .agg(*per_sheet, F.count_if(_is_in_all(ALL_RECIPES)).alias("n_merged"))
+    )
+
+
+def _shared_country_years(warehouse: Warehouse, recipes: Sequence[Recipe]) -> DataFrame:
     """What joining the recipes' files would give, computed without files or joins."""
-    return country_years(warehouse, recipes).where(reduce(and_, (recipe.has_value() for recipe in recipes)))
+    return country_years(warehouse, recipes).where(_is_in_all(recipes))
+
+
+def _is_in_all(recipes: Sequence[Recipe]) -> Column:
+    return reduce(and_, (recipe.has_value() for recipe in recipes))

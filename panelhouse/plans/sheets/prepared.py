@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelhouse.concurrency import side_by_side
-from panelhouse.functions.numbers import comparable
 from panelhouse.functions.periods import UNFINISHED_YEAR
 from panelhouse.functions.text import translate
 from panelhouse.operators.imputation import bridge_gaps
-from panelhouse.operators.ranking import top_per_key
 from panelhouse.plans.sheets.records import series_rows, year_records
 from panelhouse.scratch import checkpoint
 from panelhouse.sources.csv_files import CsvFile
@@ -21,9 +19,6 @@ from panelhouse.sources.warehouse import Warehouse
 
 COUNTRY_YEAR = ("country_code", "obs_year")
 
-RECENT_YEARS = (2018, 2022)
-LEADER_MEASURES = ("gdp_growth", "pop_growth", "pop_senior", "pop_urban")
-
 
 @dataclass(frozen=True)
 class Recipe:
@@ -95,42 +90,6 @@ def prepare_life_sheet(spark: SparkSession, source_dir: str, warehouse_dir: str
     return write_prepared(Warehouse(spark, source_dir, warehouse_dir), [LIFE])
 
 
-def extreme_gdp_years(
-    spark: SparkSession,
-    source_dir: str,
-    warehouse_dir: str | None = None,
-    *,
-    max_growth: float = 20.0,
-    max_level: float = 70_000.0,
-) -> DataFrame:
-    """List the country-years whose GDP growth or GDP per head is suspiciously high, and say which."""
-    warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    flags = {"high_growth": F.col("gdp_growth") > max_growth, "high_level": F.col("gdp_pc") > max_level}
-    flagged = with_continent(warehouse, country_years(warehouse, [GDP])).withColumns(flags)
-    return flagged.where(F.col("high_growth") | F.col("high_level")).fillna(False)
-
-
-def top_countries_recent(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, n_countries: int = 10
-) -> DataFrame:
-    """Find the leaders of the last five years in GDP growth, population growth, seniors and townspeople."""
-    means = (
-        country_years(Warehouse(spark, source_dir, warehouse_dir), ECONOMY_AND_POPULATION)
-        .where(F.col("obs_year").between(*RECENT_YEARS))
-        .groupBy("country_code")
-        .agg(*(F.avg(measure).alias(measure) for measure in LEADER_MEASURES))
-        .unpivot("country_code", list(LEADER_MEASURES), "measure", "mean_value")
-    )
-    return leading_countries(means, ["measure"], n_countries)
-
-
-def leading_countries(means: DataFrame, keys: Sequence[str], n_countries: int) -> DataFrame:
-    """The countries with the highest non-null `mean_value` of each group, ties by code."""
-    order = [comparable("mean_value").desc(), "country_code"]
-    leaders = top_per_key(means.where(F.col("mean_value").isNotNull()), keys, order, n_countries)
-    return leaders.select(*keys, "rank_no", "country_code", "mean_value")
-
-
 def measures_of(recipes: Sequence[Recipe]) -> list[str]:
     """The value columns of all the recipes, in order."""
     return [measure for recipe in recipes for measure in recipe.measures]

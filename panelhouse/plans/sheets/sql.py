@@ -192,3 +192,52 @@ SHEET_YEAR_SUMMARY = f"""
     SELECT * EXCLUDE (n_null)
     FROM ({operators.describe(_SERIES_CELLS, "sheet_name, series_code, obs_year", "obs_value")})
 """
+
+_CONTINENT_MEANS = ", ".join(
+    f"avg(obs_value) FILTER (measure = '{measure}') AS {measure}" for measure in _MEASURES[1 : -len(_TARGETS)]
+)
+
+SHEET_CONTINENT_MEANS = f"""
+    SELECT continent, obs_year, count(DISTINCT country_code) AS n_countries, {_CONTINENT_MEANS}
+    FROM ({_PREPARED_RECORDS}) JOIN ({_CONTINENTS}) USING (country_code)
+    WHERE continent IS NOT NULL GROUP BY continent, obs_year
+"""
+
+_PREPARED_VALUES = f"""
+    FROM ({_PREPARED_RECORDS} UNION ALL {_measure_records(PREPARE_LIFE_SHEET)}) WHERE obs_value IS NOT NULL
+"""
+
+PREPARED_SHEET_SUMMARY = f"""
+    SELECT * EXCLUDE (n_null) FROM ({operators.describe(_PREPARED_VALUES, "measure", "obs_value")})
+"""
+
+PREPARED_SHEET_HISTOGRAMS = operators.histogram(_PREPARED_VALUES, "measure", "obs_value")
+
+_COVERED_TABLES = {
+    "gdp": _GDP,
+    "growth": _GROWTH,
+    "age": _AGE,
+    "zone": _ZONE,
+    "life": PREPARE_LIFE_SHEET,
+    "merged": MERGE_PREPARED_SHEETS,
+}
+_COVERED_YEARS = " UNION ALL ".join(
+    f"SELECT obs_year, '{name}' AS source FROM ({table})" for name, table in _COVERED_TABLES.items()
+)
+_COVERAGE_COUNTS = ", ".join(f"count(*) FILTER (source = '{name}') AS n_{name}" for name in _COVERED_TABLES)
+
+MERGED_YEAR_COVERAGE = f"SELECT obs_year, {_COVERAGE_COUNTS} FROM ({_COVERED_YEARS}) GROUP BY obs_year"
+
+TOPIC_SUMMARY = operators.describe(STACK_TOPIC_SHEETS, "sheet_name, series_code", "obs_value")
+
+TOPIC_BOX_STATS = operators.box_stats(STACK_TOPIC_SHEETS, "sheet_name, series_code", "obs_value")
+
+_TOPIC_MEANS = f"""
+    SELECT country_code, sheet_name || '/' || series_code AS topic, avg(obs_value) AS mean_value
+    FROM ({STACK_TOPIC_SHEETS}) WHERE obs_value IS NOT NULL GROUP BY ALL
+"""
+
+TOPIC_CORRELATION_MATRIX = f"""
+    SELECT variable_a AS indicator_a, variable_b AS indicator_b, n_countries, pearson_r
+    FROM ({operators.correlation_matrix(_TOPIC_MEANS, "country_code", "topic")})
+"""

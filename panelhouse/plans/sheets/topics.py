@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelhouse.functions.text import translate
+from panelhouse.operators.correlation import correlation_matrix
+from panelhouse.operators.distributions import box_stats, describe
 from panelhouse.operators.imputation import series_means
 from panelhouse.operators.joins import attach
-from panelhouse.plans.sheets.prepared import leading_countries
+from panelhouse.plans.sheets.insights import leading_countries
 from panelhouse.plans.sheets.records import SHEET_SERIES, series_rows, year_records
 from panelhouse.scratch import checkpoint
 from panelhouse.sources.warehouse import Warehouse
@@ -28,7 +30,7 @@ def stack_topic_sheets(spark: SparkSession, source_dir: str, warehouse_dir: str
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     # Sorting the rows before they become 36 records each keeps the order and shuffles far less.
-    rows = _rows_with_means(warehouse).orderBy("country_code", *TOPIC_INDICATOR, F.xxhash64("cells"))
+    rows = _rows_with_means(warehouse).orderBy("country_code", *TOPIC_INDICATOR, "row_id")
     records = _filled_records(rows)
     file = warehouse.file("stacked_topics")
     file.write(records)
@@ -39,18 +41,41 @@ def top_countries_per_indicator(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Find the leading countries of every topic series by their mean over all years."""
-    means = topic_means(Warehouse(spark, source_dir, warehouse_dir))
+    means = _topic_means(Warehouse(spark, source_dir, warehouse_dir))
     leaders = leading_countries(means, TOPIC_INDICATOR, max(TOPIC_LEADERS.values()))
     return leaders.where(F.col("rank_no") <= translate(F.col("sheet_name"), TOPIC_LEADERS))
 
 
-def topic_means(warehouse: Warehouse) -> DataFrame:
+def topic_summary(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Describe every topic indicator over all countries and years, after its gaps are filled."""
+    return describe(_topic_records(Warehouse(spark, source_dir, warehouse_dir)), TOPIC_INDICATOR, "obs_value")
+
+
+def topic_box_stats(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Compute every topic indicator's box plot, after its gaps are filled."""
+    return box_stats(_topic_records(Warehouse(spark, source_dir, warehouse_dir)), TOPIC_INDICATOR, "obs_value")
+
+
+def topic_correlation_matrix(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Correlate education, life expectancy, health spending and inflation across countries.
+
+    Each country counts with its mean over all years. An indicator is named `<sheet>/<series code>`.
+    """
+    means = _topic_means(Warehouse(spark, source_dir, warehouse_dir))
+    named = means.withColumn("indicator", F.concat_ws("/", *TOPIC_INDICATOR))
+    matrix = correlation_matrix(named, "country_code", "indicator", "mean_value")
+    return matrix.toDF("indicator_a", "indicator_b", "n_countries", "pearson_r")
+
+
+def _topic_means(warehouse: Warehouse) -> DataFrame:
     """Each series' `mean_value` after filling. Filling with the mean doesn't move it, so that is skipped."""
     means = series_means(_topic_rows(warehouse), SHEET_SERIES)
     return means.withColumn("mean_value", F.coalesce("mean_value", _value_of_empty_series()))
 
 
-def topic_records(warehouse: Warehouse) -> DataFrame:
+def _topic_records(warehouse: Warehouse) -> DataFrame:
     """One filled record per topic row and year."""
     return _filled_records(_rows_with_means(warehouse))
 
@@ -61,7 +86,8 @@ def _topic_rows(warehouse: Warehouse) -> DataFrame:
 
 
 def _rows_with_means(warehouse: Warehouse) -> DataFrame:
-    rows = checkpoint(_topic_rows(warehouse))
+    # The id tells copies of a row apart, so that joins and sorts can share them between tasks.
+    rows = checkpoint(_topic_rows(warehouse).withColumn("row_id", F.monotonically_increasing_id()))
     return attach(rows, series_means(rows, SHEET_SERIES), SHEET_SERIES)
 
 

@@ -18,6 +18,11 @@ class FileSystem:
         storage, location = self._locate(path)
         return storage.exists(location) and storage.getFileStatus(location).isFile()
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        storage, location = self._locate(path)
+        return storage.getContentSummary(location).getLength()
+
     def fingerprint(self, path: str) -> str:
         """A text that changes when the file is replaced."""
         storage, location = self._locate(path)

@@ -6,7 +6,7 @@ its `_SUCCESS` marker there:
 
     indicator_facts/000001-snapshot/         all rows
     indicator_facts/000002-append/           further rows
-    indicator_facts/000003-upsert-batch7/    rows that replace those with the same key
+    indicator_facts/000003-upsert/           rows that replace those with the same key
 
 The table is its latest snapshot plus the later folders. Earlier folders are never read again and
 may be expired by the storage's own retention rules. A table has one writer at a time.
@@ -54,9 +54,7 @@ class Table:
     def read(self) -> DataFrame:
         """The rows as of now. Later writes don't affect the returned frame."""
         live = self.live_versions()
-        parts = []
-        if self.seed and not (live and live[0].kind == SNAPSHOT) and self._files.exists(self.seed):
-            parts.append(self._scan(self.seed))
+        parts = [self._scan(self.seed)] if self._builds_on_seed(live) else []
         if plain := [version.path for version in live if version.kind != UPSERT]:
             parts.append(self._scan(*plain))
         if upserts := [version for version in live if version.kind == UPSERT]:
@@ -94,6 +92,12 @@ class Table:
         if len(self.live_versions()) > max_folders:
             self.replace(self.read())
 
+    def stored_bytes(self) -> int:
+        """The size of the files that `read` would scan."""
+        live = self.live_versions()
+        seed = [self.seed] if self._builds_on_seed(live) else []
+        return sum(map(self._files.size, [*seed, *(version.path for version in live)]))
+
     def live_versions(self) -> list[Version]:
         """The complete folders from the latest snapshot on, oldest first."""
         live = []
@@ -112,6 +116,10 @@ class Table:
         names = filter(None, map(_VERSION_NAME.fullmatch, self._files.children(self.folder)))
         return sorted(Version(int(name[1]), name[2], name[3], f"{self.folder}/{name[0]}") for name in names)
 
+    def _builds_on_seed(self, live: list[Version]) -> bool:
+        has_snapshot = bool(live) and live[0].kind == SNAPSHOT
+        return self.seed is not None and not has_snapshot and self._files.exists(self.seed)
+
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)
 

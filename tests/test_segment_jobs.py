@@ -7,6 +7,7 @@ import pytest
 
 from panelhouse import jobs
 from panelhouse.errors import MissingInputError
+from panelhouse.functions.continents import CONTINENTS
 from panelhouse.plans.segments import sql
 from panelhouse.plans.segments.features import FEATURES
 from panelhouse.sources.schemas import BIGINT, STRING, schema
@@ -82,6 +83,14 @@ def test_profiles(spark, world):
     assert_rows(jobs.cluster_profiles(spark, world.source), expected)
 
 
+def test_members(spark, world):
+    expected = [
+        (country_id, f"Name {country_id % 50}", CONTINENTS[country_id % 6].english, label, *features)
+        for country_id, label, features in zip(world.ids, world.labels, world.raw)
+    ]
+    assert_rows(jobs.segment_members(spark, world.source), expected)
+
+
 def test_box_stats(spark, world):
     expected = []
     for j in set(world.labels):
