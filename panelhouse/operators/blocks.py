@@ -1,13 +1,18 @@
 """Dense arithmetic on blocks of rows inside tasks, for work that SQL could only do as a cross join."""
 
 import sys
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
+
+MAX_COLLECTED_ARRAYS = 64
+
+_ARRAY_SCHEMA = StructType().add("numbers", ArrayType(DoubleType()))
 
 # Block functions travel with their task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
@@ -26,11 +31,35 @@ def map_blocks(
     return rows.mapInArrow(run, schema)
 
 
-def to_matrix(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
-    """The named columns as a matrix with one row per row of the batch."""
-    return np.stack([batch.column(name).to_numpy(zero_copy_only=False) for name in columns]).T
+def fold_blocks(
+    rows: DataFrame,
+    summarize: Callable[[pa.RecordBatch], np.ndarray],
+    neutral: np.ndarray,
+    combine: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
+) -> np.ndarray:
+    """Combine the arrays, shaped like `neutral`, that `summarize` makes of every non-empty batch.
+
+    Each task combines its own batches. If there are many tasks, a second stage combines their results,
+    so that only a few arrays are ever collected. `rows` should be checkpointed.
+    """
+
+    def folded(arrays: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"numbers": [reduce(combine, arrays, neutral).ravel()]})
+
+    def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            yield from batch.column("numbers").flatten().to_numpy().reshape(-1, *neutral.shape)
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return folded(summarize(batch) for batch in batches if batch.num_rows)
+
+    arrays = rows.mapInArrow(per_task, _ARRAY_SCHEMA)
+    if rows.rdd.getNumPartitions() > MAX_COLLECTED_ARRAYS:
+        gathered = arrays.repartition(MAX_COLLECTED_ARRAYS)
+        arrays = gathered.mapInArrow(lambda batches: folded(unpacked(batches)), _ARRAY_SCHEMA)
+    return reduce(combine, unpacked(arrays.toArrow().to_batches()), neutral)
 
 
-def doubles(columns: Sequence[str]) -> str:
-    """The schema text of some double columns."""
-    return ", ".join(f"`{name}` double" for name in columns)
+def to_matrix(batch: pa.RecordBatch) -> np.ndarray:
+    """A batch of numbers without nulls as a matrix with the same rows and columns."""
+    return np.stack([column.to_numpy() for column in batch.columns]).T

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelhouse.errors import InputError
-from panelhouse.operators.blocks import doubles, map_blocks
+from panelhouse.operators.blocks import map_blocks
 from panelhouse.operators.numbering import number_rows
 from panelhouse.operators.scaling import CONSTANT_SPREAD
 from panelhouse.scratch import checkpoint
@@ -67,7 +67,7 @@ def correlation_matrix(rows: DataFrame, entity: str, variable: str, value: str)
     moments = map_blocks(
         vectors,
         lambda batch: _block_moments(_dense(batch.column("_entries"), n_variables)),
-        f"a bigint, b bigint, {doubles(_MOMENTS)}",
+        "a bigint, b bigint, " + ", ".join(f"{name} double" for name in _MOMENTS),
     )
     return (
         _pool(moments)

@@ -1,6 +1,6 @@
 """Joins and repartitioning that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +16,8 @@ DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 BUCKETS_PER_TASK = 64
 SALTS_PER_SHARE = 16
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many `rows` to a `lookup` of scalar columns with few rows per key.
@@ -37,6 +39,18 @@ def join_by_size(
     return salted_join(rows, lookup, keys, how)
 
 
+def checkpoint_with_key_filter(changes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Narrowing]:
+    """Checkpoint a batch of changes, and return it with a filter for the rows it may affect.
+
+    If the batch can be broadcast, the filter drops all other rows without a shuffle, so that a
+    small batch never shuffles a large table. For a large batch it lets every row pass.
+    """
+    changes, size = measured(checkpoint, changes, n_bytes=total_bytes(changes))
+    if size["n_bytes"] > broadcast_limit(changes.sparkSession):
+        return changes, lambda rows: rows
+    return changes, lambda rows: rows.join(F.broadcast(changes.select(*keys)), list(keys), "left_semi")
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most memory that the rows of a broadcast lookup may take."""
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))

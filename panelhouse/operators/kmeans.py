@@ -1,20 +1,21 @@
 """Euclidean k-means that advances many models with each pass over the points.
 
 MLlib's k-means takes neither given centroids nor several starts, and its result depends on how the
-rows are partitioned. Here tasks reduce their rows to sums per model and cluster, Spark adds those up,
-and only centroids are collected. Ten starts, or a whole sweep over k, cost the passes of one fit.
+rows are partitioned. Here tasks reduce their rows to sums per model and cluster, and only such sums
+are collected. Ten starts, or a whole sweep over k, cost the passes of one fit.
 """
 
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelhouse.operators.blocks import doubles, map_blocks, to_matrix
+from panelhouse.operators.blocks import fold_blocks, to_matrix
 from panelhouse.operators.numbering import number_rows
 
 MAX_ITERATIONS = 300
@@ -36,6 +37,10 @@ class Points:
     id_column: str
     columns: Sequence[str]
 
+    @cached_property
+    def coordinates(self) -> DataFrame:
+        return self.rows.select(*self.columns)
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -160,19 +165,15 @@ def _lloyd_pass(
     points: Points, models: Sequence[np.ndarray], earlier_models: Sequence[np.ndarray | None]
 ) -> list[tuple[Clustering, int]]:
     """Each model's clustering, and the number of points that its earlier centroids placed otherwise."""
-    columns = list(points.columns)
-    totals = ["_size", "_moved", "_cost", *columns]
-
-    def summarize(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-        block = to_matrix(batch, columns)
-        sums = np.hstack([_cluster_sums(block, *pair) for pair in zip(models, earlier_models)])
-        return {"_slot": np.arange(sums.shape[1]), **dict(zip(totals, sums))}
 
-    partial = map_blocks(points.rows.select(*columns), summarize, f"_slot bigint, {doubles(totals)}")
-    slots = np.array(sorted(partial.groupBy("_slot").sum(*totals).collect()))[:, 1:]
+    def summarize(batch: pa.RecordBatch) -> np.ndarray:
+        block = to_matrix(batch)
+        return np.vstack([_cluster_sums(block, *pair) for pair in zip(models, earlier_models)])
 
+    ends = np.cumsum([len(centroids) for centroids in models])
+    slots = fold_blocks(points.coordinates, summarize, np.zeros((ends[-1], 3 + len(points.columns))))
     outcomes = []
-    for centroids, sums in zip(models, np.split(slots, np.cumsum([len(model) for model in models]))):
+    for centroids, sums in zip(models, np.split(slots, ends[:-1])):
         sizes, moved, costs = sums[:, :3].T
         means = np.divide(sums[:, 3:], sizes[:, None], out=centroids.copy(), where=sizes[:, None] > 0)
         inertia = max(costs.sum() - sizes @ np.square(means - centroids).sum(axis=1), 0.0)
@@ -181,11 +182,12 @@ def _lloyd_pass(
 
 
 def _cluster_sums(block: np.ndarray, centroids: np.ndarray, earlier: np.ndarray | None) -> np.ndarray:
+    """Per cluster: its members, those that moved, their squared distances and their coordinates."""
     distances = squared_distances(block, centroids)
     labels = distances.argmin(axis=0)
     earlier_labels = labels if earlier is None else squared_distances(block, earlier).argmin(axis=0)
     weights = (np.ones(len(block)), labels != earlier_labels, distances.min(axis=0), *block.T)
-    return np.array([np.bincount(labels, weight, len(centroids)) for weight in weights])
+    return np.column_stack([np.bincount(labels, weight, len(centroids)) for weight in weights])
 
 
 def _extend(points: Points, models: Sequence[np.ndarray], k: int, seed: int) -> list[np.ndarray]:
@@ -194,19 +196,20 @@ def _extend(points: Points, models: Sequence[np.ndarray], k: int, seed: int) ->
     Each pass draws one point per model with a chance proportional to its squared distance from the
     centroids so far (Arthur and Vassilvitskii). The draw is an exponential race, so it is a minimum.
     """
-    columns, models = list(points.columns), list(models)
-    rows = points.rows.select(F.xxhash64(points.id_column, F.lit(seed)).alias("_hash"), *columns)
+    models = list(models)
+    rows = points.rows.select(*points.columns, F.xxhash64(points.id_column, F.lit(seed)).alias("_hash"))
 
-    def fastest(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-        block, hashes = to_matrix(batch, columns), batch.column("_hash").to_numpy()
+    def fastest(batch: pa.RecordBatch) -> np.ndarray:
+        block, hashes = to_matrix(batch.drop_columns(["_hash"])), batch.column("_hash").to_numpy()
         times = np.array([_race_times(block, hashes, number, model) for number, model in enumerate(models)])
-        winners = dict(zip(columns, block[times.argmin(axis=1)].T))
-        return {"_model": np.arange(len(models)), "_time": times.min(axis=1), **winners}
+        return np.column_stack([times.min(axis=1), block[times.argmin(axis=1)]])
+
+    def faster(these: np.ndarray, those: np.ndarray) -> np.ndarray:
+        return np.where(these[:, :1] <= those[:, :1], these, those)
 
-    winner = F.min(F.struct("_time", *columns))
+    no_winners = np.full((len(models), 1 + len(points.columns)), np.inf)
     for _ in range(k - len(models[0])):
-        entrants = map_blocks(rows, fastest, f"_model bigint, _time double, {doubles(columns)}")
-        for number, (time, *point) in entrants.groupBy("_model").agg(winner).collect():
+        for number, (time, *point) in enumerate(fold_blocks(rows, fastest, no_winners, faster)):
             if np.isfinite(time):
                 models[number] = np.vstack([models[number], point])
     return models

@@ -77,12 +77,14 @@ def upsert(
     order: Sequence[str],
     update: Sequence[str],
     differs: Comparison = differs_at_all,
+    last_id: int | None = None,
 ) -> Merge:
     """Like `insert_missing`, and every stored row takes its key's `update` columns if any differs.
 
     Ids and all other columns survive an update. Only one join sees both tables in full, and the stored
     side enters it with one row per key. It leaves the incoming rows that may change something; these
-    are then numbered or, if they are few enough, broadcast over the stored rows.
+    are then numbered or, if they are few enough, broadcast over the stored rows. If `stored` is only
+    a part of its table, `last_id` must give the table's highest id.
     """
 
     def any_differs(stored_values: Column, offer: Column) -> Column:
@@ -110,7 +112,7 @@ def upsert(
         .withColumns({name: F.when(is_change(UPDATE), offer[name]).otherwise(F.col(name)) for name in update})
         .select(*stored.columns, CHANGE_TYPE)
     )
-    inserted = _with_new_ids(stored, delta.where(is_new), size["n_new"], id_column, order)
+    inserted = _with_new_ids(stored, delta.where(is_new), size["n_new"], id_column, order, last_id)
     return Merge(updated, inserted, size["n_new"])
 
 
@@ -133,9 +135,18 @@ def sync_links(stored: DataFrame, wanted: DataFrame, scope: DataFrame) -> DataFr
     return links.select(*stored.columns, change_type.alias(CHANGE_TYPE))
 
 
-def _with_new_ids(stored: DataFrame, new: DataFrame, n_new: int, id_column: str, order: Sequence[str]) -> DataFrame:
+def _with_new_ids(
+    stored: DataFrame,
+    new: DataFrame,
+    n_new: int,
+    id_column: str,
+    order: Sequence[str],
+    last_id: int | None = None,
+) -> DataFrame:
     if not n_new:
         return stored.limit(0).withColumn(CHANGE_TYPE, F.lit(INSERT))
+    if last_id is None:
+        last_id = highest_id(stored, id_column)
     numbered, _ = number_rows(new, order, id_column)
-    numbered = numbered.withColumn(id_column, F.col(id_column) + (highest_id(stored, id_column) + 1))
+    numbered = numbered.withColumn(id_column, F.col(id_column) + (last_id + 1))
     return numbered.select(*stored.columns, F.lit(INSERT).alias(CHANGE_TYPE))

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelhouse.scratch import checkpoint, measured
+
 # A spread this small relative to the mean is what summing equal values leaves behind.
 CONSTANT_SPREAD = 1e-14
 
@@ -20,9 +22,11 @@ class Scaler:
     moments: Mapping[str, tuple[float, float]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Scaler":
-        pairs = rows.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in columns)).first()
-        return cls({name: (mean or 0.0, spread or 0.0) for name, (mean, spread) in zip(columns, pairs)})
+    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> tuple["Scaler", DataFrame]:
+        """Measure the columns. Scaling needs the rows a second time, so they are returned checkpointed."""
+        metrics = {name: F.array(F.avg(name), F.stddev_pop(name)) for name in columns}
+        rows, moments = measured(checkpoint, rows, **metrics)
+        return cls({name: (mean or 0.0, spread or 0.0) for name, (mean, spread) in moments.items()}), rows
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace the fitted columns by their z-scores."""

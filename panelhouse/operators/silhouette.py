@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelhouse.functions.text import translate
-from panelhouse.operators.blocks import doubles, map_blocks, to_matrix
+from panelhouse.operators.blocks import fold_blocks, to_matrix
 from panelhouse.operators.kmeans import Clustering, Points, nearest_centroid, squared_distances
 
 PROBES_OVERALL = 4096
@@ -68,21 +68,15 @@ def _labels(block: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 def _distance_sums(points: Points, probes: np.ndarray, models: Sequence[np.ndarray]) -> list[np.ndarray]:
     """Per model, a matrix of probes by clusters with the summed distances to the cluster's members."""
-    columns = list(points.columns)
     ends = np.cumsum([len(centroids) for centroids in models])
-    slots = [f"_{slot}" for slot in range(ends[-1])]
 
-    def summarize(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-        block = to_matrix(batch, columns)
+    def summarize(batch: pa.RecordBatch) -> np.ndarray:
+        block = to_matrix(batch)
         membership = np.vstack([np.eye(len(centroids))[:, _labels(block, centroids)] for centroids in models])
-        sums = np.zeros((len(slots), len(probes)))
-        for start in range(0, len(block), _CHUNK):
-            chunk = slice(start, start + _CHUNK)
-            sums += membership[:, chunk] @ _distances(block[chunk], probes)
-        return {"_probe": np.arange(len(probes)), **dict(zip(slots, sums))}
-
-    partial = map_blocks(points.rows.select(*columns), summarize, f"_probe bigint, {doubles(slots)}")
-    sums = np.array(sorted(partial.groupBy("_probe").sum(*slots).collect()))[:, 1:]
+        chunks = (slice(start, start + _CHUNK) for start in range(0, len(block), _CHUNK))
+        return sum(membership[:, chunk] @ _distances(block[chunk], probes) for chunk in chunks).T
+
+    sums = fold_blocks(points.coordinates, summarize, np.zeros((len(probes), ends[-1])))
     return np.split(sums, ends[:-1], axis=1)
 
 

@@ -13,6 +13,8 @@ from panelhouse.plans.steps import Outcome, step, write_merged
 from panelhouse.scratch import checkpoint, measured
 from panelhouse.sources.warehouse import Warehouse
 
+FACT_CELL = ("country_id", "indicator_id", "obs_year")
+
 
 def load_facts(
     spark: SparkSession,
@@ -71,14 +73,17 @@ def unresolved_rows(resolved: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull()).drop("country_id", "indicator_id")
 
 
-def upsert_facts(stored: DataFrame, resolved: DataFrame, differs: Comparison) -> Merge:
+def upsert_facts(
+    stored: DataFrame, resolved: DataFrame, differs: Comparison, last_id: int | None = None
+) -> Merge:
     """Merge the loadable cells of `resolve_codes` into the stored facts."""
     return upsert(
         stored,
         resolved.dropna(subset=["country_id", "indicator_id"]),
-        key=["country_id", "indicator_id", "obs_year"],
+        key=FACT_CELL,
         id_column="fact_id",
         order=["indicator_code", "country_code", "obs_year"],
         update=["obs_value"],
         differs=differs,
+        last_id=last_id,
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelhouse.concurrency import side_by_side
-from panelhouse.functions.numbers import finite
+from panelhouse.functions.numbers import finite, total
 from panelhouse.operators.cleaning import DEFAULT_RULES, CleaningRules
 from panelhouse.plans.load.classes import merge_classes
 from panelhouse.plans.load.countries import add_continents, merge_countries, stage_countries
@@ -64,9 +64,10 @@ def warehouse_load_run(
     sizes = reduce(DataFrame.union, tagged).groupBy("target_table").agg(F.count("*").alias("rows_after"))
     return (
         changes.where(F.col("target_table").isin(*LOADED_TABLES))
+        .groupBy("target_table", "run_no")
+        .agg(total("rows_inserted"), total("rows_updated"), total("rows_deleted"))
         .join(sizes, "target_table", "left")
         .fillna({"rows_after": 0})
-        .select("target_table", "run_no", "rows_inserted", "rows_updated", "rows_deleted", "rows_after")
     )
 
 

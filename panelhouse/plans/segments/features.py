@@ -85,8 +85,8 @@ class ModelInput:
     """The countries' `raw` features, the `scaler` fitted on them and the standardized `points`."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.raw = checkpoint(_mean_per_country(_model_years(yearly_features(warehouse))))
-        self.scaler = Scaler.fit(self.raw, FEATURES)
+        features = _mean_per_country(_model_years(yearly_features(warehouse)))
+        self.scaler, self.raw = Scaler.fit(features, FEATURES)
         scaled = self.scaler.transform(self.raw.select("country_id", *FEATURES))
         self.points = Points(scaled, "country_id", FEATURES)
 

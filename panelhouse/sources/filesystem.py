@@ -14,6 +14,11 @@ class FileSystem:
         storage, location = self._locate(path)
         return storage.exists(location)
 
+    def matches(self, pattern: str) -> bool:
+        """Whether any path fits the glob pattern."""
+        storage, location = self._locate(pattern)
+        return bool(storage.globStatus(location))
+
     def is_file(self, path: str) -> bool:
         storage, location = self._locate(path)
         return storage.exists(location) and storage.getFileStatus(location).isFile()

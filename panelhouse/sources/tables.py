@@ -18,10 +18,11 @@ from dataclasses import dataclass
 from functools import cached_property, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelhouse.operators.joins import Narrowing
 from panelhouse.operators.ranking import first_per_key
 from panelhouse.sources.filesystem import FileSystem
 from panelhouse.sources.literals import literal_rows
@@ -51,19 +52,23 @@ class Table:
     key: Sequence[str] = ()
     seed: str | None = None
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes don't affect the returned frame."""
+    def read(self, narrow: Narrowing = lambda rows: rows) -> DataFrame:
+        """The rows as of now. Later writes don't affect the returned frame.
+
+        `narrow` drops rows before upserts are merged in, and so spares them that join. It may only look
+        at columns that never change for a key.
+        """
         live = self.live_versions()
-        parts = [self._scan(self.seed)] if self._builds_on_seed(live) else []
+        parts = [narrow(self._scan(self.seed))] if self._builds_on_seed(live) else []
         if plain := [version.path for version in live if version.kind != UPSERT]:
-            parts.append(self._scan(*plain))
-        if upserts := [version for version in live if version.kind == UPSERT]:
-            newest = self._newest_rows(upserts)
-            changed_keys = self._scan(*(version.path for version in upserts)).select(*self.key)
-            parts = [*(part.join(changed_keys, list(self.key), "left_anti") for part in parts), newest]
+            parts.append(narrow(self._scan(*plain)))
+        if upserts := [version.path for version in live if version.kind == UPSERT]:
+            history = narrow(self._scan(*upserts).withColumn("_version", _version_of_file()))
+            newest = first_per_key(history, self.key, [F.desc("_version")]) if upserts[1:] else history
+            parts = [*(part.join(history, list(self.key), "left_anti") for part in parts), newest]
         if not parts:
             return literal_rows(self.spark, [], self.schema)
-        return reduce(DataFrame.unionByName, parts).select(*self.schema.names)
+        return reduce(DataFrame.union, (part.select(*self.schema.names) for part in parts))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be derived from `read()`."""
@@ -74,10 +79,10 @@ class Table:
         self.replace(literal_rows(self.spark, [], self.schema))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows. Repeating the latest append under the same `label` adds nothing."""
+        """Add rows. Repeating an append under the same `label` adds nothing."""
         if label is None:
             self._write(rows, APPEND)
-        elif label not in (version.label for version in self.live_versions()):
+        elif not any(version.label == label and self._is_complete(version) for version in self._versions()):
             self._write(rows, f"{APPEND}-{label}")
 
     def upsert(self, rows: DataFrame) -> None:
@@ -102,7 +107,7 @@ class Table:
         """The complete folders from the latest snapshot on, oldest first."""
         live = []
         for version in reversed(self._versions()):
-            if self._files.exists(f"{version.path}/_SUCCESS"):
+            if self._is_complete(version):
                 live.append(version)
                 if version.kind == SNAPSHOT:
                     break
@@ -116,6 +121,9 @@ class Table:
         names = filter(None, map(_VERSION_NAME.fullmatch, self._files.children(self.folder)))
         return sorted(Version(int(name[1]), name[2], name[3], f"{self.folder}/{name[0]}") for name in names)
 
+    def _is_complete(self, version: Version) -> bool:
+        return self._files.exists(f"{version.path}/_SUCCESS")
+
     def _builds_on_seed(self, live: list[Version]) -> bool:
         has_snapshot = bool(live) and live[0].kind == SNAPSHOT
         return self.seed is not None and not has_snapshot and self._files.exists(self.seed)
@@ -123,15 +131,13 @@ class Table:
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _newest_rows(self, upserts: list[Version]) -> DataFrame:
-        if len(upserts) == 1:
-            return self._scan(upserts[0].path)
-        stamped = (self._scan(each.path).withColumn("_version", F.lit(each.number)) for each in upserts)
-        history = reduce(DataFrame.unionByName, stamped)
-        return first_per_key(history, self.key, [F.desc("_version")]).drop("_version")
-
     def _write(self, rows: DataFrame, suffix: str) -> None:
         number = max((version.number for version in self._versions()), default=0) + 1
         writer = rows.select(*self.schema.names).to(self.schema).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.folder}/{number:06d}-{suffix}")
+
+
+def _version_of_file() -> Column:
+    folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
+    return F.substring_index(folder_and_file, "-", 1).cast("bigint")

@@ -1,12 +1,10 @@
 """The two folders that a job works with: the read-only source and the warehouse it maintains."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelhouse.errors import MissingInputError
-from panelhouse.operators.joins import broadcast_limit
+from panelhouse.operators.joins import Narrowing, broadcast_limit
 from panelhouse.scratch import new_folder
 from panelhouse.sources import schemas
 from panelhouse.sources.audit import AuditLog
@@ -52,14 +50,14 @@ class Warehouse:
             return self.spark.read.schema(schemas.INPUTS[name]).parquet(self.source_path(name))
         return self.table(name).read()
 
-    def lookup(self, name: str, shrink: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """Read a dimension for a join with many rows, after `shrink` has filtered or aggregated it.
+    def lookup(self, name: str, narrow: Narrowing = lambda rows: rows) -> DataFrame:
+        """Read a dimension for a join with many rows, after `narrow` has filtered or aggregated it.
 
         It is broadcast if its files are small. Otherwise the join shuffles, and adaptive execution
         splits its hot keys.
         """
         table = self.table(name)
-        rows = shrink(table.read()) if shrink else table.read()
+        rows = narrow(table.read())
         is_small = table.stored_bytes() * PARQUET_EXPANSION <= broadcast_limit(self.spark)
         return F.broadcast(rows) if is_small else rows
 

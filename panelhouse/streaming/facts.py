@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from panelhouse.functions.periods import UNFINISHED_YEAR
+from panelhouse.operators.joins import checkpoint_with_key_filter
 from panelhouse.operators.merge import INSERT, UPDATE, differs_at_all, highest_id, is_change
 from panelhouse.operators.revisions import CELL, current_cells
-from panelhouse.plans.load.facts import resolve_codes, unresolved_rows, upsert_facts
-from panelhouse.scratch import checkpoint
+from panelhouse.plans.load.facts import FACT_CELL, resolve_codes, unresolved_rows, upsert_facts
 from panelhouse.sources.schemas import STRING
 from panelhouse.sources.warehouse import Warehouse
 from panelhouse.streaming.feeds import StreamJob
@@ -27,13 +27,16 @@ def stream_upsert_facts(spark: SparkSession, source_dir: str, warehouse_dir: str
     cells = current_cells(feed).where(F.col("obs_year") != UNFINISHED_YEAR)
     facts = warehouse.table("indicator_facts")
     unresolved = job.table("unresolved", StructType([*cells.schema, StructField("reason", STRING)]), CELL)
-    highest_stored_id = job.starting_point("highest_fact_id", highest_id(facts.read(), "fact_id"))
+    last_id = highest_id(facts.read(), "fact_id")
+    highest_stored_id = job.starting_point("highest_fact_id", last_id)
 
     def merge_batch(changed_cells: DataFrame, _: int) -> None:
-        resolved = checkpoint(resolve_codes(warehouse, changed_cells))
+        nonlocal last_id
+        resolved, affected = checkpoint_with_key_filter(resolve_codes(warehouse, changed_cells), FACT_CELL)
         unresolved.upsert(unresolved_rows(resolved))
-        merge = upsert_facts(facts.read(), resolved, differs_at_all)
+        merge = upsert_facts(facts.read(affected), resolved, differs_at_all, last_id)
         facts.upsert(merge.rows.where(is_change(INSERT, UPDATE)))
+        last_id += merge.n_inserted
 
     job.run(cells, merge_batch)
     stored_fact_id = F.when(F.col("fact_id") <= highest_stored_id, F.col("fact_id"))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from panelhouse.functions.numbers import percent_change
 from panelhouse.functions.periods import UNFINISHED_YEAR
 from panelhouse.functions.text import translate
+from panelhouse.operators.joins import checkpoint_with_key_filter
 from panelhouse.operators.revisions import CELL, SERIES, current_cells
 from panelhouse.plans.reports.kpis import KPIS, meets_target
-from panelhouse.scratch import checkpoint
 from panelhouse.sources.warehouse import Warehouse
 from panelhouse.streaming.feeds import StreamJob
 
@@ -28,10 +28,9 @@ def stream_annual_kpis(spark: SparkSession, source_dir: str, warehouse_dir: str
     verdicts = job.table("verdicts", _score(cells.read()).schema, ["country_code", "kpi"])
 
     def rescore(changed_cells: DataFrame, _: int) -> None:
-        changed_cells = checkpoint(changed_cells)
+        changed_cells, affected = checkpoint_with_key_filter(changed_cells, SERIES)
         cells.upsert(changed_cells)
-        touched = changed_cells.select(*SERIES).distinct()
-        verdicts.upsert(_score(cells.read().join(touched, list(SERIES), "left_semi")))
+        verdicts.upsert(_score(cells.read(affected).join(changed_cells, list(SERIES), "left_semi")))
 
     job.run(stream, rescore)
     return verdicts.read().where(F.col("current_year").isNotNull())

@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
-from panelhouse.operators import kmeans, silhouette
+from panelhouse.operators import blocks, kmeans, silhouette
 from panelhouse.operators.kmeans import Points
+from panelhouse.scratch import checkpoint
 from tests import brute_force
 
 
@@ -15,7 +16,7 @@ def points(frame):
         columns = [f"x{axis}" for axis in range(matrix.shape[1])]
         schema = ", ".join(["id bigint", *(f"{name} double" for name in columns)])
         rows = frame(schema, [(row_id, *row) for row_id, row in enumerate(matrix.tolist())])
-        return Points(rows.coalesce(n_partitions), "id", columns)
+        return Points(checkpoint(rows.repartition(n_partitions)), "id", columns)
 
     return build
 
@@ -36,7 +37,7 @@ def test_equal_centroids_tie_to_the_lowest_and_one_without_members_stays(points)
     cloud = points([1, 1, 1, 1, 1, 9])
     centroids = kmeans.fit_from(cloud, kmeans.quantile_starts(cloud, [3])[3])
     assert centroids.tolist() == [[1], [1], [9]]
-    nearest = cloud.rows.select(kmeans.nearest_centroid(cloud.columns, centroids)["cluster_no"])
+    nearest = cloud.rows.orderBy("id").select(kmeans.nearest_centroid(cloud.columns, centroids)["cluster_no"])
     assert [cluster for (cluster,) in nearest.collect()] == [0, 0, 0, 0, 0, 2]
 
 
@@ -47,7 +48,8 @@ def test_inertia_and_silhouette_of_two_obvious_clusters(points):
     assert silhouette.mean_silhouettes(cloud, [fit]) == pytest.approx([0.768078], abs=1e-6)
 
 
-def test_the_best_start_finds_small_clusters_whatever_the_partitioning(points):
+def test_the_best_start_finds_small_clusters_whatever_the_partitioning(points, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_COLLECTED_ARRAYS", 2)
     sizes = [300, 50, 8, 3, 1]
     matrix = blobs(sizes, spread=0.1)
     first, second = (kmeans.fit_best(points(matrix, n), [5], n_starts=10, seed=42)[5] for n in (1, 5))

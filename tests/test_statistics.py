@@ -84,7 +84,8 @@ def test_histogram_puts_the_maximum_in_the_last_bin_and_a_constant_in_the_first(
 def test_scaling_uses_the_population_deviation_and_zeroes_a_constant(frame):
     rows = frame("x double, flat double", [(1.0, 0.1), (2.0, 0.1), (3.0, 0.3 / 3)])
     z = 1.5**0.5
-    assert_rows(Scaler.fit(rows, rows.columns).transform(rows), [(-z, 0.0), (0.0, 0.0), (z, 0.0)])
+    scaler, rows = Scaler.fit(rows, rows.columns)
+    assert_rows(scaler.transform(rows), [(-z, 0.0), (0.0, 0.0), (z, 0.0)])
 
 
 def test_correlation_matrix_matches_pandas_when_pooled_from_many_blocks(spark, as_if_large):

@@ -91,7 +91,7 @@ def test_a_stream_survives_a_crash_and_picks_up_new_files(spark, landing, wareho
     assert_same_table(result, run_sql(getattr(sql, name.upper()), landing))
 
 
-def test_arrival_order_does_not_matter(spark, landing):
+def test_arrival_order_does_not_matter(spark, landing, as_if_large):
     deliver(landing, 2, 1, 0)
     assert_rows(jobs.stream_annual_kpis(spark, str(landing)).where("kpi = 'gdp'"), [("AAAAA", "gdp", 2020, 2019, 20.0, True)])
 
@@ -126,3 +126,21 @@ def test_a_single_file_is_read_in_several_batches_and_only_once(spark, source, w
     for _ in range(2):
         assert jobs.stream_current_observations(spark, folder, warehouse_dir).count() == 25
         assert len(list(Path(warehouse_dir, "streams/current_observations/cells").iterdir())) == 3
+
+
+def test_the_audit_stream_follows_the_rows_that_jobs_append(spark, source, warehouse_dir):
+    folder = source()
+    assert jobs.stream_audit_steps(spark, folder, warehouse_dir).count() == 1
+    jobs.extract_countries(spark, folder, warehouse_dir)
+    Warehouse(spark, folder, warehouse_dir).table("audit_log").compact(max_folders=0)
+    totals = jobs.stream_audit_steps(spark, folder, warehouse_dir).select("step_name", "n_entries", "rows_read")
+    assert_rows(totals, [("load_classes", 1, 1), ("extract_countries", 1, 3)])
+
+
+def test_a_file_dated_long_before_the_others_is_still_read(spark, landing, warehouse_dir):
+    deliver(landing, 0)
+    (landing / "observations.parquet" / "0.parquet").touch()
+    jobs.stream_current_observations(spark, str(landing), warehouse_dir)
+    deliver(landing, 1)
+    cells = jobs.stream_current_observations(spark, str(landing), warehouse_dir)
+    assert_same_table(cells, run_sql(sql.STREAM_CURRENT_OBSERVATIONS, landing))
