@@ -21,11 +21,11 @@ _OPTION_READERS = {int: int, float: float, str: str, date: date.fromisoformat}
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and show or store its result. Returns 1 if the input stopped the job."""
     options = vars(build_parser().parse_args(argv))
-    job, master, output, n_shown = (options.pop(name) for name in ("job", "master", "output", "show"))
+    job, master, settings, output, n_shown = map(options.pop, ("job", "master", "conf", "output", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
-        result = job(build_session(master), **options)
+        result = job(build_session(master, dict(settings)), **options)
     except InputError as error:
         logger.error("%s", error)
         return 1
@@ -49,10 +49,18 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="store the result as Parquet in this new folder")
         command.add_argument("--show", type=int, default=20, help="rows to print if there is no --output")
         command.add_argument("--master", help="Spark master URL, unless spark-submit sets it")
+        command.add_argument(
+            "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
         _add_job_options(command, job)
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     for parameter in inspect.signature(job).parameters.values():
         if parameter.kind is not parameter.KEYWORD_ONLY:

@@ -109,11 +109,7 @@ from panelhouse.plans.sheets.topics import (
 from panelhouse.streaming.audit import stream_audit_steps
 from panelhouse.streaming.facts import stream_upsert_facts
 from panelhouse.streaming.kpis import stream_annual_kpis
-from panelhouse.streaming.observations import (
-    stream_current_observations,
-    stream_daily_releases,
-    stream_validate_feed,
-)
+from panelhouse.streaming.observations import stream_current_observations, stream_daily_releases, stream_validate_feed
 
 __all__ = [
     "approx_indicator_quartiles",

@@ -1 +1,8 @@
 """Reusable operations from DataFrames to DataFrames. They know nothing of folders or runs."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few functions that run inside tasks travel with them, so executors don't need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,12 +1,10 @@
 """Dense arithmetic on blocks of rows inside tasks, for work that SQL could only do as a cross join."""
 
-import sys
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
@@ -14,22 +12,6 @@ MAX_COLLECTED_ARRAYS = 64
 
 _ARRAY_SCHEMA = StructType().add("numbers", ArrayType(DoubleType()))
 
-# Block functions travel with their task, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__package__])
-
-
-def map_blocks(
-    rows: DataFrame, summarize: Callable[[pa.RecordBatch], Mapping[str, Sequence]], schema: StructType | str
-) -> DataFrame:
-    """Replace every non-empty Arrow batch by the columns that `summarize` returns for it."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield pa.record_batch(dict(summarize(batch)))
-
-    return rows.mapInArrow(run, schema)
-
 
 def fold_blocks(
     rows: DataFrame,

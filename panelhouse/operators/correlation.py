@@ -4,21 +4,20 @@ A correlation is null if fewer than two rows have both values or either side is
 Spark's `corr` is avoided because it fails on a constant column in ANSI mode.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelhouse.errors import InputError
-from panelhouse.operators.blocks import map_blocks
+from panelhouse.operators.joins import join_by_size, total_bytes
 from panelhouse.operators.numbering import number_rows
 from panelhouse.operators.scaling import CONSTANT_SPREAD
 from panelhouse.scratch import checkpoint
 
-# The matrix has this number squared of rows, and every task holds a few arrays of that size.
-MAX_VARIABLES = 3000
+# The matrix is computed in square tiles of this many variables, which bounds a task's memory.
+TILE_SIZE = 256
 
 _MOMENTS = ("n", "mean_x", "mean_y", "sxx", "syy", "sxy")
 
@@ -50,32 +49,42 @@ def target_correlations(rows: DataFrame, measures: Sequence[str], targets: Seque
     return per_measure.select("measure", F.inline("_all"))
 
 
-def correlation_matrix(rows: DataFrame, entity: str, variable: str, value: str) -> DataFrame:
+def correlation_matrix(
+    rows: DataFrame, entity: str, variable: str, value: str, tile_size: int = TILE_SIZE
+) -> DataFrame:
     """Correlate all variables across entities, given at most one value per entity and variable.
 
     Returns `variable_a`, `variable_b`, `n_pairs` and `pearson_r` for every ordered pair. No rows are
     paired: each task reduces blocks of entities to matrices of moments, which Spark then pools.
     """
-    rows = checkpoint(rows.select(entity, variable, value).dropna())
+    rows = checkpoint(rows.select(entity, variable, F.col(value).alias("_value")).dropna())
     variables, n_variables = number_rows(rows.select(variable).distinct(), [variable], "_position")
-    if n_variables > MAX_VARIABLES:
-        raise InputError(f"A matrix of {n_variables} variables is too large; the limit is {MAX_VARIABLES}.")
-    variables = F.broadcast(variables)
-
-    entries = F.collect_list(F.struct("_position", F.col(value).alias("_value"))).alias("_entries")
-    vectors = rows.join(variables, variable).groupBy(entity).agg(entries).select("_entries")
-    moments = map_blocks(
-        vectors,
-        lambda batch: _block_moments(_dense(batch.column("_entries"), n_variables)),
-        "a bigint, b bigint, " + ", ".join(f"{name} double" for name in _MOMENTS),
-    )
-    return (
-        _pool(moments)
-        .join(variables.toDF("variable_a", "a"), "a")
-        .join(variables.toDF("variable_b", "b"), "b")
-        .select("variable_a", "variable_b", "n_pairs", "pearson_r")
+    variable_bytes = variables.agg(total_bytes(variables)).first()[0]
+
+    own_band, other_band = F.floor(F.col("_position") / tile_size), F.col("_other_band")
+    tile = F.array(F.least(own_band, other_band), F.greatest(own_band, other_band)).alias("_tile")
+    vectors = (
+        join_by_size(rows, variables, [variable], variable_bytes)
+        .withColumn("_other_band", F.explode(F.sequence(F.lit(0), F.lit((n_variables - 1) // tile_size))))
+        .groupBy(tile, entity)
+        .agg(F.collect_list(F.struct("_position", "_value")).alias("_entries"))
+        .sortWithinPartitions("_tile")
+        .drop(entity)
     )
 
+    def tile_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tiles = batch.column("_tile").flatten().to_numpy().reshape(-1, 2)
+            for bands in np.unique(tiles, axis=0):
+                entries = batch.column("_entries").filter((tiles == bands).all(axis=1))
+                yield _tile_moments(entries, bands, tile_size, n_variables)
+
+    schema = "a bigint, b bigint, " + ", ".join(f"{name} double" for name in _MOMENTS)
+    matrix = _pool(vectors.mapInArrow(tile_moments, schema))
+    for side in "ab":
+        matrix = join_by_size(matrix, variables.toDF(f"variable_{side}", side), [side], variable_bytes)
+    return matrix.select("variable_a", "variable_b", "n_pairs", "pearson_r")
+
 
 def _pearson(n: Column, mean_x: Column, mean_y: Column, sxx: Column, syy: Column, sxy: Column) -> Column:
     def varies(squares: Column, mean: Column) -> Column:
@@ -86,15 +95,20 @@ def _pearson(n: Column, mean_x: Column, mean_y: Column, sxx: Column, syy: Column
     return F.when(is_defined, F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0)))
 
 
-def _dense(entries: pa.ListArray, n_variables: int) -> np.ndarray:
-    block = np.full((len(entries), n_variables), np.nan)
-    flat = entries.flatten()
-    entity = np.repeat(np.arange(len(entries)), entries.value_lengths().to_numpy())
-    block[entity, flat.field("_position").to_numpy()] = flat.field("_value").to_numpy()
-    return block
+def _tile_moments(entries: pa.ListArray, bands: np.ndarray, tile_size: int, n_variables: int) -> pa.RecordBatch:
+    """One row of moments for each ordered pair of variables that spans the two bands."""
+    positions = np.flatnonzero(np.isin(np.arange(n_variables) // tile_size, bands))
+    cells = entries.flatten()
+    cell_rows = np.repeat(np.arange(len(entries)), entries.value_lengths().to_numpy())
+    block = np.full((len(entries), len(positions)), np.nan)
+    block[cell_rows, np.searchsorted(positions, cells.field("_position"))] = cells.field("_value")
+
+    a, b = np.meshgrid(positions, positions, indexing="ij")
+    spans_bands = a // tile_size + b // tile_size == bands.sum()
+    return pa.record_batch([matrix[spans_bands] for matrix in (a, b, *_block_moments(block))], ["a", "b", *_MOMENTS])
 
 
-def _block_moments(block: np.ndarray) -> dict[str, np.ndarray]:
+def _block_moments(block: np.ndarray) -> tuple[np.ndarray, ...]:
     """Centred moments of each pair of columns over the rows that have both."""
     size = block.shape[1]
     n, mean, squares, products = (np.zeros((size, size)) for _ in range(4))
@@ -104,9 +118,7 @@ def _block_moments(block: np.ndarray) -> dict[str, np.ndarray]:
         mean[:, partner], deviations = _centre(shared, np.maximum(n[:, partner], 1))
         squares[:, partner] = np.einsum("ij,ij->j", deviations, deviations)
         products[:, partner] = np.einsum("ij,i->j", deviations, deviations[:, partner])
-    a, b = np.indices((size, size))
-    moments = (a, b, n, mean, mean.T, squares, squares.T, (products + products.T) / 2)
-    return {name: matrix.ravel() for name, matrix in zip(("a", "b", *_MOMENTS), moments)}
+    return n, mean, mean.T, squares, squares.T, (products + products.T) / 2
 
 
 def _centre(columns: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -12,9 +12,7 @@ COPIES_PER_CHUNK = 1000
 
 def collapse_copies(rows: DataFrame, columns: Sequence[str], position: str) -> DataFrame:
     """One row per distinct value of `columns`, with `first_<position>` and the `n_removed` copies."""
-    return rows.groupBy(*columns).agg(
-        F.min(position).alias(f"first_{position}"), (F.count("*") - 1).alias("n_removed")
-    )
+    return rows.groupBy(*columns).agg(F.min(position).alias(f"first_{position}"), (F.count("*") - 1).alias("n_removed"))
 
 
 def later_copies(rows: DataFrame) -> DataFrame:

@@ -40,15 +40,13 @@ def join_by_size(
 
 
 def checkpoint_with_key_filter(changes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Narrowing]:
-    """Checkpoint a batch of changes, and return it with a filter for the rows it may affect.
+    """Checkpoint a batch of changes, and return it with a filter for the rows that have one of its keys.
 
-    If the batch can be broadcast, the filter drops all other rows without a shuffle, so that a
-    small batch never shuffles a large table. For a large batch it lets every row pass.
+    The filter joins like `attach`, so a small batch never shuffles a large table.
     """
-    changes, size = measured(checkpoint, changes, n_bytes=total_bytes(changes))
-    if size["n_bytes"] > broadcast_limit(changes.sparkSession):
-        return changes, lambda rows: rows
-    return changes, lambda rows: rows.join(F.broadcast(changes.select(*keys)), list(keys), "left_semi")
+    changes, size = measured(checkpoint, changes, n_bytes=total_bytes(changes.select(*keys)))
+    changed_keys = changes.select(*keys)
+    return changes, lambda rows: join_by_size(rows, changed_keys, keys, size["n_bytes"], "left_semi")
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -90,7 +88,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every task a share of rows that are about to multiply.
 
-    Adaptive execution would judge them by their present size and merge them into too few partitions.
+    Adaptive execution would go by their present size and merge them into too few partitions.
     """
     return rows.repartition(task_count(rows.sparkSession), *keys)
 

@@ -130,9 +130,7 @@ def _matrix(points: Points, rows: Sequence[Sequence[float]]) -> np.ndarray:
     return np.array(rows, dtype=float).reshape(-1, len(points.columns))
 
 
-def _settle(
-    points: Points, fixed: Sequence[np.ndarray], drawn: Sequence[np.ndarray], seed: int
-) -> list[Clustering]:
+def _settle(points: Points, fixed: Sequence[np.ndarray], drawn: Sequence[np.ndarray], seed: int) -> list[Clustering]:
     """Iterate all starts together, each until hardly any point would change its cluster."""
     running = dict(enumerate([*fixed, *drawn]))
     latest: dict[int, Clustering] = {}

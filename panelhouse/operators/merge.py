@@ -97,7 +97,7 @@ def upsert(
     )
     delta, size = measured(
         checkpoint,
-        incoming.join(per_key, list(key), "left")
+        incoming.join(per_key.hint("merge"), list(key), "left")
         .where(is_new | (F.col("_copies") > 1) | any_differs(F.col("_first"), values))
         .drop("_first"),
         n_new=F.count_if(is_new),

@@ -27,9 +27,7 @@ PROBES_PER_CLUSTER = 2048
 _CHUNK = 256
 
 
-def mean_silhouettes(
-    points: Points, clusterings: Sequence[Clustering], n_probes: int = PROBES_OVERALL
-) -> list[float]:
+def mean_silhouettes(points: Points, clusterings: Sequence[Clustering], n_probes: int = PROBES_OVERALL) -> list[float]:
     """The mean score over all points for each clustering, from one pass that they all share."""
     if not clusterings:
         return []

@@ -73,9 +73,7 @@ def unresolved_rows(resolved: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull()).drop("country_id", "indicator_id")
 
 
-def upsert_facts(
-    stored: DataFrame, resolved: DataFrame, differs: Comparison, last_id: int | None = None
-) -> Merge:
+def upsert_facts(stored: DataFrame, resolved: DataFrame, differs: Comparison, last_id: int | None = None) -> Merge:
     """Merge the loadable cells of `resolve_codes` into the stored facts."""
     return upsert(
         stored,

@@ -37,9 +37,7 @@ def load_indicators(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     return merge_indicators.run(Warehouse(spark, source_dir, warehouse_dir))
 
 
-def sync_indicator_categories(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def sync_indicator_categories(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load both dimensions, then make the listed indicators' category links match their topics.
 
     Returns every stored or wanted link with its `change_type`. Indicators that are not listed keep

@@ -90,12 +90,15 @@ def write_parameter_files(warehouse: Warehouse) -> Outcome:
     removed = {name: n_removed for name, _, n_removed in totals}
 
     def write(name: str) -> None:
-        if name not in removed:
-            logger.warning("The parameter list %s is absent and was skipped.", name)
-            return
         own = lines.where(F.col("list_name") == name).sortWithinPartitions("first_line_id")
-        warehouse.file(name).write(own.select(F.col("first_line_id").alias("line_id"), "entry", "detail"))
-        logger.info("Removed %d repeated lines from the list %s.", removed[name], name)
+        file = warehouse.file(name)
+        # An earlier run's file is emptied, or it would be archived as if it belonged to this run.
+        if name in removed or file.exists():
+            file.write(own.select(F.col("first_line_id").alias("line_id"), "entry", "detail"))
+        if name in removed:
+            logger.info("Removed %d repeated lines from the list %s.", removed[name], name)
+        else:
+            logger.warning("The parameter list %s is absent and was skipped.", name)
 
     side_by_side(warehouse.spark, write, LOAD_LISTS)
     n_kept, n_removed = sum(row[1] for row in totals), sum(removed.values())

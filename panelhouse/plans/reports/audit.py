@@ -41,6 +41,7 @@ def audit_run_summary(spark: SparkSession, source_dir: str, warehouse_dir: str |
 def latest_entries(audit_log: DataFrame, n_rows: int = TAIL_LENGTH) -> DataFrame:
     """The latest audit rows, numbered and formatted for display."""
     order = [F.desc_nulls_last(name) for name in ("audit_id", "run_no", "logged_at", *_TEXTS, *AUDIT_COUNTS)]
+    # The limit comes first, so the window sees only these few rows.
     latest = audit_log.orderBy(*order).limit(n_rows)
     return latest.select(
         F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("row_no"),

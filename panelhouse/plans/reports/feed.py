@@ -86,9 +86,7 @@ def split_by_indicator(spark: SparkSession, source_dir: str, warehouse_dir: str
     )
 
 
-def approx_indicator_quartiles(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def approx_indicator_quartiles(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Estimate each indicator's quartiles over all raw values, in one pass and in bounded memory.
 
     The count and the extremes are exact.
@@ -107,9 +105,7 @@ def approx_indicator_quartiles(
     )
 
 
-def approx_reporting_countries(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def approx_reporting_countries(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Estimate how many countries have ever reported a value of each indicator for each year."""
     observations = Warehouse(spark, source_dir, warehouse_dir).read("observations")
     return (

@@ -46,9 +46,7 @@ def indicator_outliers(spark: SparkSession, source_dir: str, warehouse_dir: str
     return outliers(facts, ["indicator_id"], "obs_value")
 
 
-def indicator_correlation_matrix(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def indicator_correlation_matrix(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Correlate all indicators with each other across countries, using each country's mean over time."""
     means = (
         Warehouse(spark, source_dir, warehouse_dir)

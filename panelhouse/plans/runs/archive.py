@@ -18,8 +18,8 @@ from panelhouse.sources.warehouse import Warehouse
 
 RUN_FILES = (*LOAD_LISTS, STAGE_FILE, WIDE_FILE, RECORDS_FILE, EXTRACT_FILE, SELECTED_FILE)
 
-# The run that closed the 2023 releases.
-YEAR_END_RUN_DATE = date(2024, 1, 5)
+# The date of a standalone archive that is given none. A full refresh passes its own.
+DEFAULT_RUN_DATE = date(2024, 1, 5)
 
 
 def archive_run_files(
@@ -27,7 +27,7 @@ def archive_run_files(
     source_dir: str,
     warehouse_dir: str | None = None,
     *,
-    run_date: date = YEAR_END_RUN_DATE,
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Produce the parameter, staged and model files without loading anything, and keep dated copies.
 

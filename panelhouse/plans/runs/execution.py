@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 from typing import TypeVar
 
@@ -20,48 +21,56 @@ Result = TypeVar("Result")
 Stage = Sequence[Sequence[Step]]
 
 
+@dataclass(frozen=True)
 class Run:
-    """A new run, or with `resume` the one that is still open in the warehouse folder.
+    """An open run.
 
-    The file `open_run` holds the number of the run until it is closed, and the audit log tells which
-    of its steps are finished. Nothing is written if a required parameter list is absent.
+    The file `open_run` in the warehouse folder holds its number until it is closed, and the audit log
+    tells which of its steps are finished. That is all a new process needs to continue it.
     """
 
-    def __init__(self, warehouse: Warehouse, resume: bool = True) -> None:
-        self._warehouse = warehouse
-        self._files = FileSystem(warehouse.spark)
-        self._marker = f"{warehouse.folder}/open_run"
+    warehouse: Warehouse
+    run_no: int
+    finished: set[tuple[str, str | None]]
+
+    @classmethod
+    def open(cls, warehouse: Warehouse, resume: bool = True) -> "Run":
+        """Continue the open run or start the next. Nothing is written if a required list is absent."""
         lists = ListCheck(warehouse)
         lists.require()
-        self.run_no = warehouse.audit.run_no
-        if resume and self._files.read_text(self._marker) == str(self.run_no):
-            self._finished = warehouse.audit.finished_steps(self.run_no)
-            logger.info("Resuming run %d after %d finished steps.", self.run_no, len(self._finished))
-        else:
-            self._finished = set()
-            self.run_no += 1
-            self._files.write_text(self._marker, str(self.run_no))
-            lists.open_run()
+        files, latest = FileSystem(warehouse.spark), warehouse.audit.run_no
+        if resume and files.read_text(_marker(warehouse)) == str(latest):
+            logger.info("Resuming run %d.", latest)
+            return cls(warehouse, latest, warehouse.audit.finished_steps(latest))
+        files.write_text(_marker(warehouse), str(latest + 1))
+        lists.open_run()
+        return cls(warehouse, latest + 1, set())
 
     def perform(self, *stages: Stage) -> None:
         """Do the unfinished steps. A failure stops its own chain and all later stages."""
         for stage in stages:
-            side_by_side(self._warehouse.spark, self._perform_chain, stage)
+            side_by_side(self.warehouse.spark, self._perform_chain, stage)
 
     def close(self) -> None:
         """Declare the run complete, so that the next one starts afresh."""
-        self._files.write_text(self._marker, "")
+        FileSystem(self.warehouse.spark).write_text(_marker(self.warehouse), "")
 
     def _perform_chain(self, chain: Sequence[Step]) -> None:
         for step in chain:
             identity = (step.name, step.target_table)
-            if identity not in self._finished:
-                outcome = _retry_once(step, partial(step.action, self._warehouse))
-                _retry_once(step, partial(self._warehouse.audit.record, *identity, outcome.counts))
-                self._finished.add(identity)
+            if identity not in self.finished:
+                outcome = _retry_once(step, partial(step.action, self.warehouse))
+                _retry_once(step, partial(self.warehouse.audit.record, *identity, outcome.counts))
+                self.finished.add(identity)
+                logger.info("Run %d finished %s: %s", self.run_no, step.name, outcome.counts)
+
+
+def _marker(warehouse: Warehouse) -> str:
+    return f"{warehouse.folder}/open_run"
 
 
 def _retry_once(step: Step, attempt: Callable[[], Result]) -> Result:
+    """Try again after a fault, but not after bad input, which would only fail again."""
     try:
         return attempt()
     except InputError:

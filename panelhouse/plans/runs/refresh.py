@@ -55,7 +55,7 @@ def warehouse_load_run(
     on the same input changes nothing.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    run = Run(warehouse, resume)
+    run = Run.open(warehouse, resume)
     _load(run, rules, strict)
     run.close()
 
@@ -84,7 +84,7 @@ def resume_load_run(
     Returns each indicator's fact count, id range and mean value, for comparing two warehouses.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    Run(warehouse).perform(PREPARATION)
+    Run.open(warehouse).perform(PREPARATION)
     warehouse_load_run(spark, source_dir, warehouse.folder, rules=rules)
     return (
         warehouse.read("indicator_facts")
@@ -152,7 +152,7 @@ def full_refresh_run(
     every country with its number of facts, its segment and its class before and after labelling.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    run = Run(warehouse, resume)
+    run = Run.open(warehouse, resume)
     _load(run, rules, strict)
     archive = archive_files.using(run_date=run_date or date.today())
     run.perform([[write_ml_extract, cluster_countries, label_selected_segment, archive]])

@@ -15,9 +15,7 @@ MAX_K = 10
 SWEEP_SEED = 123
 STARTS_PER_K = 4
 
-_ELBOW_SCHEMA = schema(
-    k=INT, cluster_no=INT, n_countries=BIGINT, **dict.fromkeys(FEATURES, DOUBLE), inertia=DOUBLE
-)
+_ELBOW_SCHEMA = schema(k=INT, cluster_no=INT, n_countries=BIGINT, **dict.fromkeys(FEATURES, DOUBLE), inertia=DOUBLE)
 
 
 def elbow_curve(

@@ -13,9 +13,7 @@ from panelhouse.sources.audit import RowCounts
 from panelhouse.sources.warehouse import Warehouse
 
 
-def label_profitable_countries(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def label_profitable_countries(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Mark the countries named in the `selected` list as profitable, namesakes included.
 
     Returns every country with its class before and after. Earlier labels are never withdrawn.

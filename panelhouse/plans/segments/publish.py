@@ -20,9 +20,7 @@ DERIVED_CODE = "ML.OPS.CLUSTER"
 SELECTED_FILE = "selected"
 
 
-def register_derived_indicators(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def register_derived_indicators(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Give the model's population shares rows in `dim_indicator`, and return it with `change_type`."""
     return _register_shares(Warehouse(spark, source_dir, warehouse_dir))
 

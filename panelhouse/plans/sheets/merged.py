@@ -29,9 +29,7 @@ def merge_prepared_sheets(spark: SparkSession, source_dir: str, warehouse_dir: s
     return reduce(lambda merged, table: merged.join(table, list(COUNTRY_YEAR)), tables)
 
 
-def merged_sheets_to_records(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def merged_sheets_to_records(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Export the shared economic and population figures as one record per country, year and measure.
 
     Returns the file as it reads back. Null values keep their record.

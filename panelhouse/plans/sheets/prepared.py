@@ -78,9 +78,7 @@ def prepare_growth_sheet(spark: SparkSession, source_dir: str, warehouse_dir: st
     return write_prepared(Warehouse(spark, source_dir, warehouse_dir), [GROWTH])
 
 
-def prepare_population_sheets(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def prepare_population_sheets(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write the population by age and by zone per country and year, and return both side by side."""
     return write_prepared(Warehouse(spark, source_dir, warehouse_dir), [AGE, ZONE])
 

@@ -85,9 +85,7 @@ def sheet_null_profile(spark: SparkSession, source_dir: str, warehouse_dir: str
     )
 
 
-def sheet_missing_by_series(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def sheet_missing_by_series(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count the missing cells, incomplete rows and empty rows of every spreadsheet indicator."""
     n_missing = F.col("n_missing")
     return (

@@ -37,9 +37,7 @@ def stack_topic_sheets(spark: SparkSession, source_dir: str, warehouse_dir: str
     return file.read(records.schema)
 
 
-def top_countries_per_indicator(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def top_countries_per_indicator(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Find the leading countries of every topic series by their mean over all years."""
     means = _topic_means(Warehouse(spark, source_dir, warehouse_dir))
     leaders = leading_countries(means, TOPIC_INDICATOR, max(TOPIC_LEADERS.values()))
@@ -56,9 +54,7 @@ def topic_box_stats(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     return box_stats(_topic_records(Warehouse(spark, source_dir, warehouse_dir)), TOPIC_INDICATOR, "obs_value")
 
 
-def topic_correlation_matrix(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def topic_correlation_matrix(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Correlate education, life expectancy, health spending and inflation across countries.
 
     Each country counts with its mean over all years. An indicator is named `<sheet>/<series code>`.

@@ -11,4 +11,4 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
     """Hand rows to Spark through Arrow, so that it knows their size and needs no Python worker."""
     rows = list(rows)
     columns = {name: [row[position] for row in rows] for position, name in enumerate(schema.names)}
-    return spark.createDataFrame(pa.table(columns), schema)
+    return spark.createDataFrame(pa.table(columns), schema).coalesce(1)

@@ -9,6 +9,7 @@ from panelhouse.operators.joins import checkpoint_with_key_filter
 from panelhouse.operators.merge import INSERT, UPDATE, differs_at_all, highest_id, is_change
 from panelhouse.operators.revisions import CELL, current_cells
 from panelhouse.plans.load.facts import FACT_CELL, resolve_codes, unresolved_rows, upsert_facts
+from panelhouse.scratch import checkpoint
 from panelhouse.sources.schemas import STRING
 from panelhouse.sources.warehouse import Warehouse
 from panelhouse.streaming.feeds import StreamJob
@@ -34,7 +35,7 @@ def stream_upsert_facts(spark: SparkSession, source_dir: str, warehouse_dir: str
         nonlocal last_id
         resolved, affected = checkpoint_with_key_filter(resolve_codes(warehouse, changed_cells), FACT_CELL)
         unresolved.upsert(unresolved_rows(resolved))
-        merge = upsert_facts(facts.read(affected), resolved, differs_at_all, last_id)
+        merge = upsert_facts(checkpoint(facts.read(affected)), resolved, differs_at_all, last_id)
         facts.upsert(merge.rows.where(is_change(INSERT, UPDATE)))
         last_id += merge.n_inserted
 

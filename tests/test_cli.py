@@ -8,7 +8,7 @@ from tests.comparison import assert_rows
 
 @pytest.fixture(autouse=True)
 def test_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
 
 
 def test_every_job_is_a_command():
@@ -22,6 +22,11 @@ def test_job_options_become_typed_flags():
     assert (options.strict, options.resume, options.run_date) == (True, False, date(2024, 3, 1))
 
 
+def test_spark_settings_can_be_repeated():
+    options = cli.build_parser().parse_args("audit_tail in --conf a=1 --conf b=x=y".split())
+    assert dict(options.conf) == {"a": "1", "b": "x=y"}
+
+
 def test_a_result_is_stored_or_shown(spark, source, tmp_path, capsys):
     command = ["continent_series", source(), "--indicator-code", "GDP.PC", "--country-code", "AAAAA"]
     assert cli.main([*command, "--output", str(tmp_path / "result")]) == 0

@@ -50,7 +50,8 @@ def test_the_extract_is_separated_by_semicolons_and_audited(spark, source, wareh
 def test_an_indicator_folder_reads_on_its_own_and_a_second_split_replaces_it(spark, source, warehouse_dir):
     jobs.split_by_indicator(spark, source(), warehouse_dir)
     record = (1, "A", "GDP.PC", "YR2020", 1.0, day(1), "note")
-    assert_rows(jobs.split_by_indicator(spark, source(observations=[record]), warehouse_dir), [("GDP.PC", 1, 1, 1, 1, 4)])
+    report = jobs.split_by_indicator(spark, source(observations=[record]), warehouse_dir)
+    assert_rows(report, [("GDP.PC", 1, 1, 1, 1, 4)])
     assert_rows(spark.read.parquet(f"{warehouse_dir}/feed_by_indicator/indicator=GDP.PC"), [record])
 
 

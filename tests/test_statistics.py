@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelhouse import jobs
-from panelhouse.errors import InputError
 from panelhouse.functions.numbers import estimate_distinct
 from panelhouse.operators import correlation, distributions
 from panelhouse.operators.quantiles import exact_quantiles
@@ -36,7 +35,7 @@ def test_quantiles_are_exact_for_any_shape_of_data(frame, max_sorted):
     ignored = grouped(single=[None, NAN, INF, -INF], nothing=[NAN]) + [(None, 1.0)]
     quantiles = {"least": 0, "low": 0.1, "median": 0.5, "high": 0.75, "most": 1}
     rows = frame(GROUPED, grouped(**groups) + ignored)
-    found = {name: values for name, *values in exact_quantiles(rows, ["name"], "value", quantiles, max_sorted).collect()}
+    found = {row[0]: row[1:] for row in exact_quantiles(rows, ["name"], "value", quantiles, max_sorted).collect()}
     assert found.keys() == groups.keys()
     for name, values in groups.items():
         np.testing.assert_allclose(found[name], np.quantile(values, list(quantiles.values())), rtol=1e-14)
@@ -88,7 +87,8 @@ def test_scaling_uses_the_population_deviation_and_zeroes_a_constant(frame):
     assert_rows(scaler.transform(rows), [(-z, 0.0), (0.0, 0.0), (z, 0.0)])
 
 
-def test_correlation_matrix_matches_pandas_when_pooled_from_many_blocks(spark, as_if_large):
+@pytest.mark.parametrize("tile_size", [100, 4])
+def test_correlation_matrix_matches_pandas_when_pooled_from_many_blocks(spark, as_if_large, tile_size):
     random = np.random.default_rng(2)
     wide = pd.DataFrame(random.normal(size=(200, 4)) @ random.normal(size=(4, 4)), columns=list("abcd"))
     wide["far_from_zero"] = wide["a"] + 1e6
@@ -101,13 +101,7 @@ def test_correlation_matrix_matches_pandas_when_pooled_from_many_blocks(spark, a
     r, n = wide.corr(), wide.notna().astype(int).T @ wide.notna().astype(int)
     expected = [(a, b, n[a][b], None if np.isnan(r[a][b]) else r[a][b]) for a in wide for b in wide]
     assert np.isnan(r["early"]["flat_when_early"]) and n["early"]["late"] == 0
-    assert_rows(correlation.correlation_matrix(long, "index", "variable", "value"), expected)
-
-
-def test_an_oversized_correlation_matrix_is_refused_rather_than_cut(spark, monkeypatch):
-    monkeypatch.setattr(correlation, "MAX_VARIABLES", 2)
-    with pytest.raises(InputError):
-        correlation.correlation_matrix(spark.range(3).selectExpr("1 AS e", "id", "1d AS v"), "e", "id", "v")
+    assert_rows(correlation.correlation_matrix(long, "index", "variable", "value", tile_size), expected)
 
 
 def test_target_correlations_skip_incomplete_pairs_and_constants(frame):

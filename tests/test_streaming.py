@@ -93,7 +93,8 @@ def test_a_stream_survives_a_crash_and_picks_up_new_files(spark, landing, wareho
 
 def test_arrival_order_does_not_matter(spark, landing, as_if_large):
     deliver(landing, 2, 1, 0)
-    assert_rows(jobs.stream_annual_kpis(spark, str(landing)).where("kpi = 'gdp'"), [("AAAAA", "gdp", 2020, 2019, 20.0, True)])
+    verdicts = jobs.stream_annual_kpis(spark, str(landing))
+    assert_rows(verdicts.where("kpi = 'gdp'"), [("AAAAA", "gdp", 2020, 2019, 20.0, True)])
 
 
 def test_streamed_facts_keep_their_ids_and_unknown_codes_are_set_aside(spark, landing, warehouse_dir):
