@@ -145,3 +145,10 @@ def test_a_file_dated_long_before_the_others_is_still_read(spark, landing, wareh
     deliver(landing, 1)
     cells = jobs.stream_current_observations(spark, str(landing), warehouse_dir)
     assert_same_table(cells, run_sql(sql.STREAM_CURRENT_OBSERVATIONS, landing))
+
+
+def test_state_is_kept_off_the_heap_and_the_session_is_left_as_it_was(spark, landing, warehouse_dir):
+    deliver(landing, 0)
+    jobs.stream_daily_releases(spark, str(landing), warehouse_dir)
+    assert "RocksDBStateStoreProvider" in Path(warehouse_dir, "streams/daily_releases/checkpoint/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
