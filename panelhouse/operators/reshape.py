@@ -61,8 +61,9 @@ def dense_panel(cells: DataFrame, countries: DataFrame, indicators: Sequence[str
     """
     keys = ["country_code", "obs_year"]
     reported = cells.where(F.col("obs_value").isNotNull() & F.col("indicator_code").isin(*indicators))
-    pivoted = pivot_to_array(spread(reported, "country_code"), keys, "indicator_code", indicators)
-    filled = pivoted.drop("n_values").join(countries, "country_code")
+    # Spark moves this join down to the scan if the list is small, and otherwise reuses the shuffle.
+    listed = spread(reported, "country_code").join(countries, "country_code", "left_semi")
+    filled = pivot_to_array(listed, keys, "indicator_code", indicators).drop("n_values")
     filled, seen = measured(checkpoint, filled, years=F.collect_set("obs_year"))
 
     years = sorted(seen["years"])[-n_years:]

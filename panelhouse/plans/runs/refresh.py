@@ -21,6 +21,7 @@ from panelhouse.plans.runs.archive import archive_files
 from panelhouse.plans.runs.execution import Run, Stage
 from panelhouse.plans.segments.features import write_ml_extract
 from panelhouse.plans.segments.labels import label_selected_segment, profitable_class_id
+from panelhouse.plans.segments.model import N_SEGMENTS, SEED
 from panelhouse.plans.segments.publish import cluster_countries
 from panelhouse.sources import schemas
 from panelhouse.sources.warehouse import Warehouse
@@ -123,15 +124,25 @@ def rebuild_warehouse(
     )
 
 
-def segmentation_run(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def segmentation_run(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    k: int = N_SEGMENTS,
+    seed: int = SEED,
+    segment: int | None = None,
+) -> DataFrame:
     """Go from stored facts to labels: export, cluster, publish the envelope and label the selection.
 
-    The model is fitted anew. Returns every stored country with its segment and its class before and
-    after; earlier labels are never withdrawn.
+    The model is fitted anew, and the most promising segment is selected unless `segment` names another.
+    Returns every stored country with its segment and its class before and after; earlier labels are never
+    withdrawn.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     profitable_class_id(warehouse)
-    for step in (write_ml_extract, cluster_countries, label_selected_segment):
+    clustering = cluster_countries.using(k=k, seed=seed, segment=segment)
+    for step in (write_ml_extract, clustering, label_selected_segment):
         step.run(warehouse)
     return _labelled_segments(warehouse)
 

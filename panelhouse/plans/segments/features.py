@@ -107,8 +107,7 @@ def named_facts(warehouse: Warehouse) -> DataFrame:
     countries = _placed_countries(warehouse).select(
         "country_id", "country_name", spanish_name(F.col("continent_no")).alias("continent")
     )
-    facts = warehouse.read("indicator_facts").join(warehouse.lookup("dim_indicator"), "indicator_id")
-    return attach(facts, countries, ["country_id"]).select(
+    return attach(_indicator_facts(warehouse), countries, ["country_id"]).select(
         "country_name",
         "continent",
         "obs_year",
@@ -119,10 +118,10 @@ def named_facts(warehouse: Warehouse) -> DataFrame:
 
 @step("export_extract")
 def write_ml_extract(warehouse: Warehouse) -> Outcome:
-    extract = named_facts(warehouse)
-    if extract.isEmpty():
+    reporting = _indicator_facts(warehouse).select("country_id").distinct()
+    if reporting.join(_placed_countries(warehouse), "country_id").isEmpty():
         raise MissingInputError("There are no facts of stored countries and indicators to export.")
-    file = warehouse.file(EXTRACT_FILE)
+    extract, file = named_facts(warehouse), warehouse.file(EXTRACT_FILE)
     n_rows = file.write(extract)
     return Outcome(file.read(extract.schema), RowCounts(n_rows))
 
@@ -131,9 +130,12 @@ def _placed_countries(warehouse: Warehouse) -> DataFrame:
     return warehouse.read("dim_country").where(is_continent(F.col("continent_no")))
 
 
+def _indicator_facts(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read("indicator_facts").join(warehouse.lookup("dim_indicator"), "indicator_id")
+
+
 def _coded_values(warehouse: Warehouse) -> DataFrame:
-    facts = warehouse.read("indicator_facts").where(F.col("obs_year").isNotNull() & is_finite("obs_value"))
-    return facts.join(warehouse.lookup("dim_indicator"), "indicator_id")
+    return _indicator_facts(warehouse).where(F.col("obs_year").isNotNull() & is_finite("obs_value"))
 
 
 def _mean_per_country_year(values: DataFrame, codes: Mapping[str, str]) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelhouse.concurrency import side_by_side
+from panelhouse.errors import InputError
 from panelhouse.operators.joins import find_ids
 from panelhouse.operators.merge import insert_missing
 from panelhouse.plans.segments.features import FEATURES, POPULATION_SHARES, REPORTED_FEATURES
@@ -32,13 +33,16 @@ def segment_countries(
     *,
     k: int = N_SEGMENTS,
     seed: int = SEED,
+    segment: int | None = None,
 ) -> DataFrame:
     """Cluster the countries with the best of ten starts and select the most promising segment.
 
     Writes the selected countries as a file and their feature ranges to `segment_envelope`. Returns each
-    clustered country's segment and whether it is selected.
+    clustered country's segment and whether it is selected. The fit is repeatable, so an analyst who has
+    seen it can select another `segment` by number.
     """
-    segments = cluster_countries.using(k=k, seed=seed).run(Warehouse(spark, source_dir, warehouse_dir))
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    segments = cluster_countries.using(k=k, seed=seed, segment=segment).run(warehouse)
     return segments.where(F.col("cluster_no").isNotNull()).drop("class_before")
 
 
@@ -50,8 +54,10 @@ def segment_envelope(
 
 
 @step("cluster_countries", "segment_envelope")
-def cluster_countries(warehouse: Warehouse, k: int = N_SEGMENTS, seed: int = SEED) -> Outcome:
-    members, n_countries = _select(Segmentation.from_best_start(warehouse, k, seed))
+def cluster_countries(
+    warehouse: Warehouse, k: int = N_SEGMENTS, seed: int = SEED, segment: int | None = None
+) -> Outcome:
+    members, n_countries = _select(Segmentation.from_best_start(warehouse, k, seed), segment)
     countries = (
         warehouse.read("dim_country")
         .select("country_id", "country_name", F.col("class_id").alias("class_before"))
@@ -76,9 +82,12 @@ def publish_fixed_envelope(warehouse: Warehouse, k: int = N_SEGMENTS) -> Outcome
     return Outcome(warehouse.read("segment_envelope"), RowCounts(n_countries, inserted=len(FEATURES)))
 
 
-def _select(segmentation: Segmentation) -> tuple[DataFrame, int]:
-    is_selected = F.col("cluster_no").eqNullSafe(most_promising(segmentation.profiles()))
-    return counted(segmentation.members().withColumn("is_selected", is_selected))
+def _select(segmentation: Segmentation, segment: int | None = None) -> tuple[DataFrame, int]:
+    if segment is None:
+        segment = most_promising(segmentation.profiles())
+    elif segment not in range(len(segmentation.centroids)):
+        raise InputError(f"There is no segment {segment}; the fit has {len(segmentation.centroids)}.")
+    return counted(segmentation.members().withColumn("is_selected", F.col("cluster_no").eqNullSafe(segment)))
 
 
 def _register_shares(warehouse: Warehouse) -> DataFrame:

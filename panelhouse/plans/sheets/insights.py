@@ -43,8 +43,9 @@ def top_countries_recent(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, n_countries: int = 10
 ) -> DataFrame:
     """Find the leaders of the last five years in GDP growth, population growth, seniors and townspeople."""
+    recipes = [recipe.only(LEADER_MEASURES) for recipe in ECONOMY_AND_POPULATION]
     means = (
-        country_years(Warehouse(spark, source_dir, warehouse_dir), ECONOMY_AND_POPULATION)
+        country_years(Warehouse(spark, source_dir, warehouse_dir), recipes)
         .where(F.col("obs_year").between(*RECENT_YEARS))
         .groupBy("country_code")
         .agg(*(F.avg(measure).alias(measure) for measure in LEADER_MEASURES))

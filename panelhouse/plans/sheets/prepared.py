@@ -1,7 +1,7 @@
 """Turning the economic, population and life spreadsheets into tables of country-years."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +41,12 @@ class Recipe:
         continent = {"continent": STRING} if self.has_continent else {}
         return schema(country_code=STRING, obs_year=BIGINT, **continent, **dict.fromkeys(self.measures, DOUBLE))
 
+    def only(self, wanted: Sequence[str]) -> "Recipe":
+        """The recipe without the series that the wanted measures don't depend on."""
+        if self.fills_with_zero:
+            return self
+        return replace(self, measures={name: code for name, code in self.measures.items() if name in wanted})
+
     def has_value(self) -> Column:
         """True for the country-years that belong to this sheet's table."""
         return F.coalesce(*self.measures).isNotNull()

@@ -109,7 +109,8 @@ def sheet_incomplete_rows(spark: SparkSession, source_dir: str, warehouse_dir: s
     return (
         series_rows(Warehouse(spark, source_dir, warehouse_dir))
         .withColumn("years", F.array_compact(gaps))
-        .where(F.size("years") > 0)
+        # Spark would push a plain filter below the parsing and so parse every cell twice.
+        .withColumn("years", F.explode(F.when(F.size("years") > 0, F.array("years"))))
         .select(
             *SHEET_SERIES,
             F.size("years").cast("bigint").alias("n_missing"),

@@ -61,8 +61,11 @@ def test_the_feed_is_aggregated_before_it_is_shuffled_and_its_footnotes_are_not_
     assert "partial_" in text and "footnote" not in text
 
 
-def test_five_sheets_are_merged_from_one_scan_that_parses_each_cell_once(spark, tables, plan):
-    text = plan(jobs.merged_country_means(spark, tables))
+@pytest.mark.parametrize(
+    "job", [jobs.merged_country_means, jobs.top_countries_recent, jobs.sheet_incomplete_rows, jobs.sheet_null_profile]
+)
+def test_the_sheets_are_scanned_once_and_each_cell_is_parsed_once(spark, tables, plan, job):
+    text = plan(job(spark, tables))
     assert text.count("ReadSchema") == text.count("RLIKE") == 1
     assert "Join" not in text
 

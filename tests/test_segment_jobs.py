@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from panelhouse import jobs
-from panelhouse.errors import MissingInputError
+from panelhouse.errors import InputError, MissingInputError
 from panelhouse.functions.continents import CONTINENTS
 from panelhouse.plans.segments import sql
 from panelhouse.plans.segments.features import FEATURES
@@ -171,8 +171,14 @@ def test_a_segmentation_run_labels_one_segment_and_publishes_it(spark, world, wa
     steps = [(1, "export_extract"), (2, "cluster_countries"), (3, "label_countries")]
     assert_rows(warehouse.read("audit_log").select("audit_id", "step_name"), steps)
 
-    same_fit = [(country.country_id, country.cluster_no, country.is_selected) for country in clustered]
-    assert_rows(jobs.segment_countries(spark, world.source), same_fit)
+    for choice, chosen in ((None, selected), ((selected + 1) % 5, (selected + 1) % 5)):
+        same_fit = list(zip(world.ids, labels, labels == chosen))
+        assert_rows(jobs.segment_countries(spark, world.source, segment=choice), same_fit)
+
+
+def test_a_segment_that_does_not_exist_cannot_be_selected(spark, source):
+    with pytest.raises(InputError, match="no segment 1"):
+        jobs.segmentation_run(spark, source(), segment=1)
 
 
 def test_a_single_country_is_its_own_segment_and_has_no_curves(spark, source):
