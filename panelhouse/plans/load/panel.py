@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from panelhouse.errors import InputError
 from panelhouse.operators import cleaning
@@ -119,6 +120,5 @@ def _listed(warehouse: Warehouse, list_name: str, column: str) -> DataFrame:
 
 
 def _read_wide_panel(warehouse: Warehouse, indicators: list[str]) -> WidePanel:
-    cells = {f"_{position}": DOUBLE for position in range(len(indicators))}
-    columns = warehouse.file(WIDE_FILE).read(schema(**dict.fromkeys(WIDE_KEYS, STRING), **cells))
-    return WidePanel.from_columns(columns, indicators)
+    fields = [*(StructField(key, STRING) for key in WIDE_KEYS), *(StructField(code, DOUBLE) for code in indicators)]
+    return WidePanel.from_columns(warehouse.file(WIDE_FILE).read(StructType(fields)), indicators)

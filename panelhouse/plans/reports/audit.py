@@ -1,6 +1,6 @@
 """What the audit log says about past runs."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelhouse.functions.numbers import total
@@ -40,11 +40,16 @@ def audit_run_summary(spark: SparkSession, source_dir: str, warehouse_dir: str |
 
 def latest_entries(audit_log: DataFrame, n_rows: int = TAIL_LENGTH) -> DataFrame:
     """The latest audit rows, numbered and formatted for display."""
-    order = [F.desc_nulls_last(name) for name in ("audit_id", "run_no", "logged_at", *_TEXTS, *AUDIT_COUNTS)]
-    # The limit comes first, so the window sees only these few rows.
-    latest = audit_log.orderBy(*order).limit(n_rows)
+    order = ("audit_id", "run_no", "logged_at", *_TEXTS, *AUDIT_COUNTS)
+    latest = (
+        audit_log.orderBy(*map(F.desc_nulls_last, order))
+        .limit(n_rows)
+        .agg(F.sort_array(F.collect_list(F.struct(*order)), asc=False).alias("entries"))
+        .select(F.posexplode("entries").alias("position", "entry"))
+        .select("position", "entry.*")
+    )
     return latest.select(
-        F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("row_no"),
+        (F.col("position") + 1).cast("bigint").alias("row_no"),
         "audit_id",
         "run_no",
         *_TEXTS,

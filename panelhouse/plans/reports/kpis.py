@@ -102,7 +102,7 @@ def launch_shortlist(spark: SparkSession, source_dir: str, warehouse_dir: str |
     n_better = F.array(*(F.count_if(F.col("n_met") > n_met) for n_met in range(len(KPIS) + 1)))
     shortlist, totals = measured(checkpoint, shortlist, n_better=n_better)
     rank = translate(F.col("n_met"), dict(enumerate(totals["n_better"]))).cast("bigint") + 1
-    return shortlist.withColumn("launch_rank", rank)
+    return shortlist.withColumn("launch_rank", rank).orderBy("launch_rank", "country_code")
 
 
 def meets_target(kpi_name: Column, pct_change: Column) -> Column:

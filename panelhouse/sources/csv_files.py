@@ -8,11 +8,10 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from panelhouse.errors import MissingInputError
 from panelhouse.scratch import measured
-from panelhouse.sources import schemas
 from panelhouse.sources.filesystem import FileSystem
 
 # A part whose fields may span lines cannot be split between tasks, so parts are kept short.
@@ -60,7 +59,12 @@ class CsvFile:
 
     def read(self, schema: StructType) -> DataFrame:
         """Read the columns by position. A field that doesn't fit its type fails the read."""
-        return self._reader().csv(self.path, schema=schema, header=True, mode="FAILFAST")
+        reader = self._reader().options(header=True, mode="FAILFAST")
+        if len({name.lower() for name in schema.names}) == len(schema):
+            return reader.csv(self.path, schema)
+        # Spark refuses a schema with names that differ only in case.
+        numbered = StructType([StructField(f"_{position}", field.dataType) for position, field in enumerate(schema)])
+        return reader.csv(self.path, numbered).toDF(*schema.names)
 
     def read_by_name(self, schema: StructType) -> DataFrame:
         """Read the schema's columns wherever the header has them, naming all that it lacks."""
@@ -68,7 +72,7 @@ class CsvFile:
         absent = [name for name in schema.names if name not in header]
         if absent:
             raise MissingInputError(f"{self.path} lacks the columns {', '.join(absent)}.")
-        stored = self._text_schema(header).fields
+        stored = _text_schema(header).fields
         for field in schema:
             stored[header.index(field.name)] = field
         return self.read(StructType(stored)).select(*schema.names)
@@ -81,7 +85,7 @@ class CsvFile:
         header = self.header() if self.exists() else []
         if not header:
             return 0
-        rows = self.read(self._text_schema(header))
+        rows = self.read(_text_schema(header))
         if rows.isEmpty():
             return 0
         copy = replace(self, folder=folder, name=name)
@@ -90,13 +94,13 @@ class CsvFile:
 
     def header(self) -> list[str]:
         """The column names as written. Spark's own reading renames those that differ only in case."""
-        return list(self._reader().csv(self.path).first() or ())
+        return [name or "" for name in self._reader().csv(self.path).first() or ()]
 
     def _reader(self) -> DataFrameReader:
         if not self.exists():
             raise MissingInputError(f"The file {self.path} is missing.")
         return self.spark.read.options(**_DIALECT, sep=self.separator, multiLine=True, nullValue=_NULL_MARKER)
 
-    @staticmethod
-    def _text_schema(header: list[str]) -> StructType:
-        return schemas.schema(**{f"_{position}": schemas.STRING for position in range(len(header))})
+
+def _text_schema(header: list[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in header])

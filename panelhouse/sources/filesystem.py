@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """Looks at paths through the session's Hadoop configuration. It never removes one."""
+    """Reaches paths through the session's Hadoop configuration. It never removes one."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -14,10 +14,9 @@ class FileSystem:
         storage, location = self._locate(path)
         return storage.exists(location)
 
-    def matches(self, pattern: str) -> bool:
-        """Whether any path fits the glob pattern."""
-        storage, location = self._locate(pattern)
-        return bool(storage.globStatus(location))
+    def make_folder(self, path: str) -> None:
+        storage, location = self._locate(path)
+        storage.mkdirs(location)
 
     def is_file(self, path: str) -> bool:
         storage, location = self._locate(path)

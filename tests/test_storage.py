@@ -140,10 +140,21 @@ def test_checkpoints_and_trial_runs_go_to_the_configured_folder(spark, source, c
     assert Path(Warehouse(spark, source()).folder).parent == shared
 
 
+def session_without_shared_folder(master):
+    session = Mock()
+    session.sparkContext.master = master
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    return session
+
+
+def test_a_single_machine_falls_back_to_a_temporary_folder():
+    session = session_without_shared_folder("local[4]")
+    folder = scratch.shared_folder(session)
+    assert Path(folder).is_dir()
+    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
-    cluster = Mock()
-    cluster.sparkContext.master = master
-    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(cluster)
+        scratch.shared_folder(session_without_shared_folder(master))
