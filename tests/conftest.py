@@ -22,7 +22,8 @@ def spark() -> SparkSession:
         # A zone with daylight saving time shows that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
