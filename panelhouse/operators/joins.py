@@ -39,6 +39,14 @@ def join_by_size(
     return salted_join(rows, lookup, keys, how)
 
 
+def prefilter(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
+    """Drop rows without a wanted key if that takes no shuffle. The caller must still filter exactly."""
+    wanted_keys, size = measured(checkpoint, wanted_keys, n_bytes=total_bytes(wanted_keys))
+    if size["n_bytes"] > broadcast_limit(rows.sparkSession):
+        return rows
+    return rows.join(F.broadcast(wanted_keys), wanted_keys.columns, "left_semi")
+
+
 def checkpoint_with_key_filter(changes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Narrowing]:
     """Checkpoint a batch of changes, and return it with a filter for the rows that have one of its keys.
 

@@ -13,6 +13,9 @@ from panelhouse.scratch import checkpoint, measured
 
 WIDE_KEYS = ("country_code", "period_label")
 
+# One aggregate per label is the fastest pivot for few labels, but every cell has to pass them all.
+MAX_SLOT_AGGREGATES = 64
+
 
 @dataclass(frozen=True)
 class WidePanel:
@@ -61,7 +64,6 @@ def dense_panel(cells: DataFrame, countries: DataFrame, indicators: Sequence[str
     """
     keys = ["country_code", "obs_year"]
     reported = cells.where(F.col("obs_value").isNotNull() & F.col("indicator_code").isin(*indicators))
-    # Spark moves this join down to the scan if the list is small, and otherwise reuses the shuffle.
     listed = spread(reported, "country_code").join(countries, "country_code", "left_semi")
     filled = pivot_to_array(listed, keys, "indicator_code", indicators).drop("n_values")
     filled, seen = measured(checkpoint, filled, years=F.collect_set("obs_year"))
@@ -82,12 +84,29 @@ def dense_panel(cells: DataFrame, countries: DataFrame, indicators: Sequence[str
 def pivot_to_array(cells: DataFrame, keys: Sequence[str], column: str, labels: Sequence) -> DataFrame:
     """Per key, the `obs_value` for each of the `labels` of `column` as the array `cells`, and `n_values`.
 
-    Unlike Spark's `pivot`, which aggregates twice, this combines a key's cells before any shuffle.
+    There may be one cell per key and label, and no other labels. Unlike Spark's `pivot`, which aggregates
+    twice, this combines a key's cells before any shuffle.
     """
     known = F.lit(list(labels)).cast(ArrayType(cells.schema[column].dataType))
-    slots = ", ".join(f"max(obs_value) FILTER (WHERE _slot = {slot + 1})" for slot in range(len(labels)))
-    return (
-        cells.withColumn("_slot", F.array_position(known, F.col(column)))
-        .groupBy(*keys)
-        .agg(F.expr(f"CAST(array({slots}) AS array<double>) AS cells"), F.count("obs_value").alias("n_values"))
-    )
+    by_key = cells.withColumn("_slot", F.array_position(known, F.col(column)).cast("int")).groupBy(*keys)
+    n_values = F.count("obs_value").alias("n_values")
+    if len(labels) <= MAX_SLOT_AGGREGATES:
+        slots = ", ".join(f"max(obs_value) FILTER (WHERE _slot = {slot + 1})" for slot in range(len(labels)))
+        return by_key.agg(F.expr(f"CAST(array({slots}) AS array<double>) AS cells"), n_values)
+    entries = F.sort_array(F.collect_list(F.struct("_slot", "obs_value"))).alias("_entries")
+    padded = _pad_with_nulls(F.col("_entries"), len(labels))
+    return by_key.agg(entries, n_values).select(*keys, padded.alias("cells"), "n_values")
+
+
+def _pad_with_nulls(entries: Column, n_slots: int) -> Column:
+    """Turn the sorted entries of some slots into the values of all slots."""
+
+    def nulls(count: Column) -> Column:
+        return F.array_repeat(F.lit(None).cast("double"), count)
+
+    def with_gap_before(entry: Column, position: Column) -> Column:
+        previous_slot = F.coalesce(F.get(entries, position - 1)["_slot"], F.lit(0))
+        return F.concat(nulls(entry["_slot"] - previous_slot - 1), F.array(entry["obs_value"]))
+
+    last_slot = F.element_at(entries, -1)["_slot"]
+    return F.concat(F.flatten(F.transform(entries, with_gap_before)), nulls(n_slots - last_slot))

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructField, StructType
 from panelhouse.errors import InputError
 from panelhouse.operators import cleaning
 from panelhouse.operators.cleaning import DEFAULT_RULES, CleaningRules
+from panelhouse.operators.joins import prefilter
 from panelhouse.operators.reshape import WIDE_KEYS, WidePanel, dense_panel
 from panelhouse.operators.revisions import current_cells
 from panelhouse.plans.load.parameters import listed_codes
@@ -92,7 +93,8 @@ def extract_panel(warehouse: Warehouse, n_years: int = EXTRACTED_YEARS) -> WideP
     if len(listed) > MAX_INDICATORS:
         raise InputError(f"More than {MAX_INDICATORS} indicators are listed; split them over several runs.")
     indicators = sorted(row["indicator_code"] for row in listed)
-    return dense_panel(current_cells(warehouse.read("observations")), countries, indicators, n_years)
+    cells = current_cells(prefilter(warehouse.read("observations"), countries))
+    return dense_panel(cells, countries, indicators, n_years)
 
 
 @step("extract_panel")

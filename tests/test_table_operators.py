@@ -8,7 +8,7 @@ from panelhouse.operators.cleaning import CleaningRules, Override
 from panelhouse.operators.imputation import bridge_gaps
 from panelhouse.operators.numbering import number_rows
 from panelhouse.operators.ranking import value_counts
-from panelhouse.operators.reshape import dense_panel
+from panelhouse.operators.reshape import dense_panel, pivot_to_array
 from panelhouse.operators.revisions import current_cells
 from panelhouse.sources.warehouse import Warehouse
 from tests.comparison import assert_rows, assert_same_table
@@ -41,6 +41,12 @@ def test_a_hot_key_is_shared_between_tasks(spark, skewed, as_if_large):
     assert largest_partition_share(joins.attach(skewed, lookup, ["key"])) < 0.25
 
 
+def test_a_prefilter_applies_only_where_it_needs_no_shuffle(spark, configure):
+    assert joins.prefilter(spark.range(100), spark.range(10)).count() == 10
+    configure({"spark.panelhouse.broadcastLimitBytes": "100"})
+    assert joins.prefilter(spark.range(100), spark.range(10)).count() == 100
+
+
 def test_rows_are_numbered_without_gaps_across_partitions(spark, as_if_large):
     rows = spark.range(5000).repartition(5).withColumn("same", F.lit("x"))
     numbered, n_rows = number_rows(rows, ["same", F.desc("id")], "number")
@@ -129,6 +135,14 @@ def test_the_grid_has_the_latest_years_with_a_listed_value(frame):
     assert panel.to_columns().columns == ["country_code", "period_label", "I", "i"]
 
 
+@pytest.mark.parametrize("n_labels", [5, 500])
+def test_a_pivot_puts_each_cell_in_its_slot_for_few_labels_and_for_many(frame, n_labels):
+    filled = {"ends": {0: 1.0, n_labels - 1: 2.0}, "middle": {1: 3.0, 2: None, 3: 4.0}}
+    cells = frame(RECORD, [(key, year, "I", value) for key in filled for year, value in filled[key].items()])
+    expected = [(key, [filled[key].get(year) for year in range(n_labels)], 2) for key in filled]
+    assert sorted(pivot_to_array(cells, ["country_code"], "obs_year", range(n_labels)).collect()) == expected
+
+
 def series(country, indicator, values, first_year=1987):
     return [(country, year, indicator, value) for year, value in enumerate(values, first_year)]
 
