@@ -82,9 +82,13 @@ class Table:
         """Add rows. Repeating an append under the same `label` adds nothing."""
         if label is None:
             self._write(rows, APPEND)
-        elif not any(version.label == label and self._is_complete(version) for version in self._versions()):
+        elif not self.has_append(label):
             self._write(rows, f"{APPEND}-{label}")
 
+    def has_append(self, label: str) -> bool:
+        """Whether an append under this label has been completed."""
+        return any(version.label == label and self._is_complete(version) for version in self._versions())
+
     def upsert(self, rows: DataFrame) -> None:
         """Add rows with unique keys in place of stored rows with those keys, writing only them."""
         if not self.key:

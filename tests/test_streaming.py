@@ -111,10 +111,14 @@ def test_streamed_facts_keep_their_ids_and_unknown_codes_are_set_aside(spark, la
 
 
 def test_every_record_is_accepted_or_quarantined_exactly_once(spark, landing, warehouse_dir, monkeypatch):
+    """The crash falls between the last batch's two writes, and a country is loaded before the restart."""
     deliver(landing, 0, 1, 2)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        crash_after_writes(patch, 3)
+        crash_after_writes(patch, 5)
         jobs.stream_validate_feed(spark, str(landing), warehouse_dir)
+    late_country = (8, 4, 1, "BBBBB", "Béland", "", "ALX", 10.0, 100.0)
+    countries = as_table("dim_country", [*small_world()["dim_country"], late_country])
+    pq.write_table(countries, landing / "dim_country.parquet")
     quarantine = jobs.stream_validate_feed(spark, str(landing), warehouse_dir)
     accepted = spark.read.parquet(f"{warehouse_dir}/streams/validate_feed/accepted/*")
     assert sorted(row.obs_id for row in quarantine.collect()) == [4, 8, 10, 12]
