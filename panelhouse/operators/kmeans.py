@@ -1,7 +1,7 @@
 """Euclidean k-means that advances many models with each pass over the points.
 
-MLlib's k-means takes neither given centroids nor several starts, and its result depends on how the
-rows are partitioned. Here tasks reduce their rows to sums per model and cluster, and only such sums
+The k-means of `pyspark.ml` takes neither given centroids nor several starts, and its result depends on how
+the rows are partitioned. Here tasks reduce their rows to sums per model and cluster, and only such sums
 are collected. Ten starts, or a whole sweep over k, cost the passes of one fit.
 """
 
@@ -19,7 +19,7 @@ from panelhouse.operators.blocks import fold_blocks, to_matrix
 from panelhouse.operators.numbering import number_rows
 
 MAX_ITERATIONS = 300
-# `fit_from` stops when the squared movements of all centroids add up to no more than this.
+# Centroids are at rest when their squared movements add up to no more than this.
 MOVEMENT_TOLERANCE = 1e-4
 # `fit_best` stops when at most this share of the points is nearer to another cluster's mean.
 UNSETTLED_SHARE = 0.005
@@ -57,6 +57,11 @@ class Clustering:
     def k(self) -> int:
         return len(self.centroids)
 
+    @property
+    def is_at_rest(self) -> bool:
+        """Whether moving the centroids to the means would hardly move them."""
+        return np.square(self.means - self.centroids).sum() <= MOVEMENT_TOLERANCE
+
 
 def quantile_starts(points: Points, ks: Iterable[int]) -> dict[int, np.ndarray]:
     """For each k, the middle points of k equal slices along the first coordinate, ties by id."""
@@ -71,9 +76,8 @@ def fit_from(points: Points, centroids: np.ndarray) -> np.ndarray:
     """Move the given centroids to their members' means until they rest. One without members stays."""
     for _ in range(MAX_ITERATIONS if len(centroids) else 0):
         [(clustering, _)] = _lloyd_pass(points, [centroids], [None])
-        movement = np.square(clustering.means - centroids).sum()
         centroids = clustering.means
-        if movement <= MOVEMENT_TOLERANCE:
+        if clustering.is_at_rest:
             break
     return centroids
 
@@ -131,7 +135,10 @@ def _matrix(points: Points, rows: Sequence[Sequence[float]]) -> np.ndarray:
 
 
 def _settle(points: Points, fixed: Sequence[np.ndarray], drawn: Sequence[np.ndarray], seed: int) -> list[Clustering]:
-    """Iterate all starts together, each until hardly any point would change its cluster."""
+    """Iterate all starts together, each until hardly any point would change its cluster.
+
+    A fixed start follows `fit_from` until it comes to rest, so the best fit is no worse than that one.
+    """
     running = dict(enumerate([*fixed, *drawn]))
     latest: dict[int, Clustering] = {}
     for _ in range(MAX_ITERATIONS):
@@ -140,20 +147,25 @@ def _settle(points: Points, fixed: Sequence[np.ndarray], drawn: Sequence[np.ndar
         earlier = [latest[start].centroids if start in latest else None for start in running]
         outcomes = _lloyd_pass(points, list(running.values()), earlier)
         for start, (clustering, n_moved) in zip(list(running), outcomes):
-            previous = latest.get(start)
-            if previous and n_moved <= UNSETTLED_SHARE * clustering.sizes.sum():
+            previous, is_drawn = latest.get(start), start >= len(fixed)
+            few_moved = n_moved <= UNSETTLED_SHARE * clustering.sizes.sum()
+            if previous and few_moved and (is_drawn or previous.is_at_rest):
                 del running[start]
-            elif previous and start >= len(fixed) and _is_outrun(previous, clustering, latest.values()):
+            elif previous and is_drawn and _is_outrun(previous, clustering, latest.values()):
                 del running[start], latest[start]
             elif clustering.sizes.all():
                 latest[start], running[start] = clustering, clustering.means
             else:
                 latest.pop(start, None)
-                survivors = clustering.means[clustering.sizes > 0]
-                [running[start]] = _extend(points, [survivors], clustering.k, seed)
+                may_refill = is_drawn or clustering.is_at_rest
+                running[start] = _refill_empty(points, clustering, seed) if may_refill else clustering.means
     return [latest[start] for start in sorted(latest)]
 
 
+def _refill_empty(points: Points, clustering: Clustering, seed: int) -> np.ndarray:
+    return _extend(points, [clustering.means[clustering.sizes > 0]], clustering.k, seed)[0]
+
+
 def _is_outrun(previous: Clustering, current: Clustering, rivals: Iterable[Clustering]) -> bool:
     lead = min(rival.inertia for rival in rivals if rival.k == current.k)
     return current.inertia - PATIENCE * (previous.inertia - current.inertia) > lead
