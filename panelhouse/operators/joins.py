@@ -5,7 +5,7 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from panelhouse.functions.text import translate
 from panelhouse.scratch import checkpoint, measured
@@ -64,7 +64,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def total_bytes(rows: DataFrame, where: Column | None = None) -> Column:
     """An aggregate for the memory that rows of scalar columns take, or those of them that meet `where`."""
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+    texts = [field.name for field in rows.schema if isinstance(field.dataType, (StringType, BinaryType))]
     lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
     row_bytes = sum(lengths, F.lit(8 * (1 + len(rows.columns) + len(texts))))
     return F.coalesce(F.sum(row_bytes if where is None else F.when(where, row_bytes)), F.lit(0))
@@ -88,7 +88,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         return rows.join(lookup.hint("merge"), list(keys), how)
 
     n_salts = F.coalesce(translate(bucket, hot), F.lit(1))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_salts))
+    scalars = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *scalars), n_salts))
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(replicated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

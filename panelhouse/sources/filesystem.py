@@ -18,6 +18,12 @@ class FileSystem:
         storage, location = self._locate(path)
         storage.mkdirs(location)
 
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file a name that is not yet taken."""
+        storage, location = self._locate(path)
+        if self.exists(new_path) or not storage.rename(location, self._path(new_path)):
+            raise OSError(f"{path} could not be renamed to {new_path}.")
+
     def is_file(self, path: str) -> bool:
         storage, location = self._locate(path)
         return storage.exists(location) and storage.getFileStatus(location).isFile()
