@@ -50,6 +50,19 @@ def spare_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def stow(rows: DataFrame, **working: Column) -> DataFrame:
+    """Add working columns, and number the others `_0`, `_1` and so on to keep them out of the way."""
+    return rows.select("*", *working.values()).toDF(*(f"_{place}" for place in range(len(rows.columns))), *working)
+
+
+def unstow(stowed: DataFrame, original: DataFrame, *results: str) -> DataFrame:
+    """Give the columns of `original` their names back, and keep of the working columns only the `results`."""
+    spares = {result: spare_name() for result in results}
+    kept = stowed.select(*(f"_{place}" for place in range(len(original.columns))), *results)
+    named = kept.toDF(*original.columns, *spares.values())
+    return named.withColumns({result: F.col(spare) for result, spare in spares.items()}).drop(*spares.values())
+
+
 def annotate(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of `findings` to the documents they are about, and nulls to the others.
 

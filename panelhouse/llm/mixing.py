@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelhouse.functions.text import translate
-from panelhouse.llm.documents import doc_rank, spare_name, whole_text
+from panelhouse.llm.documents import doc_rank, stow, unstow, whole_text
 from panelhouse.operators.joins import join_by_size, task_count, total_bytes
 from panelhouse.scratch import checkpoint, measured
 
@@ -43,7 +43,7 @@ def mix_sources(
     rates = repetition_rates(docs, weights, exponent, epochs, F.length(whole_text()) if size is None else size)
     rates, found = measured(checkpoint, rates, n_bytes=total_bytes(rates), highest=F.max("repetition_rate"))
 
-    rows = docs.select(F.struct("*").alias("doc"), doc_rank().alias("doc_rank"), _source_key().alias("source_key"))
+    rows = stow(docs, doc_rank=doc_rank(), source_key=_source_key())
     rows = join_by_size(rows, rates, ["source_key"], found["n_bytes"])
     draw = _unit_interval(F.xxhash64("doc_rank", F.lit(seed)))
     rows = rows.withColumn("n_copies", poisson_quantile(draw, F.col("repetition_rate"), F.col("least_mass")))
@@ -53,9 +53,8 @@ def mix_sources(
     # The keys are uniform, so their ranges are known without the extra scan that a sort samples them with.
     n_tasks = task_count(docs.sparkSession)
     shuffled = copies.repartitionById(n_tasks, (F.col("shuffle_key") * n_tasks).cast("int"))
-    added, name = ["target_weight", "repetition_rate", "n_copies", "copy_no", "shuffle_key"], spare_name()
-    unpacked = shuffled.sortWithinPartitions("shuffle_key").select("doc.*", F.struct(*added).alias(name))
-    return unpacked.withColumns({column: F.col(name)[column] for column in added}).drop(name)
+    shuffled = shuffled.sortWithinPartitions("shuffle_key")
+    return unstow(shuffled, docs, "target_weight", "repetition_rate", "n_copies", "copy_no", "shuffle_key")
 
 
 def repetition_rates(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from panelhouse.llm.alignment import aligns
 from panelhouse.llm.components import connected_components
-from panelhouse.llm.documents import annotate_sparsely, doc_rank, ranked_texts, spare_name, whole_text
+from panelhouse.llm.documents import annotate_sparsely, doc_rank, ranked_texts, stow, unstow, whole_text
 from panelhouse.llm.order_minhash import label_occurrences, order_sketches
 from panelhouse.llm.texts import blocks, per_text, shingles_of
 from panelhouse.operators.joins import attach, salted_join
@@ -63,13 +63,12 @@ def near_duplicate_classes(docs: DataFrame, settings: NearDuplicateSettings = Ne
 
 def drop_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()) -> DataFrame:
     """Keep one row of each class, unchanged: its earliest document's, and of several such rows the least text."""
-    name = spare_name()
-    classed = near_duplicate_classes(docs.select("doc_id", "text", F.struct("*").alias(name)), settings)
+    classed = near_duplicate_classes(stow(docs, doc_id=F.col("doc_id"), text=F.col("text")), settings)
     kept = classed.where(~F.col("is_duplicate"))
     if not docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
         place = F.row_number().over(Window.partitionBy("class_id").orderBy(whole_text()))
         kept = kept.withColumn("place", place).where(F.col("place") == 1)
-    return kept.select(f"{name}.*")
+    return unstow(kept, docs)
 
 
 def _buckets(texts: DataFrame, settings: NearDuplicateSettings) -> tuple[DataFrame, DataFrame]:

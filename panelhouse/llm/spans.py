@@ -35,8 +35,9 @@ def without_spans(value: Column, spans: Column, value_type: str) -> Column:
     def cut(values: pa.Array, span_lists: pa.Array) -> pa.Array:
         return pa.array(map(_remainder, values, span_lists.to_pylist()), values.type, size=len(values))
 
-    # Values that lose nothing stay in the JVM.
-    return F.coalesce(F.arrow_udf(cut, value_type)(F.when(F.size(spans) > 0, value), spans), value)
+    # Values that lose nothing stay in the JVM. Spark would copy a deterministic call into any later filter.
+    cut_once = F.arrow_udf(cut, value_type).asNondeterministic()
+    return F.coalesce(cut_once(F.when(F.size(spans) > 0, value), spans), value)
 
 
 def _remainder(scalar: pa.Scalar, spans: list[dict]) -> str | bytes | None:

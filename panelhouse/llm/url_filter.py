@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelhouse.llm.documents import spare_name
+from panelhouse.llm.documents import stow, unstow
 from panelhouse.operators.joins import attach
 from panelhouse.scratch import checkpoint, measured
 
@@ -59,21 +59,18 @@ def filter_urls(
     of equally long rules the first wins. Other columns are passed on, unless named like a result column.
     """
     host, path = host_and_path(F.col("url").cast("string"))
-    label = F.lit(None) if is_bad is None else is_bad
-    rows = pages.select(F.struct("*").alias("page"), host.alias("host"), path.alias("path"), label.alias("label"))
+    rows = stow(pages, host=host, path=path, label=F.lit(None) if is_bad is None else is_bad)
     shape = F.regexp_replace(F.regexp_replace("path", _OPAQUE_ID, "{id}"), "[0-9]+", "{n}")
     rows = rows.withColumns({"fit": _longest_rule(rules), "shape": F.btrim(shape, F.lit("/"))})
 
     label = F.coalesce(F.col("fit.verdict") == BLOCK, F.col("label").cast("boolean"))
     shapes = rows.select("host", "shape", label.alias("label")).groupBy("host", "shape")
     shapes = shapes.agg(F.count("*").alias("n_urls"), F.count("label").alias("n_labelled"), F.count_if("label").alias("n_bad"))
-    judged = attach(rows, learn_templates(shapes, settings), ["host", "shape"], "left")
+    judged = attach(rows.drop("label"), learn_templates(shapes, settings), ["host", "shape"], "left")
 
     learned = F.when(F.col("purity") >= settings.min_purity, BLOCK).otherwise(ALLOW)
     judged = judged.withColumns({"rule": F.col("fit.rule"), "verdict": F.coalesce("fit.verdict", learned)})
-    added, name = ["host", "path", "rule", "verdict", "template", "purity"], spare_name()
-    unpacked = judged.select("page.*", F.struct(*added).alias(name))
-    return unpacked.withColumns({column: F.col(name)[column] for column in added}).drop(name)
+    return unstow(judged, pages, "host", "path", "rule", "verdict", "template", "purity")
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
