@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelhouse.llm.decontamination import flag_contaminated
+from panelhouse.llm.documents import stow, unstow
 from panelhouse.llm.language import identify_languages, train_language_classifier
 from panelhouse.llm.mixing import mix_sources
 from panelhouse.llm.near_duplicates import drop_near_duplicates
@@ -24,8 +25,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document's own label plays no part in its verdict. Without any label, nothing is known and nothing stays.
     """
-    judged = identify_languages(_wrapped(docs), train_language_classifier(docs))
-    return judged.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("doc.*")
+    judged = identify_languages(_stowed(docs), train_language_classifier(docs))
+    return unstow(judged.where(F.col("score") >= MIN_LANGUAGE_SCORE), docs)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,19 +36,16 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_units(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines and passages that occurred before, update `n_chars`, and drop documents that this leaves blank."""
-    cleaned, is_cut = remove_repeated_units(_wrapped(docs)), F.size("removed_spans") > 0
-    doc = F.col("doc").withField("text", F.col("kept_text"))
-    if "n_chars" in docs.columns:
-        doc = doc.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
-    # A generator in place of a filter, which Spark would push down and so cut every text twice.
-    kept = F.when(~is_cut, F.array("doc")).when(F.col("kept_text").rlike(r"(?U)\S"), F.array(doc))
-    return cleaned.select(F.inline(kept))
+    stays = (F.size("removed_spans") == 0) | F.col("kept_text").rlike(r"(?U)\S")
+    cleaned = remove_repeated_units(_stowed(docs)).where(stays).withColumn("text", F.col("kept_text"))
+    lengths = {name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"}
+    return unstow(cleaned, docs, "text").withColumns(lengths)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the table `benchmark`. Null and empty ones stay."""
-    flagged = flag_contaminated(_wrapped(docs), read_table(spark, sf_dir, "benchmark"))
-    return flagged.where(~F.col("is_contaminated")).select("doc.*")
+    flagged = flag_contaminated(_stowed(docs), read_table(spark, sf_dir, "benchmark"))
+    return unstow(flagged.where(~F.col("is_contaminated")), docs)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,6 +72,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _wrapped(docs: DataFrame) -> DataFrame:
-    """Put each row in the column `doc`, where no result column of an operator can replace a part of it."""
-    return docs.select("doc_id", "text", F.struct("*").alias("doc"))
+def _stowed(docs: DataFrame) -> DataFrame:
+    """Keep the columns where no result of an operator can replace one."""
+    return stow(docs, doc_id=F.col("doc_id"), text=F.col("text"))
