@@ -42,7 +42,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
         (F.col("end") - F.col("start")).alias("length"),
         *(F.col(name).alias(f"leak_{name}") for name in ("kind", "start", "end")),
     )
-    leaks = find_leaks(docs, benchmark, matching).groupBy("doc_rank", "text_tag", "item_id").agg(F.max(longest).alias("leak"))
+    by_item = find_leaks(docs, benchmark, matching).groupBy("doc_rank", "text_tag", "item_id")
+    leaks = by_item.agg(F.max(longest).alias("leak"))
     findings = leaks.groupBy("doc_rank", "text_tag").agg(F.count("*").alias("n_leaks"), F.max("leak").alias("leak"))
     flagged = annotate_sparsely(docs, findings.select("doc_rank", "text_tag", "n_leaks", "leak.*").drop("length"))
     return flagged.withColumns({"n_leaks": F.zeroifnull("n_leaks"), "is_contaminated": F.col("n_leaks").isNotNull()})
@@ -116,7 +117,7 @@ def _benchmark_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     items = ranked_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
     rows = items.mapInArrow(windows, f"{_WINDOWS}, width bigint").where(2 * F.size("slots") <= F.col("width"))
     pattern = F.transform("slots", lambda value: F.array_position("slots", value))
-    origin = F.struct(F.col("doc_rank").alias("item_id"), F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
+    origin = F.expr("struct(doc_rank AS item_id, place AS item_place, slots AS item_slots)")
     grouped = rows.groupBy("key", "width", pattern.alias("pattern"))
     known = grouped.agg(F.min(origin).alias("origin"), (F.min(origin) != F.max(origin)).alias("is_shared"))
     return known.select("key", "width", "is_shared", "origin.*")
@@ -152,7 +153,12 @@ def _suspect_windows(
 
 
 def _describe(
-    block: pa.RecordBatch, characters: Characters, tokens: Tokens, firsts: np.ndarray, ends: np.ndarray, keys: np.ndarray
+    block: pa.RecordBatch,
+    characters: Characters,
+    tokens: Tokens,
+    firsts: np.ndarray,
+    ends: np.ndarray,
+    keys: np.ndarray,
 ) -> pa.RecordBatch:
     words = tokens.words
     rows = np.searchsorted(words.offsets, firsts, "right") - 1

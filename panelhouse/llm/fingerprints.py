@@ -54,7 +54,8 @@ def likeness(first: Column, second: Column, form: FingerprintFormat = Fingerprin
     lowest_bits = sum(1 << place for place in range(0, 32, form.n_bits))
 
     def add_differing_bins(total: Column, position: Column) -> Column:
-        ours, theirs = (F.conv(F.hex(side.substr(position, F.lit(4))), 16, 10).cast("bigint") for side in (first, second))
+        words = (F.hex(side.substr(position, F.lit(4))) for side in (first, second))
+        ours, theirs = (F.conv(word, 16, 10).cast("bigint") for word in words)
         return F.aggregate(
             F.sequence(F.lit(1), F.lit(form.n_bits)),
             ours.bitwiseXOR(theirs),

@@ -82,7 +82,8 @@ def least_mass(mean: Column) -> Column:
     start = F.struct(F.lit(1.0).alias("term"), F.lit(0.0).alias("total"))
 
     def add(sums: Column, count: Column) -> Column:
-        return F.struct((sums["term"] * mean / (count + 1)).alias("term"), (sums["total"] + sums["term"]).alias("total"))
+        term = sums["term"]
+        return F.struct((term * mean / (count + 1)).alias("term"), (sums["total"] + term).alias("total"))
 
     return 1 / F.aggregate(F.sequence(*_plausible_counts(mean)), start, add)["total"]
 

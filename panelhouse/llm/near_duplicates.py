@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelhouse.llm.alignment import aligns
@@ -58,7 +58,8 @@ def near_duplicate_classes(docs: DataFrame, settings: NearDuplicateSettings = Ne
 
     classes = connected_components(classes.union(more_links).union(copy_links))
     labelled = annotate_sparsely(docs, classes.toDF("doc_rank", "class_id"))
-    return labelled.withColumns({"class_id": F.coalesce("class_id", doc_rank()), "is_duplicate": F.col("class_id").isNotNull()})
+    earliest = F.col("class_id")
+    return labelled.withColumns({"class_id": F.coalesce(earliest, doc_rank()), "is_duplicate": earliest.isNotNull()})
 
 
 def drop_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()) -> DataFrame:
@@ -76,11 +77,13 @@ def _buckets(texts: DataFrame, settings: NearDuplicateSettings) -> tuple[DataFra
 
     def sketch(block: pa.Array) -> pa.Array:
         shingles, offsets = shingles_of(block, settings.shingle_words)
-        sketches = order_sketches(label_occurrences(shingles, offsets), offsets, settings.n_sketches, settings.sketch_size)
-        return pa.ListArray.from_arrays(np.arange(len(block) + 1) * settings.n_sketches, sketches.view(np.int64).ravel())
+        labelled = label_occurrences(shingles, offsets)
+        sketches = order_sketches(labelled, offsets, settings.n_sketches, settings.sketch_size).view(np.int64)
+        return pa.ListArray.from_arrays(np.arange(len(block) + 1) * settings.n_sketches, sketches.ravel())
 
     digest = F.unhex(F.md5("text")).alias("digest")
-    sketched = checkpoint(texts.select("node", digest, per_text(sketch, "array<bigint>", F.col("text")).alias("sketches")))
+    sketches = per_text(sketch, "array<bigint>", F.col("text")).alias("sketches")
+    sketched = checkpoint(texts.select("node", digest, sketches))
     marked = checkpoint(attach(sketched, _earliest_of_several(sketched, "digest"), ["digest"], "left"))
     is_copy = F.coalesce(F.col("node") != F.col("other"), F.lit(False))
     members = marked.where(~is_copy).select("node", F.explode("sketches").alias("bucket"))
@@ -100,7 +103,8 @@ def _aligned(pairs: DataFrame, texts: DataFrame, settings: NearDuplicateSettings
         for block in blocks(batches):
             sides = (shingles_of(block[name], settings.shingle_words) for name in ("text", "shorter_text"))
             sequences = (np.split(shingles, offsets[1:-1]) for shingles, offsets in sides)
-            yield block.select(["node", "other"]).filter([aligns(*pair, settings.similarity) for pair in zip(*sequences)])
+            verdicts = [aligns(first, second, settings.similarity) for first, second in zip(*sequences)]
+            yield block.select(["node", "other"]).filter(verdicts)
 
     pairs = salted_join(checkpoint(pairs), texts.toDF("other", "other_text"), ["other"])
     pairs = salted_join(pairs, texts, ["node"])
@@ -113,7 +117,7 @@ def _aligned(pairs: DataFrame, texts: DataFrame, settings: NearDuplicateSettings
 def _in_divided_buckets(followers: DataFrame, classes: DataFrame) -> DataFrame:
     """Each `node`, with its `root`, that shares a bucket with a text of another class that it hasn't met."""
     followers = attach(followers, classes, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
-    buckets = followers.groupBy("bucket").agg((F.min("root") != F.max("root")).alias("is_divided"))
+    buckets = followers.groupBy("bucket").agg(_spans_classes().alias("is_divided"))
     divided = buckets.where("is_divided").select("bucket")
     return attach(followers, divided, ["bucket"], "left_semi").select("node", "root").distinct()
 
@@ -130,9 +134,10 @@ def _pairs_across_classes(texts: DataFrame, settings: NearDuplicateSettings) ->
         shingles, offsets = shingles_of(block, settings.shingle_words)
         return pa.ListArray.from_arrays(offsets, label_occurrences(shingles, offsets).view(np.int64))
 
-    lists = texts.select("node", "root", F.hash("text").alias("tag"), per_text(labelled, "array<bigint>", F.col("text")).alias("all"))
-    entries = checkpoint(lists).select("node", "root", "tag", F.size("all").alias("size"), F.explode("all").alias("shingle"))
-    counts = entries.groupBy("shingle").agg(F.count("*").alias("n_texts"), (F.min("root") != F.max("root")).alias("is_shared"))
+    shingles = per_text(labelled, "array<bigint>", F.col("text")).alias("shingles")
+    lists = checkpoint(texts.select("node", "root", F.hash("text").alias("tag"), shingles))
+    entries = lists.withColumn("size", F.size("shingles")).withColumn("shingle", F.explode("shingles")).drop("shingles")
+    counts = entries.groupBy("shingle").agg(F.count("*").alias("n_texts"), _spans_classes().alias("is_shared"))
     entries = salted_join(entries, counts.where("is_shared").drop("is_shared"), ["shingle"])
     left = F.dense_rank().over(Window.partitionBy("node", "tag").orderBy(F.desc("n_texts"), "shingle"))
     entries = entries.select("shingle", "node", "root", "size", left.alias("left"))
@@ -142,7 +147,12 @@ def _pairs_across_classes(texts: DataFrame, settings: NearDuplicateSettings) ->
     largest = shares.groupBy("shingle").agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("n_classes"))
     probes = attach(prefixes, largest.where(F.col("n_classes") > 1).drop("n_classes"), ["shingle"])
     probes = probes.where(F.col("root") != F.col("largest")).select(*prefixes.columns)
-    meetings = salted_join(prefixes, probes.toDF("shingle", "other", "other_root", "other_size", "other_left"), ["shingle"])
+    probes = probes.toDF("shingle", "other", "other_root", "other_size", "other_left")
+    meetings = salted_join(prefixes, probes, ["shingle"])
     needed = (F.col("size") + F.col("other_size")) * (settings.similarity / (1 + settings.similarity)) - _ROUNDING
     promising = meetings.where((F.col("root") != F.col("other_root")) & (F.least("left", "other_left") >= needed))
-    return promising.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
+    return promising.select(F.greatest("node", "other"), F.least("node", "other")).toDF("node", "other").distinct()
+
+
+def _spans_classes() -> Column:
+    return F.min("root") != F.max("root")

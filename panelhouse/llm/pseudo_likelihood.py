@@ -67,7 +67,8 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     name = spare_name()
     sums = per_text(lambda texts: _score(model, texts), "struct<n_tokens: bigint, total: double>", whole_text())
     n_tokens, total = F.col(name)["n_tokens"], F.col(name)["total"]
-    scores = {"n_tokens": n_tokens, "pseudo_log_likelihood": total, "pseudo_perplexity": F.exp(-F.try_divide(total, n_tokens))}
+    perplexity = F.exp(-F.try_divide(total, n_tokens))
+    scores = {"n_tokens": n_tokens, "pseudo_log_likelihood": total, "pseudo_perplexity": perplexity}
     return docs.withColumn(name, sums).withColumns(scores).drop(name)
 
 

@@ -16,7 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelhouse.llm.anchors import Stretches, anchor_ids, repeated_stretches, stretches_of
-from panelhouse.llm.arrays import GOLDEN, byte_grams, enumerate_items, group_minima, offsets_of, range_hashes, run_offsets
+from panelhouse.llm.arrays import (
+    GOLDEN,
+    byte_grams,
+    enumerate_items,
+    group_minima,
+    offsets_of,
+    range_hashes,
+    run_offsets,
+)
 from panelhouse.llm.documents import annotate, corpus_bytes, doc_rank, text_tag
 from panelhouse.llm.shards import PARCELS, Shards, buffered, columns_of, number_distinct, per_shard, shards_for
 from panelhouse.llm.spans import SPAN_COLUMNS, span_parcels, with_removed_spans, without_spans

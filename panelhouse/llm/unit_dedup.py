@@ -79,7 +79,8 @@ def _passages(block: pa.RecordBatch, characters: Characters, words: Words, n_wor
     owners, places = enumerate_items(found.n_windows)
     firsts = found.starts[owners] + places
     extent = words.starts[firsts], words.ends[firsts + n_words - 1]
-    return _units(block, characters, *extent, range_hashes(words.hashes, firsts, firsts + n_words), ranks_by_offset=False)
+    digests = range_hashes(words.hashes, firsts, firsts + n_words)
+    return _units(block, characters, *extent, digests, ranks_by_offset=False)
 
 
 def _text_stretches(n_words: int, texts: pa.Array) -> Stretches:

@@ -65,7 +65,7 @@ def filter_urls(
 
     label = F.coalesce(F.col("fit.verdict") == BLOCK, F.col("label").cast("boolean"))
     shapes = rows.select("host", "shape", label.alias("label")).groupBy("host", "shape")
-    shapes = shapes.agg(F.count("*").alias("n_urls"), F.count("label").alias("n_labelled"), F.count_if("label").alias("n_bad"))
+    shapes = shapes.agg(F.count("*"), F.count("label"), F.count_if("label")).toDF("host", "shape", *_COUNTS)
     judged = attach(rows.drop("label"), learn_templates(shapes, settings), ["host", "shape"], "left")
 
     learned = F.when(F.col("purity") >= settings.min_purity, BLOCK).otherwise(ALLOW)

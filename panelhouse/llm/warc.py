@@ -21,6 +21,7 @@ UNKNOWN_URL = "about:blank"
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 COMPRESSION_LEVEL = 3
 
+_HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 _RECORDS_PER_BATCH = 256
 # The columns that are read from headers.
 _HEADERS = {
@@ -86,7 +87,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _warc_date(moment: Column) -> Column:
-    utc_clock = F.timestamp_add("SECOND", F.unix_seconds(moment.try_cast("timestamp")), F.lit("1970").cast("timestamp_ntz"))
+    seconds = F.unix_seconds(moment.try_cast("timestamp"))
+    utc_clock = F.timestamp_add("SECOND", seconds, F.lit("1970-01-01").cast("timestamp_ntz"))
     return F.concat(F.replace(utc_clock.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
 
 
@@ -122,7 +124,7 @@ def _record(capture: dict) -> bytes:
         headers["WARC-Refers-To"] = _record_id(capture["original_identity"])
         headers["WARC-Refers-To-Target-URI"] = quote(capture["original_url"], punctuation)
         headers["WARC-Refers-To-Date"] = capture["original_date"]
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(capture['payload'])}\r\n\r\n"
+    http = _HTTP_HEADER.format(len(capture["payload"]))
     return format_record(headers, http.encode() + (b"" if is_revisit else capture["payload"]))
 
 

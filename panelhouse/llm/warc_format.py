@@ -27,7 +27,8 @@ class Record(NamedTuple):
 def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
     """One record. Headers whose value is None are left out."""
     lines = [f"{name}: {value}" for name, value in headers.items() if value is not None]
-    return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"]).encode() + _BLANK_LINE + block + _BLANK_LINE
+    header = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"])
+    return header.encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
 def gzip_member(content: bytes, level: int) -> bytes:

@@ -40,6 +40,6 @@ def spans_of(row) -> list[tuple[int, int]]:
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """Add the `CLASHING_NAMES`, each holding its name, and columns that are named like results or hard to handle."""
-    results = dict.fromkeys(["removed_spans", "class_id", "score", "fingerprint", "copy_no", "host", "n_leaks"], F.lit("?"))
+    results = dict.fromkeys("removed_spans class_id score fingerprint copy_no host n_leaks".split(), F.lit("?"))
     awkward = {"a.b": F.create_map(F.lit(1), F.lit(2))}
     return rows.withColumns({name: F.lit(name) for name in CLASHING_NAMES} | results | awkward)

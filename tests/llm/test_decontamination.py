@@ -7,6 +7,7 @@ from tests.llm.samples import DOCS, prose
 
 BENCHMARK = "item_id bigint, text string"
 QUESTION = "{} walks {} {} to the market and {} walks {} {} to school. How much farther does {} walk than {}?"
+CHANGED = "reparameterised"
 ORIGINAL = QUESTION.format("Ann", 12, "km", "Bob", 3, "km", "Ann", "Bob")
 
 
@@ -14,7 +15,7 @@ def test_verbatim_and_reparameterised_questions_are_found_and_inconsistent_ones_
     cases = {
         f"Try this: {ORIGINAL} Easy.": "verbatim",
         ORIGINAL.upper().replace(" ", " \n"): "verbatim",
-        QUESTION.format("Mary Jane", "1,200.5", "miles", "Émile", "forty-two", "miles", "Mary Jane", "Émile"): "reparameterised",
+        QUESTION.format("Li Na", "1,200.5", "miles", "Émile", "forty-two", "miles", "Li Na", "Émile"): CHANGED,
         QUESTION.format("Sue", 7, "feet", "Tom", 5, "feet", "Kim", "Tom"): None,
         QUESTION.format("Sue", 7, "feet", "Sue", 5, "feet", "Sue", "Sue"): None,
         QUESTION.format("Sue", 7, "feet", "Tom", 5, "hours", "Sue", "Tom"): None,
@@ -30,7 +31,8 @@ def test_verbatim_and_reparameterised_questions_are_found_and_inconsistent_ones_
 def test_a_window_or_a_whole_short_item_must_match_even_if_the_filter_is_full(frame, monkeypatch, as_if_large):
     monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", 64)
     long, short, numbers = prose(1, 40).split(), prose(2, 7), ", ".join(map(str, range(20)))
-    items = [(5, " ".join(long)), (9, " ".join(long)), (6, short), (7, "yes or no"), (8, numbers), (None, None), (2, "")]
+    items = [(5, " ".join(long)), (9, " ".join(long)), (6, short), (7, "yes or no"), (8, numbers)]
+    items += [(None, None), (2, "")]
     texts = [" ".join(long[4:17]), " ".join(long[4:16]), f"so {short} then", "yes or no", ", ".join("7" * 20)]
     leaks = find_leaks(frame(DOCS, list(enumerate(texts))), frame(BENCHMARK, items))
     assert_rows(leaks.select("doc_rank", "item_id"), [(0, 5), (2, 6)])

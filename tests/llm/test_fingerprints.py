@@ -17,7 +17,10 @@ def estimates(frame, pairs, form=FingerprintFormat()):
 @pytest.mark.parametrize("n_bits", [1, 2, 4, 8])
 @pytest.mark.parametrize("n_words", [12, 600])
 def test_estimates_are_unbiased_with_many_empty_bins_and_with_none(frame, n_bits, n_words):
-    pairs = [tuple(f"{prose(seed, n_words)} {prose(seed + tail, n_words // 3)}" for tail in (500, 900)) for seed in range(150)]
+    def with_ending(seed, ending):
+        return f"{prose(seed, n_words)} {prose(ending, n_words // 3)}"
+
+    pairs = [(with_ending(seed, seed + 500), with_ending(seed, seed + 900)) for seed in range(150)]
     errors = estimates(frame, pairs, FingerprintFormat(n_bits=n_bits)) - [brute_force.jaccard(*pair) for pair in pairs]
     assert abs(errors.mean()) < 0.015 and errors.std() < 0.07
 

@@ -44,7 +44,8 @@ def test_the_whole_text_counts_and_unknown_scripts_score_low(frame, classifier):
 
 
 def test_order_and_copies_do_not_change_the_model(frame, classifier):
-    other = train_language_classifier(frame(LABELLED, [*EXAMPLES[::-1] * 2, ("1", "xx"), ("2", "yy")]).repartition(3), 120)
+    reordered = frame(LABELLED, [*EXAMPLES[::-1] * 2, ("1", "xx"), ("2", "yy")]).repartition(3)
+    other = train_language_classifier(reordered, 120)
     np.testing.assert_allclose(other.families.weights, classifier.families.weights, atol=1e-5)
 
 

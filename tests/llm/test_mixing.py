@@ -31,7 +31,8 @@ def test_the_quantile_inverts_the_distribution_for_tiny_and_huge_means(frame):
 
     cases = [(share, mean) for share in (1e-6, 0.3, 0.5, 0.95, 0.999999) for mean in (1e-9, 0.4, 1.0, 17.5, 5000.0)]
     mean = F.col("mean")
-    found = frame("share double, mean double", cases).select("*", poisson_quantile(F.col("share"), mean, least_mass(mean)))
+    inverted = poisson_quantile(F.col("share"), mean, least_mass(mean))
+    found = frame("share double, mean double", cases).select("*", inverted)
     assert_rows(found, [(*case, quantile(*case)) for case in cases])
 
 

@@ -22,7 +22,8 @@ SEQUENCES = st.lists(st.integers(0, 4), min_size=1, max_size=25)
 @settings(deadline=None, database=None, max_examples=300)
 @given(SEQUENCES, SEQUENCES, st.integers(0, 9), st.integers(0, 9))
 def test_the_bit_parallel_band_equals_the_plain_table(first, second, behind, ahead):
-    assert alignment.banded_matches(first, second, behind, ahead) == brute_force.most_matches(first, second, behind, ahead)
+    expected = brute_force.most_matches(first, second, behind, ahead)
+    assert alignment.banded_matches(first, second, behind, ahead) == expected
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -60,7 +61,8 @@ def test_classes_equal_brute_force_on_families_of_copies_of_copies(frame, as_if_
     for _ in range(70):
         texts.append(edited(draw.choice(texts), *draw.sample(range(120), draw.randint(0, 4))))
     halves = prose(7, 60), prose(8, 60)
-    texts += [" ".join(halves), " ".join(halves[::-1]), texts[0].upper().replace(" ", "\n"), "a b", "A  b", "a c", None, " "]
+    texts += [" ".join(halves), " ".join(halves[::-1]), texts[0].upper().replace(" ", "\n")]
+    texts += ["a b", "A  b", "a c", None, " "]
     docs = list(zip(draw.sample(range(999), len(texts)), texts))
     classes = near_duplicate_classes(frame(DOCS, docs).repartition(3))
     expected = [(doc_id, root, doc_id != root) for doc_id, root in brute_force.near_duplicate_classes(docs).items()]

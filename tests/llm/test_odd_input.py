@@ -38,7 +38,11 @@ OPERATORS = {
         {"long", "repeated"},
     ),
     "near_duplicates": (near_duplicate_classes, "is_duplicate", {"no id", "nothing"}),
-    "language": (lambda docs: identify_languages(docs, train_language_classifier(docs)), "lang_pred = 'fr'", {"same id", "no id"}),
+    "language": (
+        lambda docs: identify_languages(docs, train_language_classifier(docs)),
+        "lang_pred = 'fr'",
+        {"same id", "no id"},
+    ),
     "pseudo_likelihood": (
         lambda docs: score_documents(docs, train_masked_model(docs, rounds_per_epoch=1)),
         "pseudo_perplexity IS NULL",

@@ -38,7 +38,8 @@ def test_the_gradient_equals_finite_differences():
     draw = np.random.default_rng(1)
     cells, offsets, step = draw.integers(0, N_CELLS, 50), np.array([0, 1, 1, 50]), draw.normal(0, 1e-6, N_WEIGHTS)
     lower, higher = (-log_probabilities(RANDOM_WEIGHTS + sign * step, cells, offsets).mean() for sign in (-1, 1))
-    assert window_network.gradient(RANDOM_WEIGHTS, cells, offsets) @ step == pytest.approx((higher - lower) / 2, rel=1e-5)
+    slope = window_network.gradient(RANDOM_WEIGHTS, cells, offsets)
+    assert slope @ step == pytest.approx((higher - lower) / 2, rel=1e-5)
 
 
 def test_a_masked_token_has_a_distribution_that_depends_on_both_sides():

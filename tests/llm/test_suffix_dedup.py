@@ -57,4 +57,5 @@ def test_fifty_bytes_go_but_neither_forty_nine_nor_repeats_within_a_document(fra
     shared, own = prose(2, 30)[:50], prose(3, 30)
     docs = [(1, f"<{shared}>"), (2, f"[{shared}]"), (3, f"({shared[:49]})"), (4, own * 2), (4, f"[{shared}]{own}")]
     rows = remove_repeated_bytes(frame(DOCS, docs)).collect()
-    assert sorted((row.doc_id, spans_of(row)) for row in rows) == [(1, []), (2, [(1, 51)]), (3, []), (4, []), (4, [(0, 52)])]
+    removed = sorted((row.doc_id, spans_of(row)) for row in rows)
+    assert removed == [(1, []), (2, [(1, 51)]), (3, []), (4, []), (4, [(0, 52)])]

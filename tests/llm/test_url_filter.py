@@ -29,7 +29,7 @@ def test_templates_generalise_merge_and_reject_by_smoothed_purity(frame, as_if_l
     slugs = iter(sorted(set(words(0, 400))))
     labels = {"ads": [True] * 8, "promo": [True] * 6, "news": [False] * 30, "blog": [False] * 12 + [True] * 8}
     labels |= {"thin": [True, True, None, None, None], "unknown": [None] * 5}
-    pages = [(f"http://a.net/{section}/{next(slugs)}", label) for section in labels for label in [*labels[section], None]]
+    pages = [(f"http://a.net/{part}/{next(slugs)}", label) for part in labels for label in [*labels[part], None]]
     pages += [(f"http://b.net/ads/item-{number}/x/y/z", False) for number in range(6)]
     judged = filter_urls(frame("url string, is_bad boolean", pages), (), F.col("is_bad"), TreeSettings(max_depth=3))
     assert_rows(

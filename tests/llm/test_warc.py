@@ -42,7 +42,8 @@ def test_awkward_payloads_read_back_exactly_and_from_their_offset_alone(frame, a
     assert {row.url for row in rows} == {"http://a.org/a%20b%0D%0AX:%20%C3%A9"}
     assert len({row.file for row in rows if row.file.endswith(".warc.gz")}) == 2
     for row in rows:
-        record = gzip.decompress(Path(row.file.removeprefix("file:")).read_bytes()[row.offset : row.offset + row.length])
+        archive = Path(row.file.removeprefix("file:")).read_bytes()
+        record = gzip.decompress(archive[row.offset : row.offset + row.length])
         assert record.startswith(b"WARC/1.1\r\n") and record.endswith(row.payload + b"\r\n\r\n")
 
 
@@ -60,8 +61,10 @@ def test_equal_payloads_from_a_thousand_bytes_on_revisit_the_largest_id(frame, a
 
 
 def test_histories_are_ordered_and_numbered_across_runs_and_ranges(frame, archived, as_if_large):
-    captures = [(n, "m" if n % 3 else "abcxyz"[n % 6], datetime(2023, 3, 12, n * 7 % 24, n // 24, tzinfo=UTC)) for n in range(120)]
-    pages = frame(f"{PAGES}, captured_at timestamp", [(n, f"http://a.org/{path}", "", time) for n, path, time in captures])
+    times = [datetime(2023, 3, 12, n * 7 % 24, n // 24, tzinfo=UTC) for n in range(120)]
+    captures = [(n, "m" if n % 3 else "abcxyz"[n % 6], time) for n, time in enumerate(times)]
+    rows = [(n, f"http://a.org/{path}", "", time) for n, path, time in captures]
+    pages = frame(f"{PAGES}, captured_at timestamp", rows)
     index = index_captures(archived(pages.repartition(5))).toArrow()
     captures.sort(key=lambda capture: capture[1:])
     paths = [path for _, path, _ in captures]
@@ -83,7 +86,8 @@ def test_url_keys_ignore_what_does_not_name_the_page(frame):
 
 def test_plain_archives_are_read_and_damaged_ones_refused():
     record = format_record({"WARC-Type": "resource"}, b"abc")
-    assert [(found.offset, found.payload()) for found in parse_archive(record * 2)] == [(0, b"abc"), (len(record), b"abc")]
+    found = [(each.offset, each.payload()) for each in parse_archive(record * 2)]
+    assert found == [(0, b"abc"), (len(record), b"abc")]
     member = gzip_member(record, 1)
     # Deliberately corrupted archives.
     for damaged in (record[:-5], record + b"junk", record.replace(b": 3", b": x"), member[:-3], member + b"junk"):
