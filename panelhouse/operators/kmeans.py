@@ -5,7 +5,6 @@ the rows are partitioned. Here tasks reduce their rows to sums per model and clu
 are collected. Ten starts, or a whole sweep over k, cost the passes of one fit.
 """
 
-import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -23,8 +22,6 @@ MAX_ITERATIONS = 300
 MOVEMENT_TOLERANCE = 1e-4
 # `fit_best` stops when at most this share of the points is nearer to another cluster's mean.
 UNSETTLED_SHARE = 0.005
-# A drawn start is given up if this many more steps like its last would not bring it into the lead.
-PATIENCE = 10
 # Standardized points within this squared distance differ only by floating-point noise.
 SAME_POINT = 1e-24
 
@@ -104,22 +101,15 @@ def fit_best(points: Points, ks: Sequence[int], n_starts: int, seed: int) -> dic
     return best
 
 
-def nearest_centroid(columns: Sequence[str], centroids: np.ndarray | Column) -> Column:
+def nearest_centroid(columns: Sequence[str], centroids: np.ndarray) -> Column:
     """A struct of `squared_distance` and `cluster_no`. Ties go to the lowest number."""
-    if isinstance(centroids, np.ndarray):
-        centroids = centroid_sets([centroids])[0]
 
-    def candidate(centroid: Column, number: Column) -> Column:
-        squares = [F.pow(F.col(name) - centroid[axis], 2) for axis, name in enumerate(columns)]
-        return F.struct(sum(squares[1:], squares[0]).alias("squared_distance"), number.alias("cluster_no"))
+    def candidate(number: int, centroid: Sequence[float]) -> str:
+        squares = " + ".join(f"power(`{name}` - ({value!r}D), 2)" for name, value in zip(columns, centroid))
+        return f"named_struct('squared_distance', {squares}, 'cluster_no', {number})"
 
-    return F.array_min(F.transform(centroids, candidate))
-
-
-def centroid_sets(models: Iterable[np.ndarray]) -> Column:
-    """The centroids of several models as a constant array."""
-    text = json.dumps([centroids.tolist() for centroids in models])
-    return F.from_json(F.lit(text), "array<array<array<double>>>")
+    candidates = ", ".join(candidate(*numbered) for numbered in enumerate(centroids.tolist()))
+    return F.array_min(F.expr(f"array({candidates})").cast("array<struct<squared_distance: double, cluster_no: int>>"))
 
 
 def squared_distances(block: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -135,7 +125,7 @@ def _matrix(points: Points, rows: Sequence[Sequence[float]]) -> np.ndarray:
 
 
 def _settle(points: Points, fixed: Sequence[np.ndarray], drawn: Sequence[np.ndarray], seed: int) -> list[Clustering]:
-    """Iterate all starts together, each until hardly any point would change its cluster.
+    """Iterate all starts together, each until hardly any point would change its cluster. None is given up.
 
     A fixed start follows `fit_from` until it comes to rest, so the best fit is no worse than that one.
     """
@@ -151,8 +141,6 @@ def _settle(points: Points, fixed: Sequence[np.ndarray], drawn: Sequence[np.ndar
             few_moved = n_moved <= UNSETTLED_SHARE * clustering.sizes.sum()
             if previous and few_moved and (is_drawn or previous.is_at_rest):
                 del running[start]
-            elif previous and is_drawn and _is_outrun(previous, clustering, latest.values()):
-                del running[start], latest[start]
             elif clustering.sizes.all():
                 latest[start], running[start] = clustering, clustering.means
             else:
@@ -166,11 +154,6 @@ def _refill_empty(points: Points, clustering: Clustering, seed: int) -> np.ndarr
     return _extend(points, [clustering.means[clustering.sizes > 0]], clustering.k, seed)[0]
 
 
-def _is_outrun(previous: Clustering, current: Clustering, rivals: Iterable[Clustering]) -> bool:
-    lead = min(rival.inertia for rival in rivals if rival.k == current.k)
-    return current.inertia - PATIENCE * (previous.inertia - current.inertia) > lead
-
-
 def _lloyd_pass(
     points: Points, models: Sequence[np.ndarray], earlier_models: Sequence[np.ndarray | None]
 ) -> list[tuple[Clustering, int]]:

@@ -1,92 +1,130 @@
 """Mean silhouettes under plain Euclidean distance, in time linear in the number of points.
 
 A point scores `(b - a) / max(a, b)`, where a is its mean distance to the rest of its cluster and b its
-lowest mean distance to another cluster. Scoring every point takes quadratic time, and MLlib's
+lowest mean distance to another cluster. Comparing all points takes quadratic time, and MLlib's
 evaluator avoids that only by squaring the distances, which is another measure.
 
-So a fixed number of probes, chosen by a hash of their id, are each scored exactly against all points.
-Their mean score is an unbiased estimate whose standard error is the spread of the scores (typically
-0.2) over the square root of the number of probes. With no more points than probes it is exact.
+So each cluster is divided into micro-clusters around some of its members, and all its points are summed up
+in their sizes, means and variances. Every point is then scored against these summaries. Where each member has
+a micro-cluster to itself, that is exact.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelhouse.functions.text import translate
 from panelhouse.operators.blocks import fold_blocks, to_matrix
-from panelhouse.operators.kmeans import Clustering, Points, nearest_centroid, squared_distances
+from panelhouse.operators.kmeans import Clustering, Points, squared_distances
 
-PROBES_OVERALL = 4096
-PROBES_PER_CLUSTER = 2048
+MICRO_CLUSTERS = 256
 
-# Points whose distances to all probes are held in memory at a time.
+# Points whose distances to a cluster's summaries are held in memory at a time.
 _CHUNK = 256
 
 
-def mean_silhouettes(points: Points, clusterings: Sequence[Clustering], n_probes: int = PROBES_OVERALL) -> list[float]:
-    """The mean score over all points for each clustering, from one pass that they all share."""
-    if not clusterings:
-        return []
-    probes = _draw_probes(points, points.rows, F.lit(n_probes / int(clusterings[0].sizes.sum())))
-    sums = _distance_sums(points, probes, [clustering.centroids for clustering in clusterings])
-    return [
-        float(_scores(model_sums, _labels(probes, clustering.centroids), clustering.sizes).mean())
-        for clustering, model_sums in zip(clusterings, sums)
-    ]
+class _Summary(NamedTuple):
+    sizes: np.ndarray
+    means: np.ndarray
+    variances: np.ndarray
+
+
+def mean_silhouettes(points: Points, clusterings: Sequence[Clustering], n_micro: int = MICRO_CLUSTERS) -> list[float]:
+    """The mean score over all points for each clustering, from three passes that they all share."""
+    totals = _score_totals(points, [clustering.centroids for clustering in clusterings], n_micro)
+    return [float(scores.sum() / sizes.sum()) for sizes, scores in totals]
 
 
 def cluster_silhouettes(
-    points: Points, centroids: np.ndarray, n_probes: int = PROBES_PER_CLUSTER
+    points: Points, centroids: np.ndarray, n_micro: int = MICRO_CLUSTERS
 ) -> list[tuple[int, int, float]]:
-    """The number, size and mean score of each cluster with members. Small clusters are scored in full."""
-    clustered = points.rows.withColumn("_cluster", nearest_centroid(points.columns, centroids)["cluster_no"])
-    sizes = dict(clustered.groupBy("_cluster").count().collect())
-    if not sizes:
+    """The number, size and mean score of each cluster with members."""
+    return [
+        (cluster, int(size), float(scores[cluster] / size))
+        for sizes, scores in _score_totals(points, [centroids], n_micro)
+        for cluster, size in enumerate(sizes)
+        if size
+    ]
+
+
+def _score_totals(points: Points, models: Sequence[np.ndarray], n_micro: int) -> list[np.ndarray]:
+    """Per model, the sizes of its clusters and the summed scores of their members."""
+    starts = np.cumsum([0, *map(len, models)])
+    if not starts[-1]:
         return []
-    share = translate(F.col("_cluster"), {cluster: n_probes / size for cluster, size in sizes.items()})
-    probes = _draw_probes(points, clustered, share)
-    labels = _labels(probes, centroids)
-    [sums] = _distance_sums(points, probes, [centroids])
-    scores = _scores(sums, labels, np.array([sizes.get(cluster, 0) for cluster in range(len(centroids))]))
-    return [(cluster, size, float(scores[labels == cluster].mean())) for cluster, size in sorted(sizes.items())]
+    summaries = _summarize(points, models, _draw_seeds(points, models, n_micro))
+
+    def total(batch: pa.RecordBatch) -> np.ndarray:
+        block, totals = to_matrix(batch), []
+        for centroids, start, end in zip(models, starts, starts[1:]):
+            labels = squared_distances(block, centroids).argmin(axis=0)
+            scores = _scores(block, labels, summaries[start:end])
+            totals.append([np.bincount(labels, weights, len(centroids)) for weights in (None, scores)])
+        return np.hstack(totals)
+
+    return np.split(fold_blocks(points.coordinates, total, np.zeros((2, starts[-1]))), starts[1:-1], axis=1)
+
+
+def _memberships(block: np.ndarray, models: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """For every cluster of every model, which points belong to it."""
+    labels = (squared_distances(block, centroids).argmin(axis=0) for centroids in models)
+    return [own == cluster for own, centroids in zip(labels, models) for cluster in range(len(centroids))]
+
+
+def _draw_seeds(points: Points, models: Sequence[np.ndarray], n_micro: int) -> list[np.ndarray]:
+    """Each cluster's members with the lowest hashes, around which its micro-clusters form."""
+    nobody = np.full((sum(map(len, models)), n_micro, 1 + len(points.columns)), np.inf)
+
+    def lowest(these: Sequence[np.ndarray], those: Sequence[np.ndarray]) -> np.ndarray:
+        return np.stack([rows[np.argsort(rows[:, 0])[:n_micro]] for rows in map(np.vstack, zip(these, those))])
 
+    def candidates(batch: pa.RecordBatch) -> np.ndarray:
+        rows = to_matrix(batch)
+        return lowest(nobody, [rows[is_member] for is_member in _memberships(rows[:, 1:], models)])
 
-def _draw_probes(points: Points, rows: DataFrame, share: Column) -> np.ndarray:
-    uniform = F.shiftrightunsigned(F.xxhash64(points.id_column), 11) / 2.0**53
-    return np.array(rows.where(uniform < share).select(*points.columns).collect())
+    drawn = points.rows.select(F.xxhash64(points.id_column).cast("double").alias("_draw"), *points.columns)
+    return [rows[np.isfinite(rows[:, 0]), 1:] for rows in fold_blocks(drawn, candidates, nobody, lowest)]
 
 
-def _labels(block: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    return squared_distances(block, centroids).argmin(axis=0)
+def _summarize(points: Points, models: Sequence[np.ndarray], seeds: Sequence[np.ndarray]) -> list[_Summary]:
+    """Give every point to the nearest seed of its cluster. Moments are taken about the seeds, for precision."""
+    no_moments = np.zeros((len(seeds), max(map(len, seeds)), 2 + len(points.columns)))
 
+    def moments_of(batch: pa.RecordBatch) -> np.ndarray:
+        block, moments = to_matrix(batch), no_moments.copy()
+        for sums, own_seeds, is_member in zip(moments, seeds, _memberships(block, models)):
+            for members in _chunks(block[is_member]):
+                nearest = squared_distances(members, own_seeds).argmin(axis=0)
+                offsets = members - own_seeds[nearest]
+                np.add.at(sums, nearest, np.column_stack([np.ones(len(members)), (offsets**2).sum(axis=1), offsets]))
+        return moments
 
-def _distance_sums(points: Points, probes: np.ndarray, models: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """Per model, a matrix of probes by clusters with the summed distances to the cluster's members."""
-    ends = np.cumsum([len(centroids) for centroids in models])
+    summaries = []
+    for sums, own_seeds in zip(fold_blocks(points.coordinates, moments_of, no_moments), seeds):
+        used = np.flatnonzero(sums[:, 0])
+        sizes, averages = sums[used, 0], sums[used] / sums[used, :1]
+        variances = np.maximum(averages[:, 1] - (averages[:, 2:] ** 2).sum(axis=1), 0)
+        summaries.append(_Summary(sizes, own_seeds[used] + averages[:, 2:], variances))
+    return summaries
 
-    def summarize(batch: pa.RecordBatch) -> np.ndarray:
-        block = to_matrix(batch)
-        membership = np.vstack([np.eye(len(centroids))[:, _labels(block, centroids)] for centroids in models])
-        chunks = (slice(start, start + _CHUNK) for start in range(0, len(block), _CHUNK))
-        return sum(membership[:, chunk] @ _distances(block[chunk], probes) for chunk in chunks).T
 
-    sums = fold_blocks(points.coordinates, summarize, np.zeros((len(probes), ends[-1])))
-    return np.split(sums, ends[:-1], axis=1)
+def _distance_sums(block: np.ndarray, summary: _Summary) -> np.ndarray:
+    """A micro-cluster's spread lengthens its mean distance, except along the line of sight, where it evens out."""
+    sideways = summary.variances[:, None] * (1 - 1 / block.shape[1])
+    sums = [summary.sizes @ np.sqrt(squared_distances(chunk, summary.means) + sideways) for chunk in _chunks(block)]
+    return np.concatenate(sums)
 
 
-def _distances(block: np.ndarray, probes: np.ndarray) -> np.ndarray:
-    squares = block @ (-2 * probes.T)
-    squares += np.square(block).sum(axis=1)[:, None]
-    squares += np.square(probes).sum(axis=1)
-    return np.sqrt(np.maximum(squares, 0, out=squares), out=squares)
+def _chunks(block: np.ndarray) -> list[np.ndarray]:
+    return [block[start : start + _CHUNK] for start in range(0, len(block), _CHUNK)]
 
 
-def _scores(sums: np.ndarray, labels: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Each probe's score: 0 for a sole member, without another cluster, or if both distances are 0."""
+def _scores(block: np.ndarray, labels: np.ndarray, summaries: Sequence[_Summary]) -> np.ndarray:
+    """Each point's score: 0 for a sole member, without another cluster, or if both distances are 0."""
+    sums = np.column_stack([_distance_sums(block, summary) for summary in summaries])
+    sizes = np.array([summary.sizes.sum() for summary in summaries])
     own = (np.arange(len(labels)), labels)
     within = sums[own] / np.maximum(sizes[labels] - 1, 1)
     to_clusters = np.divide(sums, sizes, out=np.full(sums.shape, np.inf), where=sizes > 0)

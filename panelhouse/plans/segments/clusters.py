@@ -90,7 +90,7 @@ def silhouette_estimate(
 ) -> DataFrame:
     """Estimate how well each segment is separated from the others, as its members' mean silhouette.
 
-    Segments of up to 2,048 countries are scored exactly; beyond that the standard error is about 0.005.
+    Every country is scored, against summaries of all segments.
     """
     segmentation = Segmentation.from_fixed_start(Warehouse(spark, source_dir, warehouse_dir), k)
     scores = cluster_silhouettes(segmentation.model_input.points, segmentation.centroids)

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelhouse.functions.text import translate
-from panelhouse.operators.kmeans import Clustering, Points, centroid_sets, fit_best, nearest_centroid
+from panelhouse.operators.kmeans import Clustering, Points, fit_best, nearest_centroid
 from panelhouse.operators.silhouette import mean_silhouettes
 from panelhouse.plans.segments.features import FEATURES, ModelInput
 from panelhouse.sources.literals import literal_rows
@@ -39,21 +38,18 @@ def silhouette_curve(
 ) -> DataFrame:
     """Fit 2 to `max_k` clusters and report each fit's mean silhouette, with every country's cluster.
 
-    A k is skipped unless there are more distinct countries than that. Up to 4,096 countries are scored
-    exactly; beyond that the standard error is about 0.003.
+    A k is skipped unless there are more distinct countries than that. Every country is scored, against
+    summaries of all clusters.
     """
     points = ModelInput(Warehouse(spark, source_dir, warehouse_dir)).points
     n_distinct = points.rows.select(*FEATURES).distinct().count()
     fits = _sweep(points, min(max_k, n_distinct - 1))
-    silhouettes = dict(zip(fits, mean_silhouettes(points, list(fits.values()))))
-    centroids = F.col("centroids")
-    per_fit = points.rows.withColumn("centroids", F.explode(centroid_sets(fit.centroids for fit in fits.values())))
-    return per_fit.select(
-        F.size(centroids).alias("k"),
-        "country_id",
-        nearest_centroid(FEATURES, centroids)["cluster_no"].alias("cluster_no"),
-        translate(F.size(centroids), silhouettes).cast("double").alias("silhouette"),
+    placements = (
+        F.struct(F.lit(fit.k), nearest_centroid(FEATURES, fit.centroids)["cluster_no"], F.lit(silhouette))
+        for fit, silhouette in zip(fits.values(), mean_silhouettes(points, list(fits.values())))
     )
+    per_fit = F.array(*placements).cast("array<struct<k: int, cluster_no: int, silhouette: double>>")
+    return points.rows.select("country_id", F.inline(per_fit)).select("k", "country_id", "cluster_no", "silhouette")
 
 
 def _sweep(points: Points, max_k: int) -> dict[int, Clustering]:

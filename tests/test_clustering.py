@@ -57,6 +57,13 @@ def test_the_best_start_finds_small_clusters_whatever_the_partitioning(points, m
     np.testing.assert_allclose(first.centroids, second.centroids)
 
 
+def test_a_start_that_stalls_far_behind_can_still_win(points, monkeypatch):
+    """The drawn start's inertia goes 238.8, 237.3, 123.3 and 55.4, while the fixed start rests at 68.7."""
+    monkeypatch.setattr(kmeans, "_extend", lambda *_: [np.array([[20.0], [21.0], [35.0]])])
+    fit = kmeans.fit_best(points([20, 21, 23, 35, 45, 50, 51, 55]), [3], n_starts=2, seed=0)[3]
+    assert fit.sizes.tolist() == [3, 1, 4]
+
+
 def test_k_is_lowered_to_the_number_of_distinct_points_and_no_cluster_is_empty(points):
     fits = kmeans.fit_best(points([0.1] * 50 + [0.7] * 3 + [5.0]), [2, 3, 4, 9], n_starts=2, seed=0)
     assert {k: sorted(fit.sizes) for k, fit in fits.items()} == {2: [1, 53], 3: [1, 3, 50]}
@@ -68,7 +75,7 @@ def test_silhouettes_of_sole_members_copies_and_a_lone_cluster(points):
     assert silhouette.cluster_silhouettes(cloud, np.array([[0.0]])) == [(0, 4, 0.0)]
 
 
-def test_silhouettes_of_more_points_than_probes_stay_close(points):
+def test_silhouettes_of_more_points_than_micro_clusters_stay_close(points):
     matrix = blobs([7000, 2500, 30], spread=3.0)
     cloud = points(matrix, 4)
     fit = kmeans.fit_best(cloud, [3], n_starts=2, seed=0)[3]
