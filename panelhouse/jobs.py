@@ -6,6 +6,7 @@ from panelhouse.plans.load.facts import load_facts
 from panelhouse.plans.load.indicators import load_categories, load_indicators, sync_indicator_categories
 from panelhouse.plans.load.panel import (
     clean_panel,
+    export_described_panel,
     extract_wide_panel,
     indicator_coverage,
     sparse_series_report,
@@ -47,8 +48,10 @@ from panelhouse.plans.reports.statistics import (
 from panelhouse.plans.runs.archive import archive_run_files
 from panelhouse.plans.runs.refresh import (
     full_refresh_run,
+    load_rejections,
     rebuild_warehouse,
     resume_load_run,
+    reviewed_relabel_run,
     segmentation_run,
     warehouse_load_run,
 )
@@ -68,8 +71,13 @@ from panelhouse.plans.segments.features import (
     population_ratios,
     standardized_features,
 )
-from panelhouse.plans.segments.labels import label_profitable_countries, reset_profitable_labels
-from panelhouse.plans.segments.publish import register_derived_indicators, segment_countries, segment_envelope
+from panelhouse.plans.segments.labels import label_from_selection, label_profitable_countries, reset_profitable_labels
+from panelhouse.plans.segments.publish import (
+    envelope_screening,
+    register_derived_indicators,
+    segment_countries,
+    segment_envelope,
+)
 from panelhouse.plans.sheets.insights import (
     extreme_gdp_years,
     prepared_sheet_histograms,
@@ -99,6 +107,7 @@ from panelhouse.plans.sheets.quality import (
     sheet_year_summary,
 )
 from panelhouse.plans.sheets.records import sheet_to_records
+from panelhouse.plans.sheets.study import sheet_chart_series, spreadsheet_run
 from panelhouse.plans.sheets.topics import (
     stack_topic_sheets,
     top_countries_per_indicator,
@@ -132,6 +141,8 @@ __all__ = [
     "dashboard_views",
     "dedupe_parameter_lists",
     "elbow_curve",
+    "envelope_screening",
+    "export_described_panel",
     "export_ml_extract",
     "extract_countries",
     "extract_wide_panel",
@@ -151,6 +162,7 @@ __all__ = [
     "kmeans_fixed_start",
     "kpi_by_continent",
     "kpi_scorecard",
+    "label_from_selection",
     "label_profitable_countries",
     "latest_vs_previous",
     "launch_shortlist",
@@ -161,6 +173,7 @@ __all__ = [
     "load_countries",
     "load_facts",
     "load_indicators",
+    "load_rejections",
     "merge_prepared_sheets",
     "merged_country_means",
     "merged_sheets_to_records",
@@ -177,11 +190,13 @@ __all__ = [
     "register_derived_indicators",
     "reset_profitable_labels",
     "resume_load_run",
+    "reviewed_relabel_run",
     "schema_violations",
     "segment_countries",
     "segment_envelope",
     "segment_members",
     "segmentation_run",
+    "sheet_chart_series",
     "sheet_continent_means",
     "sheet_country_names",
     "sheet_duplicate_rows",
@@ -194,6 +209,7 @@ __all__ = [
     "silhouette_estimate",
     "sparse_series_report",
     "split_by_indicator",
+    "spreadsheet_run",
     "stack_topic_sheets",
     "standardized_features",
     "stream_annual_kpis",

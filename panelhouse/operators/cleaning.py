@@ -1,21 +1,23 @@
 """The rules that decide which series of an extracted panel are fit to load.
 
-The operators take dense records of `country_code`, `obs_year`, `indicator_code` and `obs_value`:
-exactly one per cell, with null in the gaps. There may be any number of countries, whereas the
-extraction bounds the years and the indicators.
+The operators work on one row per series and never build the gaps that they count. There may be any number
+of countries and indicators.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelhouse.functions.numbers import total
 from panelhouse.functions.periods import UNFINISHED_YEAR
-from panelhouse.operators.reshape import pivot_to_array
+from panelhouse.operators.joins import attach
+from panelhouse.operators.reshape import SeriesPanel
 from panelhouse.operators.revisions import SERIES
-from panelhouse.scratch import checkpoint
 
 
 class Override(NamedTuple):
@@ -36,89 +38,101 @@ class CleaningRules:
     # The city state has no countryside, so its rural growth is 0 rather than unknown.
     overrides: tuple[Override, ...] = (Override("ULMIQ", "RURAL.GROWTH", 0.0),)
 
-    def in_scope(self, records: DataFrame) -> DataFrame:
-        return records.where(~F.col("obs_year").isin(*self.excluded_years))
+    def __post_init__(self) -> None:
+        if len({override[:2] for override in self.overrides}) < len(self.overrides):
+            raise ValueError("A series can have only one override.")
 
-    def is_thin(self, n_values: Column | int) -> Column | bool:
+    def in_scope(self, panel: SeriesPanel) -> SeriesPanel:
+        return replace(panel, years=[year for year in panel.years if year not in self.excluded_years])
+
+    def is_thin(self, n_values: Column) -> Column:
         return n_values <= self.thin_limit
 
     def is_sparse(self, n_missing: Column, n_years: Column | int) -> Column:
         return n_missing * self.max_missing_share.denominator > n_years * self.max_missing_share.numerator
 
-    def override_value(self) -> Column:
-        """The value that the row's series is set to; null for an ordinary series."""
-        cases = (
-            F.when((F.col("country_code") == country) & (F.col("indicator_code") == indicator), float(value))
-            for country, indicator, value in self.overrides
-        )
-        return F.coalesce(*cases, F.lit(None).cast("double"))
+    def is_overridden(self) -> Column:
+        country, indicator = F.col("country_code"), F.col("indicator_code")
+        cases = ((country == fix.country_code) & (indicator == fix.indicator_code) for fix in self.overrides)
+        return reduce(or_, cases, F.lit(False))
 
 
 DEFAULT_RULES = CleaningRules()
 
 
-def coverage(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def coverage(panel: SeriesPanel, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Per indicator: `n_cells`, `n_values`, the `n_countries` with a value and whether it `is_kept`."""
+    panel = rules.in_scope(panel)
+    n_cells = F.lit(panel.countries.count() * len(panel.years)).cast("bigint")
     return (
-        _series_sizes(records, rules)
+        _with_zeros(panel, panel.indicators)
+        .where(n_cells > 0)
         .groupBy("indicator_code")
-        .agg(
-            F.sum("n_years").alias("n_cells"),
-            F.sum("n_values").alias("n_values"),
-            F.count_if(F.col("n_values") > 0).alias("n_countries"),
-        )
+        .agg(n_cells.alias("n_cells"), total("n_values"), F.count_if(F.col("n_values") > 0).alias("n_countries"))
         .withColumn("is_kept", ~rules.is_thin(F.col("n_values")))
     )
 
 
-def series_verdicts(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def series_verdicts(panel: SeriesPanel, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Per series: `n_years`, `n_missing` and the `verdict` that says what `clean` does with it."""
-    sizes = checkpoint(_series_sizes(records, rules))
-    totals = sizes.groupBy("indicator_code").sum("n_values").collect()
-    kept_indicators = [code for code, n_values in totals if not rules.is_thin(n_values)]
-    n_missing = F.col("n_years") - F.col("n_values")
+    panel = rules.in_scope(panel)
+    n_years = F.lit(len(panel.years)).cast("bigint")
+    sizes = _with_zeros(panel, panel.every_series()).where(n_years > 0).groupBy(*SERIES).agg(total("n_values"))
+    kept = _kept_indicators(panel, rules).withColumn("is_kept", F.lit(True))
+    n_missing = n_years - F.col("n_values")
     verdict = (
-        F.when(~F.col("indicator_code").isin(*kept_indicators), "thin_indicator")
-        .when(rules.override_value().isNotNull(), "overridden")
-        .when(rules.is_sparse(n_missing, F.col("n_years")), "sparse")
+        F.when(F.col("is_kept").isNull(), "thin_indicator")
+        .when(rules.is_overridden(), "overridden")
+        .when(rules.is_sparse(n_missing, n_years), "sparse")
         .when(n_missing > 0, "imputed")
         .otherwise("complete")
     )
-    return sizes.select(*SERIES, "n_years", n_missing.alias("n_missing"), verdict.alias("verdict"))
+    return attach(sizes, kept, ["indicator_code"], "left").select(
+        *SERIES, n_years.alias("n_years"), n_missing.alias("n_missing"), verdict.alias("verdict")
+    )
 
 
-def clean(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def clean(panel: SeriesPanel, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Drop thin indicators, apply the overrides, drop sparse series and fill gaps with the series mean.
 
     The order matters: an override doesn't count towards its indicator's coverage, but does save its
-    series from being dropped. A series crosses the shuffle as one row, and its mean is summed in year
-    order, so that a repeated load finds exactly the same values.
+    series from being dropped. A mean is summed in year order, so that a repeated load finds exactly the
+    same values. Returns one record per remaining series and year.
     """
-    records = rules.in_scope(records)
-    totals = records.groupBy("indicator_code", "obs_year").agg(F.count("obs_value").alias("n_values"))
-    totals = totals.groupBy("indicator_code").agg(F.sum("n_values"), F.collect_list("obs_year")).collect()
-    kept_indicators = [code for code, n_values, _ in totals if not rules.is_thin(n_values)]
-    years = sorted({year for *_, own_years in totals for year in own_years})
-
-    kept = records.where(F.col("indicator_code").isin(*kept_indicators))
-    overridden = kept.withColumn("obs_value", F.coalesce(rules.override_value(), "obs_value"))
-    n_values = F.col("n_values")
-    total = F.aggregate("cells", F.lit(0.0), lambda so_far, cell: so_far + F.coalesce(cell, F.lit(0.0)))
+    panel = rules.in_scope(panel)
+    years, n_years, n_values = F.lit(panel.years).cast("array<bigint>"), len(panel.years), F.size("values")
+    is_usable = (n_values > 0) & ~rules.is_sparse(n_years - n_values, n_years)
+    reported = panel.series.where(is_usable & ~rules.is_overridden())
+    series = reduce(DataFrame.union, (_constant_series(panel, years, fix) for fix in rules.overrides), reported)
+    mean = F.try_divide(F.aggregate("values.obs_value", F.lit(0.0), lambda so_far, value: so_far + value), n_values)
     cells = (
-        pivot_to_array(overridden, SERIES, "obs_year", years)
-        .where((n_values > 0) & ~rules.is_sparse(len(years) - n_values, len(years)))
-        .withColumn("mean_value", total / n_values)
-        .select(*SERIES, "mean_value", F.posexplode_outer("cells").alias("position", "obs_value"))
+        attach(series, _kept_indicators(panel, rules), ["indicator_code"], "left_semi")
+        .select(*SERIES, mean.alias("mean_value"), F.map_from_entries("values").alias("by_year"))
+        .withColumn("obs_year", F.explode(years))
     )
+    value = F.try_element_at("by_year", "obs_year")
     return cells.select(
         "country_code",
-        F.lit(years).cast("array<bigint>")[F.col("position")].alias("obs_year"),
+        "obs_year",
         "indicator_code",
-        F.coalesce("obs_value", "mean_value").alias("obs_value"),
-        F.col("obs_value").isNull().alias("is_imputed"),
+        F.coalesce(value, "mean_value").alias("obs_value"),
+        value.isNull().alias("is_imputed"),
     )
 
 
-def _series_sizes(records: DataFrame, rules: CleaningRules) -> DataFrame:
-    by_series = rules.in_scope(records).groupBy(*SERIES)
-    return by_series.agg(F.count("*").alias("n_years"), F.count("obs_value").alias("n_values"))
+def _kept_indicators(panel: SeriesPanel, rules: CleaningRules) -> DataFrame:
+    totals = panel.series.groupBy("indicator_code").agg(F.sum(F.size("values")).alias("n_values"))
+    return totals.where(~rules.is_thin(F.col("n_values"))).select("indicator_code")
+
+
+def _with_zeros(panel: SeriesPanel, codes: DataFrame) -> DataFrame:
+    """Each stored series' `n_values`, and a row without any for each of `codes`."""
+    sizes = panel.series.select(*codes.columns, F.size("values").alias("n_values"))
+    return sizes.union(codes.withColumn("n_values", F.lit(0)))
+
+
+def _constant_series(panel: SeriesPanel, years: Column, override: Override) -> DataFrame:
+    value = F.lit(float(override.value)).alias("obs_value")
+    values = F.transform(years, lambda year: F.struct(year.alias("obs_year"), value))
+    country = panel.countries.where(F.col("country_code") == override.country_code)
+    return country.select("country_code", F.lit(override.indicator_code), values)

@@ -1,7 +1,9 @@
 """Joins and repartitioning that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 from math import ceil
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,13 +50,16 @@ def prefilter(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
 
 
 def checkpoint_with_key_filter(changes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Narrowing]:
-    """Checkpoint a batch of changes, and return it with a filter for the rows that have one of its keys.
+    """Checkpoint some rows, and return them with a filter for the rows that have one of their keys.
 
-    The filter joins like `attach`, so a small batch never shuffles a large table.
+    The filter gives the scan each key's range to skip by, and then joins like `attach`. So a small batch of
+    changes never shuffles a large table.
     """
-    changes, size = measured(checkpoint, changes, n_bytes=total_bytes(changes.select(*keys)))
+    ranges = {f"{key}_range": F.struct(F.min(key), F.max(key)) for key in keys}
+    changes, found = measured(checkpoint, changes, n_bytes=total_bytes(changes.select(*keys)), **ranges)
+    in_range = reduce(and_, (F.col(key).between(*found[f"{key}_range"]) for key in keys))
     changed_keys = changes.select(*keys)
-    return changes, lambda rows: join_by_size(rows, changed_keys, keys, size["n_bytes"], "left_semi")
+    return changes, lambda rows: join_by_size(rows.where(in_range), changed_keys, keys, found["n_bytes"], "left_semi")
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -19,11 +19,12 @@ def latest_facts(facts: DataFrame, n_rows: int) -> DataFrame:
     return ranked.withColumn("obs_value", finite("obs_value"))
 
 
-def compare_blocks(ranked: DataFrame, block_size: Column | int) -> DataFrame:
+def compare_blocks(ranked: DataFrame, block_size: Column | int, *aggregates: Column) -> DataFrame:
     """Summarize each series' current block of `latest_facts` and the previous block.
 
-    Returns `<block>_start` and `<block>_end`, the block's first and last year, and `<block>_mean`.
-    Blocks are counted in rows, not calendar years. The aggregation reuses the ranking's shuffle.
+    Returns `<block>_start` and `<block>_end`, the block's first and last year, `<block>_mean`
+    and any further `aggregates`. Blocks are counted in rows, not calendar years. The aggregation
+    reuses the ranking's shuffle.
     """
     recency = F.col("recency")
     blocks = {"current": recency <= block_size, "previous": recency.between(block_size + 1, block_size * 2)}
@@ -32,4 +33,4 @@ def compare_blocks(ranked: DataFrame, block_size: Column | int) -> DataFrame:
         year = F.when(in_block, F.col("obs_year"))
         years += [F.min(year).alias(f"{block}_start"), F.max(year).alias(f"{block}_end")]
         means.append(F.avg(F.when(in_block, F.col("obs_value"))).alias(f"{block}_mean"))
-    return ranked.groupBy(*FACT_SERIES).agg(*years, *means)
+    return ranked.groupBy(*FACT_SERIES).agg(*years, *means, *aggregates)

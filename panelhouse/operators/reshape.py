@@ -1,14 +1,19 @@
-"""The panel in its two shapes: one row per country and year, or one record per cell."""
+"""The panel in its three shapes: one row per series, one row per country and year, or one record per cell."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, StringType
 
+from panelhouse.concurrency import side_by_side
 from panelhouse.functions.periods import label_year, year_label
-from panelhouse.operators.joins import spread
+from panelhouse.operators.joins import attach, checkpoint_with_key_filter, spread
+from panelhouse.operators.revisions import SERIES, current_cells
 from panelhouse.scratch import checkpoint, measured
 
 WIDE_KEYS = ("country_code", "period_label")
@@ -16,6 +21,55 @@ WIDE_KEYS = ("country_code", "period_label")
 # One aggregate per label is the fastest pivot for few labels, but every cell has to pass them all.
 MAX_SLOT_AGGREGATES = 64
 
+# Indicator codes meet the countries in arrays of about this length.
+CODES_PER_BLOCK = 1024
+
+
+@dataclass(frozen=True)
+class SeriesPanel:
+    """A grid of `countries`, `indicators` and `years` that stores no gaps.
+
+    `rows` has `country_code`, `indicator_code` and `values`: structs of `obs_year` and `obs_value` in order of
+    year. A series without any need not have a row.
+    """
+
+    rows: DataFrame
+    countries: DataFrame
+    indicators: DataFrame
+    years: Sequence[int]
+
+    @classmethod
+    def from_feed(cls, feed: DataFrame, countries: DataFrame, indicators: DataFrame, n_years: int) -> "SeriesPanel":
+        """The current cells of these countries and indicators, over the latest `n_years` that have a value."""
+        (countries, of_countries), (indicators, of_indicators) = side_by_side(
+            feed.sparkSession, lambda codes: checkpoint_with_key_filter(codes, codes.columns), (countries, indicators)
+        )
+        cells = current_cells(of_countries(of_indicators(feed.drop("footnote"))))
+        series, years = _stored_with_years(_by_series(cells.where(F.col("obs_value").isNotNull())))
+        return cls(series, countries, indicators, years[-n_years:])
+
+    @classmethod
+    def from_records(cls, records: DataFrame) -> "SeriesPanel":
+        """Read dense records, which have null in the gaps, in a single pass."""
+        series, years = _stored_with_years(_by_series(records))
+        countries, indicators = (series.select(code).distinct() for code in SERIES)
+        return cls(series, countries, indicators, years)
+
+    @cached_property
+    def series(self) -> DataFrame:
+        """The rows with only the known values of the panel's years."""
+        values = F.filter("values", lambda cell: cell["obs_value"].isNotNull() & cell["obs_year"].isin(*self.years))
+        return self.rows.withColumn("values", values)
+
+    def every_series(self) -> DataFrame:
+        """The codes of all series of the grid, with or without values."""
+        n_blocks = max(ceil(self.indicators.count() / CODES_PER_BLOCK), 1)
+        by_block = self.indicators.groupBy(F.pmod(F.hash("indicator_code"), F.lit(n_blocks)).alias("block"))
+        slots = self.countries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        blocks = by_block.agg(F.to_json(F.collect_list("indicator_code")).alias("codes"))
+        codes = F.explode(F.from_json("codes", "array<string>")).alias("indicator_code")
+        return attach(spread(slots, *slots.columns), blocks, ["block"]).select("country_code", codes)
+
 
 @dataclass(frozen=True)
 class WidePanel:
@@ -42,7 +96,7 @@ class WidePanel:
     def from_columns(cls, columns: DataFrame, indicators: Sequence[str]) -> "WidePanel":
         """Take the two key columns and one column per indicator, by position."""
         names = [f"_{position}" for position in range(len(indicators))]
-        cells = F.array(*names).cast("array<double>").alias("cells")
+        cells = F.expr(f"array({', '.join(names)})").cast("array<double>").alias("cells")
         return cls(columns.toDF(*WIDE_KEYS, *names).select(*WIDE_KEYS, cells), indicators)
 
     def to_records(self) -> DataFrame:
@@ -52,7 +106,7 @@ class WidePanel:
             label_year(F.col("period_label")).alias("obs_year"),
             F.posexplode("cells").alias("position", "obs_value"),
         )
-        code = F.lit(list(self.indicators)).cast("array<string>")[F.col("position")]
+        code = _constant_array(self.indicators, StringType())[F.col("position")]
         return cells.select("country_code", "obs_year", code.alias("indicator_code"), "obs_value")
 
 
@@ -87,7 +141,7 @@ def pivot_to_array(cells: DataFrame, keys: Sequence[str], column: str, labels: S
     There may be one cell per key and label, and no other labels. Unlike Spark's `pivot`, which aggregates
     twice, this combines a key's cells before any shuffle.
     """
-    known = F.lit(list(labels)).cast(ArrayType(cells.schema[column].dataType))
+    known = _constant_array(labels, cells.schema[column].dataType)
     by_key = cells.withColumn("_slot", F.array_position(known, F.col(column)).cast("int")).groupBy(*keys)
     n_values = F.count("obs_value").alias("n_values")
     if len(labels) <= MAX_SLOT_AGGREGATES:
@@ -98,6 +152,20 @@ def pivot_to_array(cells: DataFrame, keys: Sequence[str], column: str, labels: S
     return by_key.agg(entries, n_values).select(*keys, padded.alias("cells"), "n_values")
 
 
+def _constant_array(values: Sequence, value_type: DataType) -> Column:
+    return F.from_json(F.lit(json.dumps(list(values))), ArrayType(value_type))
+
+
+def _by_series(cells: DataFrame) -> DataFrame:
+    """A series has at most one cell for each year of four digits."""
+    return cells.groupBy(*SERIES).agg(F.sort_array(F.collect_list(F.struct("obs_year", "obs_value"))).alias("values"))
+
+
+def _stored_with_years(series: DataFrame) -> tuple[DataFrame, list[int]]:
+    series = checkpoint(series)
+    return series, sorted(year for (year,) in series.select(F.explode("values.obs_year")).distinct().collect())
+
+
 def _pad_with_nulls(entries: Column, n_slots: int) -> Column:
     """Turn the sorted entries of some slots into the values of all slots."""
 

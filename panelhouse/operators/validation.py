@@ -13,14 +13,14 @@ FieldLimits = Mapping[str, int | None]
 
 
 def split_valid(rows: DataFrame, limits: FieldLimits) -> tuple[DataFrame, DataFrame]:
-    """Split rows into the accepted and the rejected, whose `reason` names every broken rule."""
+    """Split rows into the accepted and the rejected, whose `faults` name every broken rule."""
     faults = []
     for name, limit in limits.items():
-        faults.append(F.when(_is_missing(rows, name), f"{name} is missing"))
+        faults.append(F.when(is_missing(rows, name), f"{name} is missing"))
         if limit is not None:
             faults.append(F.when(_is_too_long(name, limit), f"{name} exceeds {limit} characters"))
-    judged = rows.withColumn("reason", F.concat_ws("; ", *faults))
-    return judged.where(F.col("reason") == "").drop("reason"), judged.where(F.col("reason") != "")
+    judged = rows.withColumn("faults", F.concat_ws("; ", *faults))
+    return judged.where(F.col("faults") == "").drop("faults"), judged.where(F.col("faults") != "")
 
 
 def violation_counts(rows: DataFrame, limits: FieldLimits) -> DataFrame:
@@ -29,7 +29,7 @@ def violation_counts(rows: DataFrame, limits: FieldLimits) -> DataFrame:
         F.struct(
             F.lit(name).alias("field_name"),
             F.count("*").alias("n_checked"),
-            F.count_if(_is_missing(rows, name)).alias("n_null"),
+            F.count_if(is_missing(rows, name)).alias("n_null"),
             F.count_if(_is_too_long(name, limit)).alias("n_too_long"),
         )
         for name, limit in limits.items()
@@ -42,7 +42,8 @@ def orphan_keys(rows: DataFrame, dimension: DataFrame, key: str, *aggregates: Co
     return rows.groupBy(key).agg(*aggregates).join(dimension.select(key), key, "left_anti")
 
 
-def _is_missing(rows: DataFrame, name: str) -> Column:
+def is_missing(rows: DataFrame, name: str) -> Column:
+    """True where a field is null or, being a number, not finite."""
     is_number = isinstance(rows.schema[name].dataType, DoubleType)
     return (finite(name) if is_number else F.col(name)).isNull()
 

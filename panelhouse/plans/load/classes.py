@@ -29,15 +29,20 @@ def load_classes(spark: SparkSession, source_dir: str, warehouse_dir: str | None
 
 @step("load_classes", "dim_class")
 def merge_classes(warehouse: Warehouse) -> Outcome:
-    lines = list_lines(warehouse, "classes").select(
-        "line_id",
-        "entry",
-        parse_digits(F.col("entry"), MAX_CODE_DIGITS).alias("class_code"),
-        F.col("detail").alias("description"),
+    lines = (
+        list_lines(warehouse, "classes")
+        .groupBy("entry", F.col("detail").alias("description"))
+        .agg(F.min("line_id").alias("first_line_id"), F.max("line_id").alias("last_line_id"))
+        .withColumn("class_code", parse_digits(F.col("entry"), MAX_CODE_DIGITS))
     )
-    valid, n_read = screen(warehouse, "classes", lines, CLASS_LIMITS)
+    reason = (
+        F.when(F.col("class_code").isNull(), "bad_code")
+        .when(F.col("description").isNull(), "missing_description")
+        .otherwise("description_too_long")
+    )
+    valid, n_read = screen(warehouse, "classes", lines, CLASS_LIMITS, reason)
     incoming = valid.groupBy("class_code").agg(
-        F.max_by("description", "line_id").alias("description"), F.min("line_id").alias("first_line_id")
+        F.max_by("description", "last_line_id").alias("description"), F.min("first_line_id").alias("first_line_id")
     )
     table = warehouse.table("dim_class")
     merge = upsert(

@@ -7,6 +7,7 @@ from panelhouse.errors import MissingInputError
 from panelhouse.functions.continents import CONTINENTS, continent_number
 from panelhouse.functions.text import short_name
 from panelhouse.operators.merge import insert_missing, upsert
+from panelhouse.operators.validation import is_missing
 from panelhouse.plans.load.classes import UNASSIGNED, find_class_id
 from panelhouse.plans.load.parameters import listed_codes
 from panelhouse.plans.steps import Outcome, append_inserts, screen, step, write_merged
@@ -86,7 +87,9 @@ def stage_countries(warehouse: Warehouse) -> Outcome:
 @step("load_countries", "dim_country")
 def merge_countries(warehouse: Warehouse) -> Outcome:
     staged = warehouse.file(STAGE_FILE).read(STAGE_SCHEMA)
-    valid, n_read = screen(warehouse, "countries", staged, dict.fromkeys(staged.columns) | COUNTRY_LIMITS)
+    lacks_field = F.greatest(*(is_missing(staged, name) for name in staged.columns))
+    reason = F.when(lacks_field, "missing_field").otherwise("field_too_long")
+    valid, n_read = screen(warehouse, "countries", staged, dict.fromkeys(staged.columns) | COUNTRY_LIMITS, reason)
     unassigned_id = find_class_id(warehouse, UNASSIGNED)
     table = warehouse.table("dim_country")
     merge = upsert(

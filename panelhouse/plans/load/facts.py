@@ -7,6 +7,7 @@ from panelhouse.errors import UnresolvedCodesError
 from panelhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, clean
 from panelhouse.operators.joins import lowest_ids
 from panelhouse.operators.merge import Comparison, Merge, differs_beyond_noise, upsert
+from panelhouse.operators.reshape import SeriesPanel
 from panelhouse.plans.load.indicators import indicator_ids
 from panelhouse.plans.load.panel import RECORD_SCHEMA, RECORDS_FILE, write_panel_records, write_wide_panel
 from panelhouse.plans.steps import Outcome, step, write_merged
@@ -37,10 +38,10 @@ def load_facts(
 
 @step("load_facts", "indicator_facts")
 def merge_facts(warehouse: Warehouse, rules: CleaningRules = DEFAULT_RULES, strict: bool = False) -> Outcome:
-    records = warehouse.file(RECORDS_FILE).read_by_name(RECORD_SCHEMA)
+    panel = SeriesPanel.from_records(warehouse.file(RECORDS_FILE).read_by_name(RECORD_SCHEMA))
     incoming, totals = measured(
         checkpoint,
-        resolve_codes(warehouse, clean(records, rules).drop("is_imputed")),
+        resolve_codes(warehouse, clean(panel, rules).drop("is_imputed")),
         n_read=F.count("*"),
         n_unresolved=F.count(unresolved_reason()),
     )
@@ -57,8 +58,8 @@ def resolve_codes(warehouse: Warehouse, cells: DataFrame) -> DataFrame:
     Cells are unique, so a country that floods the feed has no more of them than any other.
     """
     country_ids = lowest_ids(warehouse.read("dim_country"), "country_code", "country_id")
-    indicators = warehouse.lookup("dim_indicator", indicator_ids)
-    return cells.join(indicators, "indicator_code", "left").join(country_ids, "country_code", "left")
+    cells = warehouse.look_up(cells, "dim_indicator", "indicator_code", indicator_ids, "left")
+    return cells.join(country_ids, "country_code", "left")
 
 
 def unresolved_reason() -> Column:

@@ -9,7 +9,7 @@ from panelhouse.operators.joins import lowest_ids
 from panelhouse.operators.merge import DELETE, INSERT, insert_missing, is_change, sync_links, upsert
 from panelhouse.operators.validation import split_valid
 from panelhouse.plans.load.parameters import listed_codes
-from panelhouse.plans.steps import Outcome, append_inserts, screen, step, write_merged
+from panelhouse.plans.steps import Outcome, append_inserts, counts_label, screen, step, write_merged
 from panelhouse.scratch import checkpoint, counted, measured
 from panelhouse.sources.audit import RowCounts
 from panelhouse.sources.schemas import INDICATOR_LIMITS, TOPIC_LIMITS
@@ -67,8 +67,15 @@ def add_categories(warehouse: Warehouse) -> Outcome:
 @step("load_indicators", "dim_indicator")
 def merge_indicators(warehouse: Warehouse) -> Outcome:
     descriptions = warehouse.read("indicator_catalog").select("indicator_code", "description").distinct()
+    descriptions = descriptions.withColumn("in_catalog", F.lit(True))
     described = _listed_indicators(warehouse).join(descriptions, "indicator_code", "left")
-    valid, n_read = screen(warehouse, "indicators", described, INDICATOR_LIMITS)
+    reason = (
+        F.when(F.length("indicator_code") > INDICATOR_LIMITS["indicator_code"], "code_too_long")
+        .when(F.col("in_catalog").isNull(), "not_in_catalog")
+        .when(F.col("description").isNull(), "missing_description")
+        .otherwise("description_too_long")
+    )
+    valid, n_read = screen(warehouse, "indicators", described, INDICATOR_LIMITS, reason)
     table = warehouse.table("dim_indicator")
     stored = table.read()
     merge = upsert(
@@ -100,7 +107,7 @@ def link_categories(warehouse: Warehouse) -> Outcome:
         inserted=F.count_if(is_change(INSERT)),
         deleted=F.count_if(is_change(DELETE)),
     )
-    table.replace(links.where(~is_change(DELETE)))
+    table.replace(links.where(~is_change(DELETE)), counts_label(RowCounts(**counts)))
     return Outcome(links, RowCounts(**counts))
 
 

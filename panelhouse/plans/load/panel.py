@@ -1,28 +1,31 @@
 """Extracting the listed countries and indicators from the feed, and cleaning the extract."""
 
+from collections import Counter
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from panelhouse.errors import InputError
 from panelhouse.operators import cleaning
 from panelhouse.operators.cleaning import DEFAULT_RULES, CleaningRules
 from panelhouse.operators.joins import prefilter
-from panelhouse.operators.reshape import WIDE_KEYS, WidePanel, dense_panel
+from panelhouse.operators.reshape import WIDE_KEYS, SeriesPanel, WidePanel, dense_panel
 from panelhouse.operators.revisions import current_cells
 from panelhouse.plans.load.parameters import listed_codes
 from panelhouse.plans.steps import Outcome, step
 from panelhouse.sources.audit import RowCounts
+from panelhouse.sources.csv_files import CsvFile
+from panelhouse.sources.literals import literal_rows
 from panelhouse.sources.schemas import BIGINT, DOUBLE, STRING, schema
 from panelhouse.sources.warehouse import Warehouse
 
 EXTRACTED_YEARS = 36
 
-# Indicators become columns, and Spark reads CSV files of up to 20,480 of them.
-MAX_INDICATORS = 20_000
-
 WIDE_FILE = "panel_wide"
 RECORDS_FILE = "panel_long"
+DESCRIBED_FILE = "panel_described"
+DESCRIBED_KEYS = ("Country", "Year")
 RECORD_SCHEMA = schema(country_code=STRING, obs_year=BIGINT, indicator_code=STRING, obs_value=DOUBLE)
 
 HEADLINE_INDICATORS = {"pop_total": "POP.TOTAL", "life_total": "LIFE.TOTAL", "gdp_pc": "GDP.PC"}
@@ -49,6 +52,38 @@ def wide_panel_to_records(spark: SparkSession, source_dir: str, warehouse_dir: s
     return write_panel_records.run(warehouse)
 
 
+def export_described_panel(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Export the wide panel for analysts, with the indicators' descriptions as column headers.
+
+    An indicator without a description keeps its code, and equal headers get their codes in brackets. Returns what
+    each column of the export reads back as: its header, its number of values, their years and their mean.
+    """
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    panel, file = extract_panel(warehouse), warehouse.file(DESCRIBED_FILE)
+    listed = _listed(warehouse, "indicators", "indicator_code")
+    catalog = warehouse.read("indicator_catalog").select("indicator_code", "description").distinct()
+    descriptions = dict(catalog.join(listed, "indicator_code", "left_semi").collect())
+    headers = _distinct_headers({code: descriptions.get(code) or code for code in panel.indicators})
+    plain_years = panel.rows.withColumn("period_label", F.substring("period_label", 3, 4))
+    file.write(WidePanel(plain_years, panel.indicators).to_columns().toDF(*DESCRIBED_KEYS, *headers))
+
+    written, year = _read_wide_panel(file), F.when(F.col("value").isNotNull(), F.col("period_label").cast("bigint"))
+    columns = zip(range(len(headers)), panel.indicators, written.indicators)
+    figures = (
+        written.rows.select("period_label", F.posexplode("cells").alias("position", "value"))
+        .groupBy("position")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count("value").alias("n_values"),
+            F.min(year).alias("first_year"),
+            F.max(year).alias("last_year"),
+            F.avg("value").alias("mean_value"),
+        )
+    )
+    names = literal_rows(spark, columns, schema(position=BIGINT, indicator_code=STRING, header=STRING))
+    return names.join(figures, "position", "left").drop("position").fillna({"n_rows": 0, "n_values": 0})
+
+
 def clean_panel(
     spark: SparkSession,
     source_dir: str,
@@ -60,7 +95,7 @@ def clean_panel(
 
     Thin indicators and sparse series are dropped, so no value is null.
     """
-    return cleaning.clean(extract_panel(Warehouse(spark, source_dir, warehouse_dir)).to_records(), rules)
+    return cleaning.clean(extract_series(Warehouse(spark, source_dir, warehouse_dir)), rules)
 
 
 def indicator_coverage(
@@ -71,7 +106,7 @@ def indicator_coverage(
     rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Count each listed indicator's cells, values and countries, and say if it has enough to be loaded."""
-    return cleaning.coverage(extract_panel(Warehouse(spark, source_dir, warehouse_dir)).to_records(), rules)
+    return cleaning.coverage(extract_series(Warehouse(spark, source_dir, warehouse_dir)), rules)
 
 
 def sparse_series_report(
@@ -82,17 +117,20 @@ def sparse_series_report(
     rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Explain for every listed series whether cleaning keeps, fills, overrides or drops it."""
-    records = extract_panel(Warehouse(spark, source_dir, warehouse_dir)).to_records()
-    return cleaning.series_verdicts(records, rules)
+    return cleaning.series_verdicts(extract_series(Warehouse(spark, source_dir, warehouse_dir)), rules)
+
+
+def extract_series(warehouse: Warehouse, n_years: int = EXTRACTED_YEARS) -> SeriesPanel:
+    """The current cells of the listed countries and indicators, with one row per series."""
+    countries = _listed(warehouse, "countries", "country_code")
+    indicators = _listed(warehouse, "indicators", "indicator_code")
+    return SeriesPanel.from_feed(warehouse.read("observations"), countries, indicators, n_years)
 
 
 def extract_panel(warehouse: Warehouse, n_years: int = EXTRACTED_YEARS) -> WidePanel:
-    """The current cells of the listed countries and indicators, on a dense grid."""
+    """The current cells of the listed countries and indicators, on a dense grid with a column per indicator."""
     countries = _listed(warehouse, "countries", "country_code")
-    listed = _listed(warehouse, "indicators", "indicator_code").take(MAX_INDICATORS + 1)
-    if len(listed) > MAX_INDICATORS:
-        raise InputError(f"More than {MAX_INDICATORS} indicators are listed; split them over several runs.")
-    indicators = sorted(row["indicator_code"] for row in listed)
+    indicators = sorted(code for (code,) in _listed(warehouse, "indicators", "indicator_code").collect())
     cells = current_cells(prefilter(warehouse.read("observations"), countries))
     return dense_panel(cells, countries, indicators, n_years)
 
@@ -101,7 +139,7 @@ def extract_panel(warehouse: Warehouse, n_years: int = EXTRACTED_YEARS) -> WideP
 def write_wide_panel(warehouse: Warehouse, n_years: int = EXTRACTED_YEARS) -> Outcome:
     panel = extract_panel(warehouse, n_years)
     n_rows = warehouse.file(WIDE_FILE).write(panel.to_columns())
-    written = _read_wide_panel(warehouse, panel.indicators)
+    written = _read_wide_panel(warehouse.file(WIDE_FILE))
     digest = written.rows.select(
         *WIDE_KEYS,
         F.size(F.array_compact("cells")).cast("bigint").alias("n_values"),
@@ -112,8 +150,7 @@ def write_wide_panel(warehouse: Warehouse, n_years: int = EXTRACTED_YEARS) -> Ou
 
 @step("reshape_panel")
 def write_panel_records(warehouse: Warehouse) -> Outcome:
-    indicators = warehouse.file(WIDE_FILE).header()[len(WIDE_KEYS) :]
-    records = _read_wide_panel(warehouse, indicators).to_records()
+    records = _read_wide_panel(warehouse.file(WIDE_FILE)).to_records()
     return Outcome(records, RowCounts(warehouse.file(RECORDS_FILE).write(records)))
 
 
@@ -121,6 +158,17 @@ def _listed(warehouse: Warehouse, list_name: str, column: str) -> DataFrame:
     return listed_codes(warehouse, list_name, column).where(F.col(column) != "").select(column)
 
 
-def _read_wide_panel(warehouse: Warehouse, indicators: list[str]) -> WidePanel:
-    fields = [*(StructField(key, STRING) for key in WIDE_KEYS), *(StructField(code, DOUBLE) for code in indicators)]
-    return WidePanel.from_columns(warehouse.file(WIDE_FILE).read(StructType(fields)), indicators)
+def _read_wide_panel(file: CsvFile) -> WidePanel:
+    header = file.header()
+    fields = [StructField(name, STRING if place < len(WIDE_KEYS) else DOUBLE) for place, name in enumerate(header)]
+    return WidePanel.from_columns(file.read(StructType(fields)), header[len(WIDE_KEYS) :])
+
+
+def _distinct_headers(wanted: Mapping[str, str]) -> list[str]:
+    """Append its code to every header that equals another, until all differ."""
+    headers = dict(wanted)
+    while True:
+        uses = Counter([*DESCRIBED_KEYS, *headers.values()])
+        if max(uses.values()) == 1:
+            return list(headers.values())
+        headers = {code: f"{header} [{code}]" if uses[header] > 1 else header for code, header in headers.items()}

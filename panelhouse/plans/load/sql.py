@@ -179,6 +179,24 @@ WIDE_PANEL_TO_RECORDS = f"""
     LEFT JOIN cells USING (country_code, obs_year, indicator_code)
 """
 
+EXPORT_DESCRIBED_PANEL = f"""
+    WITH RECURSIVE naming AS (
+        SELECT DISTINCT 0 AS pass, entry AS indicator_code, coalesce(nullif(description, ''), entry) AS header
+        FROM run_parameters LEFT JOIN indicator_catalog ON entry = indicator_code
+        WHERE list_name = 'indicators' AND entry <> ''
+        UNION ALL
+        SELECT pass + 1, indicator_code, if(clashes, header || ' [' || indicator_code || ']', header)
+        FROM (SELECT *, header IN ('Country', 'Year') OR count(*) OVER (PARTITION BY header) > 1 AS clashes FROM naming)
+        QUALIFY bool_or(clashes) OVER ()
+    )
+    SELECT indicator_code, header, count(obs_year) AS n_rows, count(obs_value) AS n_values,
+           min(obs_year) FILTER (obs_value IS NOT NULL) AS first_year,
+           max(obs_year) FILTER (obs_value IS NOT NULL) AS last_year, avg(obs_value) AS mean_value
+    FROM (SELECT indicator_code, arg_max(header, pass) AS header FROM naming GROUP BY indicator_code)
+    LEFT JOIN ({WIDE_PANEL_TO_RECORDS}) USING (indicator_code)
+    GROUP BY indicator_code, header
+"""
+
 _FINISHED_RECORDS = f"SELECT * FROM ({WIDE_PANEL_TO_RECORDS}) WHERE obs_year <> 2022"
 
 INDICATOR_COVERAGE = f"""

@@ -10,22 +10,30 @@ from panelhouse.sources.warehouse import Warehouse
 
 BLOCK_YEARS = 5
 
+_CATEGORY_LOOKUPS = ("dim_indicator", "indicator_category", "dim_category")
+
 _TREND_OVERVIEW = """
     WITH series AS (
         SELECT country_id, indicator_id, category_name, count(*) AS n_facts
         FROM facts_by_category
         GROUP BY country_id, indicator_id, category_name
+    ),
+    countries AS (
+        SELECT country_id, category_name,
+               sum(n_facts) AS n_facts,
+               count(*) AS n_series,
+               count_if(current_value > previous_value) AS n_rising,
+               count_if(current_mean - previous_mean > {noise} * abs(previous_mean)) AS n_rising_blocks
+        FROM series JOIN {trends} USING (country_id, indicator_id)
+        GROUP BY country_id, category_name
     )
     SELECT continent, class_name, category_name,
            sum(n_facts) AS n_facts,
-           count(*) AS n_series,
-           count(DISTINCT country_id) AS n_countries,
-           count_if(current_value > previous_value) AS n_rising,
-           count_if(current_mean - previous_mean > :noise * abs(previous_mean)) AS n_rising_blocks
-    FROM series
-    JOIN latest_vs_previous USING (country_id, indicator_id)
-    JOIN five_year_blocks USING (country_id, indicator_id)
-    JOIN country_profiles USING (country_id)
+           sum(n_series) AS n_series,
+           count(*) AS n_countries,
+           sum(n_rising) AS n_rising,
+           sum(n_rising_blocks) AS n_rising_blocks
+    FROM countries JOIN country_profiles USING (country_id)
     GROUP BY continent, class_name, category_name
 """
 
@@ -36,14 +44,7 @@ def latest_vs_previous(spark: SparkSession, source_dir: str, warehouse_dir: str
     Previous means the previous stored row, however many years back. A null value stays null rather
     than giving way to an older one.
     """
-    return _compare_series(Warehouse(spark, source_dir, warehouse_dir), block_size=1).select(
-        *FACT_SERIES,
-        "indicator_name",
-        F.col("current_end").alias("current_year"),
-        F.col("current_mean").alias("current_value"),
-        F.col("previous_end").alias("previous_year"),
-        F.col("previous_mean").alias("previous_value"),
-    )
+    return _latest_vs_previous(Warehouse(spark, source_dir, warehouse_dir))
 
 
 def five_year_blocks(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -51,68 +52,95 @@ def five_year_blocks(spark: SparkSession, source_dir: str, warehouse_dir: str |
 
     A short block uses the rows it has. Null values take a place but stay out of the mean.
     """
-    return _compare_series(Warehouse(spark, source_dir, warehouse_dir), BLOCK_YEARS)
+    return _compare_series(Warehouse(spark, source_dir, warehouse_dir))
 
 
 def country_profiles(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """List each country with its English continent name and its class, if both are known."""
-    warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    return (
-        warehouse.read("dim_country")
-        .where(is_continent(F.col("continent_no")))
-        .withColumn("continent", english_name(F.col("continent_no")))
-        .join(_class_names(warehouse), "class_id")
-        .select("country_id", "country_name", "country_code", "region_code", "continent", "class_name")
-    )
+    return _country_profiles(Warehouse(spark, source_dir, warehouse_dir))
 
 
 def facts_by_category(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """List every fact once for each category link of its indicator."""
-    warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    return (
-        warehouse.read("indicator_facts")
-        .join(_indicator_names(warehouse), "indicator_id")
-        .join(warehouse.lookup("indicator_category"), "indicator_id")
-        .join(warehouse.lookup("dim_category"), "category_id")
-        .select("country_id", "obs_year", "obs_value", "indicator_id", "indicator_name", "category_name")
-    )
+    return _facts_by_category(Warehouse(spark, source_dir, warehouse_dir))
 
 
 def class_distribution(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count the countries in each profitability class that has any."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     counts = warehouse.read("dim_country").groupBy("class_id").agg(F.count("*").alias("n_countries"))
-    return _class_names(warehouse).join(counts, "class_id")
+    return _class_names(warehouse.read("dim_class")).join(counts, "class_id")
 
 
 def dashboard_views(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Publish the four views to SQL users, and use them to count rising series.
+    """Publish the four views to SQL users, and count the series that rise according to them.
 
-    Returns one row per continent, class and category.
+    Returns one row per continent, class and category. Both kinds of rise come from one ranking of the facts.
     """
-    register_views(spark, source_dir, warehouse_dir)
-    return spark.sql(_TREND_OVERVIEW, args={"noise": NOISE})
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    register_views(warehouse)
+    places = {"current_value": 1, "previous_value": 2}
+    recency, value = F.col("recency"), F.col("obs_value")
+    values = (F.max(F.when(recency == place, value)).alias(name) for name, place in places.items())
+    trends = compare_blocks(latest_facts(warehouse.read("indicator_facts"), 2 * BLOCK_YEARS), BLOCK_YEARS, *values)
+    return spark.sql(_TREND_OVERVIEW, trends=trends, noise=NOISE)
 
 
-def register_views(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> None:
+def register_views(warehouse: Warehouse) -> None:
     """Make the dashboard's jobs queryable under their own names in this session.
 
     The views store no rows. They read the tables as they stand now, so register them again after a load.
     """
-    for view in (latest_vs_previous, five_year_blocks, country_profiles, facts_by_category):
-        view(spark, source_dir, warehouse_dir).createOrReplaceTempView(view.__name__)
+    warehouse.measure("dim_class", *_CATEGORY_LOOKUPS)
+    views = {
+        "latest_vs_previous": _latest_vs_previous,
+        "five_year_blocks": _compare_series,
+        "country_profiles": _country_profiles,
+        "facts_by_category": _facts_by_category,
+    }
+    for name, view in views.items():
+        view(warehouse).createOrReplaceTempView(name)
+
+
+def _latest_vs_previous(warehouse: Warehouse) -> DataFrame:
+    return _compare_series(warehouse, block_size=1).select(
+        *FACT_SERIES,
+        "indicator_name",
+        F.col("current_end").alias("current_year"),
+        F.col("current_mean").alias("current_value"),
+        F.col("previous_end").alias("previous_year"),
+        F.col("previous_mean").alias("previous_value"),
+    )
 
 
-def _compare_series(warehouse: Warehouse, block_size: int) -> DataFrame:
+def _compare_series(warehouse: Warehouse, block_size: int = BLOCK_YEARS) -> DataFrame:
     blocks = compare_blocks(latest_facts(warehouse.read("indicator_facts"), 2 * block_size), block_size)
     figures = [name for name in blocks.columns if name not in FACT_SERIES]
-    named = blocks.join(_indicator_names(warehouse), "indicator_id")
+    named = warehouse.look_up(blocks, "dim_indicator", "indicator_id", _indicator_names)
     return named.select(*FACT_SERIES, "indicator_name", *figures)
 
 
-def _indicator_names(warehouse: Warehouse) -> DataFrame:
-    return warehouse.lookup("dim_indicator").select("indicator_id", F.col("description").alias("indicator_name"))
+def _country_profiles(warehouse: Warehouse) -> DataFrame:
+    placed = warehouse.read("dim_country").where(is_continent(F.col("continent_no")))
+    return (
+        warehouse.look_up(placed, "dim_class", "class_id", _class_names)
+        .withColumn("continent", english_name(F.col("continent_no")))
+        .select("country_id", "country_name", "country_code", "region_code", "continent", "class_name")
+    )
+
+
+def _facts_by_category(warehouse: Warehouse) -> DataFrame:
+    warehouse.measure(*_CATEGORY_LOOKUPS)
+    facts = warehouse.look_up(warehouse.read("indicator_facts"), "dim_indicator", "indicator_id", _indicator_names)
+    linked = warehouse.look_up(facts, "indicator_category", "indicator_id")
+    return warehouse.look_up(linked, "dim_category", "category_id").select(
+        "country_id", "obs_year", "obs_value", "indicator_id", "indicator_name", "category_name"
+    )
+
+
+def _indicator_names(indicators: DataFrame) -> DataFrame:
+    return indicators.select("indicator_id", F.col("description").alias("indicator_name"))
 
 
-def _class_names(warehouse: Warehouse) -> DataFrame:
-    return warehouse.lookup("dim_class").select("class_id", F.col("description").alias("class_name"))
+def _class_names(classes: DataFrame) -> DataFrame:
+    return classes.select("class_id", F.col("description").alias("class_name"))

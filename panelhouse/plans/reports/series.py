@@ -73,11 +73,9 @@ def continent_year_means(spark: SparkSession, source_dir: str, warehouse_dir: st
 def indicators_per_country(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """List the codes of the indicators that are stored for each country, even if there are none."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    series = warehouse.read("indicator_facts").select("country_id", "indicator_id").distinct()
     codes = (
-        warehouse.read("indicator_facts")
-        .select("country_id", "indicator_id")
-        .distinct()
-        .join(warehouse.lookup("dim_indicator"), "indicator_id")
+        warehouse.look_up(series, "dim_indicator", "indicator_id")
         .groupBy("country_id")
         .agg(F.sort_array(F.collect_set("indicator_code")).alias("codes"))
     )
@@ -98,5 +96,5 @@ def _indicator_facts(warehouse: Warehouse, indicator_code: str) -> DataFrame:
     # A join alone would read every fact; a range of ids lets the scan skip other indicators' row groups.
     id_range = indicators.agg(F.min("indicator_id"), F.max("indicator_id")).first()
     facts = warehouse.read("indicator_facts").where(F.col("indicator_id").between(*id_range))
-    coded = facts.join(warehouse.lookup("dim_indicator"), "indicator_id").drop("description")
+    coded = warehouse.look_up(facts, "dim_indicator", "indicator_id").drop("description")
     return coded.where(F.col("indicator_code") == indicator_code)

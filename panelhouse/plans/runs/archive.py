@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelhouse.concurrency import side_by_side
 from panelhouse.plans.load.countries import STAGE_FILE, stage_countries
 from panelhouse.plans.load.panel import RECORDS_FILE, WIDE_FILE, write_panel_records, write_wide_panel
-from panelhouse.plans.load.parameters import LOAD_LISTS, list_lines, write_parameter_files
+from panelhouse.plans.load.parameters import LOAD_LISTS, ListCheck, list_lines, write_parameter_files
 from panelhouse.plans.segments.features import EXTRACT_FILE, named_facts
 from panelhouse.plans.segments.publish import SELECTED_FILE
 from panelhouse.plans.steps import Outcome, step
@@ -18,6 +18,9 @@ from panelhouse.sources.warehouse import Warehouse
 
 RUN_FILES = (*LOAD_LISTS, STAGE_FILE, WIDE_FILE, RECORDS_FILE, EXTRACT_FILE, SELECTED_FILE)
 
+# The analysts' list `selected` is staged under this name, which leaves the model's own selection alone.
+SELECTED_LIST_FILE = "selected_list"
+
 # The date of a standalone archive that is given none. A full refresh passes its own.
 DEFAULT_RUN_DATE = date(2024, 1, 5)
 
@@ -41,18 +44,22 @@ def archive_run_files(
         lambda: write_parameter_files.run(warehouse),
         lambda: stage_countries.run(warehouse),
         lambda: warehouse.file(EXTRACT_FILE).write(named_facts(warehouse)),
-        lambda: warehouse.file(SELECTED_FILE).write(selection),
+        lambda: warehouse.file(SELECTED_LIST_FILE).write(selection),
     ]
     side_by_side(spark, lambda produce: produce(), producers)
-    return archive_files.using(run_date=run_date).run(warehouse)
+    return archive_files.using(run_date=run_date, selection_file=SELECTED_LIST_FILE).run(warehouse)
 
 
 @step("archive_files")
-def archive_files(warehouse: Warehouse, run_date: date) -> Outcome:
+def archive_files(warehouse: Warehouse, run_date: date, selection_file: str = SELECTED_FILE) -> Outcome:
+    # The file of a list that this run lacks is an earlier run's.
+    stale = [name for name, (n_lines, _) in ListCheck(warehouse).sizes.items() if not n_lines]
+    files = {name: name for name in RUN_FILES if name not in stale} | {SELECTED_FILE: selection_file}
+
     def archive(dataset: str) -> tuple[str, str, int]:
         name = f"{dataset}-{run_date:%d-%m-%Y}"
-        return dataset, f"{name}.csv", warehouse.file(dataset).copy_to(f"{warehouse.folder}/archive", name)
+        return dataset, f"{name}.csv", warehouse.file(files[dataset]).copy_to(f"{warehouse.folder}/archive", name)
 
-    copies = [copy for copy in side_by_side(warehouse.spark, archive, RUN_FILES) if copy[-1]]
+    copies = [copy for copy in side_by_side(warehouse.spark, archive, files) if copy[-1]]
     report = literal_rows(warehouse.spark, copies, schema(dataset=STRING, archive_name=STRING, n_rows=BIGINT))
     return Outcome(report, RowCounts(sum(n_rows for *_, n_rows in copies)))

@@ -1,6 +1,7 @@
 """Carrying out the steps of a run, and picking up one that stopped."""
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -9,7 +10,8 @@ from typing import TypeVar
 from panelhouse.concurrency import side_by_side
 from panelhouse.errors import InputError
 from panelhouse.plans.load.parameters import ListCheck
-from panelhouse.plans.steps import Step
+from panelhouse.plans.steps import Step, committed_counts, forget_open_run, open_run_marker
+from panelhouse.sources.audit import RowCounts
 from panelhouse.sources.filesystem import FileSystem
 from panelhouse.sources.warehouse import Warehouse
 
@@ -17,6 +19,8 @@ logger = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
+LOAD_INPUTS = ("observations", "run_parameters", "country_catalog", "indicator_catalog")
+
 # Chains of steps. The chains of a stage don't depend on each other, only on earlier stages.
 Stage = Sequence[Sequence[Step]]
 
@@ -25,26 +29,34 @@ Stage = Sequence[Sequence[Step]]
 class Run:
     """An open run.
 
-    The file `open_run` in the warehouse folder holds its number until it is closed, and the audit log
-    tells which of its steps are finished. That is all a new process needs to continue it.
+    A marker in the warehouse folder holds its number, its job and the identity of its inputs until it is closed
+    or a step is run on its own. While it stands, all audit rows under that number are the run's finished steps.
     """
 
     warehouse: Warehouse
     run_no: int
+    token: str
     finished: set[tuple[str, str | None]]
 
     @classmethod
-    def open(cls, warehouse: Warehouse, resume: bool = True) -> "Run":
-        """Continue the open run or start the next. Nothing is written if a required list is absent."""
+    def open(cls, warehouse: Warehouse, job: str, resume: bool = True) -> "Run":
+        """Continue the open run if it did the same `job` on the same inputs, or else start the next.
+
+        `job` names the entry point and the options that affect results. Nothing is written if a required
+        list is absent.
+        """
         lists = ListCheck(warehouse)
         lists.require()
         files, latest = FileSystem(warehouse.spark), warehouse.audit.run_no
-        if resume and files.read_text(_marker(warehouse)) == str(latest):
+        work = f"{warehouse.input_identity(LOAD_INPUTS)} {job}"
+        token, _, open_work = files.read_text(open_run_marker(warehouse)).partition(" ")
+        if resume and open_work == f"{latest} {work}":
             logger.info("Resuming run %d.", latest)
-            return cls(warehouse, latest, warehouse.audit.finished_steps(latest))
-        files.write_text(_marker(warehouse), str(latest + 1))
+            return cls(warehouse, latest, token, warehouse.audit.finished_steps(latest))
+        token = uuid.uuid4().hex
+        files.write_text(open_run_marker(warehouse), f"{token} {latest + 1} {work}")
         lists.open_run()
-        return cls(warehouse, latest + 1, set())
+        return cls(warehouse, latest + 1, token, set())
 
     def perform(self, *stages: Stage) -> None:
         """Do the unfinished steps. A failure stops its own chain and all later stages."""
@@ -53,20 +65,25 @@ class Run:
 
     def close(self) -> None:
         """Declare the run complete, so that the next one starts afresh."""
-        FileSystem(self.warehouse.spark).write_text(_marker(self.warehouse), "")
+        forget_open_run(self.warehouse)
 
     def _perform_chain(self, chain: Sequence[Step]) -> None:
         for step in chain:
             identity = (step.name, step.target_table)
             if identity not in self.finished:
-                outcome = _retry_once(step, partial(step.action, self.warehouse))
-                _retry_once(step, partial(self.warehouse.audit.record, *identity, outcome.counts))
+                counts = _retry_once(step, partial(self._attempt, step))
+                _retry_once(step, partial(self.warehouse.audit.record, *identity, counts))
                 self.finished.add(identity)
-                logger.info("Run %d finished %s: %s", self.run_no, step.name, outcome.counts)
-
-
-def _marker(warehouse: Warehouse) -> str:
-    return f"{warehouse.folder}/open_run"
+                logger.info("Run %d finished %s: %s", self.run_no, step.name, counts)
+
+    def _attempt(self, step: Step) -> RowCounts:
+        """Do a step. If an earlier attempt wrote its rows and stopped before the audit row, those counts stand."""
+        if step.target_table is None:
+            return step.action(self.warehouse).counts
+        table = self.warehouse.table(step.target_table)
+        note = f"{self.warehouse.folder}/runs/{self.token}/{step.name}-{step.target_table}"
+        first_version = FileSystem(self.warehouse.spark).remember(note, table.next_number())
+        return committed_counts(table, first_version) or step.action(self.warehouse).counts
 
 
 def _retry_once(step: Step, attempt: Callable[[], Result]) -> Result:

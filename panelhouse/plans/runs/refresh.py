@@ -20,10 +20,18 @@ from panelhouse.plans.reports.audit import latest_entries
 from panelhouse.plans.runs.archive import archive_files
 from panelhouse.plans.runs.execution import Run, Stage
 from panelhouse.plans.segments.features import write_ml_extract
-from panelhouse.plans.segments.labels import label_selected_segment, profitable_class_id
+from panelhouse.plans.segments.labels import (
+    add_listed_names,
+    label_published_selection,
+    label_selected_segment,
+    profitable_class_id,
+)
 from panelhouse.plans.segments.model import N_SEGMENTS, SEED
 from panelhouse.plans.segments.publish import cluster_countries
+from panelhouse.plans.steps import forget_open_run
 from panelhouse.sources import schemas
+from panelhouse.sources.literals import literal_rows
+from panelhouse.sources.schemas import BIGINT, STRING, schema
 from panelhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -36,6 +44,14 @@ PREPARATION: Stage = (
     (write_parameter_files,),
 )
 
+# Why each load step may set a row aside.
+REJECTION_REASONS = {
+    "classes": ("bad_code", "missing_description", "description_too_long"),
+    "countries": ("missing_field", "field_too_long"),
+    "indicators": ("code_too_long", "not_in_catalog", "missing_description", "description_too_long"),
+    "facts": ("unknown_country", "unknown_indicator"),
+}
+
 LOADED_TABLES = tuple(
     step.target_table for chain in (*PREPARATION, [merge_facts]) for step in chain if step.target_table
 )
@@ -52,15 +68,12 @@ def warehouse_load_run(
 ) -> DataFrame:
     """Load all dimensions and facts incrementally, and report the rows changed in each table.
 
-    A run that stopped midway is continued under its own number unless `resume` is off. A second run
-    on the same input changes nothing.
+    A load that stopped midway is continued under its own number, unless `resume` is off or the inputs, the
+    rules or the warehouse have changed since. A second run on the same input changes nothing.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    run = Run.open(warehouse, resume)
-    _load(run, rules, strict)
-    run.close()
-
-    changes = warehouse.read("audit_log").where(F.col("run_no") == run.run_no)
+    run_no = _whole_load(warehouse, rules, strict, resume)
+    changes = warehouse.read("audit_log").where(F.col("run_no") == run_no)
     tagged = (warehouse.read(name).select(F.lit(name).alias("target_table")) for name in LOADED_TABLES)
     sizes = reduce(DataFrame.union, tagged).groupBy("target_table").agg(F.count("*").alias("rows_after"))
     return (
@@ -72,6 +85,26 @@ def warehouse_load_run(
     )
 
 
+def load_rejections(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    rules: CleaningRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Load the warehouse and count the rows that this run set aside, for every step and possible reason."""
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    run_no = _whole_load(warehouse, rules)
+    causes = [(f"load_{name}", reason, 0) for name, reasons in REJECTION_REASONS.items() for reason in reasons]
+    zeros = literal_rows(spark, causes, schema(step_name=STRING, reason=STRING, n_rows=BIGINT))
+    kept_aside = (
+        warehouse.rejected(name).where(F.col("run_no") == run_no).select("step_name", "reason", F.lit(1))
+        for name in REJECTION_REASONS
+    )
+    rows = reduce(DataFrame.union, kept_aside, zeros).withColumn("run_no", F.lit(run_no).cast("bigint"))
+    return rows.groupBy("step_name", "reason", "run_no").agg(total("n_rows"))
+
+
 def resume_load_run(
     spark: SparkSession,
     source_dir: str,
@@ -85,8 +118,8 @@ def resume_load_run(
     Returns each indicator's fact count, id range and mean value, for comparing two warehouses.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    Run.open(warehouse).perform(PREPARATION)
-    warehouse_load_run(spark, source_dir, warehouse.folder, rules=rules)
+    _open_load(warehouse, rules).perform(PREPARATION)
+    _whole_load(Warehouse(spark, source_dir, warehouse.folder), rules)
     return (
         warehouse.read("indicator_facts")
         .groupBy("indicator_id")
@@ -114,11 +147,11 @@ def rebuild_warehouse(
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     ListCheck(warehouse).require()
+    forget_open_run(warehouse)
     side_by_side(spark, lambda name: warehouse.table(name).truncate(), schemas.TABLES)
-    warehouse_load_run(spark, source_dir, warehouse.folder, rules=rules, resume=False)
+    _whole_load(warehouse, rules)
     return (
-        warehouse.read("indicator_facts")
-        .join(warehouse.lookup("dim_indicator"), "indicator_id")
+        warehouse.look_up(warehouse.read("indicator_facts"), "dim_indicator", "indicator_id")
         .join(warehouse.read("dim_country"), "country_id")
         .select("fact_id", "country_id", "country_code", "indicator_id", "indicator_code", "obs_year", "obs_value")
     )
@@ -132,21 +165,37 @@ def segmentation_run(
     k: int = N_SEGMENTS,
     seed: int = SEED,
     segment: int | None = None,
+    reset: bool = False,
 ) -> DataFrame:
     """Go from stored facts to labels: export, cluster, publish the envelope and label the selection.
 
     The model is fitted anew, and the most promising segment is selected unless `segment` names another.
-    Returns every stored country with its segment and its class before and after; earlier labels are never
-    withdrawn.
+    Returns every stored country with its segment and its class before and after. Earlier labels are withdrawn
+    only if `reset` is on.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     profitable_class_id(warehouse)
     clustering = cluster_countries.using(k=k, seed=seed, segment=segment)
-    for step in (write_ml_extract, clustering, label_selected_segment):
+    for step in (write_ml_extract, clustering, label_selected_segment.using(reset=reset)):
         step.run(warehouse)
     return _labelled_segments(warehouse)
 
 
+def reviewed_relabel_run(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, reset: bool = True
+) -> DataFrame:
+    """Segment the countries, add the analysts' `selected` list to the published file, and label from that file.
+
+    Returns every stored country with its segment, how it came to be chosen and its class before and after.
+    """
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    profitable_class_id(warehouse)
+    segments = cluster_countries.run(warehouse)
+    add_listed_names(warehouse)
+    labelled = label_published_selection.using(reset=reset).run(warehouse)
+    return segments.join(labelled.select("country_id", "is_added", "class_id"), "country_id")
+
+
 def full_refresh_run(
     spark: SparkSession,
     source_dir: str,
@@ -163,7 +212,7 @@ def full_refresh_run(
     every country with its number of facts, its segment and its class before and after labelling.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    run = Run.open(warehouse, resume)
+    run = Run.open(warehouse, f"full refresh by {rules}", resume)
     _load(run, rules, strict)
     archive = archive_files.using(run_date=run_date or date.today())
     run.perform([[write_ml_extract, cluster_countries, label_selected_segment, archive]])
@@ -183,6 +232,17 @@ def full_refresh_run(
     )
 
 
+def _open_load(warehouse: Warehouse, rules: CleaningRules, resume: bool = True) -> Run:
+    return Run.open(warehouse, f"load by {rules}", resume)
+
+
+def _whole_load(warehouse: Warehouse, rules: CleaningRules, strict: bool = False, resume: bool = True) -> int:
+    run = _open_load(warehouse, rules, resume)
+    _load(run, rules, strict)
+    run.close()
+    return run.run_no
+
+
 def _load(run: Run, rules: CleaningRules, strict: bool) -> None:
     run.perform(PREPARATION, [[merge_facts.using(rules=rules, strict=strict)]])
 

@@ -32,6 +32,46 @@ WAREHOUSE_LOAD_RUN = " UNION ALL ".join(
     }.items()
 )
 
+LOAD_REJECTIONS = f"""
+    WITH judged AS (
+        SELECT 'load_classes' AS step_name,
+               CASE WHEN NOT regexp_full_match(coalesce(entry, ''), '[0-9]{{1,18}}') THEN 'bad_code'
+                    WHEN detail IS NULL THEN 'missing_description'
+                    WHEN length(detail) > 50 THEN 'description_too_long' END AS reason
+        FROM ({load.DEDUPE_PARAMETER_LISTS}) WHERE list_name = 'classes'
+        UNION ALL
+        SELECT 'load_countries',
+               if(continent_no IS NOT NULL AND country_name || capital || region_code IS NOT NULL
+                  AND isfinite(latitude) AND isfinite(longitude), 'field_too_long', 'missing_field')
+        FROM ({load.EXTRACT_COUNTRIES}) ANTI JOIN ({load.ACCEPTED_COUNTRIES}) USING (country_code)
+        UNION ALL
+        SELECT 'load_indicators',
+               CASE WHEN length(entry) > 30 THEN 'code_too_long' WHEN indicator_code IS NULL THEN 'not_in_catalog'
+                    WHEN description IS NULL THEN 'missing_description'
+                    WHEN length(description) > 200 THEN 'description_too_long' END
+        FROM (SELECT DISTINCT entry, indicator_code, description
+              FROM run_parameters LEFT JOIN indicator_catalog ON entry = indicator_code
+              WHERE list_name = 'indicators' AND entry IS NOT NULL)
+        UNION ALL
+        SELECT 'load_facts',
+               CASE WHEN country_code NOT IN (SELECT country_code FROM ({load.LOAD_COUNTRIES})) THEN 'unknown_country'
+                    WHEN indicator_code NOT IN (SELECT indicator_code FROM ({load.LOAD_INDICATORS}))
+                        THEN 'unknown_indicator' END
+        FROM ({load.CLEAN_PANEL})
+    ), causes AS (
+        SELECT step_name, unnest(reasons) AS reason
+        FROM (VALUES ('load_classes', ['bad_code', 'missing_description', 'description_too_long']),
+                     ('load_countries', ['missing_field', 'field_too_long']),
+                     ('load_indicators',
+                      ['code_too_long', 'not_in_catalog', 'missing_description', 'description_too_long']),
+                     ('load_facts', ['unknown_country', 'unknown_indicator'])) AS steps(step_name, reasons)
+    )
+    SELECT step_name, reason, (SELECT coalesce(max(run_no), 0) + 1 FROM audit_log) AS run_no,
+           count(judged.reason) AS n_rows
+    FROM causes LEFT JOIN judged USING (step_name, reason)
+    GROUP BY step_name, reason
+"""
+
 RESUME_LOAD_RUN = f"""
     SELECT indicator_id, count(*) AS n_facts, count(DISTINCT country_id) AS n_countries,
            min(fact_id) AS first_fact_id, max(fact_id) AS last_fact_id,

@@ -131,7 +131,7 @@ def _placed_countries(warehouse: Warehouse) -> DataFrame:
 
 
 def _indicator_facts(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read("indicator_facts").join(warehouse.lookup("dim_indicator"), "indicator_id")
+    return warehouse.look_up(warehouse.read("indicator_facts"), "dim_indicator", "indicator_id")
 
 
 def _coded_values(warehouse: Warehouse) -> DataFrame:

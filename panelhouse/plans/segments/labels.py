@@ -6,12 +6,19 @@ from pyspark.sql import functions as F
 from panelhouse.errors import MissingInputError
 from panelhouse.operators.joins import attach
 from panelhouse.plans.load.classes import PROFITABLE, find_class_id
-from panelhouse.plans.load.parameters import listed_codes
+from panelhouse.plans.load.parameters import list_lines, listed_codes
+from panelhouse.plans.segments.publish import SELECTED_FILE
 from panelhouse.plans.steps import Outcome, step
-from panelhouse.scratch import measured
+from panelhouse.scratch import counted, measured
 from panelhouse.sources.audit import RowCounts
+from panelhouse.sources.schemas import BIGINT, STRING, schema
 from panelhouse.sources.warehouse import Warehouse
 
+# A reset turns the first of these class ids into the second.
+PROFITABLE_ID, UNASSIGNED_ID = 3, 1
+
+SELECTION_SCHEMA = schema(country_id=BIGINT, country_name=STRING)
+
 
 def label_profitable_countries(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Mark the countries named in the `selected` list as profitable, namesakes included.
@@ -22,13 +29,25 @@ def label_profitable_countries(spark: SparkSession, source_dir: str, warehouse_d
     return labelled.select("country_id", "country_name", "class_before", "class_id", "is_matched")
 
 
+def label_from_selection(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, reset: bool = False
+) -> DataFrame:
+    """Mark the countries in the published selection file as profitable, with whatever edits it has had.
+
+    A line with a `country_id` matches that country, and a line without one every country of its name. Earlier
+    labels are withdrawn only if `reset` is on. The file must exist and is not changed.
+    """
+    labelled = label_published_selection.using(reset=reset).run(Warehouse(spark, source_dir, warehouse_dir))
+    return labelled.select("country_id", "country_name", "class_before", "class_id", "is_matched")
+
+
 def reset_profitable_labels(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
     *,
-    profitable_id: int = 3,
-    unassigned_id: int = 1,
+    profitable_id: int = PROFITABLE_ID,
+    unassigned_id: int = UNASSIGNED_ID,
 ) -> DataFrame:
     """Make all profitable countries unassigned again, to clear the way for a new segmentation."""
     table = Warehouse(spark, source_dir, warehouse_dir).table("dim_country")
@@ -43,12 +62,30 @@ def reset_profitable_labels(
 
 @step("label_countries", "dim_country")
 def label_listed_countries(warehouse: Warehouse) -> Outcome:
-    return _label(warehouse, listed_codes(warehouse, "selected", "country_name"), "country_name")
+    names = listed_codes(warehouse, "selected", "country_name")
+    return _label(warehouse, _flag(warehouse.read("dim_country"), names, "country_name", "is_matched"))
+
+
+@step("label_countries", "dim_country")
+def label_selected_segment(warehouse: Warehouse, reset: bool = False) -> Outcome:
+    members = warehouse.read("country_segments").where("is_selected")
+    return _label(warehouse, _flag(warehouse.read("dim_country"), members, "country_id", "is_matched"), reset)
 
 
 @step("label_countries", "dim_country")
-def label_selected_segment(warehouse: Warehouse) -> Outcome:
-    return _label(warehouse, warehouse.read("country_segments").where("is_selected"), "country_id")
+def label_published_selection(warehouse: Warehouse, reset: bool = False) -> Outcome:
+    lines, n_lines = counted(warehouse.file(SELECTED_FILE).read_by_name(SELECTION_SCHEMA))
+    countries = _flag(warehouse.read("dim_country"), lines, "country_id", "has_line")
+    countries = _flag(countries, lines.where(F.col("country_id").isNull()), "country_name", "is_added")
+    labelled, counts = _label(warehouse, countries.withColumn("is_matched", F.expr("has_line OR is_added")), reset)
+    return Outcome(labelled, counts._replace(read=n_lines))
+
+
+def add_listed_names(warehouse: Warehouse) -> None:
+    """Add the entries of the list `selected` to the published selection, as lines without an id."""
+    file = warehouse.file(SELECTED_FILE)
+    names = list_lines(warehouse, "selected").select(F.col("entry").alias("country_name")).dropna()
+    file.write(file.read_by_name(SELECTION_SCHEMA).unionByName(names, allowMissingColumns=True))
 
 
 def profitable_class_id(warehouse: Warehouse) -> int:
@@ -59,13 +96,20 @@ def profitable_class_id(warehouse: Warehouse) -> int:
     return class_id
 
 
-def _label(warehouse: Warehouse, selection: DataFrame, key: str) -> Outcome:
-    class_id = F.when(F.col("is_matched"), profitable_class_id(warehouse)).otherwise(F.col("class_id"))
-    table = warehouse.table("dim_country")
-    countries = (
-        attach(table.read(), selection.select(key, F.lit(True).alias("is_matched")), [key], "left")
-        .fillna({"is_matched": False})
-        .withColumns({"class_before": F.col("class_id"), "class_id": class_id})
+def _flag(countries: DataFrame, selection: DataFrame, key: str, flag: str) -> DataFrame:
+    keys = selection.select(key).distinct().withColumn(flag, F.lit(True))
+    return attach(countries, keys, [key], "left").fillna({flag: False})
+
+
+def _label(warehouse: Warehouse, countries: DataFrame, reset: bool = False) -> Outcome:
+    """Store the countries, with the profitable class for those that are flagged `is_matched`."""
+    before = F.col("class_id")
+    class_id = (
+        F.when(F.col("is_matched"), profitable_class_id(warehouse))
+        .when(F.lit(reset) & (before == PROFITABLE_ID), UNASSIGNED_ID)
+        .otherwise(before)
     )
+    table = warehouse.table("dim_country")
+    countries = countries.withColumns({"class_before": before, "class_id": class_id})
     _, counts = measured(table.replace, countries, read=F.count("*"), updated=F.count_if("is_matched"))
     return Outcome(countries, RowCounts(**counts))

@@ -1,10 +1,11 @@
 """Publishing the most promising segment: its countries and the range of their features."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelhouse.concurrency import side_by_side
 from panelhouse.errors import InputError
+from panelhouse.functions.numbers import NOISE
 from panelhouse.operators.joins import find_ids
 from panelhouse.operators.merge import insert_missing
 from panelhouse.plans.segments.features import FEATURES, POPULATION_SHARES, REPORTED_FEATURES
@@ -50,7 +51,35 @@ def segment_envelope(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, k: int = N_SEGMENTS
 ) -> DataFrame:
     """Publish the lowest and highest value of each feature in the most promising fixed-start segment."""
-    return publish_fixed_envelope.using(k=k).run(Warehouse(spark, source_dir, warehouse_dir))
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    publish_fixed_envelope.using(k=k).run(warehouse)
+    return warehouse.read("segment_envelope")
+
+
+def envelope_screening(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, k: int = N_SEGMENTS
+) -> DataFrame:
+    """Publish the envelope and hold every country against it, to find candidates outside the segment.
+
+    `too_low` and `too_high` name the features that miss their range by more than floating-point noise.
+    """
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    countries = publish_fixed_envelope.using(k=k).run(warehouse)
+    too_low: list[Column] = []
+    too_high: list[Column] = []
+    for feature, _, lowest, highest in sorted(warehouse.read("segment_envelope").collect()):
+        slack = NOISE * max(abs(lowest or 0), abs(highest or 0))
+        too_low.append(F.when(F.col(feature) < F.lit(lowest) - slack, feature))
+        too_high.append(F.when(F.col(feature) > F.lit(highest) + slack, feature))
+    n_missed = F.size(F.array_compact(F.array(*too_low, *too_high)))
+    return countries.select(
+        "country_id",
+        (len(FEATURES) - n_missed).cast("bigint").alias("n_within"),
+        F.concat_ws(",", *too_low).alias("too_low"),
+        F.concat_ws(",", *too_high).alias("too_high"),
+        F.col("is_selected").alias("is_member"),
+        (~F.col("is_selected") & (n_missed == 0)).alias("is_candidate"),
+    )
 
 
 @step("cluster_countries", "segment_envelope")
@@ -79,7 +108,7 @@ def cluster_countries(
 def publish_fixed_envelope(warehouse: Warehouse, k: int = N_SEGMENTS) -> Outcome:
     members, n_countries = _select(Segmentation.from_fixed_start(warehouse, k))
     _write_envelope(warehouse, members)
-    return Outcome(warehouse.read("segment_envelope"), RowCounts(n_countries, inserted=len(FEATURES)))
+    return Outcome(members, RowCounts(n_countries, inserted=len(FEATURES)))
 
 
 def _select(segmentation: Segmentation, segment: int | None = None) -> tuple[DataFrame, int]:

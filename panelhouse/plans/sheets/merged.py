@@ -25,8 +25,7 @@ def merge_prepared_sheets(spark: SparkSession, source_dir: str, warehouse_dir: s
     """Prepare all five spreadsheets and join their files into one table of the country-years they share."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     write_prepared(warehouse, ALL_RECIPES)
-    tables = (recipe.file(warehouse).read(recipe.schema).drop("continent") for recipe in ALL_RECIPES)
-    return reduce(lambda merged, table: merged.join(table, list(COUNTRY_YEAR)), tables)
+    return join_prepared_files(warehouse, ALL_RECIPES)
 
 
 def merged_sheets_to_records(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -35,17 +34,12 @@ def merged_sheets_to_records(spark: SparkSession, source_dir: str, warehouse_dir
     Returns the file as it reads back. Null values keep their record.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    shared = _shared_country_years(warehouse, ECONOMY_AND_POPULATION)
-    records = shared.unpivot(list(COUNTRY_YEAR), measures_of(ECONOMY_AND_POPULATION), "measure", "obs_value")
-    file = warehouse.file("merged_records")
-    file.write(records)
-    return file.read(records.schema)
+    return write_merged_records(warehouse, _shared_country_years(warehouse, ECONOMY_AND_POPULATION))
 
 
 def life_correlations(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Correlate the year and every merged figure with the three life expectancies, across country-years."""
-    shared = _shared_country_years(Warehouse(spark, source_dir, warehouse_dir), ALL_RECIPES)
-    return target_correlations(shared, ["obs_year", *measures_of(ALL_RECIPES)], list(LIFE.measures))
+    return correlate_with_life(_shared_country_years(Warehouse(spark, source_dir, warehouse_dir), ALL_RECIPES))
 
 
 def merged_country_means(
@@ -76,6 +70,23 @@ def merged_year_coverage(spark: SparkSession, source_dir: str, warehouse_dir: st
     )
 
 
+def join_prepared_files(warehouse: Warehouse, recipes: Sequence[Recipe]) -> DataFrame:
+    """The measures of the country-years that all the recipes' written files have."""
+    tables = (recipe.file(warehouse).read(recipe.schema).drop("continent") for recipe in recipes)
+    return reduce(lambda merged, table: merged.join(table, list(COUNTRY_YEAR)), tables)
+
+
+def write_merged_records(warehouse: Warehouse, shared: DataFrame) -> DataFrame:
+    """Write the economic and population measures as records, and return them as they read back."""
+    records = shared.unpivot(list(COUNTRY_YEAR), measures_of(ECONOMY_AND_POPULATION), "measure", "obs_value")
+    return warehouse.file("merged_records").round_trip(records)
+
+
+def correlate_with_life(merged: DataFrame) -> DataFrame:
+    """Correlate the year and every measure of the merged table with its life expectancies."""
+    return target_correlations(merged, ["obs_year", *measures_of(ALL_RECIPES)], list(LIFE.measures))
+
+
 def _shared_country_years(warehouse: Warehouse, recipes: Sequence[Recipe]) -> DataFrame:
     """What joining the recipes' files would give, computed without files or joins."""
     return country_years(warehouse, recipes).where(_is_in_all(recipes))

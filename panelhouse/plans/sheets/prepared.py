@@ -11,6 +11,7 @@ from panelhouse.concurrency import side_by_side
 from panelhouse.functions.periods import UNFINISHED_YEAR
 from panelhouse.functions.text import translate
 from panelhouse.operators.imputation import bridge_gaps
+from panelhouse.operators.joins import Narrowing
 from panelhouse.plans.sheets.records import series_rows, year_records
 from panelhouse.scratch import checkpoint
 from panelhouse.sources.csv_files import CsvFile
@@ -99,14 +100,14 @@ def measures_of(recipes: Sequence[Recipe]) -> list[str]:
     return [measure for recipe in recipes for measure in recipe.measures]
 
 
-def country_years(warehouse: Warehouse, recipes: Sequence[Recipe]) -> DataFrame:
+def country_years(warehouse: Warehouse, recipes: Sequence[Recipe], narrow: Narrowing = lambda rows: rows) -> DataFrame:
     """The recipes' measures for every country-year with a value, from one scan and one shuffle.
 
-    A series that was pasted more than once is averaged.
+    A series that was pasted more than once is averaged. `narrow` may leave out whole countries.
     """
     sheet, measure = F.col("sheet_name"), F.col("measure")
     last_year = translate(sheet, {recipe.sheet: recipe.last_year for recipe in recipes})
-    rows = _recipe_rows(warehouse, recipes).withColumn("last_year", last_year)
+    rows = narrow(_recipe_rows(warehouse, recipes)).withColumn("last_year", last_year)
     means = (
         year_records(rows, "country_code", "measure", "last_year")
         .where(F.col("obs_value").isNotNull() & (F.col("obs_year") <= F.col("last_year")))

@@ -241,3 +241,31 @@ TOPIC_CORRELATION_MATRIX = f"""
     SELECT variable_a AS indicator_a, variable_b AS indicator_b, n_countries, pearson_r
     FROM ({operators.correlation_matrix(_TOPIC_MEANS, "country_code", "topic")})
 """
+
+_TABLE_CELLS = " UNION ALL ".join(
+    f"SELECT '{name}' AS dataset, * FROM ({_measure_records(table)})" for name, table in _COVERED_TABLES.items()
+)
+
+SHEET_CHART_SERIES = f"""
+    SELECT source, sheet_name, country_code, series_code, obs_year, continent, obs_value
+    FROM (
+        SELECT 'topic' AS source, sheet_name, country_code, series_code, obs_year, avg(obs_value) AS obs_value
+        FROM ({STACK_TOPIC_SHEETS}) GROUP BY ALL
+        UNION ALL
+        SELECT 'prepared', dataset, country_code, upper(replace(measure, '_', '.')), obs_year, obs_value
+        FROM ({_TABLE_CELLS}) WHERE dataset <> 'merged'
+    ) LEFT JOIN ({_CONTINENTS}) USING (country_code)
+"""
+
+SPREADSHEET_RUN = f"""
+    SELECT dataset, measure, count(obs_value) AS n_values, count(*) - count(obs_value) AS n_missing,
+           count(DISTINCT country_code) FILTER (obs_value IS NOT NULL) AS n_countries,
+           min(obs_year) FILTER (obs_value IS NOT NULL) AS first_year,
+           max(obs_year) FILTER (obs_value IS NOT NULL) AS last_year, avg(obs_value) AS mean_value
+    FROM (
+        {_TABLE_CELLS}
+        UNION ALL SELECT 'merged_records', * FROM ({MERGED_SHEETS_TO_RECORDS})
+        UNION ALL SELECT 'topics', country_code, obs_year, series_code, obs_value FROM ({STACK_TOPIC_SHEETS})
+    )
+    GROUP BY dataset, measure
+"""

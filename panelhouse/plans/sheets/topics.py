@@ -7,7 +7,7 @@ from panelhouse.functions.text import translate
 from panelhouse.operators.correlation import correlation_matrix
 from panelhouse.operators.distributions import box_stats, describe
 from panelhouse.operators.imputation import series_means
-from panelhouse.operators.joins import attach
+from panelhouse.operators.joins import Narrowing, attach
 from panelhouse.plans.sheets.insights import leading_countries
 from panelhouse.plans.sheets.records import SHEET_SERIES, series_rows, year_records
 from panelhouse.scratch import checkpoint
@@ -28,13 +28,7 @@ def stack_topic_sheets(spark: SparkSession, source_dir: str, warehouse_dir: str
     `fill_kind` tells where a value came from: `none` if it was reported, `mean` for the mean of its
     series, and `zero` or `missing` if the series has no number at all.
     """
-    warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    # Sorting the rows before they become 36 records each keeps the order and shuffles far less.
-    rows = _rows_with_means(warehouse).orderBy("country_code", *TOPIC_INDICATOR, "row_id")
-    records = _filled_records(rows)
-    file = warehouse.file("stacked_topics")
-    file.write(records)
-    return file.read(records.schema)
+    return write_stacked_topics(Warehouse(spark, source_dir, warehouse_dir))
 
 
 def top_countries_per_indicator(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -46,12 +40,12 @@ def top_countries_per_indicator(spark: SparkSession, source_dir: str, warehouse_
 
 def topic_summary(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Describe every topic indicator over all countries and years, after its gaps are filled."""
-    return describe(_topic_records(Warehouse(spark, source_dir, warehouse_dir)), TOPIC_INDICATOR, "obs_value")
+    return describe(topic_records(Warehouse(spark, source_dir, warehouse_dir)), TOPIC_INDICATOR, "obs_value")
 
 
 def topic_box_stats(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Compute every topic indicator's box plot, after its gaps are filled."""
-    return box_stats(_topic_records(Warehouse(spark, source_dir, warehouse_dir)), TOPIC_INDICATOR, "obs_value")
+    return box_stats(topic_records(Warehouse(spark, source_dir, warehouse_dir)), TOPIC_INDICATOR, "obs_value")
 
 
 def topic_correlation_matrix(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -59,7 +53,23 @@ def topic_correlation_matrix(spark: SparkSession, source_dir: str, warehouse_dir
 
     Each country counts with its mean over all years. An indicator is named `<sheet>/<series code>`.
     """
-    means = _topic_means(Warehouse(spark, source_dir, warehouse_dir))
+    return correlate_topics(_topic_means(Warehouse(spark, source_dir, warehouse_dir)))
+
+
+def write_stacked_topics(warehouse: Warehouse) -> DataFrame:
+    """Write the filled records of all topic sheets, and return them as they read back."""
+    # Sorting the rows before they become 36 records each keeps the order and shuffles far less.
+    rows = _rows_with_means(_topic_rows(warehouse)).orderBy("country_code", *TOPIC_INDICATOR, "row_id")
+    return warehouse.file("stacked_topics").round_trip(_filled_records(rows))
+
+
+def topic_records(warehouse: Warehouse, narrow: Narrowing = lambda rows: rows) -> DataFrame:
+    """One filled record per topic row and year, of the series that `narrow` keeps."""
+    return _filled_records(_rows_with_means(narrow(_topic_rows(warehouse))))
+
+
+def correlate_topics(means: DataFrame) -> DataFrame:
+    """The correlation matrix of the topic indicators, from each series' `mean_value`."""
     named = means.withColumn("indicator", F.concat_ws("/", *TOPIC_INDICATOR))
     matrix = correlation_matrix(named, "country_code", "indicator", "mean_value")
     return matrix.toDF("indicator_a", "indicator_b", "n_countries", "pearson_r")
@@ -71,19 +81,14 @@ def _topic_means(warehouse: Warehouse) -> DataFrame:
     return means.withColumn("mean_value", F.coalesce("mean_value", _value_of_empty_series()))
 
 
-def _topic_records(warehouse: Warehouse) -> DataFrame:
-    """One filled record per topic row and year."""
-    return _filled_records(_rows_with_means(warehouse))
-
-
 def _topic_rows(warehouse: Warehouse) -> DataFrame:
     is_topic = F.col("sheet_name").isin(*TOPIC_LEADERS) & F.col("series_code").isNotNull()
     return series_rows(warehouse).where(is_topic).select(*SHEET_SERIES, "cells")
 
 
-def _rows_with_means(warehouse: Warehouse) -> DataFrame:
+def _rows_with_means(rows: DataFrame) -> DataFrame:
     # The id tells copies of a row apart, so that joins and sorts can share them between tasks.
-    rows = checkpoint(_topic_rows(warehouse).withColumn("row_id", F.monotonically_increasing_id()))
+    rows = checkpoint(rows.withColumn("row_id", F.monotonically_increasing_id()))
     return attach(rows, series_means(rows, SHEET_SERIES), SHEET_SERIES)
 
 

@@ -5,16 +5,22 @@ from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelhouse.operators.merge import UPDATE, Merge, is_change
+from panelhouse.operators.merge import INSERT, UPDATE, Merge, is_change
 from panelhouse.operators.validation import FieldLimits, split_valid
-from panelhouse.scratch import counted, measured
+from panelhouse.scratch import counted
 from panelhouse.sources.audit import RowCounts
+from panelhouse.sources.filesystem import FileSystem
 from panelhouse.sources.tables import Table
 from panelhouse.sources.warehouse import Warehouse
 
+# Readers have to merge an upsert in, so a change to a larger share of the rows is written as a snapshot.
+MAX_UPSERT_SHARE = 0.5
+
+_COUNTS_LABEL = "counts"
+
 
 class Outcome(NamedTuple):
     """What a step shows its caller, and what it tells the audit log."""
@@ -36,7 +42,11 @@ class Step:
         return replace(self, action=partial(self.action, **options))
 
     def run(self, warehouse: Warehouse) -> DataFrame:
-        """Do the work, append the audit row and return the step's rows."""
+        """Do the work on its own, append the audit row and return the step's rows.
+
+        A run that stopped midway can then no longer rely on what it had done, so it will start afresh.
+        """
+        forget_open_run(warehouse)
         outcome = self.action(warehouse)
         warehouse.audit.record(self.name, self.target_table, outcome.counts)
         return outcome.rows
@@ -47,24 +57,53 @@ def step(name: str, target_table: str | None = None) -> Callable[[Callable[...,
     return partial(Step, name, target_table)
 
 
-def screen(warehouse: Warehouse, name: str, rows: DataFrame, limits: FieldLimits) -> tuple[DataFrame, int]:
-    """Set aside the rows that break `limits`. Returns the others and the number of rows read."""
+def open_run_marker(warehouse: Warehouse) -> str:
+    """The file that describes the run under way. It is empty or absent if there is none."""
+    return f"{warehouse.folder}/runs/open"
+
+
+def forget_open_run(warehouse: Warehouse) -> None:
+    """Make the next run start afresh."""
+    files = FileSystem(warehouse.spark)
+    if files.exists(open_run_marker(warehouse)):
+        files.write_text(open_run_marker(warehouse), "")
+
+
+def screen(
+    warehouse: Warehouse, name: str, rows: DataFrame, limits: FieldLimits, reason: Column
+) -> tuple[DataFrame, int]:
+    """Set aside the rows that break `limits`, with their `reason`. Returns the others and the number read."""
     rows, n_read = counted(rows)
     accepted, rejected = split_valid(rows, limits)
-    warehouse.set_aside(name, rejected)
+    warehouse.set_aside(name, rejected.withColumn("reason", reason))
     return accepted, n_read
 
 
 def append_inserts(table: Table, merge: Merge, n_read: int) -> Outcome:
     """Store an insert-only merge by appending its new rows, if there are any."""
+    counts = RowCounts(n_read, merge.n_inserted)
     if merge.n_inserted:
-        table.append(merge.inserted)
-    return Outcome(merge.rows, RowCounts(n_read, merge.n_inserted))
+        table.append(merge.inserted, counts_label(counts))
+    return Outcome(merge.rows, counts)
 
 
 def write_merged(table: Table, merge: Merge, n_read: int) -> Outcome:
-    """Store an upsert as the table's next snapshot, unless it changes nothing."""
-    if not merge.n_inserted and merge.stored.where(is_change(UPDATE)).isEmpty():
-        return Outcome(merge.rows, RowCounts(n_read))
-    _, totals = measured(table.replace, merge.rows, n_updated=F.count_if(is_change(UPDATE)))
-    return Outcome(merge.rows, RowCounts(n_read, merge.n_inserted, totals["n_updated"]))
+    """Store an upsert, unless it changes nothing. A table with a key is sent only the changed rows."""
+    n_stored, n_updated = merge.stored.agg(F.count("*"), F.count_if(is_change(UPDATE))).first()
+    counts, n_changed = RowCounts(n_read, merge.n_inserted, n_updated), merge.n_inserted + n_updated
+    if table.key and 0 < n_changed <= MAX_UPSERT_SHARE * n_stored:
+        table.upsert(merge.rows.where(is_change(INSERT, UPDATE)), counts_label(counts))
+    elif n_changed:
+        table.replace(merge.rows, counts_label(counts))
+    return Outcome(merge.rows, counts)
+
+
+def counts_label(counts: RowCounts) -> str:
+    """A label that commits a step's counts together with its rows."""
+    return "-".join(map(str, (_COUNTS_LABEL, *counts)))
+
+
+def committed_counts(table: Table, first_version: int) -> RowCounts | None:
+    """The counts that were first committed from that version on, if any were."""
+    labels = (label.split("-") for label in table.labels_from(first_version))
+    return next((RowCounts(*map(int, counts)) for kind, *counts in labels if kind == _COUNTS_LABEL), None)

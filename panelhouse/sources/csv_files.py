@@ -4,9 +4,12 @@ Null is an empty field and empty text is `""`. Outer spaces, quotes, separators
 survive. A file is a folder of parts, each with the header, so tasks write and read it in parallel.
 """
 
+import csv
+import io
+import uuid
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -48,18 +51,33 @@ class CsvFile:
         return FileSystem(self.spark).exists(self.path)
 
     def write(self, rows: DataFrame) -> int:
-        """Replace the file's content and return the number of rows written."""
+        """Replace the file's content, which `rows` may be derived from, and return the number of rows written.
+
+        The new file is completed in `<folder>.versions` and then changes places with the earlier one.
+        """
+        files, workplace = FileSystem(self.spark), f"{self.folder}.versions/{self.name}-{uuid.uuid4().hex}"
 
         def save(frame: DataFrame) -> None:
             writer = frame.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_PART)
-            writer.csv(self.path, mode="overwrite", sep=self.separator, header=True)
+            writer.csv(f"{workplace}.new", sep=self.separator, header=True)
 
         _, totals = measured(save, rows, n_rows=F.count("*"))
+        files.make_folder(self.folder)
+        if files.exists(self.path):
+            files.rename(self.path, f"{workplace}.old")
+        files.rename(f"{workplace}.new", self.path)
         return totals["n_rows"]
 
+    def round_trip(self, rows: DataFrame) -> DataFrame:
+        """Replace the file's content and return it as it reads back."""
+        self.write(rows)
+        return self.read(rows.schema)
+
     def read(self, schema: StructType) -> DataFrame:
         """Read the columns by position. A field that doesn't fit its type fails the read."""
-        reader = self._reader().options(header=True, mode="FAILFAST")
+        self._require()
+        reader = self.spark.read.options(**_DIALECT, sep=self.separator, multiLine=True, nullValue=_NULL_MARKER)
+        reader = reader.options(header=True, mode="FAILFAST", maxColumns=len(schema) + 1)
         if len({name.lower() for name in schema.names}) == len(schema):
             return reader.csv(self.path, schema)
         # Spark refuses a schema with names that differ only in case.
@@ -94,12 +112,22 @@ class CsvFile:
 
     def header(self) -> list[str]:
         """The column names as written. Spark's own reading renames those that differ only in case."""
-        return [name or "" for name in self._reader().csv(self.path).first() or ()]
-
-    def _reader(self) -> DataFrameReader:
+        self._require()
+        files = FileSystem(self.spark)
+        parts = [f"{self.path}/{name}" for name in files.children(self.path) if name[0] not in "._"]
+        headers = (self._first_record(files, part) for part in ([self.path] if files.is_file(self.path) else parts))
+        return next(filter(None, headers), [])
+
+    def _first_record(self, files: FileSystem, part: str, n_bytes: int = 4096) -> list[str]:
+        start = files.read_start(part, n_bytes)
+        text = io.StringIO(start.decode("utf-8-sig", "ignore"), newline="")
+        record = next(csv.reader(text, delimiter=self.separator), [])
+        is_whole = len(start) < n_bytes or text.read(1)
+        return record if is_whole else self._first_record(files, part, 16 * n_bytes)
+
+    def _require(self) -> None:
         if not self.exists():
             raise MissingInputError(f"The file {self.path} is missing.")
-        return self.spark.read.options(**_DIALECT, sep=self.separator, multiLine=True, nullValue=_NULL_MARKER)
 
 
 def _text_schema(header: list[str]) -> StructType:

@@ -19,7 +19,7 @@ class FileSystem:
         storage.mkdirs(location)
 
     def rename(self, path: str, new_path: str) -> None:
-        """Give a file a name that is not yet taken."""
+        """Give a file or folder a name that is not yet taken."""
         storage, location = self._locate(path)
         if self.exists(new_path) or not storage.rename(location, self._path(new_path)):
             raise OSError(f"{path} could not be renamed to {new_path}.")
@@ -28,10 +28,10 @@ class FileSystem:
         storage, location = self._locate(path)
         return storage.exists(location) and storage.getFileStatus(location).isFile()
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        storage, location = self._locate(path)
-        return storage.getContentSummary(location).getLength()
+    def count_files(self, folder: str) -> int:
+        """The number of files below a folder."""
+        storage, location = self._locate(folder)
+        return storage.getContentSummary(location).getFileCount()
 
     def fingerprint(self, path: str) -> str:
         """A text that changes when the file is replaced."""
@@ -48,15 +48,24 @@ class FileSystem:
 
     def read_text(self, path: str) -> str:
         """The content of a small file; empty if it doesn't exist."""
+        return self.read_start(path, 2**31 - 1).decode() if self.exists(path) else ""
+
+    def read_start(self, path: str, n_bytes: int) -> bytes:
+        """The first bytes of a file; fewer only if it is shorter."""
         storage, location = self._locate(path)
-        if not storage.exists(location):
-            return ""
         stream = storage.open(location)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readNBytes(n_bytes))
         finally:
             stream.close()
 
+    def remember(self, path: str, number: int) -> int:
+        """The number that was first stored under `path`, whatever is offered after a restart."""
+        if stored := self.read_text(path):
+            return int(stored)
+        self.write_text(path, str(number))
+        return number
+
     def write_text(self, path: str, text: str) -> None:
         storage, location = self._locate(path)
         stream = storage.create(location)

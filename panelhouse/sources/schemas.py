@@ -87,8 +87,10 @@ TABLES = {
     ),
 }
 
-# Keys of the tables that streams change row by row.
+# Keys of the tables that are changed row by row.
 TABLE_KEYS = {"indicator_facts": ("fact_id",)}
+# The columns that reports filter the large tables by.
+SORT_COLUMNS = {"indicator_facts": ("indicator_id", "obs_year")}
 
 # Fields that the warehouse requires, with the most characters that a text may have.
 COUNTRY_LIMITS = {"country_name": 30, "capital": 50, "region_code": 3, "latitude": None, "longitude": None}

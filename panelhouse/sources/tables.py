@@ -6,10 +6,11 @@ its `_SUCCESS` marker there:
 
     indicator_facts/000001-snapshot/         all rows
     indicator_facts/000002-append/           further rows
-    indicator_facts/000003-upsert/           rows that replace those with the same key
+    indicator_facts/000003-upsert-<label>/   rows that replace those with the same key
 
 The table is its latest snapshot plus the later folders. Earlier folders are never read again and
-may be expired by the storage's own retention rules. A table has one writer at a time.
+may be expired by the storage's own retention rules. A label is a note that is committed together with
+its rows. A table has one writer at a time.
 """
 
 import re
@@ -28,6 +29,8 @@ from panelhouse.sources.filesystem import FileSystem
 from panelhouse.sources.literals import literal_rows
 
 SNAPSHOT, APPEND, UPSERT = "snapshot", "append", "upsert"
+# The label of a snapshot that holds the same rows as the folders before it.
+COMPACTED = "compacted"
 
 # Readers have to merge upserts, so this many are folded into a new snapshot.
 UPSERTS_PER_SNAPSHOT = 32
@@ -51,6 +54,8 @@ class Table:
     schema: StructType
     key: Sequence[str] = ()
     seed: str | None = None
+    # Files are sorted by these columns, so that filters on them can skip row groups.
+    sort_by: Sequence[str] = ()
 
     def read(self, narrow: Narrowing = lambda rows: rows) -> DataFrame:
         """The rows as of now. Later writes don't affect the returned frame.
@@ -70,48 +75,58 @@ class Table:
             return literal_rows(self.spark, [], self.schema)
         return reduce(DataFrame.union, (part.select(*self.schema.names) for part in parts))
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole table. They may be derived from `read()`."""
-        self._write(rows, SNAPSHOT)
+        self._write(rows, SNAPSHOT, label)
 
     def truncate(self) -> None:
         """Empty the table and keep its schema."""
         self.replace(literal_rows(self.spark, [], self.schema))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows. Repeating an append under the same `label` adds nothing."""
-        if label is None:
-            self._write(rows, APPEND)
-        elif not self.has_append(label):
-            self._write(rows, f"{APPEND}-{label}")
+        """Add rows."""
+        self._write(rows, APPEND, label)
 
-    def has_append(self, label: str) -> bool:
-        """Whether an append under this label has been completed."""
-        return any(version.label == label and self._is_complete(version) for version in self._versions())
+    def append_batch(self, rows: DataFrame, batch_no: int) -> None:
+        """Add a stream's batch unless it is there, without listing the earlier ones. Don't mix with other writes."""
+        if not self.has_batch(batch_no):
+            self._save(rows, self._path(batch_no + 1, APPEND), "overwrite")
 
-    def upsert(self, rows: DataFrame) -> None:
+    def has_batch(self, batch_no: int) -> bool:
+        """Whether `append_batch` has completed this batch."""
+        return self._is_complete(self._path(batch_no + 1, APPEND))
+
+    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows with unique keys in place of stored rows with those keys, writing only them."""
         if not self.key:
             raise ValueError(f"{self.folder} has no key to match rows on.")
-        self._write(rows, UPSERT)
+        self._write(rows, UPSERT, label)
         self.compact(UPSERTS_PER_SNAPSHOT)
 
     def compact(self, max_folders: int = 1) -> None:
         """Rewrite the table as one snapshot if it is spread over more than `max_folders`."""
         if len(self.live_versions()) > max_folders:
-            self.replace(self.read())
+            self.replace(self.read(), COMPACTED)
 
-    def stored_bytes(self) -> int:
-        """The size of the files that `read` would scan."""
-        live = self.live_versions()
-        seed = [self.seed] if self._builds_on_seed(live) else []
-        return sum(map(self._files.size, [*seed, *(version.path for version in live)]))
+    def next_number(self) -> int:
+        """The number that the next write will get."""
+        return max((version.number for version in self._versions()), default=0) + 1
+
+    def labels_from(self, number: int) -> list[str]:
+        """The labels of the completed writes from that number on."""
+        labelled = (version for version in self._versions() if version.number >= number and version.label)
+        return [version.label for version in labelled if self._is_complete(version.path)]
+
+    def generation(self) -> int:
+        """The number of the latest write that replaced all rows, or 0. Compaction doesn't count."""
+        replacements = (v for v in reversed(self._versions()) if v.kind == SNAPSHOT and v.label != COMPACTED)
+        return next((version.number for version in replacements if self._is_complete(version.path)), 0)
 
     def live_versions(self) -> list[Version]:
         """The complete folders from the latest snapshot on, oldest first."""
         live = []
         for version in reversed(self._versions()):
-            if self._is_complete(version):
+            if self._is_complete(version.path):
                 live.append(version)
                 if version.kind == SNAPSHOT:
                     break
@@ -125,8 +140,8 @@ class Table:
         names = filter(None, map(_VERSION_NAME.fullmatch, self._files.children(self.folder)))
         return sorted(Version(int(name[1]), name[2], name[3], f"{self.folder}/{name[0]}") for name in names)
 
-    def _is_complete(self, version: Version) -> bool:
-        return self._files.exists(f"{version.path}/_SUCCESS")
+    def _is_complete(self, path: str) -> bool:
+        return self._files.exists(f"{path}/_SUCCESS")
 
     def _builds_on_seed(self, live: list[Version]) -> bool:
         has_snapshot = bool(live) and live[0].kind == SNAPSHOT
@@ -135,11 +150,16 @@ class Table:
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, suffix: str) -> None:
-        number = max((version.number for version in self._versions()), default=0) + 1
-        writer = rows.select(*self.schema.names).to(self.schema).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.folder}/{number:06d}-{suffix}")
+    def _path(self, number: int, kind: str, label: str | None = None) -> str:
+        return f"{self.folder}/{number:06d}-{kind}" + (f"-{label}" if label else "")
+
+    def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
+        self._save(rows, self._path(self.next_number(), kind, label), "errorifexists")
+
+    def _save(self, rows: DataFrame, path: str, mode: str) -> None:
+        rows = rows.select(*self.schema.names).to(self.schema)
+        writer = (rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path, mode)
 
 
 def _version_of_file() -> Column:

@@ -1,10 +1,13 @@
 """The two folders that a job works with: the read-only source and the warehouse it maintains."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelhouse.concurrency import side_by_side
 from panelhouse.errors import MissingInputError
-from panelhouse.operators.joins import Narrowing, broadcast_limit
+from panelhouse.operators.joins import Narrowing, join_by_size, total_bytes
 from panelhouse.scratch import new_folder
 from panelhouse.sources import schemas
 from panelhouse.sources.audit import AuditLog
@@ -14,8 +17,8 @@ from panelhouse.sources.tables import Table
 
 ENVIRONMENT_SETTING = "spark.panelhouse.environment"
 
-# A generous factor for how much more room rows take in memory than in Parquet.
-PARQUET_EXPANSION = 32
+# Source files up to this size are recognised by their content, and larger ones by their date and size.
+SMALL_FILE_BYTES = 2**20
 
 # Staged files whose fields are not separated by commas.
 SEPARATORS = {"ml_extract": ";"}
@@ -29,8 +32,10 @@ class Warehouse:
 
         tables/<name>/             warehouse tables
         files/<name>.csv/          staged files and reports
+        files.versions/            the files that those have replaced
         rejected/<name>/run_no=N/  rows that a load set aside, with the reason
         archive/                   dated copies of the files
+        runs/                      what a stopped run needs to continue
         streams/<name>/            progress and state of the streaming jobs
 
     Without a `folder` the job is a trial run in a fresh folder below `spark.checkpoint.dir`.
@@ -43,6 +48,7 @@ class Warehouse:
             raise MissingInputError(f"The source folder {source_dir} is missing.")
         self.folder = str(folder).rstrip("/") if folder else new_folder(spark, "warehouse")
         self.audit = AuditLog(self.table("audit_log"), self.spark.conf.get(ENVIRONMENT_SETTING, "manual"))
+        self._measured: dict[tuple[str, int], tuple[DataFrame, int]] = {}
 
     def read(self, name: str) -> DataFrame:
         """Read a landed input, or a warehouse table as it stands now."""
@@ -50,16 +56,20 @@ class Warehouse:
             return self.spark.read.schema(schemas.INPUTS[name]).parquet(self.source_path(name))
         return self.table(name).read()
 
-    def lookup(self, name: str, narrow: Narrowing = lambda rows: rows) -> DataFrame:
-        """Read a dimension for a join with many rows, after `narrow` has filtered or aggregated it.
+    def look_up(
+        self, rows: DataFrame, name: str, key: str, narrow: Narrowing = lambda rows: rows, how: str = "inner"
+    ) -> DataFrame:
+        """Join many `rows` to a dimension, after `narrow` has made it smaller or renamed its columns.
 
-        It is broadcast if its files are small. Otherwise the join shuffles, and adaptive execution
-        splits its hot keys.
+        The dimension's rows are measured, and broadcast if they are small; otherwise hot keys are salted.
+        No copy of them is stored, so the result can serve as a view.
         """
-        table = self.table(name)
-        rows = narrow(table.read())
-        is_small = table.stored_bytes() * PARQUET_EXPANSION <= broadcast_limit(self.spark)
-        return F.broadcast(rows) if is_small else rows
+        dimension, n_bytes = self._with_size(name)
+        return join_by_size(rows, narrow(dimension), [key], n_bytes, how)
+
+    def measure(self, *names: str) -> None:
+        """Measure several dimensions side by side, ahead of their `look_up`."""
+        side_by_side(self.spark, self._with_size, names)
 
     def table(self, name: str) -> Table:
         return Table(
@@ -68,18 +78,35 @@ class Warehouse:
             schemas.TABLES[name],
             key=schemas.TABLE_KEYS.get(name, ()),
             seed=self.source_path(name),
+            sort_by=schemas.SORT_COLUMNS.get(name, ()),
         )
 
     def file(self, name: str) -> CsvFile:
         return CsvFile(self.spark, f"{self.folder}/files", name, SEPARATORS.get(name, ","))
 
     def set_aside(self, name: str, rows: DataFrame) -> None:
-        """Keep the rows that the current run could not load."""
+        """Keep the rows that the current run's step `load_<name>` could not load. Another attempt replaces them."""
+        rows = rows.withColumn("step_name", F.lit(f"load_{name}"))
         rows.write.parquet(f"{self.folder}/rejected/{name}/run_no={self.audit.run_no}", mode="overwrite")
 
     def rejected(self, name: str) -> DataFrame:
         """The rows that all runs have set aside under `name`, with their `run_no`."""
         return self.spark.read.parquet(f"{self.folder}/rejected/{name}")
 
+    def input_identity(self, names: Sequence[str]) -> int:
+        """A hash that changes when a file of these inputs is added, removed or altered."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load([self.source_path(name) for name in names])
+        small = files.where(F.col("length") <= SMALL_FILE_BYTES).select(F.xxhash64("path", "content").alias("stamp"))
+        large = files.where(F.col("length") > SMALL_FILE_BYTES).select(F.xxhash64("path", "length", "modificationTime"))
+        return small.union(large).agg(F.bit_xor("stamp")).first()[0] or 0
+
     def source_path(self, name: str) -> str:
         return f"{self.source_dir}/{name}.parquet"
+
+    def _with_size(self, name: str) -> tuple[DataFrame, int]:
+        version = name, self.table(name).next_number()
+        if version not in self._measured:
+            rows = self.read(name)
+            self._measured[version] = rows, rows.agg(total_bytes(rows)).first()[0]
+        return self._measured[version]

@@ -11,10 +11,14 @@ from panelhouse.streaming.feeds import StreamJob, first_deliveries
 
 
 def stream_audit_steps(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Keep totals per load step and per day in the operators' zone. A row logged twice counts once."""
+    """Keep totals per load step and per day in the operators' zone. A row logged twice counts once.
+
+    After a rebuild has emptied the log, the totals start afresh too.
+    """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    job = StreamJob(warehouse, "audit_steps")
-    entries = job.follow(warehouse.table("audit_log")).dropna(subset=["logged_at", "step_name"])
+    log = warehouse.table("audit_log")
+    job = StreamJob(warehouse, f"audit_steps/generation-{log.generation()}")
+    entries = job.follow(log).dropna(subset=["logged_at", "step_name"])
     totals = (
         first_deliveries(entries, entries.columns)
         .groupBy(audit_date(F.col("logged_at")).alias("log_date"), "step_name")

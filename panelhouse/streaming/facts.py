@@ -34,9 +34,11 @@ def stream_upsert_facts(spark: SparkSession, source_dir: str, warehouse_dir: str
     def merge_batch(changed_cells: DataFrame, _: int) -> None:
         nonlocal last_id
         resolved, affected = checkpoint_with_key_filter(resolve_codes(warehouse, changed_cells), FACT_CELL)
-        unresolved.upsert(unresolved_rows(resolved))
+        if not (unknown := unresolved_rows(resolved)).isEmpty():
+            unresolved.upsert(unknown)
         merge = upsert_facts(checkpoint(facts.read(affected)), resolved, differs_at_all, last_id)
-        facts.upsert(merge.rows.where(is_change(INSERT, UPDATE)))
+        if merge.n_inserted or not merge.stored.where(is_change(UPDATE)).isEmpty():
+            facts.upsert(merge.rows.where(is_change(INSERT, UPDATE)))
         last_id += merge.n_inserted
 
     job.run(cells, merge_batch)

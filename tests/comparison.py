@@ -1,5 +1,6 @@
 """Comparing Spark results with expected rows, regardless of row order."""
 
+import csv
 from pathlib import Path
 
 import duckdb
@@ -21,6 +22,13 @@ def run_sql(query: str, source_dir: Path | str) -> pa.Table:
         return connection.sql(query).to_arrow_table()
 
 
+def csv_lines(warehouse_dir: str, name: str) -> tuple[list[str], list[list[str]]]:
+    """The header and the rows of all parts of a staged file, in file order."""
+    parts = sorted(Path(warehouse_dir, "files", f"{name}.csv").glob("part-*"))
+    contents = [list(csv.reader(part.read_text("utf-8").splitlines())) for part in parts]
+    return contents[0][0], [row for _, *rows in contents for row in rows]
+
+
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Names, types and rows must agree. Doubles may differ by summation noise; null and NaN are distinct."""
     actual, expected = (_sorted(_as_arrow(table)) for table in (actual, expected))

@@ -1,18 +1,10 @@
 """The files that the report and spreadsheet jobs write, and the order of their rows."""
 
-import csv
 from pathlib import Path
 
 from panelhouse import jobs
-from tests.comparison import assert_rows
-from tests.sources import day, sheet_row
-
-
-def csv_lines(warehouse_dir, name):
-    """The header and the rows of all parts of a staged file, in file order."""
-    parts = sorted(Path(warehouse_dir, "files", f"{name}.csv").glob("part-*"))
-    contents = [list(csv.reader(part.read_text("utf-8").splitlines())) for part in parts]
-    return contents[0][0], [row for _, *rows in contents for row in rows]
+from tests.comparison import assert_rows, assert_same_table, csv_lines
+from tests.sources import day, parameter_lines, sheet_row, small_world
 
 
 def test_each_population_sheet_gets_a_file_of_its_own_country_years(spark, source, warehouse_dir):
@@ -61,3 +53,62 @@ def test_series_are_delivered_in_order(spark, odd_source, as_if_large):
     points = [(row.country_code, row.obs_year) for row in jobs.continent_series(spark, odd_source).collect()]
     assert points and points == sorted(points)
     assert jobs.facts_for_indicator(spark, odd_source, indicator_code="NO.SUCH").isEmpty()
+
+
+def test_described_headers_fall_back_to_codes_and_are_made_distinct(spark, source, warehouse_dir):
+    descriptions = {"GDP.PC": "Same", "B": "Same", "C": "Same [B]", "D": None, "E": "", "F": "Year", "G": ' é, "x" '}
+    folder = source(
+        indicator_catalog=[(code, description, None) for code, description in descriptions.items()] * 2,
+        run_parameters=parameter_lines(countries=["AAAAA"], indicators=[*descriptions, "H"]),
+    )
+    report = jobs.export_described_panel(spark, folder, warehouse_dir)
+    header, rows = csv_lines(warehouse_dir, "panel_described")
+    assert header[:6] == ["Country", "Year", "Same [B] [B]", "Same [B] [C]", "D", "E"]
+    assert header[6:] == ["Year [F]", ' é, "x" ', "Same [GDP.PC]", "H"]
+    assert sorted(rows)[0] == ["AAAAA", "2017", *[""] * 6, "10.0", ""]
+    assert_rows(report.select("header"), [(name,) for name in header[2:]])
+    assert_rows(report.where("n_values > 0"), [("GDP.PC", "Same [GDP.PC]", 5, 5, 2017, 2021, 12.0)])
+
+
+def test_more_indicators_than_a_csv_reader_expects_are_reported_and_exported(spark, source, warehouse_dir):
+    codes = ["GDP.PC", *(f"I{number}" for number in range(20_500))]
+    lines = parameter_lines(countries=["AAAAA"], indicators=codes)
+    folder = source(run_parameters=lines, observations=small_world()["observations"][:1])
+    for report in (jobs.indicator_coverage, jobs.sparse_series_report):
+        assert report(spark, folder).count() == len(codes)
+    jobs.wide_panel_to_records(spark, folder, warehouse_dir)
+    _, records = csv_lines(warehouse_dir, "panel_long")
+    assert len(records) == len(codes) and ["AAAAA", "2017", "GDP.PC", "10.0"] in records
+
+
+def test_the_spreadsheet_run_writes_every_dataset_and_both_correlations(spark, odd_source, warehouse_dir):
+    jobs.spreadsheet_run(spark, odd_source, warehouse_dir)
+    expected = {
+        "merged": jobs.merge_prepared_sheets,
+        "merged_records": jobs.merged_sheets_to_records,
+        "life_correlations": jobs.life_correlations,
+        "topic_correlations": jobs.topic_correlation_matrix,
+    }
+    for name, job in expected.items():
+        rows = job(spark, odd_source)
+        assert csv_lines(warehouse_dir, name)[0] == rows.columns
+        assert_same_table(spark.read.csv(f"{warehouse_dir}/files/{name}.csv", rows.schema, header=True), rows)
+
+
+def test_chart_series_can_be_fetched_by_country_continent_and_code(spark, source):
+    sheets = [sheet_row("life", country, "LIFE.MALE", ["60", "..", "62"]) for country in ("AAAAA", "BBBBB")]
+    folder = source(year_sheets=sheets)
+    everything = jobs.sheet_chart_series(spark, folder)
+    assert everything.count() == 2 * (36 + 3 * 34)
+    in_asia = jobs.sheet_chart_series(spark, folder, continent="Asia")
+    assert_same_table(in_asia, everything.where("country_code = 'BBBBB'"))
+    points = jobs.sheet_chart_series(spark, folder, country_code="AAAAA", series_code="LIFE.TOTAL").collect()
+    assert [point.obs_year for point in points if point.obs_value is None] == [1987, *range(1989, 2022)]
+
+
+def test_the_feature_files_hold_the_yearly_the_mean_and_the_scaled_values(spark, source, warehouse_dir):
+    jobs.country_features(spark, source(), warehouse_dir)
+    jobs.standardized_features(spark, source(), warehouse_dir)
+    for name, values in {"yearly_features": ["10.0", "99.0"], "features": ["54.5"], "scaled_features": ["0.0"]}.items():
+        header, rows = csv_lines(warehouse_dir, name)
+        assert sorted(row[header.index("gdp_pc")] for row in rows) == values

@@ -1,11 +1,16 @@
 """Properties of the physical plans that decide whether a job holds up on large tables."""
 
 import re
+from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from panelhouse import jobs
+from panelhouse.operators.cleaning import CleaningRules
 from panelhouse.operators.joins import attach
 from panelhouse.plans.segments.features import yearly_features
 from panelhouse.sources.warehouse import Warehouse
@@ -86,3 +91,22 @@ def test_the_published_views_read_the_tables_and_hold_no_copy(spark, tables, pla
         view = spark.sql(f"SELECT * FROM {name}")
         assert not re.search("ExistingRDD|InMemoryRelation", plan(view))
         assert_same_table(view, getattr(jobs, name)(spark, tables))
+
+
+def test_a_tiny_file_of_very_many_links_is_not_broadcast(spark, source, plan):
+    folder = Path(source())
+    repeated = np.full(3_000_000, 4)
+    pq.write_table(pa.table({"indicator_id": repeated, "category_id": repeated}), folder / "indicator_category.parquet")
+    assert (folder / "indicator_category.parquet").stat().st_size < 100_000
+    warehouse = Warehouse(spark, str(folder))
+    linked = warehouse.look_up(warehouse.read("indicator_facts"), "indicator_category", "indicator_id")
+    assert "Broadcast" not in plan(linked)
+
+
+def test_the_dashboard_ranks_the_facts_once(spark, tables, plan):
+    assert len(re.findall(r"^\(\d+\) Window$", plan(jobs.dashboard_views(spark, tables)), re.MULTILINE)) == 1
+
+
+def test_cleaning_neither_pivots_nor_shuffles_its_records(spark, tables, plan):
+    text = plan(jobs.clean_panel(spark, tables, rules=CleaningRules(overrides=())))
+    assert n_shuffles(text) == 0 and "Aggregate" not in text

@@ -10,10 +10,11 @@ from panelhouse.errors import MissingInputError, UnresolvedCodesError
 from panelhouse.operators.cleaning import CleaningRules
 from panelhouse.plans.load.panel import write_panel_records
 from panelhouse.plans.runs.refresh import LOADED_TABLES
+from panelhouse.sources.audit import AuditLog
 from panelhouse.sources.tables import Table
 from panelhouse.sources.warehouse import Warehouse
-from tests.comparison import assert_rows, assert_same_table
-from tests.sources import parameter_lines, small_world, write_source
+from tests.comparison import assert_rows, assert_same_table, csv_lines
+from tests.sources import day, parameter_lines, small_world, write_source
 
 RULES = CleaningRules(thin_limit=0)
 
@@ -65,10 +66,10 @@ def break_writes(monkeypatch):
     def install(table_name, times):
         failures, replace = iter(range(times)), Table.replace
 
-        def flaky_replace(table, rows):
+        def flaky_replace(table, *arguments):
             if table.folder.endswith(table_name) and next(failures, None) is not None:
                 raise OSError("made-up storage fault")
-            replace(table, rows)
+            replace(table, *arguments)
 
         monkeypatch.setattr(Table, "replace", flaky_replace)
 
@@ -87,8 +88,10 @@ def test_a_load_resolves_the_facts_of_new_countries_and_indicators(unbroken):
 
 
 def test_a_load_sets_aside_what_it_cannot_store(unbroken):
-    assert_rows(unbroken.rejected("classes").select("entry", "reason"), [("x", "class_code is missing")])
-    assert_rows(unbroken.rejected("countries").select("country_code", "reason"), [("NOCAP", "capital is missing")])
+    classes = unbroken.rejected("classes").select("entry", "step_name", "reason", "faults")
+    assert_rows(classes, [("x", "load_classes", "bad_code", "class_code is missing")])
+    countries = unbroken.rejected("countries").select("country_code", "reason", "faults")
+    assert_rows(countries, [("NOCAP", "missing_field", "capital is missing")])
     assert_rows(unbroken.rejected("indicators").select("indicator_code", "run_no"), [("NO.SUCH", 3)])
     assert_rows(unbroken.rejected("facts").select("country_code", "reason"), [("NOCAP", "unknown_country")] * 5)
 
@@ -195,9 +198,64 @@ def test_archiving_keeps_other_dates_skips_empty_files_and_adds_no_rows(spark, s
     folder = source(indicator_facts=[])
     sizes = [("countries", 3), ("indicators", 3), ("classes", 3), ("country_stage", 3)]
     sizes += [("panel_wide", 15), ("panel_long", 45)]
-    for day in (5, 6, 6):
-        copies = jobs.archive_run_files(spark, folder, warehouse_dir, run_date=date(2024, 1, day))
-        assert_rows(copies, [(name, f"{name}-0{day}-01-2024.csv", n_rows) for name, n_rows in sizes])
+    for day_no in (5, 6, 6):
+        copies = jobs.archive_run_files(spark, folder, warehouse_dir, run_date=date(2024, 1, day_no))
+        assert_rows(copies, [(name, f"{name}-0{day_no}-01-2024.csv", n_rows) for name, n_rows in sizes])
     assert len(list(Path(warehouse_dir, "archive").iterdir())) == 2 * len(sizes)
     paths = ("files/country_stage.csv", "archive/country_stage-05-01-2024.csv")
     assert_same_table(*(spark.read.text(f"{warehouse_dir}/{path}") for path in paths))
+
+
+def with_revision(source):
+    return source(observations=[*small_world()["observations"], (99, "AAAAA", "GDP.PC", "YR2021", 15.0, day(2), None)])
+
+
+def test_a_step_run_alone_is_not_taken_for_a_finished_step_of_a_stopped_run(spark, source, warehouse_dir, break_writes):
+    break_writes("dim_country", times=2)
+    with pytest.raises(OSError):
+        jobs.warehouse_load_run(spark, source(), warehouse_dir, rules=RULES)
+    assert jobs.load_facts(spark, source(), warehouse_dir, rules=RULES).count() == 11
+    report = jobs.warehouse_load_run(spark, source(), warehouse_dir, rules=RULES)
+    assert_rows(report.where("target_table = 'indicator_facts'"), [("indicator_facts", 4, 5, 0, 0, 16)])
+
+
+def test_a_load_of_newer_input_does_not_take_over_a_stopped_refresh_and_writes_one_fact(
+    spark, source, warehouse_dir, break_writes
+):
+    break_writes("segment_envelope", times=2)
+    with pytest.raises(OSError):
+        jobs.full_refresh_run(spark, source(), warehouse_dir, rules=RULES)
+    folder = with_revision(source)
+    report = jobs.warehouse_load_run(spark, folder, warehouse_dir, rules=RULES)
+    assert_rows(report.where("target_table = 'indicator_facts'"), [("indicator_facts", 4, 0, 1, 0, 16)])
+    written = Warehouse(spark, folder, warehouse_dir).table("indicator_facts").live_versions()[-1]
+    assert_rows(spark.read.parquet(written.path), [(15, 7, 4, 2021, 15.0)])
+
+
+def test_inputs_are_identified_by_their_content(spark, source):
+    def identity(folder):
+        return Warehouse(spark, folder).input_identity(["observations"])
+
+    assert identity(source()) == identity(source()) != identity(with_revision(source))
+
+
+def test_a_stop_between_the_write_and_the_audit_row_loses_no_counts(spark, source, warehouse_dir, monkeypatch):
+    def record(log, step, *arguments, record=AuditLog.record, **options):
+        if step == "load_facts":
+            raise OSError("made-up crash")
+        record(log, step, *arguments, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(AuditLog, "record", record)
+        jobs.warehouse_load_run(spark, source(), warehouse_dir, rules=RULES)
+    assert_rows(jobs.warehouse_load_run(spark, source(), warehouse_dir, rules=RULES), FIRST_LOAD)
+
+
+def test_archiving_leaves_the_selection_and_skips_the_file_of_an_absent_list(spark, source, warehouse_dir):
+    jobs.dedupe_parameter_lists(spark, source(), warehouse_dir)
+    jobs.segment_countries(spark, source(), warehouse_dir)
+    lines = parameter_lines(countries=["AAAAA"], indicators=["GDP.PC"], selected=["Twin", "Twin", None])
+    copies = jobs.archive_run_files(spark, source(run_parameters=lines), warehouse_dir)
+    assert_rows(copies.where("dataset IN ('classes', 'selected')"), [("selected", "selected-05-01-2024.csv", 3)])
+    assert csv_lines(warehouse_dir, "selected") == (["country_id", "country_name"], [["7", "Aland"]])
+    assert len(csv_lines(warehouse_dir, "classes")[1]) == 3

@@ -14,7 +14,7 @@ from panelhouse.sources.schemas import BIGINT, STRING, schema
 from panelhouse.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.comparison import assert_rows, assert_same_table, run_sql
-from tests.sources import INF, NAN, write_source
+from tests.sources import INF, NAN, parameter_lines, small_world, write_source
 
 CODES = "GDP.PC INFL.DEFLATOR LIFE.TOTAL POP.GROWTH POP.SENIOR POP.URBAN POP.TOTAL URBAN.GROWTH UNUSED".split()
 PROMISE = {name: FEATURES.index(name) for name in ("gdp_pc", "life_total", "senior_ratio")}
@@ -220,3 +220,47 @@ def test_labels_can_be_withdrawn_and_set_again(spark, source, warehouse_dir):
     assert_rows(jobs.label_profitable_countries(spark, folder, warehouse_dir), [(7, "Aland", 3, 3, True)])
     assert_same_table(warehouse.read("dim_country"), original)
     assert_rows(warehouse.read("audit_log").where("audit_id > 5").select("rows_updated"), [(1,), (1,)])
+
+
+def test_screening_names_the_features_that_miss_the_published_ranges(spark, world):
+    is_member = world.labels == world.most_promising(world.labels)
+    low, high = world.raw < world.raw[is_member].min(axis=0), world.raw > world.raw[is_member].max(axis=0)
+    n_within = len(FEATURES) - (low | high).sum(axis=1)
+    too_low, too_high = ([",".join(sorted(np.array(FEATURES)[row])) for row in misses] for misses in (low, high))
+    expected = zip(world.ids, n_within, too_low, too_high, is_member, ~is_member & (n_within == len(FEATURES)))
+    assert_rows(jobs.envelope_screening(spark, world.source), list(expected))
+
+
+def test_labels_follow_the_edited_selection_file(spark, source, warehouse_dir):
+    others = [(8, 1, "Twin"), (9, 2, "Twin"), (10, 3, "twin"), (11, 2, "Aland")]
+    countries = [(n, 3, class_id, f"C{n}", name, "", "", 0.0, 0.0) for n, class_id, name in others]
+    folder = source(
+        dim_country=[*small_world()["dim_country"], *countries],
+        run_parameters=parameter_lines(selected=["Twin", "Twin", "Nowhere", None]),
+    )
+    with pytest.raises(MissingInputError, match="selected.csv"):
+        jobs.label_from_selection(spark, folder, warehouse_dir)
+    assert_rows(
+        jobs.reviewed_relabel_run(spark, folder, warehouse_dir),
+        [
+            (7, 3, 0, True, False, 3),
+            (8, 1, None, False, True, 3),
+            (9, 2, None, False, True, 3),
+            (10, 3, None, False, False, 1),
+            (11, 2, None, False, False, 2),
+        ],
+    )
+    warehouse = Warehouse(spark, folder, warehouse_dir)
+    labelling = warehouse.read("audit_log").where("step_name = 'label_countries'")
+    assert_rows(labelling.select("rows_read", "rows_updated"), [(4, 3)])
+
+    selection = warehouse.file("selected")
+    selection.write(selection.read(schema(country_id=BIGINT, country_name=STRING)).where("country_id IS NULL"))
+    for reset, changes in ((False, []), (True, [(7, 1)]), (True, [])):
+        labelled = jobs.label_from_selection(spark, folder, warehouse_dir, reset=reset)
+        assert_rows(labelled.where("class_id <> class_before").select("country_id", "class_id"), changes)
+
+
+def test_a_segmentation_run_can_withdraw_earlier_labels(spark, source):
+    folder = source(dim_country=[*small_world()["dim_country"], (8, 3, 3, "OLD", "Once chosen", "", "", 0.0, 0.0)])
+    assert_rows(jobs.segmentation_run(spark, folder, reset=True).select("country_id", "class_id"), [(7, 3), (8, 1)])

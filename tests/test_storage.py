@@ -16,6 +16,7 @@ from panelhouse.errors import MissingInputError
 from panelhouse.sources import tables
 from panelhouse.sources.audit import RowCounts
 from panelhouse.sources.csv_files import CsvFile
+from panelhouse.sources.filesystem import FileSystem
 from panelhouse.sources.schemas import BIGINT, DOUBLE, STRING, schema
 from panelhouse.sources.tables import Table
 from panelhouse.sources.warehouse import Warehouse
@@ -45,6 +46,21 @@ def test_csv_is_conventional_and_replaces_its_earlier_content(spark, frame, tmp_
     assert part.read_text("utf-8") == 'id,name\n1,"Añ,""o"""\n2,""\n3,\n'
 
 
+def test_a_failed_export_leaves_the_earlier_one_and_a_file_can_be_rewritten_from_itself(spark, frame, tmp_path):
+    file = CsvFile(spark, str(tmp_path / "files"), "names")
+    earlier = file.round_trip(frame(PAIR, [(9, "old")]))
+    with pytest.raises(SPARK_FAILURES):
+        file.write(earlier.withColumn("name", F.raise_error("made-up fault").cast("string")))
+    assert_rows(file.round_trip(earlier.union(earlier)), [(9, "old")] * 2)
+
+
+def test_a_long_and_awkward_header_reads_back_exactly(spark, tmp_path):
+    names = [" padded ", 'a,"b"\nc', "A", "a", "é" * 5000, "#"]
+    file = CsvFile(spark, str(tmp_path / "files"), "names")
+    file.write(spark.range(1).select(*["id"] * len(names)).toDF(*names))
+    assert file.header() == names
+
+
 def test_csv_columns_are_found_by_name_and_all_absent_ones_are_named(spark, frame, tmp_path):
     file = CsvFile(spark, str(tmp_path), "names")
     file.write(frame(f"extra string, {PAIR}", [("x", 1, "a")]))
@@ -103,9 +119,11 @@ def test_the_latest_upsert_wins_before_and_after_compaction(frame, table, monkey
     assert_rows(table.read(), [(1, "first"), (2, None), (3, "third")])
 
 
-def test_a_labelled_append_happens_once(frame, table):
-    for label in ("batch1", "batch1", "batch11"):
-        table.append(frame(PAIR, [(2, label)]), label)
+def test_a_batch_is_appended_once_and_without_listing_the_others(frame, table, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.delattr(FileSystem, "children")
+        for batch_no in (1, 1, 11):
+            table.append_batch(frame(PAIR, [(2, f"batch{batch_no}")]), batch_no)
     assert_rows(table.read(), [(1, "seed"), (2, "batch1"), (2, "batch11")])
 
 

@@ -8,9 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from panelhouse import jobs
+from panelhouse.sources.audit import RowCounts
 from panelhouse.sources.tables import Table
 from panelhouse.sources.warehouse import Warehouse
 from panelhouse.streaming import sql
+from panelhouse.streaming.feeds import first_deliveries
 from tests.comparison import assert_rows, assert_same_table, run_sql
 from tests.sources import NAN, as_table, day, small_world
 
@@ -68,7 +70,7 @@ def deliver(landing, *numbers):
 def crash_after_writes(patch, n_writes):
     """Fail once the given number of table writes has succeeded, before Spark records the batch as done."""
     written = []
-    for name in ("append", "upsert"):
+    for name in ("append_batch", "upsert"):
 
         def write_and_count(table, *arguments, write=getattr(Table, name)):
             write(table, *arguments)
@@ -156,3 +158,30 @@ def test_state_is_kept_off_the_heap_and_the_session_is_left_as_it_was(spark, lan
     jobs.stream_daily_releases(spark, str(landing), warehouse_dir)
     assert "RocksDBStateStoreProvider" in Path(warehouse_dir, "streams/daily_releases/checkpoint/offsets/0").read_text()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_the_audit_stream_forgets_an_emptied_log_and_ignores_unfinished_writes(spark, source, warehouse_dir):
+    folder = source()
+    jobs.stream_audit_steps(spark, folder, warehouse_dir)
+    warehouse = Warehouse(spark, folder, warehouse_dir)
+    warehouse.table("audit_log").truncate()
+    warehouse.audit.record("after_rebuild", None, RowCounts(7))
+    unfinished = Path(warehouse_dir, "tables/audit_log/000003-append")
+    unfinished.mkdir()
+    pq.write_table(as_table("audit_log", [ENTRY]), unfinished / "part-0.parquet")
+    totals = jobs.stream_audit_steps(spark, folder, warehouse_dir)
+    assert_rows(totals.select("step_name", "n_entries", "rows_read"), [("after_rebuild", 1, 7)])
+
+
+def test_a_batch_that_changes_no_fact_writes_nothing(spark, source, warehouse_dir):
+    already_stored = (1, "AAAAA", "GDP.PC", "YR2017", 10.0, day(1), None)
+    assert jobs.stream_upsert_facts(spark, source(observations=[already_stored]), warehouse_dir).count() == 3
+    assert not any(Path(warehouse_dir).rglob("*-upsert"))
+
+
+def test_only_the_keys_of_redelivered_records_enter_python(spark, source, capsys):
+    records = first_deliveries(Warehouse(spark, source(observations=[REVISION] * 9)).read("observations"), ["obs_id"])
+    records.explain()
+    [python_step] = (line for line in capsys.readouterr().out.splitlines() if "Python" in line)
+    assert "obs_id" in python_step and "footnote" not in python_step
+    assert_rows(records, [REVISION])

@@ -8,7 +8,7 @@ from panelhouse.operators.cleaning import CleaningRules, Override
 from panelhouse.operators.imputation import bridge_gaps
 from panelhouse.operators.numbering import number_rows
 from panelhouse.operators.ranking import value_counts
-from panelhouse.operators.reshape import dense_panel, pivot_to_array
+from panelhouse.operators.reshape import SeriesPanel, dense_panel, pivot_to_array
 from panelhouse.operators.revisions import current_cells
 from panelhouse.sources.warehouse import Warehouse
 from tests.comparison import assert_rows, assert_same_table
@@ -108,7 +108,7 @@ def test_rejected_rows_name_every_broken_rule(frame):
     rows = frame("name string, size double", [("🌍🌍", 1.0), ("", 1.0), ("abc", NAN), (None, 1.0)])
     accepted, rejected = validation.split_valid(rows, {"name": 2, "size": None})
     assert_rows(accepted, [("🌍🌍", 1.0), ("", 1.0)])
-    assert_rows(rejected.select("reason"), [("name exceeds 2 characters; size is missing",), ("name is missing",)])
+    assert_rows(rejected.select("faults"), [("name exceeds 2 characters; size is missing",), ("name is missing",)])
 
 
 def test_the_latest_release_wins_even_if_it_withdraws_the_value(spark, source):
@@ -150,25 +150,31 @@ def series(country, indicator, values, first_year=1987):
 def test_an_indicator_needs_more_than_a_thousand_values(frame):
     records = series("A", "THIN", [1.0] * 1000, 0) + series("A", "KEPT", [1.0] * 1001, 0)
     records.append(("A", 2022, "THIN", 1.0))
-    assert_rows(cleaning.coverage(frame(RECORD, records)).select("n_values", "is_kept"), [(1000, False), (1001, True)])
+    coverage = cleaning.coverage(SeriesPanel.from_records(frame(RECORD, records)))
+    assert_rows(coverage.select("n_values", "is_kept"), [(1000, False), (1001, True)])
 
 
 def test_a_series_may_lack_two_fifths_of_its_years(frame):
     records = series("STAYS", "I", [None] * 14 + [1.0] * 21) + series("GOES", "I", [None] * 15 + [1.0] * 20)
-    cleaned = cleaning.clean(frame(RECORD, records), CleaningRules(thin_limit=0))
+    cleaned = cleaning.clean(SeriesPanel.from_records(frame(RECORD, records)), CleaningRules(thin_limit=0))
     assert_rows(cleaned.groupBy("country_code").count(), [("STAYS", 35)])
 
 
 def test_gaps_take_the_series_mean_and_an_override_saves_a_series_but_not_an_indicator(frame):
     records = series("A", "I", [1.0, None, 3.0, None, 8.0]) + series("B", "I", [None] * 4 + [7.0])
-    records = frame(RECORD, records + series("B", "THIN", [None] * 5))
+    panel = SeriesPanel.from_records(frame(RECORD, records + series("B", "THIN", [None] * 5)))
     rules = CleaningRules(thin_limit=3, overrides=(Override("B", "I", 0), Override("B", "THIN", 0)))
     filled = zip(series("A", "I", [1.0, 4.0, 3.0, 4.0, 8.0]), [False, True, False, True, False])
     overridden = [(*record, False) for record in series("B", "I", [0.0] * 5)]
-    assert_rows(cleaning.clean(records, rules), [(*record, flag) for record, flag in filled] + overridden)
+    assert_rows(cleaning.clean(panel, rules), [(*record, flag) for record, flag in filled] + overridden)
     assert_rows(
-        cleaning.series_verdicts(records, rules),
-        [("A", "I", 5, 2, "imputed"), ("B", "I", 5, 4, "overridden"), ("B", "THIN", 5, 5, "thin_indicator")],
+        cleaning.series_verdicts(panel, rules),
+        [
+            ("A", "I", 5, 2, "imputed"),
+            ("B", "I", 5, 4, "overridden"),
+            ("A", "THIN", 5, 5, "thin_indicator"),
+            ("B", "THIN", 5, 5, "thin_indicator"),
+        ],
     )
 
 
