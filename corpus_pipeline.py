@@ -16,7 +16,7 @@ from panelhouse.llm.queries import read_table
 from panelhouse.llm.unit_dedup import remove_repeated_units
 from panelhouse.scratch import new_folder
 
-# A text that resembles no learned language lies on both boundaries and scores about 0.25.
+# A text in an unknown script scores 0, and one that lies on the boundaries of both steps about 0.25.
 MIN_LANGUAGE_SCORE = 0.4
 
 

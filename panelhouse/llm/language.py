@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelhouse.functions.text import translate
 from panelhouse.llm.documents import spare_name, whole_text
 from panelhouse.llm.svm import OneVersusOne, fit_one_versus_one
-from panelhouse.llm.texts import bytes_of, characters_of, fold_case, per_text
+from panelhouse.llm.texts import Characters, bytes_of, characters_of, fold_case, per_text
 from panelhouse.operators.ranking import first_per_key, top_per_key
 
 UNDETERMINED = "und"
@@ -39,10 +39,11 @@ _GRAM_MULTIPLIER = 0x9E3779B1
 
 
 class LanguageClassifier(NamedTuple):
-    """The machines that choose a family, and for each family those that choose one of its languages."""
+    """The machines that choose a family, each family's that choose a language, and the letters they have seen."""
 
     families: OneVersusOne | None
     languages: dict[str, OneVersusOne]
+    letters: frozenset[int]
 
 
 def train_language_classifier(
@@ -56,21 +57,23 @@ def train_language_classifier(
     """
     examples = _examples(docs, max_examples)
     if not examples.num_rows:
-        return LanguageClassifier(None, {})
+        return LanguageClassifier(None, {}, frozenset())
     stored, _ = bytes_of(examples["features"].combine_chunks())
     features = stored.view(np.float16).reshape(examples.num_rows, -1).astype(np.float32)
     languages = np.array(examples["lang"].to_pylist(), object)
     family_of = {language: family for family, members in families.items() for language in members}
     kin = np.array([family_of.get(language, f"only {language}") for language in languages], object)
     within = {name: fit_one_versus_one(features[kin == name], languages[kin == name], cost) for name in set(kin)}
-    return LanguageClassifier(fit_one_versus_one(features, kin, cost), within)
+    letters = frozenset(examples["letters"].combine_chunks().flatten().unique().to_pylist())
+    return LanguageClassifier(fit_one_versus_one(features, kin, cost), within, letters)
 
 
 def identify_languages(docs: DataFrame, classifier: LanguageClassifier) -> DataFrame:
     """Add `lang_pred`, its `family` and a `score` from 0 to 1, judging each whole text by itself.
 
-    The score multiplies the confidences of both steps. It is low for mixed texts and unknown scripts. A text that
-    is null or has no letter is `und` with score 0 and no family, and so is every text if nothing was learned.
+    The score multiplies the confidences of both steps and the share of the text's letters that the examples have.
+    So it is low for mixed texts, and 0 for an unknown script even where a step has nothing to choose from. A text
+    that is null or has no letter is `und` with score 0 and no family, and so is every text if nothing was learned.
     """
     fields, name = ("lang_pred", "family", "score"), spare_name()
     verdict = per_text(
@@ -81,12 +84,11 @@ def identify_languages(docs: DataFrame, classifier: LanguageClassifier) -> DataF
     return docs.withColumn(name, verdict).withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def gram_features(texts: pa.Array) -> np.ndarray:
+def gram_features(characters: Characters) -> np.ndarray:
     """Unit vectors of the square roots of hashed letter n-gram counts; zero for a text without letters."""
-    characters = characters_of(texts)
-    letters = characters.map(lambda character: fold_case(character) if character.isalpha() else 0, np.uint32)
-    origins = np.repeat(np.arange(len(texts)) << FEATURE_BITS, np.diff(characters.offsets))
-    counts = np.zeros(len(texts) << FEATURE_BITS, np.int64)
+    letters, n_texts = characters.map(_letter_code, np.uint32), len(characters.offsets) - 1
+    origins = np.repeat(np.arange(n_texts) << FEATURE_BITS, np.diff(characters.offsets))
+    counts = np.zeros(n_texts << FEATURE_BITS, np.int64)
     hashes = np.zeros_like(letters)
     for _ in range(LONGEST_GRAM):
         before = np.roll(hashes, 1)
@@ -94,12 +96,16 @@ def gram_features(texts: pa.Array) -> np.ndarray:
         hashes = ((before ^ (before >> 15)) + letters) * _GRAM_MULTIPLIER
         counts += np.bincount(origins + (hashes >> 32 - FEATURE_BITS), minlength=len(counts))
         letters = letters * 3
-    counts = counts.reshape(len(texts), -1)
+    counts = counts.reshape(n_texts, -1)
     # Grams without any letter hash to 0.
     counts[:, 0] = 0
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 
+def _letter_code(character: str) -> int:
+    return fold_case(character) if character.isalpha() else 0
+
+
 def _examples(docs: DataFrame, max_examples: int) -> pa.Table:
     labelled = docs.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -109,28 +115,41 @@ def _examples(docs: DataFrame, max_examples: int) -> pa.Table:
     lowest = top_per_key(labelled.select("lang", "draw").distinct(), ["lang"], ["draw"], quota)
     cutoffs = dict(lowest.groupBy("lang").agg(F.max("draw")).collect())
     chosen = labelled.where(F.col("draw") <= translate(F.col("lang"), cutoffs))
-    features = per_text(_stored_features, "binary", F.col("text"))
-    examples = first_per_key(chosen, ["lang", "draw"], ["text"]).select("lang", "draw", features.alias("features"))
-    return examples.toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
+    example = per_text(_described, "struct<features: binary, letters: array<int>>", F.col("text"))
+    examples = first_per_key(chosen, ["lang", "draw"], ["text"]).select("lang", "draw", example.alias("example"))
+    return examples.select("lang", "draw", "example.*").toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
 
 
-def _stored_features(texts: pa.Array) -> pa.Array:
-    return pa.array([row.tobytes() for row in gram_features(texts).astype(np.float16)], pa.binary())
+def _described(texts: pa.Array) -> pa.Array:
+    features = [row.tobytes() for row in gram_features(characters_of(texts)).astype(np.float16)]
+    letters = [list(set(map(_letter_code, set(text))) - {0}) for text in texts.to_pylist()]
+    columns = pa.array(features, pa.binary()), pa.array(letters, pa.list_(pa.int32()))
+    return pa.StructArray.from_arrays(columns, ["features", "letters"])
 
 
 def _predict(classifier: LanguageClassifier, texts: pa.Array) -> list[pa.Array]:
     languages, kin = np.full(len(texts), UNDETERMINED, object), np.full(len(texts), None, object)
     scores = np.zeros(len(texts))
     if classifier.families is not None:
-        features = gram_features(texts)
+        characters = characters_of(texts)
+        features = gram_features(characters)
         families, family_margins = classifier.families.predict(features)
         has_letters = features.any(axis=1)
         for family in set(families[has_letters]):
             rows = has_letters & (families == family)
             languages[rows], margins = classifier.languages[family].predict(features[rows])
             kin[rows], scores[rows] = family, _confidence(family_margins[rows]) * _confidence(margins)
+        scores *= _familiar_share(characters, classifier.letters)
     return [pa.array(languages, pa.string()), pa.array(kin, pa.string()), pa.array(scores.round(6))]
 
 
+def _familiar_share(characters: Characters, letters: frozenset[int]) -> np.ndarray:
+    n_familiar, n_letters = (
+        np.add.reduceat(characters.map(test, bool), characters.offsets[:-1], dtype=np.int64)
+        for test in (lambda character: _letter_code(character) in letters, str.isalpha)
+    )
+    return n_familiar / np.maximum(n_letters, 1)
+
+
 def _confidence(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(MARGIN_SLOPE * margins / 2)) / 2

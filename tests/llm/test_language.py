@@ -53,3 +53,10 @@ def test_order_and_copies_do_not_change_the_model(frame, classifier):
 def test_one_known_language_or_none(frame, lang, expected):
     docs = frame(LABELLED, [("some words", lang)])
     assert_rows(identify_languages(docs, train_language_classifier(docs)).select("lang_pred", "score"), [expected])
+
+
+def test_unknown_letters_lower_the_score_even_with_one_known_language(frame):
+    classifier = train_language_classifier(frame(LABELLED, [("some words", "xx")]))
+    scores = [("More Rows, 12!", 1.0), ("row мир", 0.5), ("привет мир", 0.0)]
+    texts = frame("text string", [(text,) for text, _ in scores])
+    assert_rows(identify_languages(texts, classifier).select("text", "score"), scores)
