@@ -1,6 +1,8 @@
 """Language identification in two steps: the family first, then the language among its close relatives."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
+from math import log
 from typing import NamedTuple
 
 import numpy as np
@@ -9,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelhouse.functions.text import translate
+from panelhouse.llm.arrays import enumerate_items
 from panelhouse.llm.documents import spare_name, whole_text
 from panelhouse.llm.svm import OneVersusOne, fit_one_versus_one
 from panelhouse.llm.texts import Characters, bytes_of, characters_of, fold_case, per_text
-from panelhouse.operators.ranking import first_per_key, top_per_key
+from panelhouse.operators.ranking import first_per_key
 
 UNDETERMINED = "und"
 
@@ -35,6 +38,8 @@ FEATURE_BITS = 12
 LONGEST_GRAM = 3
 # Turns a margin into a confidence: the edge of a machine's margin, 1, gives 0.98.
 MARGIN_SLOPE = 4.0
+# Each band of text hashes is so much wider than the one below it, which makes fewer than 900 bands.
+BAND_GROWTH = 1.05
 _GRAM_MULTIPLIER = 0x9E3779B1
 
 
@@ -107,17 +112,29 @@ def _letter_code(character: str) -> int:
 
 
 def _examples(docs: DataFrame, max_examples: int) -> pa.Table:
+    """Count the distinct texts per band of hashes, and fetch only the bands that a language's quota reaches into.
+
+    So a language's texts never meet in one task, however much of the corpus it holds.
+    """
     labelled = docs.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     labelled = labelled.withColumn("draw", F.xxhash64("text"))
-    n_languages = docs.agg(F.count_distinct("lang")).first()[0]
-    quota = max(max_examples // max(n_languages, 1), 1)
-    lowest = top_per_key(labelled.select("lang", "draw").distinct(), ["lang"], ["draw"], quota)
-    cutoffs = dict(lowest.groupBy("lang").agg(F.max("draw")).collect())
-    chosen = labelled.where(F.col("draw") <= translate(F.col("lang"), cutoffs))
+    band = F.floor(F.log1p(F.shiftright("draw", 1) + 2**62) / log(BAND_GROWTH))
+    band_sizes = labelled.select("lang", "draw").distinct().groupBy("lang", band).count().collect()
+    quota = max(max_examples // max(len({row["lang"] for row in band_sizes}), 1), 1)
+    last_bands, n_taken = {}, Counter()
+    for language, number, size in sorted(band_sizes):
+        if n_taken[language] < quota:
+            last_bands[language] = number
+            n_taken[language] += size
+
+    chosen = labelled.where(band <= translate(F.col("lang"), last_bands))
     example = per_text(_described, "struct<features: binary, letters: array<int>>", F.col("text"))
-    examples = first_per_key(chosen, ["lang", "draw"], ["text"]).select("lang", "draw", example.alias("example"))
-    return examples.select("lang", "draw", "example.*").toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
+    fetched = first_per_key(chosen, ["lang", "draw"], ["text"]).select("lang", "draw", example.alias("example"))
+    examples = fetched.select("lang", "draw", "example.*").toArrow()
+    examples = examples.sort_by([("lang", "ascending"), ("draw", "ascending")])
+    _, places = enumerate_items(np.array(list(n_taken.values()), np.int64))
+    return examples.filter(pa.array(places < quota))
 
 
 def _described(texts: pa.Array) -> pa.Array:

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelhouse.llm.language import identify_languages, train_language_classifier
 from panelhouse.llm.svm import fit_one_versus_one, fit_svm
@@ -49,6 +50,13 @@ def test_order_and_copies_do_not_change_the_model(frame, classifier):
     np.testing.assert_allclose(other.families.weights, classifier.families.weights, atol=1e-5)
 
 
+def test_the_sample_is_the_lowest_hashes_of_each_language_that_has_letters(frame, classifier):
+    ordered = frame(LABELLED, EXAMPLES).orderBy(F.xxhash64("text")).collect()
+    sample = [tuple(row) for lang in SYLLABLES for row in [row for row in ordered if row.lang == lang][:30]]
+    from_sample = train_language_classifier(frame(LABELLED, sample))
+    np.testing.assert_allclose(from_sample.families.weights, classifier.families.weights, atol=1e-5)
+
+
 @pytest.mark.parametrize(("lang", "expected"), [("xx", ("xx", 1.0)), (None, ("und", 0.0))])
 def test_one_known_language_or_none(frame, lang, expected):
     docs = frame(LABELLED, [("some words", lang)])
