@@ -1,20 +1,22 @@
 """Language identification in two steps: the family first, then the language among its close relatives."""
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from math import log
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelhouse.functions.text import translate
-from panelhouse.llm.arrays import enumerate_items
+from panelhouse.llm.arrays import enumerate_items, run_offsets
 from panelhouse.llm.documents import spare_name, whole_text
 from panelhouse.llm.svm import OneVersusOne, fit_one_versus_one
-from panelhouse.llm.texts import Characters, bytes_of, characters_of, fold_case, per_text
+from panelhouse.llm.texts import Characters, characters_of, fold_case, per_text
 from panelhouse.operators.ranking import first_per_key
 
 UNDETERMINED = "und"
@@ -41,6 +43,16 @@ MARGIN_SLOPE = 4.0
 # Each band of text hashes is so much wider than the one below it, which makes fewer than 900 bands.
 BAND_GROWTH = 1.05
 _GRAM_MULTIPLIER = 0x9E3779B1
+# A row for each family's machines, and one without a family for those that choose it.
+_MACHINES = pa.schema(
+    {
+        "family": pa.string(),
+        "letters": pa.list_(pa.int32()),
+        "classes": pa.list_(pa.string()),
+        "pairs": pa.list_(pa.int64()),
+        "weights": pa.list_(pa.float64()),
+    }
+)
 
 
 class LanguageClassifier(NamedTuple):
@@ -58,19 +70,18 @@ def train_language_classifier(
 
     Every language gets an equal share of `max_examples` (one at least): its distinct texts with the lowest
     hashes. So the result depends neither on row order nor on copies. Rows without a language or without a
-    letter are ignored.
+    letter are ignored. The machines are fitted in a task, so only their weights leave the executors.
     """
-    examples = _examples(docs, max_examples)
-    if not examples.num_rows:
-        return LanguageClassifier(None, {}, frozenset())
-    stored, _ = bytes_of(examples["features"].combine_chunks())
-    features = stored.view(np.float16).reshape(examples.num_rows, -1).astype(np.float32)
-    languages = np.array(examples["lang"].to_pylist(), object)
-    family_of = {language: family for family, members in families.items() for language in members}
-    kin = np.array([family_of.get(language, f"only {language}") for language in languages], object)
-    within = {name: fit_one_versus_one(features[kin == name], languages[kin == name], cost) for name in set(kin)}
-    letters = frozenset(examples["letters"].combine_chunks().flatten().unique().to_pylist())
-    return LanguageClassifier(fit_one_versus_one(features, kin, cost), within, letters)
+    examples, quota = _examples(docs, max_examples)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := [batch for batch in batches if batch.num_rows]:
+            yield from _fit(*_first_examples(pa.Table.from_batches(batches), quota), cost, families)
+
+    fitted = examples.repartition(1).mapInArrow(fit, from_arrow_schema(_MACHINES)).collect()
+    machines = {row["family"]: _machines_of(row) for row in fitted}
+    letters = frozenset(letter for row in fitted for letter in row["letters"])
+    return LanguageClassifier(machines.pop(None, None), machines, letters)
 
 
 def identify_languages(docs: DataFrame, classifier: LanguageClassifier) -> DataFrame:
@@ -111,10 +122,10 @@ def _letter_code(character: str) -> int:
     return fold_case(character) if character.isalpha() else 0
 
 
-def _examples(docs: DataFrame, max_examples: int) -> pa.Table:
-    """Count the distinct texts per band of hashes, and fetch only the bands that a language's quota reaches into.
+def _examples(docs: DataFrame, max_examples: int) -> tuple[DataFrame, int]:
+    """The texts in the bands of hashes that each language's quota reaches into, described, and that quota.
 
-    So a language's texts never meet in one task, however much of the corpus it holds.
+    The bands are found by counting, so a language's other texts never meet in one task, however many they are.
     """
     labelled = docs.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -131,10 +142,41 @@ def _examples(docs: DataFrame, max_examples: int) -> pa.Table:
     chosen = labelled.where(band <= translate(F.col("lang"), last_bands))
     example = per_text(_described, "struct<features: binary, letters: array<int>>", F.col("text"))
     fetched = first_per_key(chosen, ["lang", "draw"], ["text"]).select("lang", "draw", example.alias("example"))
-    examples = fetched.select("lang", "draw", "example.*").toArrow()
-    examples = examples.sort_by([("lang", "ascending"), ("draw", "ascending")])
-    _, places = enumerate_items(np.array(list(n_taken.values()), np.int64))
-    return examples.filter(pa.array(places < quota))
+    return fetched.select("lang", "draw", "example.*"), quota
+
+
+def _first_examples(examples: pa.Table, quota: int) -> tuple[np.ndarray, np.ndarray, frozenset[int]]:
+    """The features, languages and letters of the `quota` examples of each language that have the lowest hashes."""
+    order = pc.sort_indices(examples, [("lang", "ascending"), ("draw", "ascending")]).to_numpy()
+    languages = np.array(examples["lang"].to_pylist(), object)
+    _, places = enumerate_items(np.diff(run_offsets(languages[order])))
+    rows = order[places < quota]
+    features, letters = np.empty((len(rows), 2**FEATURE_BITS), np.float32), set()
+    for place, row in enumerate(rows.tolist()):
+        features[place] = np.frombuffer(examples["features"][row].as_py(), np.float16)
+        letters.update(examples["letters"][row].as_py())
+    return features, languages[rows], frozenset(letters)
+
+
+def _fit(
+    features: np.ndarray,
+    languages: np.ndarray,
+    letters: frozenset[int],
+    cost: float,
+    families: Mapping[str, Sequence[str]],
+) -> Iterator[pa.RecordBatch]:
+    family_of = {language: family for family, members in families.items() for language in members}
+    kin = np.array([family_of.get(language, f"only {language}") for language in languages], object)
+    for family in (None, *sorted(set(kin))):
+        rows, labels = (slice(None), kin) if family is None else (kin == family, languages)
+        machines = fit_one_versus_one(features[rows], labels[rows], cost)
+        arrays = {name: values.ravel().tolist() for name, values in machines._asdict().items()}
+        yield pa.RecordBatch.from_pylist([{"family": family, "letters": sorted(letters), **arrays}], _MACHINES)
+
+
+def _machines_of(row: Row) -> OneVersusOne:
+    pairs = np.array(row["pairs"], np.int64).reshape(-1, 2)
+    return OneVersusOne(np.array(row["classes"], object), pairs, np.reshape(row["weights"], (-1, 2**FEATURE_BITS)))
 
 
 def _described(texts: pa.Array) -> pa.Array:
