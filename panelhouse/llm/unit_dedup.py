@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelhouse.llm.anchors import Stretches, repeated_stretches, stretches_of
-from panelhouse.llm.arrays import enumerate_items, group_minima, offsets_of, range_hashes
+from panelhouse.llm.arrays import enumerate_items, group_minima, range_hashes
 from panelhouse.llm.documents import annotate, corpus_bytes, ranked_texts, whole_text
 from panelhouse.llm.shards import PARCELS, Shards, buffered, columns_of, number_distinct, per_shard, shards_for
 from panelhouse.llm.spans import span_parcels, with_removed_spans, without_spans
@@ -21,14 +21,12 @@ LINE_FEEDS = {"line": 1, "paragraph": 2}
 _KNOWN_LATER = 0
 
 
-def remove_repeated_units(
-    docs: DataFrame, unit: str = "line", min_chars: int = 50, passage_words: int | None = 50
-) -> DataFrame:
+def remove_repeated_units(docs: DataFrame, unit: str = "line", passage_words: int | None = 50) -> DataFrame:
     """Keep the earliest occurrence of every line (or paragraph) in the corpus and remove the others.
 
     Units are compared by a 64-bit digest that ignores case and the kind and amount of white space. Occurrences
-    rank by `doc_id`, then by offset. Units under `min_chars` normalised characters always stay, since headings
-    and short answers repeat by chance. Text that was pasted into the middle of a line makes no equal lines, so
+    rank by `doc_id`, then by offset. Every unit with a word in it counts, however short; blank lines stay.
+    Text that was pasted into the middle of a line makes no equal lines, so
     every run of `passage_words` words is a unit too; it goes if an earlier document has it. None turns that off.
 
     Adds `removed_spans`, as character offsets in the original text, and `kept_text`. A line takes its line feed
@@ -46,7 +44,7 @@ def remove_repeated_units(
     def units_of(block: pa.RecordBatch) -> pa.Table:
         characters = characters_of(block["text"])
         words = words_of(characters)
-        units = [_lines(block, characters, words, LINE_FEEDS[unit], min_chars)]
+        units = [_lines(block, characters, words, LINE_FEEDS[unit])]
         if passage_words:
             units.append(_passages(block, characters, words, passage_words))
         return pa.concat_tables(units)
@@ -64,12 +62,11 @@ def remove_repeated_units(
     return marked.withColumn("kept_text", without_spans(text, F.col("removed_spans"), "string"))
 
 
-def _lines(block: pa.RecordBatch, characters: Characters, words: Words, line_feeds: int, min_chars: int) -> pa.Table:
+def _lines(block: pa.RecordBatch, characters: Characters, words: Words, line_feeds: int) -> pa.Table:
     line_starts = np.append(0, np.flatnonzero(characters.codes == ord("\n")) + 1)
     word_lines = np.repeat(np.arange(len(line_starts) - 1), np.diff(np.searchsorted(words.starts, line_starts)))
     edges = np.union1d(np.flatnonzero(np.diff(word_lines) >= line_feeds) + 1, words.offsets)
-    is_long = np.diff(offsets_of(words.ends - words.starts + 1)[edges]) - 1 >= min_chars
-    firsts, ends = edges[:-1][is_long], edges[1:][is_long]
+    firsts, ends = edges[:-1], edges[1:]
     extent = line_starts[word_lines[firsts]], line_starts[word_lines[ends - 1] + 1]
     return _units(block, characters, *extent, ~range_hashes(words.hashes, firsts, ends), ranks_by_offset=True)
 

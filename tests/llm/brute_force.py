@@ -23,13 +23,13 @@ def repeated_bytes(docs: Docs, width: int = 50) -> dict[int, tuple[list, bytes]]
     return results
 
 
-def repeated_units(docs: Docs, min_chars: int = 50, n_words: int = 50) -> dict[int, tuple[list, str | None]]:
+def repeated_units(docs: Docs, n_words: int = 50) -> dict[int, tuple[list, str | None]]:
     lines, passages, results = set(), set(), {}
     for doc_id, text in sorted(docs):
         removed = set()
         for line in finditer(r"[^\n]*\n?", text or ""):
             normal = " ".join(line[0].lower().split())
-            if len(normal) >= min_chars and normal in lines:
+            if normal and normal in lines:
                 removed.update(range(*line.span()))
             lines.add(normal)
         words = list(finditer(r"\S+", text or ""))

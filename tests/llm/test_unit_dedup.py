@@ -26,10 +26,14 @@ def test_spans_and_texts_equal_brute_force(frame, as_if_large):
     assert {row.doc_id: (spans_of(row), row.kept_text) for row in rows} == brute_force.repeated_units(docs)
 
 
-def test_the_earliest_line_stays_as_do_short_ones(frame):
+def test_only_the_earliest_line_stays_however_short(frame):
     line = prose(1, 12)
     texts = [f"Yes.\n{line}\nYes.\n{line}", f"  {line.upper()}\nYes.", line]
-    assert kept_texts(frame, texts) == [f"Yes.\n{line}\nYes.\n", "Yes.", ""]
+    assert kept_texts(frame, texts) == [f"Yes.\n{line}\n", "", ""]
+
+
+def test_a_line_of_one_character_goes_and_blank_lines_stay(frame):
+    assert kept_texts(frame, ["x\n\n \ny", "\n \nX\nz\ny", " \n"]) == ["x\n\n \ny", "\n \nz\n", " \n"]
 
 
 def test_a_passage_inside_a_line_goes_from_fifty_words_on(frame):
