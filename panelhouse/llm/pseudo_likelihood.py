@@ -1,8 +1,8 @@
 """Scoring documents by masked pseudo-likelihood: each token's log-probability given both its sides, summed.
 
-A token is a word, split at white space, without case and hashed into a fixed vocabulary. The most frequent tokens
-each have a cell of the `window_network` to themselves. The others share cells by frequency, and the corpus counts
-divide a shared cell among them, so that the probabilities of all tokens sum to 1 in every context.
+A token is the 64-bit hash of a word, split at white space and without case. Every token that is frequent enough to
+learn from has a cell of the `window_network` to itself. The others share one cell, and their exact corpus counts
+divide it among them, so that the probabilities of all tokens sum to 1 in every context.
 """
 
 from collections.abc import Iterator
@@ -15,47 +15,84 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelhouse.llm.arrays import offsets_of
-from panelhouse.llm.documents import doc_rank, spare_name, whole_text
+from panelhouse.llm.arrays import enumerate_items, offsets_of
+from panelhouse.llm.documents import doc_rank, ranked_texts, spare_name, text_tag, whole_text
+from panelhouse.llm.shards import buffered, number_distinct
 from panelhouse.llm.texts import blocks, bytes_of, characters_of, per_text, words_of
 from panelhouse.llm.window_network import N_CELLS, initial_weights, log_probabilities, train
 from panelhouse.operators.joins import task_count
+from panelhouse.scratch import checkpoint, measured
 
-VOCABULARY_SIZE = 2**20
-N_SHARED_CELLS = N_CELLS // 8
+SHARED_CELL = 0
 TOKENS_PER_SHARD = 500_000
 # Weights are averaged as integers of this precision, so that the order of the sum doesn't matter.
 _FIXED_POINT = 2**40
+_WEIGHTS_PER_ROW = 2**14
+_TERMS = "doc_rank bigint, text_tag int, token bigint, n_tokens bigint, millionths bigint"
 
 
-class MaskedModel(NamedTuple):
-    """Each token's cell and log-share of that cell, and the network. Its size, about 6 MiB, is fixed."""
+class Vocabulary(NamedTuple):
+    """The tokens that have a cell to themselves, in ascending order, and their cells."""
 
+    tokens: np.ndarray
     cells: np.ndarray
-    log_shares: np.ndarray
+
+    def cells_of(self, tokens: np.ndarray) -> np.ndarray:
+        """Each token's own cell, or else the shared one."""
+        if not len(self.tokens):
+            return np.full(len(tokens), SHARED_CELL, np.int32)
+        numbers, distinct = map(np.asarray, number_distinct(pa.chunked_array([tokens])))
+        places = np.searchsorted(self.tokens[:-1], distinct)
+        return np.where(self.tokens[places] == distinct, self.cells[places], SHARED_CELL)[numbers]
+
+
+class MaskedModel(NamedTuple):
+    """The network, which grows with its vocabulary, and a table with the count `n` of every `token`.
+
+    Tokens that the corpus lacks get as much mass as those seen once have (Good-Turing), spread over all hashes.
+    This `unseen_mass` and the counts of the tokens in the shared cell make up its `shared_mass`.
+    """
+
+    vocabulary: Vocabulary
     weights: np.ndarray
+    counts: DataFrame
+    unseen_mass: int
+    shared_mass: int
 
 
 def train_masked_model(
-    docs: DataFrame, epochs: int = 1, rounds_per_epoch: int = 4, learning_rate: float = 0.01, seed: int = 0
+    docs: DataFrame,
+    epochs: int = 1,
+    rounds_per_epoch: int = 4,
+    learning_rate: float = 0.01,
+    seed: int = 0,
+    min_count: int = 100,
 ) -> MaskedModel:
     """Count and learn from every token of every document.
 
+    Every token that occurs `min_count` times gets a cell, however many there are. If they don't fill the smallest
+    network, the next most frequent ones do.
+
     Each round takes its share of the documents, trains a copy of the network on every shard of them, and averages
     the copies. Shards are drawn by id, so the model depends neither on partitions nor on retried tasks. Without
     any word to learn from, all tokens are equally likely.
     """
-    counts = _token_counts(docs)
-    cells, log_shares, cell_counts = _assign_cells(counts)
-    shared_cells = docs.sparkSession.sparkContext.broadcast(cells)
+    n = F.col("n")
+    metrics = {"n_tokens": F.sum(n), "n_single": F.count_if(n == 1), "n_frequent": F.count_if(n >= min_count)}
+    counts, totals = measured(checkpoint, _token_counts(docs), **metrics)
+    n_tokens, unseen_mass = totals["n_tokens"] or 0, totals["n_single"] + 1
+    is_filled = totals["n_frequent"] >= N_CELLS - 1
+    frequent = counts.where(n >= min_count) if is_filled else counts.orderBy(n.desc(), "token").limit(N_CELLS - 1)
+    vocabulary, cell_counts = _assign_cells(frequent.toArrow(), n_tokens + unseen_mass)
+    shared_vocabulary = docs.sparkSession.sparkContext.broadcast(vocabulary)
     weights, n_rounds = initial_weights(cell_counts, seed), epochs * rounds_per_epoch
     for round_no in range(n_rounds):
         epoch, share = divmod(round_no, rounds_per_epoch)
         drawn = docs.select(F.xxhash64(doc_rank(), F.lit(seed), F.lit(epoch)).alias("draw"), whole_text().alias("text"))
         texts = drawn.where(F.pmod("draw", F.lit(rounds_per_epoch)) == share)
         rate = learning_rate * (1 - round_no / n_rounds) ** 2
-        weights = _train_round(texts, shared_cells, weights, counts.sum() / rounds_per_epoch, rate)
-    return MaskedModel(cells, log_shares, weights)
+        weights = _train_round(texts, shared_vocabulary, weights, n_tokens / rounds_per_epoch, rate)
+    return MaskedModel(vocabulary, weights, counts, unseen_mass, int(cell_counts[SHARED_CELL]))
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -64,74 +101,101 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     Only the text counts, so equal texts score alike. One without words, or null, has sum 0 and no perplexity.
     Other columns are passed on, unless named like a result column.
     """
-    name = spare_name()
-    sums = per_text(lambda texts: _score(model, texts), "struct<n_tokens: bigint, total: double>", whole_text())
+    rank, tag, name = spare_name(), spare_name(), spare_name()
+    sums = _document_sums(docs, model).select(F.struct("*").alias(name))
+    # With the keys made before the join, a text is shuffled only if the caller keeps it.
+    keyed = docs.withColumns({rank: doc_rank(), tag: text_tag()})
+    matches = (F.col(rank) == F.col(name)["doc_rank"]) & (F.col(tag) == F.col(name)["text_tag"])
     n_tokens, total = F.col(name)["n_tokens"], F.col(name)["total"]
     perplexity = F.exp(-F.try_divide(total, n_tokens))
     scores = {"n_tokens": n_tokens, "pseudo_log_likelihood": total, "pseudo_perplexity": perplexity}
-    return docs.withColumn(name, sums).withColumns(scores).drop(name)
+    return keyed.join(sums.hint("merge"), matches, "left").withColumns(scores).drop(rank, tag, name)
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of a block of texts, and each text's offsets in them."""
     words = words_of(characters_of(texts))
-    return (words.hashes % VOCABULARY_SIZE).astype(np.intp), words.offsets
+    return words.hashes.view(np.int64), words.offsets
 
 
-def _token_counts(docs: DataFrame) -> np.ndarray:
+def _token_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(VOCABULARY_SIZE, np.int64)
-        for block in blocks(batches):
-            np.add.at(counts, tokens_of(block["text"])[0], 1)
-        yield pa.record_batch({"token": np.flatnonzero(counts), "n": counts[counts > 0]})
+        for held in buffered(pa.table({"token": tokens_of(block["text"])[0]}) for block in blocks(batches)):
+            yield pa.record_batch(list(np.unique(held["token"].to_numpy(), return_counts=True)), ["token", "n"])
 
     partial = docs.select(whole_text().alias("text")).mapInArrow(count, "token bigint, n bigint")
-    totals = partial.groupBy("token").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(VOCABULARY_SIZE, np.int64)
-    counts[totals["token"].to_numpy()] = totals["n"].to_numpy()
-    return counts
-
+    return partial.groupBy("token").agg(F.sum("n").alias("n"))
 
-def _assign_cells(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's cell and log-share of it, and each cell's count.
 
-    Smoothing spreads as much mass over the vocabulary as the tokens that were seen once have (Good-Turing).
-    """
-    smoothed = counts + (np.count_nonzero(counts == 1) + 1) / VOCABULARY_SIZE
-    frequent, rare = np.split(np.argsort(-counts, kind="stable"), [N_CELLS - N_SHARED_CELLS])
-    mass_before = np.cumsum(smoothed[rare]) - smoothed[rare]
-    cells = np.empty(VOCABULARY_SIZE, np.int16)
-    cells[frequent] = np.arange(len(frequent))
-    cells[rare] = np.minimum(len(frequent) + N_SHARED_CELLS * mass_before / smoothed[rare].sum(), N_CELLS - 1)
-    cell_counts = np.bincount(cells, smoothed, N_CELLS)
-    return cells, np.log(smoothed / cell_counts[cells]).astype(np.float32), cell_counts
+def _assign_cells(frequent: pa.Table, total_mass: int) -> tuple[Vocabulary, np.ndarray]:
+    """Give out cells by falling count, and return each cell's count too. The shared one has the remaining mass."""
+    frequent = frequent.sort_by([("n", "descending"), ("token", "ascending")])
+    tokens, counts = frequent["token"].to_numpy(), frequent["n"].to_numpy()
+    cell_counts = np.pad(np.append(total_mass - counts.sum(), counts), (0, max(N_CELLS - 1 - len(counts), 0)))
+    order = np.argsort(tokens)
+    return Vocabulary(tokens[order], (order + 1).astype(np.int32)), cell_counts
 
 
-def _train_round(texts: DataFrame, cells: Broadcast, weights: np.ndarray, n_tokens: float, rate: float) -> np.ndarray:
+def _train_round(
+    texts: DataFrame, vocabulary: Broadcast, weights: np.ndarray, n_tokens: float, rate: float
+) -> np.ndarray:
     def encode(block: pa.Array) -> pa.Array:
         tokens, offsets = tokens_of(block)
-        return pa.array([part.tobytes() for part in np.split(cells.value[tokens], offsets[1:-1])], pa.binary())
+        cells = vocabulary.value.cells_of(tokens)
+        return pa.array([part.tobytes() for part in np.split(cells, offsets[1:-1])], pa.binary())
 
     def fit(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("draw", "ascending"), ("cells", "ascending")])
         data, offsets = bytes_of(shard["cells"].combine_chunks())
-        trained = train(weights, data.view(np.int16), offsets // 2, rate, abs(shard["draw"][0].as_py()))
-        # The last entry carries the shard's share of the tokens, which the sums are divided by.
-        weighted = np.append(trained.astype(float), 1) * (len(data) / 2 / max(n_tokens, 1) * _FIXED_POINT)
-        return pa.table({"weights": [weighted.astype(np.int64)]})
+        trained = train(weights, data.view(np.int32), offsets // 4, rate, abs(shard["draw"][0].as_py()))
+        # Half precision rounds a change by far less than the shards disagree on it.
+        changes, starts = (trained - weights).astype(np.float16), np.arange(0, len(weights), _WEIGHTS_PER_ROW)
+        parts = [part.tobytes() for part in np.split(changes, starts[1:])]
+        shares = np.full(len(starts), len(data) / 4 / max(n_tokens, 1) * _FIXED_POINT)
+        return pa.table({"start": starts, "share": shares, "changes": parts})
+
+    def average(copies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = 0
+        for copy in (row for batch in copies for row in batch.to_pylist()):
+            # The last entry carries the shard's share of the tokens, which the sums are divided by.
+            changes = np.append(np.frombuffer(copy["changes"], np.float16).astype(float), 1)
+            sums = sums + (changes * copy["share"]).astype(np.int64)
+        means = (sums[:-1] / max(sums[-1], 1)).astype(np.float32)
+        yield pa.record_batch({"start": [copy["start"]], "changes": [means.tobytes()]})
 
     n_shards = max(ceil(n_tokens / TOKENS_PER_SHARD), 1)
     shard = F.pmod(F.hash("draw"), F.lit(n_shards)).alias("shard")
     encoded = texts.select(shard, "draw", per_text(encode, "binary", F.col("text")).alias("cells"))
     shards = encoded.repartitionById(min(task_count(texts.sparkSession), n_shards), "shard").groupBy("shard")
-    copies = shards.applyInArrow(fit, "weights array<bigint>").select(F.posexplode("weights"))
-    sums = copies.groupBy("pos").agg(F.sum("col").alias("sum")).toArrow().sort_by("pos")["sum"].to_numpy()
-    return (sums[:-1] / sums[-1]).astype(np.float32) if len(sums) and sums[-1] else weights
+    copies = shards.applyInArrow(fit, "start bigint, share double, changes binary")
+    means = copies.groupBy("start").applyInArrow(average, "start bigint, changes binary").toArrow().sort_by("start")
+    return weights + np.frombuffer(b"".join(means["changes"].to_pylist()), np.float32) if len(means) else weights
+
+
+def _document_sums(docs: DataFrame, model: MaskedModel) -> DataFrame:
+    vocabulary, weights = model.vocabulary, model.weights
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            yield from _terms(block, vocabulary, weights).combine_chunks().to_batches()
+
+    terms = ranked_texts(docs).mapInArrow(score, _TERMS).join(model.counts.hint("merge"), "token", "left")
+    log_share = F.log((F.zeroifnull("n") + model.unseen_mass / 2**64) / model.shared_mass)
+    millionths = F.sum(F.coalesce("millionths", F.rint(log_share * 1e6).cast("bigint")))
+    # Repeated rows bring the same terms once each.
+    total = millionths / F.count("n_tokens") / 1e6
+    return terms.groupBy("doc_rank", "text_tag").agg(F.max("n_tokens").alias("n_tokens"), total.alias("total"))
 
 
-def _score(model: MaskedModel, texts: pa.Array) -> pa.Array:
-    tokens, offsets = tokens_of(texts)
-    scores = log_probabilities(model.weights, model.cells[tokens], offsets) + model.log_shares[tokens]
+def _terms(block: pa.RecordBatch, vocabulary: Vocabulary, weights: np.ndarray) -> pa.Table:
+    """A row for each text with the network's sum, and one for each of its tokens in the shared cell."""
+    tokens, offsets = tokens_of(block["text"])
+    cells = vocabulary.cells_of(tokens)
     # Whole millionths add up exactly, whatever else is in the block.
-    totals = np.diff(offsets_of(np.rint(scores * 1e6).astype(np.int64))[offsets]) / 1e6
-    return pa.StructArray.from_arrays([np.diff(offsets), totals], ["n_tokens", "total"])
+    sums = np.diff(offsets_of(np.rint(log_probabilities(weights, cells, offsets) * 1e6).astype(np.int64))[offsets])
+    keys, is_rare = {name: block[name] for name in ("doc_rank", "text_tag")}, cells == SHARED_CELL
+    rows = enumerate_items(np.diff(offsets))[0][is_rare]
+    rare = {name: column.take(rows) for name, column in keys.items()} | {"token": tokens[is_rare]}
+    # A text's own row needs no count. Its rank stands in for a token, which spreads these rows over the join.
+    whole = keys | {"token": block["doc_rank"], "n_tokens": np.diff(offsets), "millionths": sums}
+    return pa.concat_tables([pa.table(whole), pa.table(rare)], promote_options="default")

@@ -1,9 +1,12 @@
 """A small neural network that predicts a masked token from the tokens on both of its sides.
 
-Tokens are numbers below `N_CELLS`. The neighbours' embeddings feed one tanh layer, and a softmax of two levels
-picks first a group of cells and then the cell in it. Arrays hold one example per column.
+Tokens are given as the numbers of their cells. The neighbours' embeddings feed one tanh layer, and a softmax of two
+levels picks first a group and then one of the first `N_CELLS` cells. Any number of extra cells can follow. They
+branch off the last `N_ROOTS` of those cells in binary trees, so a token costs time logarithmic in their number.
+Arrays hold one example per column, but one extra cell or fork per row.
 """
 
+from collections.abc import Iterator
 from math import prod
 from typing import NamedTuple
 
@@ -18,8 +21,11 @@ HIDDEN_SIZE = 32
 N_GROUPS = 32
 GROUP_SIZE = 32
 N_CELLS = N_GROUPS * GROUP_SIZE
-# The token beyond either end of a text.
-EDGE = N_CELLS
+N_ROOTS = N_CELLS // 2
+# An extra cell has an embedding, and the weights of the fork at which it branches off.
+EXTRA_SIZE = EMBEDDING_SIZE + HIDDEN_SIZE
+# The token beyond either end of a text. It has the last of the `embeddings`.
+EDGE = -1
 
 BATCH_SIZE = 2048
 _SHAPES = (
@@ -32,6 +38,8 @@ _SHAPES = (
 N_WEIGHTS = sum(map(prod, _SHAPES))
 _NEIGHBOURS = np.array([[offset] for offset in range(-REACH, REACH + 1) if offset])
 _SQUARE_DECAY = 0.99
+# About the mean square of one example's gradient. An extra cell gets too few steps to estimate it from nothing.
+_FIRST_SQUARE = 0.1
 
 
 class Layers(NamedTuple):
@@ -42,29 +50,36 @@ class Layers(NamedTuple):
     hidden_bias: np.ndarray
     groups: np.ndarray
     cells: np.ndarray
+    extras: np.ndarray
 
 
 def layers_of(weights: np.ndarray) -> Layers:
     """Name the parts of a flat vector."""
-    parts = np.split(weights, np.cumsum([prod(shape) for shape in _SHAPES[:-1]]))
-    return Layers(*(part.reshape(shape) for part, shape in zip(parts, _SHAPES)))
+    parts = np.split(weights, np.cumsum([prod(shape) for shape in _SHAPES]))
+    return Layers(*(part.reshape(shape) for part, shape in zip(parts, [*_SHAPES, (-1, EXTRA_SIZE)])))
 
 
 def initial_weights(cell_counts: np.ndarray, seed: int) -> np.ndarray:
     """A network that ignores the neighbours and predicts each cell by its frequency."""
-    random, weights = np.random.default_rng(seed), np.zeros(N_WEIGHTS, np.float32)
-    layers, counts = layers_of(weights), cell_counts.reshape(N_GROUPS, GROUP_SIZE) + 1e-9
+    cells, cell_counts, n_extras = np.arange(len(cell_counts)), cell_counts + 1e-9, len(cell_counts) - N_CELLS
+    random, weights = np.random.default_rng(seed), np.zeros(N_WEIGHTS + n_extras * EXTRA_SIZE, np.float32)
+    layers, counts = layers_of(weights), np.bincount(_roots(cells), cell_counts).reshape(N_GROUPS, GROUP_SIZE)
     layers.embeddings[:] = random.normal(0, 0.5, layers.embeddings.shape)
     layers.hidden[:] = random.normal(0, layers.hidden.shape[1] ** -0.5, layers.hidden.shape)
     layers.groups[:, -1] = np.log(counts.sum(axis=1) / counts.sum())
     layers.cells[:, :, -1] = np.log(counts / counts.sum(axis=1, keepdims=True))
+    layers.extras[:, :EMBEDDING_SIZE] = random.normal(0, 0.5, (n_extras, EMBEDDING_SIZE))
+    for owners, forks, turns in _fork_levels(cells, n_extras):
+        passed = np.unique(forks)
+        turning, staying = (np.bincount(forks, cell_counts[owners] * side)[passed] for side in (turns, ~turns))
+        layers.extras[passed, -1] = np.log(turning / staying)
     return weights
 
 
 def log_probabilities(weights: np.ndarray, cells: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The log-probability of every token of the texts at `offsets`, given its neighbours."""
     layers, (padded, positions) = layers_of(weights), _with_edges(cells, offsets)
-    scores, order = np.empty(len(cells)), np.argsort(cells, kind="stable")
+    scores, order = np.empty(len(cells)), _by_root(cells)
     for start in range(0, len(cells), BATCH_SIZE):
         batch = order[start : start + BATCH_SIZE]
         scores[batch] = _Pass(layers, padded, positions[batch]).log_probabilities
@@ -74,39 +89,61 @@ def log_probabilities(weights: np.ndarray, cells: np.ndarray, offsets: np.ndarra
 def gradient(weights: np.ndarray, cells: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The gradient of the mean negative log-probability of the texts at `offsets`."""
     padded, positions = _with_edges(cells, offsets)
-    return _Pass(layers_of(weights), padded, positions[np.argsort(cells, kind="stable")]).gradient()
+    slope, extras, extra_slopes = _Pass(layers_of(weights), padded, positions[_by_root(cells)]).gradient()
+    slope = np.pad(slope, (0, len(weights) - N_WEIGHTS))
+    layers_of(slope).extras[extras] = extra_slopes / len(cells)
+    return slope
 
 
 def train(weights: np.ndarray, cells: np.ndarray, offsets: np.ndarray, rate: float, seed: int) -> np.ndarray:
-    """The weights after one pass of RMSProp over all tokens, in random order."""
-    weights, squares = weights.copy(), np.zeros_like(weights)
+    """The weights after one pass of RMSProp over all tokens, in random order. Extra cells move only when used."""
+    weights, squares = weights.copy(), np.zeros(N_WEIGHTS, weights.dtype)
     layers, (padded, positions) = layers_of(weights), _with_edges(cells, offsets)
+    extra_squares = np.full(len(layers.extras), _FIRST_SQUARE, weights.dtype)
     np.random.default_rng(seed).shuffle(positions)
     for n_steps, start in enumerate(range(0, len(cells), BATCH_SIZE), 1):
         batch = positions[start : start + BATCH_SIZE]
-        slope = _Pass(layers, padded, batch[np.argsort(padded[batch], kind="stable")]).gradient()
+        slope, extras, extra_slopes = _Pass(layers, padded, batch[_by_root(padded[batch])]).gradient()
         squares += (slope * slope + 1e-10 - squares) * max(1 - _SQUARE_DECAY, 1 / n_steps)
-        weights -= rate * slope / np.sqrt(squares)
+        weights[:N_WEIGHTS] -= rate * slope / np.sqrt(squares)
+        means = np.einsum("ij,ij->i", extra_slopes, extra_slopes) / EXTRA_SIZE
+        extra_squares[extras] += (means + 1e-10 - extra_squares[extras]) * (1 - _SQUARE_DECAY)
+        extra_slopes *= (rate / np.sqrt(extra_squares[extras]))[:, None]
+        layers.extras[extras] -= extra_slopes
     return weights
 
 
 class _Pass:
-    """The network applied to the tokens at `positions`, which must be sorted by cell."""
+    """The network applied to the tokens at `positions`, which must be sorted by root."""
 
     def __init__(self, layers: Layers, padded: np.ndarray, positions: np.ndarray) -> None:
         self.layers, self.neighbours = layers, padded[positions + _NEIGHBOURS].astype(np.intp).ravel()
-        self.inputs = layers.embeddings.take(self.neighbours, axis=1).reshape(-1, len(positions))
+        self.extra_inputs = np.flatnonzero(self.neighbours >= N_CELLS)
+        self.extra_neighbours = self.neighbours[self.extra_inputs] - N_CELLS
+        self.neighbours[self.extra_inputs] = EDGE
+        inputs = layers.embeddings.take(self.neighbours, axis=1)
+        inputs[:, self.extra_inputs] = layers.extras[self.extra_neighbours, :EMBEDDING_SIZE].T
+        self.inputs = inputs.reshape(-1, len(positions))
         self.hidden = np.tanh(layers.hidden @ self.inputs + layers.hidden_bias)
         self.hidden[-1] = 1
 
-        groups, places = np.divmod(padded[positions], GROUP_SIZE)
+        groups, places = np.divmod(_roots(padded[positions]), GROUP_SIZE)
         cuts = run_offsets(groups).tolist()
         self.runs = [(groups[start], slice(start, end)) for start, end in zip(cuts, cuts[1:])]
         self.group_errors = layers.groups @ self.hidden
         self.cell_errors = np.hstack([layers.cells[group] @ self.hidden[:, run] for group, run in self.runs])
         self.log_probabilities = _to_errors(self.group_errors, groups) + _to_errors(self.cell_errors, places)
 
-    def gradient(self) -> np.ndarray:
+        self.forks, hidden_rows = [], np.ascontiguousarray(self.hidden.T)
+        for owners, forks, turns in _fork_levels(padded[positions], len(layers.extras)):
+            fork_weights, hidden = layers.extras[forks, EMBEDDING_SIZE:], hidden_rows.take(owners, axis=0)
+            odds = np.einsum("ij,ij->i", fork_weights, hidden)
+            log_totals = np.maximum(odds, 0) + np.log1p(np.exp(-np.abs(odds)))
+            self.log_probabilities[owners] += odds * turns - log_totals
+            self.forks.append((forks, owners, fork_weights, hidden, (np.exp(odds - log_totals) - turns)[:, None]))
+
+    def gradient(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The mean gradient of the first `N_WEIGHTS`, the extra cells in use, and their summed gradients."""
         total = np.zeros(N_WEIGHTS, self.hidden.dtype)
         slopes, layers = layers_of(total), self.layers
         slopes.groups[:] = self.group_errors @ self.hidden.T
@@ -114,12 +151,55 @@ class _Pass:
         for group, run in self.runs:
             slopes.cells[group] = self.cell_errors[:, run] @ self.hidden[:, run].T
             errors[:, run] += layers.cells[group].T @ self.cell_errors[:, run]
+
+        used = [*(forks for forks, *_ in self.forks), self.extra_neighbours]
+        extras, numbers = np.unique(np.concatenate(used), return_inverse=True)
+        *fork_rows, input_rows = np.split(numbers, np.cumsum([len(part) for part in used[:-1]], dtype=np.intp))
+        extra_slopes = np.zeros((len(extras), EXTRA_SIZE), total.dtype)
+        error_rows = np.zeros(errors.T.shape, total.dtype)
+        for rows, (_, owners, fork_weights, hidden, fork_errors) in zip(fork_rows, self.forks):
+            _add_rows(extra_slopes, rows, EMBEDDING_SIZE, fork_errors * hidden)
+            error_rows[owners] += fork_errors * fork_weights
+        errors += error_rows.T
+
         errors *= 1 - self.hidden * self.hidden
         slopes.hidden[:] = errors @ self.inputs.T
         slopes.hidden_bias[:] = errors.sum(axis=1, keepdims=True)
-        for row, input_errors in zip(slopes.embeddings, (layers.hidden.T @ errors).reshape(EMBEDDING_SIZE, -1)):
-            np.add.at(row, self.neighbours, input_errors)
-        return total / self.hidden.shape[1]
+        input_errors = (layers.hidden.T @ errors).reshape(EMBEDDING_SIZE, -1)
+        _add_rows(extra_slopes, input_rows, 0, input_errors[:, self.extra_inputs].T)
+        input_errors[:, self.extra_inputs] = 0
+        for row, row_errors in zip(slopes.embeddings, input_errors):
+            np.add.at(row, self.neighbours, row_errors)
+        return total / self.hidden.shape[1], extras, extra_slopes
+
+
+def _roots(cells: np.ndarray) -> np.ndarray:
+    """The cell that the softmax must pick on the way to each of these."""
+    return np.where(cells < N_CELLS, cells, N_CELLS - N_ROOTS + cells % N_ROOTS).astype(np.int16)
+
+
+def _by_root(cells: np.ndarray) -> np.ndarray:
+    return np.argsort(_roots(cells), kind="stable")
+
+
+def _fork_levels(cells: np.ndarray, n_extras: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each level of the trees: which of `cells` pass a fork, its extra cell, and whether they turn off there.
+
+    Counted from the first root, node `n + width` branches off node `n`, and the width doubles with each level.
+    """
+    owners, width = np.flatnonzero(cells >= N_CELLS - N_ROOTS), N_ROOTS
+    nodes = cells[owners] - (N_CELLS - N_ROOTS)
+    while width < N_ROOTS + n_extras:
+        forks = nodes % width + (width - N_ROOTS)
+        exists = forks < n_extras
+        yield owners[exists], forks[exists], nodes[exists] // width % 2 == 1
+        width *= 2
+
+
+def _add_rows(totals: np.ndarray, rows: np.ndarray, first_column: int, values: np.ndarray) -> None:
+    """Add to rows that may repeat. NumPy does this far faster on flat arrays."""
+    places = rows[:, None] * totals.shape[1] + np.arange(first_column, first_column + values.shape[1])
+    np.add.at(totals.ravel(), places.ravel(), values.ravel())
 
 
 def _to_errors(scores: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -137,6 +217,6 @@ def _with_edges(cells: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     """The texts with `EDGE` tokens around each, and where their own tokens are now."""
     rows, _ = enumerate_items(np.diff(offsets))
     positions = np.arange(len(cells)) + (rows + 1) * REACH
-    padded = np.full(len(cells) + len(offsets) * REACH, EDGE, np.int16)
+    padded = np.full(len(cells) + len(offsets) * REACH, EDGE, np.int32)
     padded[positions] = cells
     return padded, positions

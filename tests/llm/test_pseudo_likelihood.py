@@ -1,14 +1,15 @@
 """The masked language model, on a made-up language in which each word fixes the next."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from panelhouse.llm import pseudo_likelihood, window_network
-from panelhouse.llm.pseudo_likelihood import score_documents, tokens_of, train_masked_model
-from panelhouse.llm.window_network import N_CELLS, N_WEIGHTS, log_probabilities
+from panelhouse.llm.pseudo_likelihood import SHARED_CELL, score_documents, tokens_of, train_masked_model
+from panelhouse.llm.window_network import EXTRA_SIZE, N_CELLS, N_WEIGHTS, log_probabilities
 from tests.llm.samples import DOCS
 
 RANDOM_WEIGHTS = np.random.default_rng(0).normal(0, 0.3, N_WEIGHTS)
@@ -34,6 +35,16 @@ def model(corpus):
     return trained(corpus)
 
 
+@pytest.fixture(scope="module")
+def varied(frame):
+    """Made-up texts with 3,000 words used 100 times, 50 used 99 times and 30,000 used once, and their model."""
+    texts = [
+        " ".join([*(f"w{n}" for n in range(3050 if doc_id else 3000)), *(f"r{doc_id}x{n}" for n in range(300))])
+        for doc_id in range(100)
+    ]
+    return texts, trained(frame(DOCS, list(enumerate(texts))))
+
+
 def test_the_gradient_equals_finite_differences():
     draw = np.random.default_rng(1)
     cells, offsets, step = draw.integers(0, N_CELLS, 50), np.array([0, 1, 1, 50]), draw.normal(0, 1e-6, N_WEIGHTS)
@@ -52,9 +63,57 @@ def test_a_masked_token_has_a_distribution_that_depends_on_both_sides():
     assert not np.allclose(distribution(5, 6), distribution(5, 7))
 
 
-def test_the_tokens_of_a_cell_share_it_completely(model):
-    shares = np.bincount(model.cells, np.exp(model.log_shares))
-    np.testing.assert_allclose(shares[shares > 0], 1, rtol=1e-4)
+@pytest.mark.parametrize("n_extras", [1, 512, 3001])
+def test_extra_cells_have_their_part_in_the_distribution_and_the_gradient(n_extras):
+    draw, n_cells = np.random.default_rng(2), N_CELLS + n_extras
+    weights = draw.normal(0, 0.3, N_WEIGHTS + n_extras * EXTRA_SIZE)
+    cells = np.array([[n_cells - 1, cell, 6] for cell in range(n_cells)]).ravel()
+    offsets, step = np.arange(n_cells + 1) * 3, draw.normal(0, 1e-6, len(weights))
+    assert np.exp(log_probabilities(weights, cells, offsets)[1::3]).sum() == pytest.approx(1)
+    lower, higher = (-log_probabilities(weights + sign * step, cells, offsets).mean() for sign in (-1, 1))
+    assert window_network.gradient(weights, cells, offsets) @ step == pytest.approx((higher - lower) / 2, rel=1e-5)
+
+
+def test_extra_cells_start_at_their_frequency_and_learn_from_their_neighbours():
+    cells = np.tile(np.arange(40_000, 42_000), 200)
+    counts, offsets = np.bincount(cells) + 0.1, np.array([0, len(cells)])
+    weights = window_network.initial_weights(counts, 0)
+    by_frequency = np.log(counts[cells] / counts.sum())
+    np.testing.assert_allclose(log_probabilities(weights, cells, offsets), by_frequency, atol=1e-4)
+    learned = window_network.train(weights, cells, offsets, 0.01, 0)
+    assert log_probabilities(learned, cells, offsets).mean() > by_frequency.mean() / 2
+
+
+def test_every_frequent_word_has_a_cell_of_its_own(varied):
+    tokens, _ = tokens_of(pa.array([f"w{n}" for n in range(3050)]))
+    cells = varied[1].vocabulary.cells_of(tokens)
+    assert len(set(cells[:3000]) - {SHARED_CELL}) == 3000 and set(cells[3000:]) == {SHARED_CELL}
+
+
+def test_every_word_has_its_exact_count(varied):
+    texts, model = varied
+    counts = Counter(" ".join(texts).split())
+    assert dict(model.counts.collect()) == dict(zip(tokens_of(pa.array(counts))[0].tolist(), counts.values()))
+    assert model.counts.count() == len(counts)
+
+
+def test_the_tokens_of_a_cell_share_it_completely_and_by_their_counts(frame, varied):
+    texts, model = varied
+    counts = Counter(" ".join(texts).split())
+    rare = [word for word, count in counts.items() if count < 100]
+    docs = frame("words string", [(" ".join(rare),)]).selectExpr("posexplode(split(words, ' ')) AS (doc_id, text)")
+    scores = [row.pseudo_log_likelihood for row in sorted(score_documents(docs, model).collect())]
+    shares = np.exp(scores - log_probabilities(model.weights, np.array([SHARED_CELL]), np.array([0, 1])))
+    mass, unseen = sum(counts[word] for word in rare), 30_000 + 1
+    np.testing.assert_allclose(shares, [counts[word] / (mass + unseen) for word in rare], rtol=1e-4)
+    assert shares.sum() + model.unseen_mass / model.shared_mass == pytest.approx(1, rel=1e-4)
+
+
+def test_equal_texts_score_alike_whatever_their_ids(frame, varied, as_if_large):
+    text = "w1 r1x1 r1x1 w3001 unknown"
+    docs = frame(DOCS, [(1, text), (2, text), (2, text), (2, "r2x2"), (None, text), (None, text)])
+    rows = [row for row in score_documents(docs, varied[1]).collect() if row.text == text]
+    assert [row[2:4] for row in rows] == [(5, pytest.approx(rows[0].pseudo_log_likelihood, abs=1e-4))] * 5
 
 
 def test_held_out_text_beats_the_same_words_shuffled_and_unknown_words(frame, model):
@@ -64,7 +123,7 @@ def test_held_out_text_beats_the_same_words_shuffled_and_unknown_words(frame, mo
     assert rows[0].pseudo_perplexity < 3 < 40 < rows[1].pseudo_perplexity < rows[2].pseudo_perplexity
     assert rows[3][2:] == (0, 0.0, None)
     tokens, offsets = tokens_of(pa.array(texts[:1]))
-    by_token = log_probabilities(model.weights, model.cells[tokens], offsets) + model.log_shares[tokens]
+    by_token = log_probabilities(model.weights, model.vocabulary.cells_of(tokens), offsets)
     assert (rows[0].n_tokens, rows[0].pseudo_log_likelihood) == (120, pytest.approx(by_token.sum(), abs=1e-3))
 
 
