@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelhouse.llm.anchors import Stretches, repeated_stretches, stretches_of
-from panelhouse.llm.arrays import enumerate_items, group_minima, range_hashes
+from panelhouse.llm.arrays import enumerate_items, group_minima, mix, range_hashes
 from panelhouse.llm.documents import annotate, corpus_bytes, ranked_texts, whole_text
 from panelhouse.llm.shards import PARCELS, Shards, buffered, columns_of, number_distinct, per_shard, shards_for
 from panelhouse.llm.spans import span_parcels, with_removed_spans, without_spans
@@ -26,8 +26,8 @@ def remove_repeated_units(docs: DataFrame, unit: str = "line", passage_words: in
 
     Units are compared by a 64-bit digest that ignores case and the kind and amount of white space. Occurrences
     rank by `doc_id`, then by offset. Every unit with a word in it counts, however short; blank lines stay.
-    Text that was pasted into the middle of a line makes no equal lines, so
-    every run of `passage_words` words is a unit too; it goes if an earlier document has it. None turns that off.
+    Text that was pasted into the middle of a line makes no equal lines, so every run of `passage_words` words is a
+    unit too. None turns that off. A run that overlaps its earliest occurrence loses only the part beyond it.
 
     Adds `removed_spans`, as character offsets in the original text, and `kept_text`. A line takes its line feed
     with it. Null and empty texts stay as they are. Rows that share an id rank by offset alone, so repeated rows
@@ -68,16 +68,26 @@ def _lines(block: pa.RecordBatch, characters: Characters, words: Words, line_fee
     edges = np.union1d(np.flatnonzero(np.diff(word_lines) >= line_feeds) + 1, words.offsets)
     firsts, ends = edges[:-1], edges[1:]
     extent = line_starts[word_lines[firsts]], line_starts[word_lines[ends - 1] + 1]
-    return _units(block, characters, *extent, ~range_hashes(words.hashes, firsts, ends), ranks_by_offset=True)
+    return _units(block, characters, *extent, ~range_hashes(words.hashes, firsts, ends))
 
 
 def _passages(block: pa.RecordBatch, characters: Characters, words: Words, n_words: int) -> pa.Table:
-    found = _word_stretches(n_words, words).only(block["repeated"])
-    owners, places = enumerate_items(found.n_windows)
-    firsts = found.starts[owners] + places
-    extent = words.starts[firsts], words.ends[firsts + n_words - 1]
+    found = _word_stretches(n_words, words)
+    firsts, rows = _window_starts(found), np.repeat(found.rows, found.n_windows)
+    starts, ends = words.starts[firsts], words.ends[firsts + n_words - 1]
     digests = range_hashes(words.hashes, firsts, firsts + n_words)
-    return _units(block, characters, *extent, digests, ranks_by_offset=False)
+    # All windows of a text are compared here: a short phrase over and over is one stretch, whose anchor looks unique.
+    groups, _ = number_distinct(pa.chunked_array([digests ^ mix(rows)]))
+    earliest_ends = group_minima(groups, ends)[groups]
+    is_later = ends > earliest_ends
+    starts[is_later], digests[is_later] = np.maximum(starts, earliest_ends)[is_later], _KNOWN_LATER
+    wanted = is_later | np.isin(firsts, _window_starts(found.only(block["repeated"])))
+    return _units(block, characters, starts[wanted], ends[wanted], digests[wanted])
+
+
+def _window_starts(found: Stretches) -> np.ndarray:
+    owners, places = enumerate_items(found.n_windows)
+    return found.starts[owners] + places
 
 
 def _text_stretches(n_words: int, texts: pa.Array) -> Stretches:
@@ -91,12 +101,7 @@ def _word_stretches(n_words: int, words: Words) -> Stretches:
 
 
 def _units(
-    block: pa.RecordBatch,
-    characters: Characters,
-    starts: np.ndarray,
-    ends: np.ndarray,
-    digests: np.ndarray,
-    ranks_by_offset: bool,
+    block: pa.RecordBatch, characters: Characters, starts: np.ndarray, ends: np.ndarray, digests: np.ndarray
 ) -> pa.Table:
     rows = np.searchsorted(characters.offsets, starts, "right") - 1
     return pa.table(
@@ -105,7 +110,6 @@ def _units(
             "text_tag": block["text_tag"].take(rows),
             "start": (starts - characters.offsets[rows]).astype(np.int32),
             "length": (np.minimum(ends, characters.offsets[rows + 1] - 1) - starts).astype(np.int32),
-            "ranks_by_offset": np.full(len(rows), ranks_by_offset),
             "digest": digests.view(np.int64),
         }
     )
@@ -120,8 +124,8 @@ def _unit_parcels(units: pa.Table, shards: Shards) -> pa.Table:
 
 
 def _is_later(units: pa.Table) -> np.ndarray:
-    doc_ranks, starts, ranks_by_offset, digests = columns_of(units, "doc_rank", "start", "ranks_by_offset", "digest")
+    doc_ranks, starts, digests = columns_of(units, "doc_rank", "start", "digest")
     groups, _ = number_distinct(units["digest"])
     in_later_document = doc_ranks > group_minima(groups, doc_ranks)[groups]
-    places = np.where(in_later_document, np.iinfo(starts.dtype).max, starts * ranks_by_offset)
+    places = np.where(in_later_document, np.iinfo(starts.dtype).max, starts)
     return (places > group_minima(groups, places)[groups]) | (digests == _KNOWN_LATER)

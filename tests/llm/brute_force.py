@@ -37,6 +37,10 @@ def repeated_units(docs: Docs, n_words: int = 50) -> dict[int, tuple[list, str |
         own = [" ".join(lowered[start : start + n_words]) for start in range(len(words) - n_words + 1)]
         for first, end in as_spans(start for start, passage in enumerate(own) if passage in passages):
             removed.update(range(words[first].start(), words[end + n_words - 2].end()))
+        earliest_ends = {}
+        for start, passage in enumerate(own):
+            end = words[start + n_words - 1].end()
+            removed.update(range(max(words[start].start(), earliest_ends.setdefault(passage, end)), end))
         passages.update(own)
         results[doc_id] = as_spans(removed), text and "".join(char for at, char in enumerate(text) if at not in removed)
     return results

@@ -42,6 +42,16 @@ def test_a_passage_inside_a_line_goes_from_fifty_words_on(frame):
     assert kept_texts(frame, texts) == [texts[0], "c  d", texts[2]]
 
 
+def test_a_passage_goes_where_its_own_text_had_it_before(frame):
+    passage = prose(3, 50)
+    assert kept_texts(frame, [f"a {passage} b {passage} c"]) == [f"a {passage} b  c"]
+
+
+def test_a_phrase_over_and_over_keeps_only_its_first_passage(frame):
+    texts = [" ".join(["a"] * 51), " ".join(["b", "c"] * 90), " ".join(["d"] * 70), " ".join(["e", *["d"] * 60, "f"])]
+    assert kept_texts(frame, texts) == [*(text[:99] for text in texts[:3]), "e  f"]
+
+
 def test_paragraphs_must_repeat_as_a_whole(frame):
     first, second, third = (prose(seed, 12) for seed in range(3))
     texts = [f"{first}\n{second}", f"{first}\n{third}\n \n{first} {second}\n"]
