@@ -36,6 +36,18 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
             return links
 
 
+def merge_trees(roots: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """Each node's least connected node, given that before these links (two rows). The old array is used up."""
+    ends = roots[links]
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        hooks = group_minima(ends.max(axis=0), ends.min(axis=0))
+        roots[: len(hooks)] = np.minimum(roots[: len(hooks)], hooks)
+        while not np.array_equal(jumped := roots[roots], roots):
+            roots = jumped
+        ends = roots[ends]
+    return roots
+
+
 def _hook_and_jump(stars: DataFrame) -> DataFrame:
     """Point each node at its least root's own root, and link its other roots to that least one instead."""
     parents = checkpoint(stars.groupBy("node").agg(F.min("root").alias("parent")))
@@ -54,12 +66,6 @@ def _hook_and_jump(stars: DataFrame) -> DataFrame:
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for links in buffered(pa.table(batch) for batch in batches):
         nodes, ends = np.unique(np.concatenate(columns_of(links, "node", "root")), return_inverse=True)
-        ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
-        while (ends := ends[:, ends[0] != ends[1]]).size:
-            hooks = group_minima(ends.max(axis=0), ends.min(axis=0))
-            roots[: len(hooks)] = np.minimum(roots[: len(hooks)], hooks)
-            while not np.array_equal(jumped := roots[roots], roots):
-                roots = jumped
-            ends = roots[ends]
+        roots = merge_trees(np.arange(len(nodes)), ends.reshape(2, -1))
         is_member = nodes != nodes[roots]
         yield pa.record_batch({"node": nodes[is_member], "root": nodes[roots][is_member]})

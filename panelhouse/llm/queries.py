@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from panelhouse.llm.capture_index import index_captures
 from panelhouse.llm.decontamination import flag_contaminated
 from panelhouse.llm.documents import whole_text
+from panelhouse.llm.infilling import fill_in_middle, restored_text
 from panelhouse.llm.language import identify_languages, train_language_classifier
 from panelhouse.llm.mixing import mix_sources
 from panelhouse.llm.near_duplicates import near_duplicate_classes
 from panelhouse.llm.pseudo_likelihood import score_documents, train_masked_model
+from panelhouse.llm.simhash import add_simhash, as_hex, link_fingerprints
 from panelhouse.llm.spans import total_length
+from panelhouse.llm.spelling import group_variants, word_occurrences
 from panelhouse.llm.suffix_dedup import remove_repeated_bytes
 from panelhouse.llm.unit_dedup import remove_repeated_units
 from panelhouse.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
@@ -103,6 +106,31 @@ def archived_captures(spark: SparkSession, source_dir: str, archive_dir: str | N
     )
 
 
+def simhash_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give every document its SimHash, and the smallest id that it reaches by steps of at most three bits."""
+    hashed = add_simhash(read_table(spark, source_dir, "documents")).select("doc_id", "fingerprint")
+    return link_fingerprints(hashed).withColumn("fingerprint", as_hex("fingerprint"))
+
+
+def infilling_examples(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Describe every document's fill-in-the-middle example, with digests of it and of the text that it restores to."""
+    examples = fill_in_middle(read_table(spark, source_dir, "documents").select("doc_id", "text"))
+    return examples.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the words of all documents, each with the usual form of which it is a rare variant."""
+    return group_variants(word_occurrences(read_table(spark, source_dir, "documents")))
+
+
 def lacks_prose(html: Column) -> Column:
     """Whether a page was not worth fetching: no paragraph of it starts with eight plain words. Null if unknown."""
     return ~html.cast("string").rlike(r"(?i)<p(\s[^<>]*)?>\s*(<\w+>)?(\p{L}+[.,;:]?\s+){8}")

@@ -1,8 +1,12 @@
 """Slow and obvious versions of the operators. Documents are pairs of id and text."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from hashlib import sha256
 from itertools import combinations, groupby
-from re import finditer
+from os.path import commonprefix
+from re import findall, finditer
+
+from xxhash import xxh64_intdigest
 
 Docs = Sequence[tuple[int, str | None]]
 
@@ -86,3 +90,51 @@ def near_duplicate_classes(docs: Docs, similarity: float = 0.8) -> dict[int, int
         return matches / (len(first) + len(second) - matches) >= similarity
 
     return components(sequences, (pair for pair in combinations(sequences, 2) if is_linked(*pair)))
+
+
+def simhash(text: str | None) -> int:
+    words = findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if c.isascii() else c for c in text or ""))
+    shingles = [words[start : start + 3] for start in range(max(len(words) - 2, 1)) if words]
+    hashes = [xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
+    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
+
+
+def hamming_components(fingerprints: Sequence[tuple[int, int]], max_distance: int = 3) -> dict[int, int]:
+    roots = {doc_id: doc_id for doc_id, _ in fingerprints}
+    for (one, ones), (other, others) in combinations(fingerprints, 2):
+        if (ones ^ others).bit_count() <= max_distance and roots[one] != roots[other]:
+            low, high = sorted((roots[one], roots[other]))
+            roots = {doc_id: low if root == high else root for doc_id, root in roots.items()}
+    return roots
+
+
+def infilling_example(doc_id: int, text: str | None) -> tuple[int, str, int | None, int | None, str]:
+    text, digest = text or "", sha256(f"1:{doc_id}".encode()).digest()
+    *cuts, form_draw, order_draw = (int.from_bytes(digest[start : start + 4]) for start in range(0, 16, 4))
+    units = findall("[A-Za-z]+|[^A-Za-z]", text)
+    if not text or findall("<[PSM]>", text) or form_draw % 100 >= 90:
+        return len(units), "plain", None, None, text
+    start, end = sorted(cut % (len(units) + 1) for cut in cuts)
+    prefix, middle, suffix = map("".join, (units[:start], units[start:end], units[end:]))
+    if order_draw % 100 < 20:
+        return len(units), "spm", len(prefix), len(middle), f"<S>{suffix}<P>{prefix}<M>{middle}"
+    return len(units), "psm", len(prefix), len(middle), f"<P>{prefix}<S>{suffix}<M>{middle}"
+
+
+def is_near(one: str, other: str) -> bool:
+    if one == other or abs(len(one) - len(other)) > 1:
+        return False
+    at = len(commonprefix([one, other]))
+    return one[at + 1 :] in (other[at + 1 :], other[at:]) or one[at:] == other[at + 1 :]
+
+
+def spelling_variants(counts: Mapping[str, int], min_length: int = 6, min_count: int = 5, ratio: int = 5) -> list:
+    counts = {word: n for word, n in sorted(counts.items()) if len(word) >= min_length and n >= min_count}
+    near = {word: [other for other in counts if is_near(word, other)] for word in counts}
+    best = {word: max(others, key=counts.get) for word, others in near.items() if others}
+    forms = {word: form for word, form in best.items() if counts[form] >= ratio * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items()]

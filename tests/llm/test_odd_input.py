@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from panelhouse.llm.capture_index import index_captures
 from panelhouse.llm.decontamination import flag_contaminated
 from panelhouse.llm.fingerprints import add_fingerprints
+from panelhouse.llm.infilling import fill_in_middle
 from panelhouse.llm.language import identify_languages, train_language_classifier
 from panelhouse.llm.mixing import mix_sources
 from panelhouse.llm.near_duplicates import near_duplicate_classes
 from panelhouse.llm.pseudo_likelihood import score_documents, train_masked_model
+from panelhouse.llm.simhash import add_simhash, link_fingerprints
 from panelhouse.llm.suffix_dedup import remove_repeated_bytes
 from panelhouse.llm.unit_dedup import remove_repeated_units
 from panelhouse.llm.url_filter import filter_urls
@@ -50,6 +52,8 @@ OPERATORS = {
     ),
     "fingerprints": (add_fingerprints, "length(fingerprint) <> 128", set()),
     "url_filter": (filter_urls, "host = 'a.org' AND verdict = 'allow'", {"long", "repeated"}),
+    "simhash": (lambda docs: link_fingerprints(add_simhash(docs)), "component_size = 1", {"long"}),
+    "infilling": (fill_in_middle, "n_units = 0 AND form = 'plain' AND output = ''", {"empty", "nothing"}),
 }
 
 

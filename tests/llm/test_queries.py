@@ -27,8 +27,10 @@ def docs(tables):
         (queries.url_verdicts, sql.RULE_VERDICTS),
         (queries.archived_captures, sql.RECORD_TYPES),
         (queries.source_mixture, sql.REPETITION_RATES),
+        (queries.infilling_examples, sql.INFILLING_EXAMPLES),
+        (queries.spelling_variants, sql.SPELLING_VARIANTS),
     ],
-    ids=["rules", "records", "rates"],
+    ids=["rules", "records", "rates", "infilling", "spelling"],
 )
 def test_a_job_agrees_with_its_sql(spark, tables, job, statement):
     with duckdb.connect() as connection:
@@ -53,3 +55,10 @@ def test_held_out_documents_get_their_language(spark, tables):
     labelled = queries.document_languages(spark, tables).join(queries.read_table(spark, tables, "documents"), "doc_id")
     n_held_out, accuracy = labelled.where("held_out").selectExpr("count(*)", "avg(int(lang = lang_pred))").first()
     assert n_held_out > 30 and accuracy > 0.95
+
+
+def test_simhash_components(spark, tables, docs):
+    fingerprints = [(doc_id, brute_force.simhash(text)) for doc_id, text in docs]
+    roots = brute_force.hamming_components(fingerprints)
+    expected = [(doc_id, f"{fingerprint:016x}", roots[doc_id]) for doc_id, fingerprint in fingerprints]
+    assert_rows(queries.simhash_components(spark, tables).drop("component_size"), expected)
