@@ -11,24 +11,24 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelhouse.llm.arrays import enumerate_items, offsets_of
+from panelhouse.llm.arrays import offsets_of, run_offsets
 from panelhouse.llm.documents import doc_rank, ranked_texts, spare_name, text_tag, whole_text
 from panelhouse.llm.shards import buffered, number_distinct
 from panelhouse.llm.texts import blocks, bytes_of, characters_of, per_text, words_of
 from panelhouse.llm.window_network import N_CELLS, initial_weights, log_probabilities, train
-from panelhouse.operators.joins import task_count
-from panelhouse.scratch import checkpoint, measured
+from panelhouse.scratch import checkpoint, measured, new_folder
 
 SHARED_CELL = 0
-TOKENS_PER_SHARD = 500_000
+# Each core trains a copy of the network in every round, on as many tokens as these limits allow. The lower one makes a
+# copy worth its shuffle, and the upper one bounds a task's memory.
+MIN_TOKENS_PER_COPY, MAX_TOKENS_PER_COPY = 500_000, 4_000_000
 # Weights are averaged as integers of this precision, so that the order of the sum doesn't matter.
 _FIXED_POINT = 2**40
 _WEIGHTS_PER_ROW = 2**14
-_TERMS = "doc_rank bigint, text_tag int, token bigint, n_tokens bigint, millionths bigint"
+_TERMS = "doc_rank bigint, text_tag int, token bigint, n_tokens bigint, millionths bigint, n_uses bigint"
 
 
 class Vocabulary(NamedTuple):
@@ -67,31 +67,29 @@ def train_masked_model(
     learning_rate: float = 0.01,
     seed: int = 0,
     min_count: int = 100,
+    min_share: float = 5e-7,
 ) -> MaskedModel:
     """Count and learn from every token of every document.
 
-    Every token that occurs `min_count` times gets a cell, however many there are. If they don't fill the smallest
-    network, the next most frequent ones do.
+    A token gets a cell if it occurs `min_count` times and makes up `min_share` of all tokens. So there are never more
+    than 1 / `min_share` cells, of 176 bytes each, and this bounds all that is collected or broadcast.
 
     Each round takes its share of the documents, trains a copy of the network on every shard of them, and averages
-    the copies. Shards are drawn by id, so the model depends neither on partitions nor on retried tasks. Without
-    any word to learn from, all tokens are equally likely.
+    the copies. Shards are drawn by id, so the model depends on the number of cores, but neither on partitions nor on
+    retried tasks. Without any word to learn from, all tokens are equally likely.
     """
     n = F.col("n")
-    metrics = {"n_tokens": F.sum(n), "n_single": F.count_if(n == 1), "n_frequent": F.count_if(n >= min_count)}
-    counts, totals = measured(checkpoint, _token_counts(docs), **metrics)
+    counts, totals = measured(checkpoint, _token_counts(docs), n_tokens=F.sum(n), n_single=F.count_if(n == 1))
     n_tokens, unseen_mass = totals["n_tokens"] or 0, totals["n_single"] + 1
-    is_filled = totals["n_frequent"] >= N_CELLS - 1
-    frequent = counts.where(n >= min_count) if is_filled else counts.orderBy(n.desc(), "token").limit(N_CELLS - 1)
+    frequent = counts.where(n >= max(min_count, min_share * n_tokens))
     vocabulary, cell_counts = _assign_cells(frequent.toArrow(), n_tokens + unseen_mass)
-    shared_vocabulary = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    encoded = _store_cells(docs, vocabulary, rounds_per_epoch, seed)
     weights, n_rounds = initial_weights(cell_counts, seed), epochs * rounds_per_epoch
     for round_no in range(n_rounds):
         epoch, share = divmod(round_no, rounds_per_epoch)
-        drawn = docs.select(F.xxhash64(doc_rank(), F.lit(seed), F.lit(epoch)).alias("draw"), whole_text().alias("text"))
-        texts = drawn.where(F.pmod("draw", F.lit(rounds_per_epoch)) == share)
+        texts = encoded.where(F.col("share") == share).select(F.xxhash64("draw", F.lit(epoch)).alias("draw"), "cells")
         rate = learning_rate * (1 - round_no / n_rounds) ** 2
-        weights = _train_round(texts, shared_vocabulary, weights, n_tokens / rounds_per_epoch, rate)
+        weights = _train_round(texts, weights, n_tokens / rounds_per_epoch, rate)
     return MaskedModel(vocabulary, weights, counts, unseen_mass, int(cell_counts[SHARED_CELL]))
 
 
@@ -99,7 +97,8 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add `n_tokens`, their summed `pseudo_log_likelihood` and the `pseudo_perplexity`, which is high for junk.
 
     Only the text counts, so equal texts score alike. One without words, or null, has sum 0 and no perplexity.
-    Other columns are passed on, unless named like a result column.
+    A very long text takes about 60 times its size in a task's memory, and an empty table stays empty. Other columns
+    are passed on, unless named like a result column.
     """
     rank, tag, name = spare_name(), spare_name(), spare_name()
     sums = _document_sums(docs, model).select(F.struct("*").alias(name))
@@ -136,14 +135,23 @@ def _assign_cells(frequent: pa.Table, total_mass: int) -> tuple[Vocabulary, np.n
     return Vocabulary(tokens[order], (order + 1).astype(np.int32)), cell_counts
 
 
-def _train_round(
-    texts: DataFrame, vocabulary: Broadcast, weights: np.ndarray, n_tokens: float, rate: float
-) -> np.ndarray:
+def _store_cells(docs: DataFrame, vocabulary: Vocabulary, n_shares: int, seed: int) -> DataFrame:
+    """Every text as the `cells` of its tokens, with a random `draw`, stored so that each `share` can be read alone."""
+    shared_vocabulary = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
     def encode(block: pa.Array) -> pa.Array:
         tokens, offsets = tokens_of(block)
-        cells = vocabulary.value.cells_of(tokens)
+        cells = shared_vocabulary.value.cells_of(tokens)
         return pa.array([part.tobytes() for part in np.split(cells, offsets[1:-1])], pa.binary())
 
+    draw, cells = F.xxhash64(doc_rank(), F.lit(seed)), per_text(encode, "binary", whole_text())
+    encoded = docs.select(draw.alias("draw"), cells.alias("cells"), F.pmod(draw, F.lit(n_shares)).alias("share"))
+    folder = new_folder(docs.sparkSession, "cells")
+    encoded.write.parquet(folder, partitionBy="share")
+    return docs.sparkSession.read.schema(encoded.schema).parquet(folder)
+
+
+def _train_round(texts: DataFrame, weights: np.ndarray, n_tokens: float, rate: float) -> np.ndarray:
     def fit(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("draw", "ascending"), ("cells", "ascending")])
         data, offsets = bytes_of(shard["cells"].combine_chunks())
@@ -163,10 +171,11 @@ def _train_round(
         means = (sums[:-1] / max(sums[-1], 1)).astype(np.float32)
         yield pa.record_batch({"start": [copy["start"]], "changes": [means.tobytes()]})
 
-    n_shards = max(ceil(n_tokens / TOKENS_PER_SHARD), 1)
-    shard = F.pmod(F.hash("draw"), F.lit(n_shards)).alias("shard")
-    encoded = texts.select(shard, "draw", per_text(encode, "binary", F.col("text")).alias("cells"))
-    shards = encoded.repartitionById(min(task_count(texts.sparkSession), n_shards), "shard").groupBy("shard")
+    n_cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_waves = ceil(n_tokens / MAX_TOKENS_PER_COPY / n_cores)
+    n_shards = max(min(n_waves * n_cores, ceil(n_tokens / MIN_TOKENS_PER_COPY)), 1)
+    dealt = texts.withColumn("shard", F.pmod(F.hash("draw"), F.lit(n_shards)))
+    shards = dealt.repartitionById(n_shards, "shard").groupBy("shard")
     copies = shards.applyInArrow(fit, "start bigint, share double, changes binary")
     means = copies.groupBy("start").applyInArrow(average, "start bigint, changes binary").toArrow().sort_by("start")
     return weights + np.frombuffer(b"".join(means["changes"].to_pylist()), np.float32) if len(means) else weights
@@ -181,21 +190,25 @@ def _document_sums(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
     terms = ranked_texts(docs).mapInArrow(score, _TERMS).join(model.counts.hint("merge"), "token", "left")
     log_share = F.log((F.zeroifnull("n") + model.unseen_mass / 2**64) / model.shared_mass)
-    millionths = F.sum(F.coalesce("millionths", F.rint(log_share * 1e6).cast("bigint")))
+    millionths = F.sum(F.coalesce("millionths", F.col("n_uses") * F.rint(log_share * 1e6).cast("bigint")))
     # Repeated rows bring the same terms once each.
     total = millionths / F.count("n_tokens") / 1e6
     return terms.groupBy("doc_rank", "text_tag").agg(F.max("n_tokens").alias("n_tokens"), total.alias("total"))
 
 
 def _terms(block: pa.RecordBatch, vocabulary: Vocabulary, weights: np.ndarray) -> pa.Table:
-    """A row for each text with the network's sum, and one for each of its tokens in the shared cell."""
+    """A row for each text with the network's sum, and one for each of its distinct tokens in the shared cell."""
     tokens, offsets = tokens_of(block["text"])
     cells = vocabulary.cells_of(tokens)
     # Whole millionths add up exactly, whatever else is in the block.
     sums = np.diff(offsets_of(np.rint(log_probabilities(weights, cells, offsets) * 1e6).astype(np.int64))[offsets])
     keys, is_rare = {name: block[name] for name in ("doc_rank", "text_tag")}, cells == SHARED_CELL
-    rows = enumerate_items(np.diff(offsets))[0][is_rare]
-    rare = {name: column.take(rows) for name, column in keys.items()} | {"token": tokens[is_rare]}
+    rows = np.searchsorted(offsets, np.flatnonzero(is_rare), "right") - 1
+    order = np.lexsort((tokens[is_rare], rows))
+    rows, rare_tokens = rows[order], tokens[is_rare][order]
+    cuts = run_offsets(rows, rare_tokens)
+    rare = {name: column.take(rows[cuts[:-1]]) for name, column in keys.items()}
+    rare |= {"token": rare_tokens[cuts[:-1]], "n_uses": np.diff(cuts)}
     # A text's own row needs no count. Its rank stands in for a token, which spreads these rows over the join.
     whole = keys | {"token": block["doc_rank"], "n_tokens": np.diff(offsets), "millionths": sums}
     return pa.concat_tables([pa.table(whole), pa.table(rare)], promote_options="default")

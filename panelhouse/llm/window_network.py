@@ -3,16 +3,14 @@
 Tokens are given as the numbers of their cells. The neighbours' embeddings feed one tanh layer, and a softmax of two
 levels picks first a group and then one of the first `N_CELLS` cells. Any number of extra cells can follow. They
 branch off the last `N_ROOTS` of those cells in binary trees, so a token costs time logarithmic in their number.
-Arrays hold one example per column, but one extra cell or fork per row.
 """
 
-from collections.abc import Iterator
 from math import prod
 from typing import NamedTuple
 
 import numpy as np
 
-from panelhouse.llm.arrays import enumerate_items, run_offsets
+from panelhouse.llm.arrays import run_offsets
 
 REACH = 2
 EMBEDDING_SIZE = 12
@@ -22,41 +20,45 @@ N_GROUPS = 32
 GROUP_SIZE = 32
 N_CELLS = N_GROUPS * GROUP_SIZE
 N_ROOTS = N_CELLS // 2
+FIRST_ROOT = N_CELLS - N_ROOTS
 # An extra cell has an embedding, and the weights of the fork at which it branches off.
 EXTRA_SIZE = EMBEDDING_SIZE + HIDDEN_SIZE
-# The token beyond either end of a text. It has the last of the `embeddings`.
+# The token beyond either end of a text. It has the first of the `embeddings`, so a cell's is one further on.
 EDGE = -1
 
 BATCH_SIZE = 2048
-_SHAPES = (
-    (EMBEDDING_SIZE, N_CELLS + 1),
+_DENSE_SHAPES = (
     (HIDDEN_SIZE, EMBEDDING_SIZE * 2 * REACH),
     (HIDDEN_SIZE, 1),
     (N_GROUPS, HIDDEN_SIZE),
     (N_GROUPS, GROUP_SIZE, HIDDEN_SIZE),
 )
-N_WEIGHTS = sum(map(prod, _SHAPES))
-_NEIGHBOURS = np.array([[offset] for offset in range(-REACH, REACH + 1) if offset])
+_N_DENSE = sum(map(prod, _DENSE_SHAPES))
+# The size of a network without extra cells.
+N_WEIGHTS = _N_DENSE + (N_CELLS + 1) * EMBEDDING_SIZE
+_NEIGHBOURS = np.array([offset for offset in range(-REACH, REACH + 1) if offset])
 _SQUARE_DECAY = 0.99
-# About the mean square of one example's gradient. An extra cell gets too few steps to estimate it from nothing.
-_FIRST_SQUARE = 0.1
+# About the root mean square of one example's gradient, for an embedding and for a fork.
+_EMBEDDING_SLOPE, _FORK_SLOPE = 0.05, 0.3
 
 
 class Layers(NamedTuple):
     """Views into a flat vector of weights, or of their gradients."""
 
-    embeddings: np.ndarray
     hidden: np.ndarray
     hidden_bias: np.ndarray
     groups: np.ndarray
     cells: np.ndarray
-    extras: np.ndarray
+    embeddings: np.ndarray
+    forks: np.ndarray
 
 
 def layers_of(weights: np.ndarray) -> Layers:
     """Name the parts of a flat vector."""
-    parts = np.split(weights, np.cumsum([prod(shape) for shape in _SHAPES]))
-    return Layers(*(part.reshape(shape) for part, shape in zip(parts, [*_SHAPES, (-1, EXTRA_SIZE)])))
+    n_extras = (len(weights) - N_WEIGHTS) // EXTRA_SIZE
+    shapes = [*_DENSE_SHAPES, (N_CELLS + 1 + n_extras, EMBEDDING_SIZE), (n_extras, HIDDEN_SIZE)]
+    parts = np.split(weights, np.cumsum([prod(shape) for shape in shapes]))
+    return Layers(*(part.reshape(shape) for part, shape in zip(parts, shapes)))
 
 
 def initial_weights(cell_counts: np.ndarray, seed: int) -> np.ndarray:
@@ -68,11 +70,10 @@ def initial_weights(cell_counts: np.ndarray, seed: int) -> np.ndarray:
     layers.hidden[:] = random.normal(0, layers.hidden.shape[1] ** -0.5, layers.hidden.shape)
     layers.groups[:, -1] = np.log(counts.sum(axis=1) / counts.sum())
     layers.cells[:, :, -1] = np.log(counts / counts.sum(axis=1, keepdims=True))
-    layers.extras[:, :EMBEDDING_SIZE] = random.normal(0, 0.5, (n_extras, EMBEDDING_SIZE))
-    for owners, forks, turns in _fork_levels(cells, n_extras):
-        passed = np.unique(forks)
-        turning, staying = (np.bincount(forks, cell_counts[owners] * side)[passed] for side in (turns, ~turns))
-        layers.extras[passed, -1] = np.log(turning / staying)
+    forks, turns = _ways(cells[FIRST_ROOT:], n_extras)
+    traffic = (cell_counts[FIRST_ROOT:, None] * (turns == turn) for turn in (1, -1))
+    turning, staying = (np.bincount(forks.ravel(), passing.ravel()) for passing in traffic)
+    layers.forks[:, -1] = np.log(turning / staying)
     return weights
 
 
@@ -88,135 +89,129 @@ def log_probabilities(weights: np.ndarray, cells: np.ndarray, offsets: np.ndarra
 
 def gradient(weights: np.ndarray, cells: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The gradient of the mean negative log-probability of the texts at `offsets`."""
-    padded, positions = _with_edges(cells, offsets)
-    slope, extras, extra_slopes = _Pass(layers_of(weights), padded, positions[_by_root(cells)]).gradient()
-    slope = np.pad(slope, (0, len(weights) - N_WEIGHTS))
-    layers_of(slope).extras[extras] = extra_slopes / len(cells)
-    return slope
+    total, (padded, positions) = np.zeros_like(weights), _with_edges(cells, offsets)
+    slopes, applied = layers_of(total), _Pass(layers_of(weights), padded, positions[_by_root(cells)])
+    total[:_N_DENSE] = applied.backpropagate(slopes, np.ones(len(slopes.embeddings)), np.ones(len(slopes.forks)))
+    return total / len(cells)
 
 
 def train(weights: np.ndarray, cells: np.ndarray, offsets: np.ndarray, rate: float, seed: int) -> np.ndarray:
-    """The weights after one pass of RMSProp over all tokens, in random order. Extra cells move only when used."""
-    weights, squares = weights.copy(), np.zeros(N_WEIGHTS, weights.dtype)
+    """The weights after one pass over all tokens, in random order.
+
+    The dense layers follow RMSProp. An embedding or fork moves only when it is used, and too seldom to estimate its
+    own mean square, so its step is set beforehand from the number of times that a batch will use it.
+    """
+    weights, squares = weights.copy(), np.zeros(_N_DENSE, weights.dtype)
     layers, (padded, positions) = layers_of(weights), _with_edges(cells, offsets)
-    extra_squares = np.full(len(layers.extras), _FIRST_SQUARE, weights.dtype)
+    uses = np.bincount(padded - EDGE, minlength=len(layers.embeddings)) * min(BATCH_SIZE / len(padded), 1)
+    forks, turns = _ways(np.arange(FIRST_ROOT, len(uses) + EDGE), len(layers.forks))
+    fork_uses = np.bincount(forks.ravel(), (uses[FIRST_ROOT - EDGE :, None] * (turns != 0)).ravel())
+    steps = [
+        (-rate / slope / np.sqrt(np.maximum(n_uses, 1))).astype(weights.dtype)
+        for slope, n_uses in [(_EMBEDDING_SLOPE, uses * len(_NEIGHBOURS)), (_FORK_SLOPE, fork_uses)]
+    ]
     np.random.default_rng(seed).shuffle(positions)
     for n_steps, start in enumerate(range(0, len(cells), BATCH_SIZE), 1):
         batch = positions[start : start + BATCH_SIZE]
-        slope, extras, extra_slopes = _Pass(layers, padded, batch[_by_root(padded[batch])]).gradient()
+        slope = _Pass(layers, padded, batch[_by_root(padded[batch])]).backpropagate(layers, *steps) / len(batch)
         squares += (slope * slope + 1e-10 - squares) * max(1 - _SQUARE_DECAY, 1 / n_steps)
-        weights[:N_WEIGHTS] -= rate * slope / np.sqrt(squares)
-        means = np.einsum("ij,ij->i", extra_slopes, extra_slopes) / EXTRA_SIZE
-        extra_squares[extras] += (means + 1e-10 - extra_squares[extras]) * (1 - _SQUARE_DECAY)
-        extra_slopes *= (rate / np.sqrt(extra_squares[extras]))[:, None]
-        layers.extras[extras] -= extra_slopes
+        weights[:_N_DENSE] -= rate * slope / np.sqrt(squares)
     return weights
 
 
 class _Pass:
-    """The network applied to the tokens at `positions`, which must be sorted by root."""
+    """The network applied to the tokens at `positions`, which must be sorted by root.
+
+    Activations have a column per token. Embeddings and forks are looked up as rows, for all levels at once.
+    """
 
     def __init__(self, layers: Layers, padded: np.ndarray, positions: np.ndarray) -> None:
-        self.layers, self.neighbours = layers, padded[positions + _NEIGHBOURS].astype(np.intp).ravel()
-        self.extra_inputs = np.flatnonzero(self.neighbours >= N_CELLS)
-        self.extra_neighbours = self.neighbours[self.extra_inputs] - N_CELLS
-        self.neighbours[self.extra_inputs] = EDGE
-        inputs = layers.embeddings.take(self.neighbours, axis=1)
-        inputs[:, self.extra_inputs] = layers.extras[self.extra_neighbours, :EMBEDDING_SIZE].T
-        self.inputs = inputs.reshape(-1, len(positions))
-        self.hidden = np.tanh(layers.hidden @ self.inputs + layers.hidden_bias)
-        self.hidden[-1] = 1
-
-        groups, places = np.divmod(_roots(padded[positions]), GROUP_SIZE)
+        self.layers, self.neighbours = layers, padded.take(positions[:, None] + _NEIGHBOURS).ravel() - EDGE
+        self.inputs = layers.embeddings.take(self.neighbours, axis=0).reshape(len(positions), -1)
+        self.hidden = layers.hidden @ self.inputs.T
+        self.hidden += layers.hidden_bias
+        np.tanh(self.hidden, out=self.hidden)[-1] = 1
+
+        cells = padded[positions]
+        groups, places = np.divmod(_roots(cells), GROUP_SIZE)
         cuts = run_offsets(groups).tolist()
-        self.runs = [(groups[start], slice(start, end)) for start, end in zip(cuts, cuts[1:])]
-        self.group_errors = layers.groups @ self.hidden
-        self.cell_errors = np.hstack([layers.cells[group] @ self.hidden[:, run] for group, run in self.runs])
+        self.runs = list(zip(groups[cuts[:-1]].tolist(), map(slice, cuts, cuts[1:])))
+        self.group_errors, self.cell_errors = layers.groups @ self.hidden, np.empty_like(self.hidden)
+        for group, run in self.runs:
+            np.matmul(layers.cells[group], self.hidden[:, run], out=self.cell_errors[:, run])
         self.log_probabilities = _to_errors(self.group_errors, groups) + _to_errors(self.cell_errors, places)
 
-        self.forks, hidden_rows = [], np.ascontiguousarray(self.hidden.T)
-        for owners, forks, turns in _fork_levels(padded[positions], len(layers.extras)):
-            fork_weights, hidden = layers.extras[forks, EMBEDDING_SIZE:], hidden_rows.take(owners, axis=0)
-            odds = np.einsum("ij,ij->i", fork_weights, hidden)
-            log_totals = np.maximum(odds, 0) + np.log1p(np.exp(-np.abs(odds)))
-            self.log_probabilities[owners] += odds * turns - log_totals
-            self.forks.append((forks, owners, fork_weights, hidden, (np.exp(odds - log_totals) - turns)[:, None]))
-
-    def gradient(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The mean gradient of the first `N_WEIGHTS`, the extra cells in use, and their summed gradients."""
-        total = np.zeros(N_WEIGHTS, self.hidden.dtype)
-        slopes, layers = layers_of(total), self.layers
-        slopes.groups[:] = self.group_errors @ self.hidden.T
-        errors = layers.groups.T @ self.group_errors
+        self.in_trees = slice(np.count_nonzero(cells < FIRST_ROOT), None)
+        self.forks, turns = _ways(cells[self.in_trees], len(layers.forks))
+        self.fork_weights, self.tree_inputs = layers.forks.take(self.forks, axis=0), self.hidden.T[self.in_trees].copy()
+        odds = (self.fork_weights @ self.tree_inputs[:, :, None])[:, :, 0] * turns
+        log_chances = np.minimum(odds, 0) - np.log(1 + np.exp(-np.abs(odds)))
+        self.log_probabilities[self.in_trees] += np.einsum("ij,ij->i", log_chances, turns * turns)
+        self.fork_errors = (np.exp(log_chances) - 1) * turns
+
+    def backpropagate(self, into: Layers, embedding_scales: np.ndarray, fork_scales: np.ndarray) -> np.ndarray:
+        """Add the gradients of the embeddings and forks in use to `into`, scaled by row, and return the dense ones."""
+        layers, cell_slopes = self.layers, np.zeros_like(self.layers.cells)
+        errors = np.empty_like(self.hidden)
         for group, run in self.runs:
-            slopes.cells[group] = self.cell_errors[:, run] @ self.hidden[:, run].T
-            errors[:, run] += layers.cells[group].T @ self.cell_errors[:, run]
-
-        used = [*(forks for forks, *_ in self.forks), self.extra_neighbours]
-        extras, numbers = np.unique(np.concatenate(used), return_inverse=True)
-        *fork_rows, input_rows = np.split(numbers, np.cumsum([len(part) for part in used[:-1]], dtype=np.intp))
-        extra_slopes = np.zeros((len(extras), EXTRA_SIZE), total.dtype)
-        error_rows = np.zeros(errors.T.shape, total.dtype)
-        for rows, (_, owners, fork_weights, hidden, fork_errors) in zip(fork_rows, self.forks):
-            _add_rows(extra_slopes, rows, EMBEDDING_SIZE, fork_errors * hidden)
-            error_rows[owners] += fork_errors * fork_weights
-        errors += error_rows.T
-
+            np.matmul(self.cell_errors[:, run], self.hidden[:, run].T, out=cell_slopes[group])
+            np.matmul(layers.cells[group].T, self.cell_errors[:, run], out=errors[:, run])
+        errors += layers.groups.T @ self.group_errors
+        errors[:, self.in_trees] += (self.fork_errors[:, None] @ self.fork_weights)[:, 0].T
         errors *= 1 - self.hidden * self.hidden
-        slopes.hidden[:] = errors @ self.inputs.T
-        slopes.hidden_bias[:] = errors.sum(axis=1, keepdims=True)
-        input_errors = (layers.hidden.T @ errors).reshape(EMBEDDING_SIZE, -1)
-        _add_rows(extra_slopes, input_rows, 0, input_errors[:, self.extra_inputs].T)
-        input_errors[:, self.extra_inputs] = 0
-        for row, row_errors in zip(slopes.embeddings, input_errors):
-            np.add.at(row, self.neighbours, row_errors)
-        return total / self.hidden.shape[1], extras, extra_slopes
+
+        scaled = self.fork_errors * fork_scales.take(self.forks)
+        _add_rows(into.forks, self.forks.ravel(), np.einsum("ij,ik->ijk", scaled, self.tree_inputs))
+        input_errors = (errors.T @ layers.hidden).reshape(-1, EMBEDDING_SIZE)
+        _add_rows(into.embeddings, self.neighbours, input_errors * embedding_scales.take(self.neighbours)[:, None])
+        dense = errors @ self.inputs, errors.sum(axis=1), self.group_errors @ self.hidden.T, cell_slopes
+        return np.concatenate(dense, axis=None)
 
 
 def _roots(cells: np.ndarray) -> np.ndarray:
     """The cell that the softmax must pick on the way to each of these."""
-    return np.where(cells < N_CELLS, cells, N_CELLS - N_ROOTS + cells % N_ROOTS).astype(np.int16)
+    return np.minimum(cells, FIRST_ROOT + (cells & N_ROOTS - 1)).astype(np.int16)
 
 
 def _by_root(cells: np.ndarray) -> np.ndarray:
     return np.argsort(_roots(cells), kind="stable")
 
 
-def _fork_levels(cells: np.ndarray, n_extras: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each level of the trees: which of `cells` pass a fork, its extra cell, and whether they turn off there.
+def _ways(cells: np.ndarray, n_extras: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each cell in the trees and each level: its fork, and 1 if it turns off, -1 if not, or 0 if there is none.
 
     Counted from the first root, node `n + width` branches off node `n`, and the width doubles with each level.
     """
-    owners, width = np.flatnonzero(cells >= N_CELLS - N_ROOTS), N_ROOTS
-    nodes = cells[owners] - (N_CELLS - N_ROOTS)
-    while width < N_ROOTS + n_extras:
-        forks = nodes % width + (width - N_ROOTS)
-        exists = forks < n_extras
-        yield owners[exists], forks[exists], nodes[exists] // width % 2 == 1
-        width *= 2
+    widths = N_ROOTS << np.arange(((n_extras + N_ROOTS - 1) // N_ROOTS).bit_length())[:, None]
+    nodes = cells - FIRST_ROOT
+    forks = (nodes & widths - 1) + (widths - N_ROOTS)
+    exists = forks < n_extras
+    turns = ((nodes & widths > 0) * np.float32(2) - 1) * exists
+    return (forks * exists).T.copy(), turns.T.copy()
 
 
-def _add_rows(totals: np.ndarray, rows: np.ndarray, first_column: int, values: np.ndarray) -> None:
-    """Add to rows that may repeat. NumPy does this far faster on flat arrays."""
-    places = rows[:, None] * totals.shape[1] + np.arange(first_column, first_column + values.shape[1])
-    np.add.at(totals.ravel(), places.ravel(), values.ravel())
+def _add_rows(totals: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add to rows that may repeat. NumPy is fastest at this on flat arrays, two numbers at a time as a complex one."""
+    pair = np.result_type(totals, 1j)
+    width = totals.shape[1] // 2
+    places = (rows.astype(np.intp) * width)[:, None] + np.arange(width)
+    np.add.at(totals.ravel().view(pair), places.ravel(), values.astype(totals.dtype, copy=False).ravel().view(pair))
 
 
 def _to_errors(scores: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Turn scores, in place, into their softmax less 1 at the targets. Returns the targets' log-probabilities."""
-    at_targets = targets, np.arange(len(targets))
+    at_targets = targets.astype(np.intp) * len(targets) + np.arange(len(targets))
     scores -= scores.max(axis=0)
-    target_scores = scores[at_targets]
+    target_scores = scores.take(at_targets)
     totals = np.exp(scores, out=scores).sum(axis=0)
-    scores /= totals
-    scores[at_targets] -= 1
+    scores *= 1 / totals
+    scores.ravel()[at_targets] -= 1
     return target_scores - np.log(totals)
 
 
 def _with_edges(cells: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The texts with `EDGE` tokens around each, and where their own tokens are now."""
-    rows, _ = enumerate_items(np.diff(offsets))
-    positions = np.arange(len(cells)) + (rows + 1) * REACH
+    positions = np.arange(len(cells)) + np.repeat(np.arange(1, len(offsets)) * REACH, np.diff(offsets))
     padded = np.full(len(cells) + len(offsets) * REACH, EDGE, np.int32)
     padded[positions] = cells
     return padded, positions

@@ -6,8 +6,11 @@ from itertools import combinations, groupby
 from os.path import commonprefix
 from re import findall, finditer
 
+import numpy as np
 from xxhash import xxh64_intdigest
 
+from panelhouse.llm.window_network import layers_of
+
 Docs = Sequence[tuple[int, str | None]]
 
 
@@ -138,3 +141,19 @@ def spelling_variants(counts: Mapping[str, int], min_length: int = 6, min_count:
         return root(forms[word]) if word in forms else word
 
     return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items()]
+
+
+def masked_scores(weights: np.ndarray, cells: Sequence[int]) -> Iterable[float]:
+    def log_softmax(scores: np.ndarray) -> np.ndarray:
+        return scores - np.log(np.exp(scores).sum())
+
+    layers, rows = layers_of(weights), [0, 0, *(cell + 1 for cell in cells), 0, 0]
+    for at, cell in enumerate(cells):
+        inputs = np.concatenate([layers.embeddings[rows[at + offset]] for offset in (0, 1, 3, 4)])
+        hidden = np.append(np.tanh(layers.hidden @ inputs + layers.hidden_bias[:, 0])[:-1], 1)
+        group, place = divmod(cell if cell < 1024 else 512 + cell % 512, 32)
+        score = log_softmax(layers.groups @ hidden)[group] + log_softmax(layers.cells[group] @ hidden)[place]
+        for width in (512 * 2**level for level in range(20) if cell >= 512):
+            if (fork := (cell - 512) % width + width - 512) < len(layers.forks):
+                score += log_softmax(np.array([0, layers.forks[fork] @ hidden]))[(cell - 512) // width % 2]
+        yield score

@@ -10,6 +10,7 @@ import pytest
 from panelhouse.llm import pseudo_likelihood, window_network
 from panelhouse.llm.pseudo_likelihood import SHARED_CELL, score_documents, tokens_of, train_masked_model
 from panelhouse.llm.window_network import EXTRA_SIZE, N_CELLS, N_WEIGHTS, log_probabilities
+from tests.llm import brute_force
 from tests.llm.samples import DOCS
 
 RANDOM_WEIGHTS = np.random.default_rng(0).normal(0, 0.3, N_WEIGHTS)
@@ -21,7 +22,7 @@ def counting(start, count=300):
 
 def trained(docs):
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(pseudo_likelihood, "TOKENS_PER_SHARD", 60_000)
+        patch.setattr(pseudo_likelihood, "MIN_TOKENS_PER_COPY", 60_000)
         return train_masked_model(docs, rounds_per_epoch=2)
 
 
@@ -90,6 +91,20 @@ def test_every_frequent_word_has_a_cell_of_its_own(varied):
     assert len(set(cells[:3000]) - {SHARED_CELL}) == 3000 and set(cells[3000:]) == {SHARED_CELL}
 
 
+def test_one_rule_gives_out_the_cells_in_a_corpus_of_any_size(frame):
+    docs = frame(DOCS, [(1, "a " * 6 + "b " * 3 + "c")])
+    for min_count, min_share, n_cells in [(2, 0, 2), (1, 0.5, 1)]:
+        model = train_masked_model(docs, epochs=0, min_count=min_count, min_share=min_share)
+        assert len(model.vocabulary.tokens) == n_cells
+
+
+def test_scores_equal_a_plain_pass_token_by_token():
+    draw = np.random.default_rng(3)
+    weights, cells = draw.normal(0, 0.3, N_WEIGHTS + 2500 * EXTRA_SIZE), draw.integers(0, N_CELLS + 2500, 300)
+    expected = [score for text in np.split(cells, [1, 1, 4]) for score in brute_force.masked_scores(weights, text)]
+    np.testing.assert_allclose(log_probabilities(weights, cells, np.array([0, 1, 1, 4, 300])), expected)
+
+
 def test_every_word_has_its_exact_count(varied):
     texts, model = varied
     counts = Counter(" ".join(texts).split())
