@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelhouse.llm.arrays import enumerate_items, offsets_of, range_hashes
 from panelhouse.llm.documents import annotate_sparsely, ranked_texts
-from panelhouse.llm.templates import LITERAL, NAME, Lexicon, Tokens, build_lexicon, tokenize
+from panelhouse.llm.templates import LITERAL, NAME, NUMBER, Lexicon, Tokens, build_lexicon, tokenize
 from panelhouse.llm.texts import Characters, blocks, characters_of
 from panelhouse.operators.joins import join_by_size
 from panelhouse.scratch import checkpoint, measured
@@ -19,45 +19,57 @@ from panelhouse.scratch import checkpoint, measured
 MAX_FILTER_BITS = 2**28
 FILTER_BITS_PER_WINDOW = 512
 
-_WINDOWS = "doc_rank bigint, text_tag int, place bigint, start bigint, end bigint, key bigint, slots array<bigint>"
+VERBATIM, REPARAMETERISED, WEAK = "verbatim", "reparameterised", "weak"
+
+_WINDOWS = """
+    doc_rank bigint, text_tag int, n_tokens bigint, place bigint, start bigint, end bigint, key bigint,
+    slots array<bigint>
+"""
 
 
 @dataclass(frozen=True)
 class Matching:
-    """What counts as a match."""
+    """What counts as a match, and what as proof. An item shorter than a window must match in full."""
 
     window: int = 13
-    # An item shorter than a window must match in full. One shorter than this is too common to prove anything.
+    # A match with fewer tokens may be chance, unless it is verbatim and has `min_chars` characters.
     min_tokens: int = 6
+    min_chars: int = 24
     lexicon: Lexicon = field(default_factory=build_lexicon)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching | None = None) -> DataFrame:
-    """Add `is_contaminated`, `n_leaks` and, of the longest leak, `leak_kind`, `leak_start` and `leak_end`.
+    """Add `is_contaminated`, `n_leaks`, and `leak_kind`, `leak_start`, `leak_end` and `leak_consistency` of one leak.
 
-    See `find_leaks`. Null and empty texts are clean, as is everything if the benchmark is empty. See `documents`
-    for missing ids, repeated rows and other columns.
+    See `find_leaks`. The leak shown is the longest, and is `weak` only if all are; then the document is not called
+    contaminated. Null and empty texts are clean, as is everything if the benchmark is empty, and an empty table stays
+    empty. See `documents` for missing ids, repeated rows, very long texts and other columns.
     """
-    longest = F.struct(
+    strongest = F.struct(
+        (F.col("kind") != WEAK).alias("is_contaminated"),
         (F.col("end") - F.col("start")).alias("length"),
-        *(F.col(name).alias(f"leak_{name}") for name in ("kind", "start", "end")),
+        *(F.col(name).alias(f"leak_{name}") for name in ("kind", "start", "end", "consistency")),
     )
     by_item = find_leaks(docs, benchmark, matching).groupBy("doc_rank", "text_tag", "item_id")
-    leaks = by_item.agg(F.max(longest).alias("leak"))
+    leaks = by_item.agg(F.max(strongest).alias("leak"))
     findings = leaks.groupBy("doc_rank", "text_tag").agg(F.count("*").alias("n_leaks"), F.max("leak").alias("leak"))
     flagged = annotate_sparsely(docs, findings.select("doc_rank", "text_tag", "n_leaks", "leak.*").drop("length"))
-    return flagged.withColumns({"n_leaks": F.zeroifnull("n_leaks"), "is_contaminated": F.col("n_leaks").isNotNull()})
+    is_contaminated = F.coalesce("is_contaminated", F.lit(False))
+    return flagged.withColumns({"n_leaks": F.zeroifnull("n_leaks"), "is_contaminated": is_contaminated})
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching | None = None) -> DataFrame:
     """One row per place where a document has a part of a benchmark item (`item_id`, `text`).
 
     Windows of tokens are hashed and joined, once as they are and once as templates. The template windows that
-    line up with one item make a leak if their slots are consistent: what is equal in the item is equal in the
-    document, and different names stay different. A template window must be at least half literal.
-
-    Returns `doc_rank`, `text_tag`, `item_id`, the character offsets `start` and `end`, and the `kind`:
-    `verbatim` or `reparameterised`. A window that occurs several times in the benchmark is credited to the
+    line up with one item make a leak if their slots are consistent: names and units that are equal in the item are
+    equal in the document, and different names stay different. Numbers may be equal by chance, so they only give the
+    `consistency`, which is 1 if each of the item's numbers has become a single number.
+
+    Returns `doc_rank`, `text_tag`, `item_id`, the character offsets `start` and `end`, `consistency`, and the `kind`:
+    `verbatim`, `reparameterised` or `weak`. Every item with a token can match. A leak is weak unless it has
+    `min_tokens` literal tokens, or a window of that many tokens that is half literal, or is verbatim and either
+    `min_chars` long or the whole document. A window that occurs several times in the benchmark is credited to the
     smallest item id and judged by itself, so a shared instruction doesn't multiply the rows.
     """
     matching = matching or Matching()
@@ -76,29 +88,46 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching | None
 
     most_bytes = found["n_rows"] * 8 * (len(known.columns) + 3 + matching.window)
     hits = join_by_size(ranked_texts(docs).mapInArrow(suspects, _WINDOWS), known, ["key"], most_bytes)
+    width, n_slots, literals_before = F.col("width"), F.size("slots"), F.col("literals_before")
+    n_literals = F.max(literals_before + width - n_slots) - F.min(literals_before)
+    has_telling_window = F.bool_or((width >= min(matching.min_tokens, matching.window)) & (2 * n_slots <= width))
     alignments = hits.groupBy(
         "doc_rank",
         "text_tag",
         "item_id",
-        F.size("slots") > 0,
+        n_slots > 0,
         F.col("place") - F.col("item_place"),
         F.when(F.col("is_shared"), F.col("item_place")),
     ).agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("fillings"),
+        (has_telling_window | (n_literals >= matching.min_tokens)).alias("has_enough_tokens"),
+        F.bool_or(F.col("n_tokens") == width).alias("is_whole_text"),
     )
-    is_verbatim = F.forall("fillings", lambda filling: filling["item_slots"] == filling["slots"])
-    kind = F.when(is_verbatim, "verbatim").otherwise("reparameterised")
-    leaks = alignments.where(_is_consistent(F.col("fillings")))
-    return leaks.select("doc_rank", "text_tag", "item_id", "start", "end", kind.alias("kind")).distinct()
+    fillings = F.col("fillings")
+    is_verbatim = F.forall(fillings, lambda filling: filling["item_slots"] == filling["slots"])
+    is_distinctive = (F.col("end") - F.col("start") >= matching.min_chars) | F.col("is_whole_text")
+    is_proof = F.col("has_enough_tokens") | (is_verbatim & is_distinctive)
+    kind = F.when(~is_proof, WEAK).when(is_verbatim, VERBATIM).otherwise(REPARAMETERISED)
+    numbers = _of_type(fillings, NUMBER)
+    consistency = F.coalesce(F.try_divide(_n_distinct(numbers["item_slots"]), F.size(numbers)), F.lit(1.0))
+    leaks = alignments.where(_is_consistent(fillings)).withColumns({"consistency": consistency, "kind": kind})
+    return leaks.select("doc_rank", "text_tag", "item_id", "start", "end", "consistency", "kind").distinct()
 
 
 def _is_consistent(fillings: Column) -> Column:
-    """Whether distinct pairs of item value and document value are a function, and one-to-one on the names."""
-    names = F.filter(fillings, lambda filling: filling["slots"].bitwiseAND(3) == NAME)
-    is_function = F.size(F.array_distinct(fillings["item_slots"])) == F.size(fillings)
-    return is_function & (F.size(F.array_distinct(names["slots"])) == F.size(names))
+    """Whether the pairs of item value and document value are a function, numbers aside, and one-to-one on the names."""
+    names, strict = _of_type(fillings, NAME), F.array_except(fillings, _of_type(fillings, NUMBER))
+    return (_n_distinct(strict["item_slots"]) == F.size(strict)) & (_n_distinct(names["slots"]) == F.size(names))
+
+
+def _of_type(fillings: Column, slot_type: int) -> Column:
+    return F.filter(fillings, lambda filling: filling["slots"].bitwiseAND(3) == slot_type)
+
+
+def _n_distinct(values: Column) -> Column:
+    return F.size(F.array_distinct(values))
 
 
 def _benchmark_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -107,20 +136,27 @@ def _benchmark_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
             characters = characters_of(block["text"])
             for tokens in tokenize(characters, matching.lexicon):
                 lengths = np.diff(tokens.words.offsets)
-                widths = np.clip(lengths, min(matching.min_tokens, matching.window), matching.window)
+                widths = np.clip(lengths, 1, matching.window)
                 rows, places = enumerate_items(np.maximum(lengths - widths + 1, 0))
                 firsts = tokens.words.offsets[rows] + places
                 keys = range_hashes(tokens.template(), firsts, firsts + widths[rows])
                 described = _describe(block, characters, tokens, firsts, firsts + widths[rows], keys)
-                yield described.append_column("width", pa.array(widths[rows]))
+                literals = offsets_of(tokens.types == LITERAL)
+                before = pa.array(literals[firsts] - literals[tokens.words.offsets[rows]])
+                yield described.append_column("width", pa.array(widths[rows])).append_column("literals_before", before)
 
     items = ranked_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
-    rows = items.mapInArrow(windows, f"{_WINDOWS}, width bigint").where(2 * F.size("slots") <= F.col("width"))
+    rows = items.mapInArrow(windows, f"{_WINDOWS}, width bigint, literals_before bigint")
+    # A template of nothing but slots says nothing about its item, whose literal windows still match.
+    rows = rows.where(F.size("slots") < F.col("width"))
     pattern = F.transform("slots", lambda value: F.array_position("slots", value))
     origin = F.expr("struct(doc_rank AS item_id, place AS item_place, slots AS item_slots)")
     grouped = rows.groupBy("key", "width", pattern.alias("pattern"))
-    known = grouped.agg(F.min(origin).alias("origin"), (F.min(origin) != F.max(origin)).alias("is_shared"))
-    return known.select("key", "width", "is_shared", "origin.*")
+    known = grouped.agg(
+        F.min(F.struct(origin.alias("origin"), "literals_before")).alias("first"),
+        (F.min(origin) != F.max(origin)).alias("is_shared"),
+    )
+    return known.select("key", "width", "is_shared", "first.literals_before", "first.origin.*")
 
 
 def _bloom_filter(known: DataFrame, n_windows: int) -> np.ndarray:
@@ -170,6 +206,7 @@ def _describe(
         {
             "doc_rank": block["doc_rank"].take(rows),
             "text_tag": block["text_tag"].take(rows),
+            "n_tokens": np.diff(words.offsets)[rows],
             "place": firsts - words.offsets[rows],
             "start": words.starts[firsts] - characters.offsets[rows],
             "end": words.ends[ends - 1] - characters.offsets[rows],

@@ -1,7 +1,7 @@
 """Texts as templates: their tokens, with typed placeholders in place of numbers, names and units."""
 
 from typing import NamedTuple
-from unicodedata import category
+from unicodedata import category, east_asian_width
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ COMMON_WORDS = """
     it its of on or so suppose that the then there these this those to what when where which while who why with
 """
 
-_OTHER, _LETTER, _DIGIT, _SIGN = range(4)
+_OTHER, _LETTER, _DIGIT, _SIGN, _SYLLABLE = range(5)
 
 
 class Lexicon(NamedTuple):
@@ -68,12 +68,14 @@ def build_lexicon(numbers: str = NUMBER_WORDS, units: str = UNIT_WORDS, common:
 def tokenize(characters: Characters, lexicon: Lexicon) -> tuple[Tokens, Tokens]:
     """The tokens twice: all taken literally, and with slots. Punctuation and case are ignored.
 
-    A name is a run of capitalised words. Such a run fills one slot, as does a number of several words.
+    A name is a run of capitalised words. Such a run fills one slot, as does a number of several words. East
+    Asian scripts need no spaces between words, so each of their characters is a token.
     """
     kinds = characters.map(_kind_of, np.uint8)
     digits = np.flatnonzero(kinds == _DIGIT)
     gaps = digits[:-1][np.diff(digits) == 2] + 1
     kinds[gaps[np.isin(characters.codes[gaps], (ord("."), ord(",")))]] = _DIGIT
+    kinds[np.flatnonzero(kinds == _SYLLABLE)[::2]] += 1
     words = words_of(characters, kinds)
 
     initials = characters._replace(codes=characters.codes[words.starts])
@@ -101,7 +103,9 @@ def _kind_of(character: str) -> int:
         return _DIGIT
     if character in UNIT_SIGNS or category(character) == "Sc":
         return _SIGN
-    return _LETTER if category(character)[0] in "LM" else _OTHER
+    if category(character)[0] not in "LM":
+        return _OTHER
+    return _SYLLABLE if east_asian_width(character) == "W" else _LETTER
 
 
 def _type_by_initial(character: str) -> int:

@@ -1,6 +1,7 @@
 """Slow and obvious versions of the operators. Documents are pairs of id and text."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from hashlib import sha256
 from itertools import combinations, groupby
 from os.path import commonprefix
@@ -35,12 +36,12 @@ def repeated_units(docs: Docs, n_words: int = 50) -> dict[int, tuple[list, str |
     for doc_id, text in sorted(docs):
         removed = set()
         for line in finditer(r"[^\n]*\n?", text or ""):
-            normal = " ".join(line[0].lower().split())
+            normal = " ".join(line[0].casefold().split())
             if normal and normal in lines:
                 removed.update(range(*line.span()))
             lines.add(normal)
         words = list(finditer(r"\S+", text or ""))
-        lowered = [word[0].lower() for word in words]
+        lowered = [word[0].casefold() for word in words]
         own = [" ".join(lowered[start : start + n_words]) for start in range(len(words) - n_words + 1)]
         for first, end in as_spans(start for start, passage in enumerate(own) if passage in passages):
             removed.update(range(words[first].start(), words[end + n_words - 2].end()))
@@ -54,7 +55,7 @@ def repeated_units(docs: Docs, n_words: int = 50) -> dict[int, tuple[list, str |
 
 
 def shingles(text: str | None, n_words: int = 5) -> list[tuple]:
-    words = (text or "").lower().split()
+    words = (text or "").casefold().split()
     return [tuple(words[start : start + n_words]) for start in range(max(len(words) - n_words + 1, 1))]
 
 
@@ -157,3 +158,48 @@ def masked_scores(weights: np.ndarray, cells: Sequence[int]) -> Iterable[float]:
             if (fork := (cell - 512) % width + width - 512) < len(layers.forks):
                 score += log_softmax(np.array([0, layers.forks[fork] @ hidden]))[(cell - 512) // width % 2]
         yield score
+
+
+def proves_leak(text: Sequence[str], item: Sequence[str]) -> bool:
+    def slot(token: str) -> str | None:
+        return "#" if token.isdigit() else "@" if token.istitle() else "$" if token in ("km", "kg", "ml") else None
+
+    def lined_up(shift: int, form: Callable[[str], str]) -> list[range]:
+        windows = (range(start, start + width) for start in range(len(item) - width + 1))
+        inside = (window for window in windows if 0 <= window[0] + shift <= len(text) - width)
+        return [window for window in inside if all(form(item[at]) == form(text[at + shift]) for at in window)]
+
+    width = min(len(item), 13)
+    for shift in range(-len(item), len(text)):
+        if lined_up(shift, str) and (width >= 6 or len(", ".join(item)) >= 24 or len(text) == width):
+            return True
+        windows = lined_up(shift, lambda token: slot(token) or token)
+        places = {at for window in windows for at in window}
+        names, units = ({(item[at], text[at + shift]) for at in places if slot(item[at]) == kind} for kind in "@$")
+        is_consistent = len(dict(names | units)) == len(names | units) and len({new for _, new in names}) == len(names)
+        is_telling = any(width >= 6 and 2 * sum(bool(slot(item[at])) for at in window) <= width for window in windows)
+        if is_consistent and (is_telling or sum(not slot(item[at]) for at in places) >= 6):
+            return True
+    return False
+
+
+def path_templates(pages: Sequence[tuple[tuple[str, ...], bool]], depth: int = 0, above: str = "") -> dict[tuple, str]:
+    deeper = [(path, is_bad) for path, is_bad in pages if len(path) > depth]
+    sizes = Counter(path[depth] for path, _ in deeper)
+    bad = Counter(path[depth] for path, is_bad in deeper if is_bad)
+
+    def node(name: str) -> str:
+        if sizes[name] < 5:
+            return "*"
+        alike = [n for n in sizes if sizes[n] >= 5 and (2 * bad[n] >= sizes[n]) == (2 * bad[name] >= sizes[name])]
+        leader = max(alike, key=lambda n: (sizes[n], bad[n], n))
+        pooled = (bad[name] + bad[leader]) / (sizes[name] + sizes[leader])
+        error = (pooled * (1 - pooled) * (1 / sizes[name] + 1 / sizes[leader])) ** 0.5
+        is_like = abs(bad[name] / sizes[name] - bad[leader] / sizes[leader]) <= 1.96 * error
+        return f"~{leader}" if is_like and alike[1:] else name
+
+    templates = {path: above for path, _ in pages}
+    for child in set(map(node, sizes)):
+        below = [page for page in deeper if node(page[0][depth]) == child]
+        templates |= path_templates(below, depth + 1, f"{above}/{child}")
+    return templates

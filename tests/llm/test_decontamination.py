@@ -1,8 +1,11 @@
 """Benchmark leaks. The questions are made up."""
 
+import random
+
 from panelhouse.llm import decontamination
 from panelhouse.llm.decontamination import find_leaks, flag_contaminated
 from tests.comparison import assert_rows
+from tests.llm import brute_force
 from tests.llm.samples import DOCS, prose
 
 BENCHMARK = "item_id bigint, text string"
@@ -35,9 +38,50 @@ def test_a_window_or_a_whole_short_item_must_match_even_if_the_filter_is_full(fr
     items += [(None, None), (2, "")]
     texts = [" ".join(long[4:17]), " ".join(long[4:16]), f"so {short} then", "yes or no", ", ".join("7" * 20)]
     leaks = find_leaks(frame(DOCS, list(enumerate(texts))), frame(BENCHMARK, items))
-    assert_rows(leaks.select("doc_rank", "item_id"), [(0, 5), (2, 6)])
+    assert_rows(leaks.select("doc_rank", "item_id"), [(0, 5), (2, 6), (3, 7)])
 
 
 def test_an_empty_benchmark_leaves_everything_clean(frame):
     flagged = flag_contaminated(frame(DOCS, [(1, ORIGINAL)]), frame(BENCHMARK, []))
     assert_rows(flagged.select("is_contaminated", "n_leaks"), [(False, 0)])
+
+
+def test_short_unspaced_and_number_heavy_items_are_found_with_the_weight_they_deserve(frame):
+    chinese = "小明有三个苹果他给了小红两个请问小明现在还剩下几个苹果"
+    fruit = "A basket holds {} apples and {} pears so how many fruits are in it"
+    sums = "add {}, {}, {}, {} then take {}, {}, {}, {} off times {}, {}, {}, {} over {}, {}, {}, {} please"
+    items = ["Who wrote Crime and Punishment?", "yes or no", chinese, fruit.format(3, 3), sums.format(*range(16))]
+    cases = [
+        ("Quiz! Who wrote Crime and Punishment? Nobody knew.", True, "verbatim", 1.0),
+        ("I wonder who wrote War and Peace.", False, "weak", 1.0),
+        ("Just say yes or no today.", False, "weak", 1.0),
+        ("Yes, or no?", True, "verbatim", 1.0),
+        (f"老师问{chinese}大家都不会", True, "verbatim", 1.0),
+        (chinese[:12], False, None, None),
+        (fruit.format(5, 7), True, CHANGED, 0.5),
+        (sums.format(*range(50, 66)), True, CHANGED, 1.0),
+    ]
+    docs = frame(DOCS, [(doc_id, text) for doc_id, (text, *_) in enumerate(cases)])
+    flagged = flag_contaminated(docs, frame(BENCHMARK, list(enumerate(items))))
+    assert_rows(flagged.select("text", "is_contaminated", "leak_kind", "leak_consistency"), cases)
+
+
+def test_verdicts_equal_those_of_trying_every_item_at_every_offset(frame):
+    draw, slots = random.Random(0), [["Ann", "Bob", "Cy"], ["1", "2", "3"], ["km", "kg", "ml"]]
+    literals = iter(dict.fromkeys(prose(5, 900).split()))
+    items = [
+        [draw.choice(draw.choice(slots)) if place % 5 and draw.random() < 0.6 else next(literals) for place in range(n)]
+        for n in range(1, 30)
+    ]
+
+    def copy_of(item):
+        swaps = {old: new for values in slots for old, new in zip(values, draw.sample(values, 3))}
+        share = draw.choice([0, 0.9, 1])
+        copy = [swaps.get(token, token) if draw.random() < share else token for token in item]
+        return ["so"] * draw.randint(0, 1) + copy[draw.choice([0, 0, 4, 9]) :]
+
+    texts = [copy_of(draw.choice(items)) for _ in range(500)]
+    docs, benchmark = ([(number, ", ".join(tokens)) for number, tokens in enumerate(rows)] for rows in (texts, items))
+    expected = [(n, any(brute_force.proves_leak(text, item) for item in items)) for n, text in enumerate(texts)]
+    flagged = flag_contaminated(frame(DOCS, docs), frame(BENCHMARK, benchmark))
+    assert_rows(flagged.select("doc_id", "is_contaminated"), expected)
