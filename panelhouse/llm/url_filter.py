@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelhouse.llm.documents import stow, unstow
 from panelhouse.operators.joins import attach
-from panelhouse.scratch import checkpoint, measured
+from panelhouse.scratch import checkpoint, measured, new_folder
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -42,8 +42,6 @@ class TreeSettings:
     # Every template starts with this many imaginary labels, half of them bad.
     smoothing: float = 2.0
     min_purity: float = 0.8
-    # The rest of a deeper path counts as one segment.
-    max_depth: int = 8
 
 
 def filter_urls(
@@ -57,6 +55,7 @@ def filter_urls(
 
     A null URL or one without `://` has an empty host and path. Repeated rows count as often as they occur, and
     of equally long rules the first wins. Other columns are passed on, unless named like a result column.
+    Paths may be of any depth, and an empty table stays empty.
     """
     host, path = host_and_path(F.col("url").cast("string"))
     rows = stow(pages, host=host, path=path, label=F.lit(None) if is_bad is None else is_bad)
@@ -81,25 +80,49 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 def learn_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """Give each `host` and `shape`, with its counts of URLs and labels, a `template` and that one's `purity`."""
-    shapes = shapes.withColumns({"segments": F.split("shape", "/+", settings.max_depth), "template": F.lit("")})
-    growing, found = measured(checkpoint, shapes, depth=F.max(F.size("segments")))
-    levels = []
-    for level in range(found["depth"] or 1):
-        growing = checkpoint(_descend(growing.where(F.size("segments") > level), level, settings))
-        levels.append(growing.where(F.size("segments") == level + 1))
-    leaves = reduce(DataFrame.unionByName, levels)
+    growing = checkpoint(shapes.withColumns({"segments": F.split("shape", "/+"), "template": F.lit("")}))
+    finished, n_left = [], F.size("segments")
+    while True:
+        grown, found = measured(_written, _descend(growing, settings), most_left=F.max(n_left))
+        if (found["most_left"] or 0) > 1:
+            grown, found = measured(checkpoint, _finish_unbranched(grown, settings), most_left=F.max(n_left))
+        finished.append(grown.where(n_left == 0))
+        growing = grown.where(n_left > 0)
+        if not found["most_left"]:
+            break
+    leaves = reduce(DataFrame.unionByName, finished)
     purity = F.try_divide(F.sum("n_bad") + settings.smoothing / 2, F.sum("n_labelled") + settings.smoothing)
     templates = leaves.groupBy("host", "template").agg(purity.alias("purity"))
     return attach(leaves, templates, ["host", "template"]).select("host", "shape", "template", "purity")
 
 
-def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
+def _written(rows: DataFrame) -> DataFrame:
+    """Store rows as a table. A checkpoint would keep Spark's size estimate, which every level's joins multiply."""
+    folder = new_folder(rows.sparkSession, "templates")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _finish_unbranched(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Complete at once the templates below which nothing is left to compare, so that a deep path costs no rounds."""
+    parent, segments = ["host", "template"], F.col("segments")
+    below = shapes.where(F.size(segments) > 0).groupBy(*parent)
+    sizes = below.agg((F.sum("n_urls") < settings.min_support).alias("is_rare"), F.count("*").alias("n_shapes"))
+    settled = sizes.where(F.col("is_rare") | (F.col("n_shapes") == 1)).drop("n_shapes")
+    rest = F.when(F.col("is_rare"), F.array_repeat(F.lit("*"), F.size(segments))).when(~F.col("is_rare"), segments)
+    left = F.when(F.col("is_rare").isNull(), segments).otherwise(F.array())
+    completed = {"template": F.concat_ws("/", "template", rest), "segments": left}
+    return attach(shapes, settled, parent, "left").withColumns(completed).drop("is_rare")
+
+
+def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """Extend every template by a segment: `*` for rare ones, and `~name` for those that behave like `name`.
 
     Under each parent, the mostly good and the mostly bad branches each follow their best-labelled sibling.
     """
     parent = ["host", "template"]
-    shapes = shapes.withColumn("segment", F.col("segments")[level])
+    segments = F.col("segments")
+    shapes = shapes.withColumns({"segment": segments[0], "segments": F.slice(segments, 2, F.size(segments))})
     branches = shapes.groupBy(*parent, "segment").agg(*(F.sum(name).alias(name) for name in _COUNTS))
     leaning = F.when(F.col("n_labelled") >= settings.min_support, 2 * F.col("n_bad") >= F.col("n_labelled"))
     literal = checkpoint(branches.where(F.col("n_urls") >= settings.min_support).withColumn("leans_bad", leaning))

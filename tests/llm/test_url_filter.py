@@ -1,10 +1,13 @@
 """URL rules and path templates. All hosts are made up."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from panelhouse.llm.queries import URL_RULES, lacks_prose
-from panelhouse.llm.url_filter import TreeSettings, filter_urls
+from panelhouse.llm.url_filter import filter_urls
 from tests.comparison import assert_rows
+from tests.llm import brute_force
 from tests.llm.samples import words
 
 
@@ -31,7 +34,7 @@ def test_templates_generalise_merge_and_reject_by_smoothed_purity(frame, as_if_l
     labels |= {"thin": [True, True, None, None, None], "unknown": [None] * 5}
     pages = [(f"http://a.net/{part}/{next(slugs)}", label) for part in labels for label in [*labels[part], None]]
     pages += [(f"http://b.net/ads/item-{number}/x/y/z", False) for number in range(6)]
-    judged = filter_urls(frame("url string, is_bad boolean", pages), (), F.col("is_bad"), TreeSettings(max_depth=3))
+    judged = filter_urls(frame("url string, is_bad boolean", pages), (), F.col("is_bad"))
     assert_rows(
         judged.groupBy("host", "template", "purity", "verdict").count(),
         [
@@ -45,6 +48,22 @@ def test_templates_generalise_merge_and_reject_by_smoothed_purity(frame, as_if_l
     )
 
 
+def test_templates_of_any_depth_equal_those_of_a_plain_recursion(frame):
+    draw, slugs = random.Random(1), words(1, 60)
+    paths = [tuple(draw.choices("pqrs", [8, 4, 2, 1], k=draw.randint(1, 5))) for _ in range(400)]
+    pages = [(path, draw.random() < (0.9 if "q" in path else 0.2)) for path in paths]
+    pages += [((*"abcdefgh", "ads" if n < 30 else "news", slug), n < 30) for n, slug in enumerate(slugs)]
+    expected = [(f"http://a.net/{'/'.join(path)}", shape) for path, shape in brute_force.path_templates(pages).items()]
+    rows = [(f"http://a.net/{'/'.join(path)}", is_bad) for path, is_bad in pages]
+    for host, n_visits, segment in [("rare", 1, "/*"), ("often", 5, "/x")]:
+        rows += [(f"http://{host}.net" + "/x" * 20_000, False)] * n_visits
+        expected.append((rows[-1][0], segment * 20_000))
+    judged = filter_urls(frame("url string, is_bad boolean", rows), (), F.col("is_bad"))
+    assert_rows(judged.select("url", "template").distinct(), expected)
+    deep = judged.where(F.col("path").startswith("/a/")).select("is_bad", "verdict").distinct()
+    assert_rows(deep, [(True, "block"), (False, "allow")])
+
+
 def test_pages_without_a_plain_paragraph_lack_prose(frame):
     cases = [("<p class=a>One two, three é five six seven eight nine", False), ("<p>a%% b## c</p>", True), (None, None)]
     assert_rows(frame("html string", [case[:1] for case in cases]).select("html", lacks_prose(F.col("html"))), cases)
