@@ -1,10 +1,13 @@
 """NumPy helpers for many short sequences that lie end to end in one array."""
 
 import numpy as np
+import xxhash
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = 0x9E3779B97F4A7C15
 _MULTIPLIERS = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+# On longer ranges, patterns like the Thue-Morse sequence collide under every polynomial modulo a power of two.
+_MAX_POLYNOMIAL_LENGTH = 127
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -17,12 +20,14 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash every `values[start:end]` with a rolling polynomial. Equal ranges get equal hashes in any array."""
+    """Hash every `values[start:end]`, most by a rolling polynomial. Equal ranges get equal hashes in any array."""
     n_values = len(values)
     powers = np.cumprod(np.full(n_values + 1, GOLDEN, np.uint64))
     sums = np.zeros(n_values + 1, np.uint64)
     np.cumsum(values * powers[:-1], out=sums[1:])
     aligned = (sums[ends] - sums[starts]) * powers[n_values - starts] * pow(GOLDEN, -n_values, 2**64)
+    for long in np.flatnonzero(ends - starts > _MAX_POLYNOMIAL_LENGTH):
+        aligned[long] = xxhash.xxh3_64_intdigest(values[starts[long] : ends[long]].astype(np.uint64))
     return mix(aligned + (ends - starts).astype(np.uint64))
 
 

@@ -74,7 +74,7 @@ def characters_of(texts: pa.Array) -> Characters:
 
 
 def fold_case(character: str) -> int:
-    """The code point that stands for a character in all its cases."""
+    """One code point that stands for a character in all its cases, which is the first if it folds to several."""
     return ord(character.casefold()[0])
 
 
@@ -85,8 +85,7 @@ def words_of(characters: Characters, kinds: np.ndarray | None = None) -> Words:
     edges = run_offsets(kinds)
     runs = np.flatnonzero(kinds[edges[:-1]])
     starts, ends = edges[runs], edges[runs + 1]
-    hashes = range_hashes(characters.map(fold_case, np.uint64), starts, ends)
-    return Words(starts, ends, hashes, np.searchsorted(starts, characters.offsets))
+    return Words(starts, ends, _folded_hashes(characters, starts, ends), np.searchsorted(starts, characters.offsets))
 
 
 def shingles_of(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,3 +99,19 @@ def shingles_of(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     starts = words.offsets[rows] + places
     ends = np.minimum(starts + n_words, words.offsets[rows + 1])
     return range_hashes(words.hashes, starts, ends), offsets_of(counts)
+
+
+def _folded_hashes(characters: Characters, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash ranges after full case folding, in which `ß` and ligatures become several letters."""
+    folded = characters.map(fold_case, np.uint64)
+    places, letters = [], []
+    for code in characters.alphabet.tolist():
+        for letter in chr(code).casefold()[1:]:
+            places.append(np.flatnonzero(characters.codes == code) + 1)
+            letters.append(np.full(len(places[-1]), ord(letter)))
+    if places:
+        order = np.argsort(np.concatenate(places), kind="stable")
+        places, letters = np.concatenate(places)[order], np.concatenate(letters)[order]
+        folded = np.insert(folded, places, letters)
+        starts, ends = (edges + np.searchsorted(places, edges, "right") for edges in (starts, ends))
+    return range_hashes(folded, starts, ends)

@@ -31,7 +31,8 @@ def remove_repeated_units(docs: DataFrame, unit: str = "line", passage_words: in
 
     Adds `removed_spans`, as character offsets in the original text, and `kept_text`. A line takes its line feed
     with it. Null and empty texts stay as they are. Rows that share an id rank by offset alone, so repeated rows
-    remove nothing from each other. See `documents` for missing ids and other columns.
+    remove nothing from each other. See `documents` for missing ids and other columns,
+    and for the memory that a very long text takes. An empty table stays empty.
     """
     if unit not in LINE_FEEDS:
         raise ValueError(f"unit must be one of {sorted(LINE_FEEDS)}.")

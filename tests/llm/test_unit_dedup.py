@@ -56,3 +56,12 @@ def test_paragraphs_must_repeat_as_a_whole(frame):
     first, second, third = (prose(seed, 12) for seed in range(3))
     texts = [f"{first}\n{second}", f"{first}\n{third}\n \n{first} {second}\n"]
     assert kept_texts(frame, texts, unit="paragraph", passage_words=None) == [texts[0], f"{first}\n{third}\n \n"]
+
+
+def test_case_is_folded_in_full_and_only_equal_lines_are_removed(frame):
+    pattern, complement = ("".join(letters[n.bit_count() % 2] for n in range(2048)) for letters in ("ab", "ba"))
+    distinct = ["a fat cat", "a ﬂat cat", "Straße ﬃ", "strase f"]
+    distinct += [pattern, complement, " ".join(pattern), " ".join(complement)]
+    texts = [*distinct, "A FLAT CAT", "STRASSE FFI", pattern.upper()]
+    cleaned = remove_repeated_units(frame(DOCS, list(enumerate(texts))), passage_words=None)
+    assert [row.kept_text for row in cleaned.orderBy("doc_id").collect()] == [*distinct, "", "", ""]
