@@ -45,7 +45,8 @@ def near_duplicate_classes(docs: DataFrame, settings: NearDuplicateSettings = Ne
 
     Words are split at white space and compared without case. A text shorter than a shingle is linked only to
     texts with the same words, so null, empty and blank texts form one class. Rows that share an id are taken as
-    versions of one document and share its class. See `documents` for missing ids and other columns.
+    versions of one document and share its class. See `documents` for missing ids and other columns,
+    and for the memory that a very long text takes. An empty table stays empty.
     """
     texts = ranked_texts(docs).select(F.col("doc_rank").alias("node"), "text")
     copy_links, members = _buckets(texts, settings)
@@ -63,11 +64,15 @@ def near_duplicate_classes(docs: DataFrame, settings: NearDuplicateSettings = Ne
 
 
 def drop_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()) -> DataFrame:
-    """Keep one row of each class, unchanged: its earliest document's, and of several such rows the least text."""
+    """Keep one row of each class, unchanged: its earliest document's.
+
+    Of several such rows the least text stays, and of those the row whose other values come first when written out.
+    """
     classed = near_duplicate_classes(stow(docs, doc_id=F.col("doc_id"), text=F.col("text")), settings)
     kept = classed.where(~F.col("is_duplicate"))
     if not docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
-        place = F.row_number().over(Window.partitionBy("class_id").orderBy(whole_text()))
+        place = F.row_number().over(Window.partitionBy("class_id").orderBy(whole_text(), "values"))
+        kept = kept.withColumn("values", F.struct("*").cast("string"))
         kept = kept.withColumn("place", place).where(F.col("place") == 1)
     return unstow(kept, docs)
 
@@ -123,11 +128,19 @@ def _in_divided_buckets(followers: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _pairs_across_classes(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Pairs of texts from different classes, among them all that share enough shingles to align.
+    """Pairs of texts from different classes, among them all that share enough shingles to align."""
+    has_enough_left = F.least("left", "other_left") >= _needed(F.col("size") + F.col("other_size"), settings)
+    promising = prefix_matches(texts, settings).where((F.col("root") != F.col("other_root")) & has_enough_left)
+    return promising.select(F.greatest("node", "other"), F.least("node", "other")).toDF("node", "other").distinct()
+
+
+def prefix_matches(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """Join texts, each a `node` in the class of a `root`, on those shingles that could be the rarest they share.
 
     Shingles are ordered by frequency, and those that only one class has are skipped. Two texts can share at most
-    the shingles that each has `left` from their rarest common one on. In each shingle's list the largest class
-    is only looked up, so its members are never paired with each other.
+    the shingles that each has `left` from their rarest common one on. The smaller must have enough left for a partner
+    of its own size, so texts that only share a template never meet. In each shingle's list the largest class is only
+    looked up, so its members are never paired with each other.
     """
 
     def labelled(block: pa.Array) -> pa.Array:
@@ -147,11 +160,18 @@ def _pairs_across_classes(texts: DataFrame, settings: NearDuplicateSettings) ->
     largest = shares.groupBy("shingle").agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("n_classes"))
     probes = attach(prefixes, largest.where(F.col("n_classes") > 1).drop("n_classes"), ["shingle"])
     probes = probes.where(F.col("root") != F.col("largest")).select(*prefixes.columns)
-    probes = probes.toDF("shingle", "other", "other_root", "other_size", "other_left")
-    meetings = salted_join(prefixes, probes, ["shingle"])
-    needed = (F.col("size") + F.col("other_size")) * (settings.similarity / (1 + settings.similarity)) - _ROUNDING
-    promising = meetings.where((F.col("root") != F.col("other_root")) & (F.least("left", "other_left") >= needed))
-    return promising.select(F.greatest("node", "other"), F.least("node", "other")).toDF("node", "other").distinct()
+    # One side of a match must be fit to be the smaller text. A probe that is not meets only the entries that are.
+    may_be_smaller = F.col("left") >= _needed(2 * F.col("size"), settings)
+    probes = probes.withColumn("probe_may_be_smaller", may_be_smaller)
+    probes = probes.toDF("shingle", "other", "other_root", "other_size", "other_left", "probe_may_be_smaller")
+    welcome = F.explode(F.when(may_be_smaller, F.lit([True, False])).otherwise(F.lit([True])))
+    indexed = prefixes.withColumn("probe_may_be_smaller", welcome)
+    return salted_join(indexed, probes, ["shingle", "probe_may_be_smaller"])
+
+
+def _needed(joint_size: Column, settings: NearDuplicateSettings) -> Column:
+    """The shingles that two texts of this joint size must share."""
+    return joint_size * (settings.similarity / (1 + settings.similarity)) - _ROUNDING
 
 
 def _spans_classes() -> Column:

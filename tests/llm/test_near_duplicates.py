@@ -10,7 +10,12 @@ from hypothesis import strategies as st
 from panelhouse.llm import alignment
 from panelhouse.llm.arrays import mix, offsets_of
 from panelhouse.llm.components import connected_components
-from panelhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from panelhouse.llm.near_duplicates import (
+    NearDuplicateSettings,
+    drop_near_duplicates,
+    near_duplicate_classes,
+    prefix_matches,
+)
 from panelhouse.llm.order_minhash import label_occurrences, order_sketches
 from tests.comparison import assert_rows
 from tests.llm import brute_force
@@ -73,3 +78,17 @@ def test_the_threshold_is_inclusive_and_one_row_of_each_class_stays(frame):
     first, second = words(1, 104), words(2, 104)
     docs = [(1, " ".join(first)), (2, " ".join(first[:84])), (3, " ".join(second)), (4, " ".join(second[:83]))]
     assert_rows(drop_near_duplicates(frame(DOCS, [*docs, docs[0], (None, docs[2][1])])), [docs[0], *docs[2:]])
+
+
+def test_of_rows_with_one_id_and_text_the_same_stays_in_any_order(frame):
+    rows = [(1, "a", "web"), (1, "a", "books"), (1, "a", "news")]
+    assert_rows(drop_near_duplicates(frame(f"{DOCS}, source string", rows)), [rows[1]])
+
+
+def test_texts_that_only_share_a_template_are_never_paired(frame):
+    template = prose(0, 175)
+    texts = [f"{template} {' '.join(f'own{node}x{place}' for place in range(25))}" for node in range(300)]
+    rows = [(node, node, text) for node, text in enumerate([*texts, edited(texts[7], 190)])]
+    matches = prefix_matches(frame("node bigint, root bigint, text string", rows), NearDuplicateSettings()).collect()
+    assert all({row.node, row.other} & {7, 300} for row in matches)
+    assert any({row.node, row.other} == {7, 300} for row in matches)
