@@ -1,7 +1,7 @@
 """From raw documents to a shuffled training mixture, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the last return
-the columns that they were given. An empty table passes through every stage.
+the columns that they were given. An empty table passes through every stage, and very long texts are judged whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +30,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of exact copies, near copies and repeated rows, keep the earliest."""
+    """Of exact copies, near copies and repeated rows, keep the earliest. Null and blank texts are copies."""
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_units(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines and passages that occurred before, update `n_chars`, and drop documents that this leaves blank."""
+    """Cut the lines and passages that occurred before, update `n_chars`, and drop documents that this leaves blank.
+
+    Null and empty texts have nothing to cut, and stay.
+    """
     stays = (F.size("removed_spans") == 0) | F.col("kept_text").rlike(r"(?U)\S")
     cleaned = remove_repeated_units(_stowed(docs)).where(stays).withColumn("text", F.col("kept_text"))
     lengths = {name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"}
@@ -49,7 +52,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw one shuffled epoch in which each source's share follows the square root of its size."""
+    """Draw one shuffled epoch in which each source's share follows the square root of its size.
+
+    Null is a source like any other, and null and empty texts are repeated with their source.
+    """
     return mix_sources(docs)
 
 

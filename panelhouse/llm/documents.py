@@ -4,6 +4,8 @@
 * A document is earlier than another if its `doc_id` is smaller. Rows without an id come last, in the order
   of a hash of their text.
 * Rows that share an id are equally early. Each gets a result of its own, and repeated rows get equal ones.
+* An empty table gives an empty result.
+* A very long text is never cut. A task holds it whole, in up to about 60 times its size, and fails if it cannot.
 * Other columns are passed on, whatever their names. One that is named like a result column is replaced.
 """
 

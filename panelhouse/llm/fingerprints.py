@@ -33,7 +33,10 @@ class FingerprintFormat:
 
 
 def add_fingerprints(docs: DataFrame, form: FingerprintFormat = FingerprintFormat()) -> DataFrame:
-    """Add the `fingerprint` of each row's `text`. Rows are independent, and nothing is shuffled."""
+    """Add the `fingerprint` of each row's `text`. Rows are independent, and nothing is shuffled.
+
+    An empty table stays empty. See `documents` for other columns and the memory that a very long text takes.
+    """
     return docs.withColumn("fingerprint", fingerprint(F.col("text"), form))
 
 

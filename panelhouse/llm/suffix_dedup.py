@@ -49,7 +49,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     a run may end inside a character. Hashes only decide where strings meet; the bytes decide what goes.
 
     Null, empty and shorter texts lose nothing, and null gives empty `kept_bytes`. Rows that share an id remove
-    nothing from each other. See `documents` for missing ids and other columns.
+    nothing from each other. See `documents` for missing ids and other columns,
+    and for the memory that a very long text takes. An empty table stays empty.
     """
     if min_bytes < 16:
         raise ValueError("min_bytes must be at least 16.")

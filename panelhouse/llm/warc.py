@@ -46,7 +46,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000,
     commits the files, so a lost task leaves no partial archive.
 
     Null html is an empty payload, a null URL is `about:blank` and an unknown time is the start of 1970. Null ids
-    rank lowest, ties are broken by a hash, and repeated rows give equal records. Other columns are ignored.
+    rank lowest, ties are broken by a hash, and repeated rows give equal records. Other columns are ignored. A very
+    long page stays one record, which a task holds a few times over, and an empty table gives no records.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     date = _warc_date(F.col("captured_at")) if "captured_at" in pages.columns else F.lit(None)

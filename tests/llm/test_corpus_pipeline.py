@@ -15,7 +15,7 @@ def with_benchmark(frame, folder):
 
 def test_each_stage_removes_its_case_and_leaves_the_rest_and_all_columns(spark, frame, tmp_path):
     passage, start, end = prose(101, 55), prose(102, 40), prose(103, 40)
-    texts = {doc_id: prose(doc_id, 80) for doc_id in range(8)}
+    texts = {doc_id: prose(doc_id, 80) for doc_id in range(8)} | {9: prose(9, 90_000)}
     texts |= {10: None, 11: "", 12: "12345", 13: texts[0], 14: f"{texts[1]} more", None: prose(104, 80)}
     texts |= {15: f"{prose(105, 90)} {passage}", 16: f"{start} {passage} {end}", 17: passage, 18: f"{end} {QUESTION}"}
     rows = [(doc_id, text, "en", "web", text and len(text) or None) for doc_id, text in texts.items()]

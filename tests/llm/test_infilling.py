@@ -11,7 +11,7 @@ from tests.llm import brute_force
 from tests.llm.samples import DOCS
 
 RESULTS = "n_units", "form", "prefix_chars", "middle_chars", "output"
-PIECES = ["word", "X", " ", "\n", "\r\n", "é", "é", "🌍", "7", "<", ">", "P", "S>", "<M", "\x00"]
+PIECES = ["word", "X", " ", "\n", "\r\n", "é", "e\u0301", "🌍", "7", "<", ">", "P", "S>", "<M", "\x00"]
 
 
 @pytest.fixture(scope="module")

@@ -54,7 +54,8 @@ def test_a_dense_trie_is_joined_in_small_steps(monkeypatch):
 
 
 def test_fingerprints_equal_a_vote_bit_by_bit(frame):
-    texts = [None, "", " \t\r\n\x0b\x0c", "One", "One TWO", "a b c d", "É é x\x1cy z 🌍", "a b " * 99, prose(1, 900)]
+    texts = [None, "", " \t\r\n\x0b\x0c", "One", "One TWO", "a b c d", "É\u00a0é x\x1cy z 🌍"]
+    texts += ["a b " * 99, prose(1, 900)]
     hashed = add_simhash(frame(DOCS, list(enumerate(texts))))
     expected = [(doc_id, f"{brute_force.simhash(text):016x}") for doc_id, text in enumerate(texts)]
     assert_rows(hashed.select("doc_id", as_hex("fingerprint")), expected)
