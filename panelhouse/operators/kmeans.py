@@ -7,7 +7,6 @@ are collected. Ten starts, or a whole sweep over k, cost the passes of one fit.
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -16,27 +15,14 @@ from pyspark.sql import functions as F
 
 from panelhouse.operators.blocks import fold_blocks, to_matrix
 from panelhouse.operators.numbering import number_rows
+from panelhouse.operators.points import Points, squared_distances
+from panelhouse.operators.seeding import draw_points, draw_starts
 
 MAX_ITERATIONS = 300
 # Centroids are at rest when their squared movements add up to no more than this.
 MOVEMENT_TOLERANCE = 1e-4
 # `fit_best` stops when at most this share of the points is nearer to another cluster's mean.
 UNSETTLED_SHARE = 0.005
-# Standardized points within this squared distance differ only by floating-point noise.
-SAME_POINT = 1e-24
-
-
-@dataclass(frozen=True)
-class Points:
-    """Rows with a unique `id_column` and finite coordinates. Every pass reads `rows`, so checkpoint them."""
-
-    rows: DataFrame
-    id_column: str
-    columns: Sequence[str]
-
-    @cached_property
-    def coordinates(self) -> DataFrame:
-        return self.rows.select(*self.columns)
 
 
 @dataclass(frozen=True)
@@ -82,15 +68,14 @@ def fit_from(points: Points, centroids: np.ndarray) -> np.ndarray:
 def fit_best(points: Points, ks: Sequence[int], n_starts: int, seed: int) -> dict[int, Clustering]:
     """For each k, the clustering with the lowest inertia among `n_starts` starts. No cluster is empty.
 
-    One start is that of `quantile_starts` and the others are drawn by k-means++. A k above the number
+    One start is that of `quantile_starts` and the others are drawn by `seeding`. A k above the number
     of distinct points is lowered to that number. The result depends on the points and the seed alone.
     """
     if n_starts < 2:
         raise ValueError("At least two starts are needed: one fixed and one drawn.")
-    draws = _extend(points, [_matrix(points, [])] * (n_starts - 1), max(ks), seed)
-    feasible = sorted({min(k, len(draws[0])) for k in ks} - {0})
-    fixed = quantile_starts(points, feasible)
-    drawn = [draw[:k] for k in feasible for draw in draws]
+    draws = draw_starts(points, ks, n_starts - 1, seed)
+    fixed = quantile_starts(points, draws)
+    drawn = [start for starts in draws.values() for start in starts]
 
     best: dict[int, Clustering] = {}
     for clustering in _settle(points, list(fixed.values()), drawn, seed):
@@ -112,14 +97,6 @@ def nearest_centroid(columns: Sequence[str], centroids: np.ndarray) -> Column:
     return F.array_min(F.expr(f"array({candidates})").cast("array<struct<squared_distance: double, cluster_no: int>>"))
 
 
-def squared_distances(block: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """A matrix of centroids by points, summed in the same order as in `nearest_centroid`."""
-    distances = np.zeros((len(centroids), len(block)))
-    for axis in range(block.shape[1]):
-        distances += np.square(block[:, axis] - centroids[:, axis, None])
-    return distances
-
-
 def _matrix(points: Points, rows: Sequence[Sequence[float]]) -> np.ndarray:
     return np.array(rows, dtype=float).reshape(-1, len(points.columns))
 
@@ -151,7 +128,10 @@ def _settle(points: Points, fixed: Sequence[np.ndarray], drawn: Sequence[np.ndar
 
 
 def _refill_empty(points: Points, clustering: Clustering, seed: int) -> np.ndarray:
-    return _extend(points, [clustering.means[clustering.sizes > 0]], clustering.k, seed)[0]
+    kept = clustering.means[clustering.sizes > 0]
+    while len(kept) < clustering.k and len(drawn := draw_points(points, kept, clustering.k - len(kept), seed)):
+        kept = np.vstack([kept, drawn])
+    return kept
 
 
 def _lloyd_pass(
@@ -181,42 +161,3 @@ def _cluster_sums(block: np.ndarray, centroids: np.ndarray, earlier: np.ndarray
     earlier_labels = labels if earlier is None else squared_distances(block, earlier).argmin(axis=0)
     weights = (np.ones(len(block)), labels != earlier_labels, distances.min(axis=0), *block.T)
     return np.column_stack([np.bincount(labels, weight, len(centroids)) for weight in weights])
-
-
-def _extend(points: Points, models: Sequence[np.ndarray], k: int, seed: int) -> list[np.ndarray]:
-    """Grow equally long models to k centroids, or until no distinct point is left, by k-means++.
-
-    Each pass draws one point per model with a chance proportional to its squared distance from the
-    centroids so far (Arthur and Vassilvitskii). The draw is an exponential race, so it is a minimum.
-    """
-    models = list(models)
-    rows = points.rows.select(*points.columns, F.xxhash64(points.id_column, F.lit(seed)).alias("_hash"))
-
-    def fastest(batch: pa.RecordBatch) -> np.ndarray:
-        block, hashes = to_matrix(batch.drop_columns(["_hash"])), batch.column("_hash").to_numpy()
-        times = np.array([_race_times(block, hashes, number, model) for number, model in enumerate(models)])
-        return np.column_stack([times.min(axis=1), block[times.argmin(axis=1)]])
-
-    def faster(these: np.ndarray, those: np.ndarray) -> np.ndarray:
-        return np.where(these[:, :1] <= those[:, :1], these, those)
-
-    no_winners = np.full((len(models), 1 + len(points.columns)), np.inf)
-    for _ in range(k - len(models[0])):
-        for number, (time, *point) in enumerate(fold_blocks(rows, fastest, no_winners, faster)):
-            if np.isfinite(time):
-                models[number] = np.vstack([models[number], point])
-    return models
-
-
-def _race_times(block: np.ndarray, hashes: np.ndarray, model_no: int, centroids: np.ndarray) -> np.ndarray:
-    speeds = squared_distances(block, centroids).min(axis=0) if len(centroids) else np.ones(len(block))
-    lengths = -np.log(_uniform(hashes, (model_no << 32) + len(centroids)))
-    return np.divide(lengths, speeds, out=np.full(len(block), np.inf), where=speeds > SAME_POINT)
-
-
-def _uniform(hashes: np.ndarray, stream: int) -> np.ndarray:
-    """Numbers in (0, 1) that depend only on a row's hash and the stream number (SplitMix64)."""
-    bits = hashes.view(np.uint64) + np.uint64((stream + 1) * 0x9E3779B97F4A7C15 % 2**64)
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
-        bits = (bits ^ (bits >> np.uint64(shift))) * np.uint64(factor)
-    return ((bits >> np.uint64(12)) + 0.5) / 2**52

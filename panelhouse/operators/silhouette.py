@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from panelhouse.operators.blocks import fold_blocks, to_matrix
-from panelhouse.operators.kmeans import Clustering, Points, squared_distances
+from panelhouse.operators.kmeans import Clustering
+from panelhouse.operators.points import Points, squared_distances
 
 MICRO_CLUSTERS = 256
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelhouse.operators.kmeans import Clustering, Points, fit_best, nearest_centroid
+from panelhouse.operators.kmeans import Clustering, fit_best, nearest_centroid
+from panelhouse.operators.points import Points
 from panelhouse.operators.silhouette import mean_silhouettes
 from panelhouse.plans.segments.features import FEATURES, ModelInput
 from panelhouse.sources.literals import literal_rows

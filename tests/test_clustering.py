@@ -1,10 +1,12 @@
 """K-means and silhouettes against brute force."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
-from panelhouse.operators import blocks, kmeans, silhouette
-from panelhouse.operators.kmeans import Points
+from panelhouse.operators import blocks, kmeans, seeding, silhouette
+from panelhouse.operators.points import Points
 from panelhouse.scratch import checkpoint
 from tests import brute_force
 
@@ -59,11 +61,30 @@ def test_the_best_start_finds_small_clusters_whatever_the_partitioning(points, m
 
 def test_a_start_that_stalls_far_behind_can_still_win(points, monkeypatch):
     """The drawn start's inertia goes 238.8, 237.3, 123.3 and 55.4, while the fixed start rests at 68.7."""
-    monkeypatch.setattr(kmeans, "_extend", lambda *_: [np.array([[20.0], [21.0], [35.0]])])
+    monkeypatch.setattr(kmeans, "draw_starts", lambda *_: {3: [np.array([[20.0], [21.0], [35.0]])]})
     fit = kmeans.fit_best(points([20, 21, 23, 35, 45, 50, 51, 55]), [3], n_starts=2, seed=0)[3]
     assert fit.sizes.tolist() == [3, 1, 4]
 
 
+@pytest.mark.parametrize("k", [3, 25])
+def test_seeding_takes_four_passes_for_any_k_and_puts_a_centroid_in_every_cluster(points, monkeypatch, k):
+    monkeypatch.setattr(seeding, "fold_blocks", passes := Mock(wraps=blocks.fold_blocks))
+    matrix = blobs([2000, *[5] * (k - 1)], spread=0.001)
+    centres = matrix[[0, *range(2000, len(matrix), 5)]]
+    starts = seeding.draw_starts(points(matrix), [k], n_starts=2, seed=1)[k]
+    assert passes.call_count == 4 and len(starts) == 2
+    assert all(sorted(brute_force.nearest(start, centres)[0]) == list(range(k)) for start in starts)
+
+
+def test_points_are_drawn_by_their_squared_distance_and_never_twice(points):
+    angles = np.linspace(0, 6, 4000)
+    circle = np.column_stack([np.cos(angles), np.sin(angles)])
+    cloud = points(np.vstack([circle, 2 * circle, 0 * circle, np.full((4000, 2), 9.0)]))
+    radii = np.hypot(*seeding.draw_points(cloud, np.zeros((1, 2)), 501, seed=0).T).round()
+    n_known, n_near, n_far, n_copies = ((radii == radius).sum() for radius in (0, 1, 2, 13))
+    assert (n_known, n_copies) == (0, 1) and (n_near, n_far) == pytest.approx((100, 400), abs=30)
+
+
 def test_k_is_lowered_to_the_number_of_distinct_points_and_no_cluster_is_empty(points):
     fits = kmeans.fit_best(points([0.1] * 50 + [0.7] * 3 + [5.0]), [2, 3, 4, 9], n_starts=2, seed=0)
     assert {k: sorted(fit.sizes) for k, fit in fits.items()} == {2: [1, 53], 3: [1, 3, 50]}
