@@ -1,5 +1,7 @@
 """Joins, numbering, merges, duplicates, validation and reshaping."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from panelhouse.operators.imputation import bridge_gaps
 from panelhouse.operators.numbering import number_rows
 from panelhouse.operators.ranking import value_counts
 from panelhouse.operators.reshape import SeriesPanel, dense_panel, pivot_to_array
-from panelhouse.operators.revisions import current_cells
+from panelhouse.operators.revisions import current_cells, revision_key
 from panelhouse.sources.warehouse import Warehouse
 from tests.comparison import assert_rows, assert_same_table
 from tests.sources import NAN, day
@@ -190,3 +192,13 @@ def test_blocks_are_counted_in_rows_and_a_short_one_uses_what_it_has(frame):
         recency.compare_blocks(recency.latest_facts(facts, 10), 5),
         [(12, 1, 8, 12, 3, 7, 10.0, 5.0), (7, 1, 3, 7, 1, 2, 5.0, 1.5), (1, 1, 1, 1, None, None, 1.0, None)],
     )
+
+
+def test_the_revision_key_sorts_like_time_and_then_id_at_every_extreme(frame):
+    skipped_hour = [datetime(2023, 3, 12, hour, minute) for hour in (2, 3) for minute in (0, 30)]
+    times = [None, datetime.min, datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(1970, 1, 1), *skipped_hour]
+    times += [datetime.max.replace(microsecond=999_998), datetime.max]
+    revisions = [(time, obs_id) for time in times for obs_id in (-(2**63), -1, 0, 2**63 - 2, 2**63 - 1)]
+    keyed = frame("released_at timestamp_ntz, obs_id bigint", revisions).select(revision_key())
+    keys = [key for (key,) in keyed.collect()]
+    assert keys == sorted(set(keys))
