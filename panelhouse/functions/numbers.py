@@ -11,6 +11,8 @@ NOISE = 1e-9
 # A distinct-count sketch has 2 to this power of registers, for a standard error of 0.8%.
 SKETCH_BITS = 14
 
+# Optional sign and ASCII digits; outer spaces are allowed.
+INTEGER_PATTERN = r"^ *+[+-]?[0-9]++ *+\z"
 # Optional sign, ASCII digits with an optional point, optional exponent; outer spaces are allowed.
 DECIMAL_PATTERN = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 

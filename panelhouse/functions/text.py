@@ -8,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if that holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def short_name(full_name: Column | str) -> Column:
     """The text before the first comma: `Norland, Rep. of` gives `Norland`."""
     return F.substring_index(full_name, ",", 1)

@@ -1,11 +1,9 @@
-"""UTF-8 CSV files with a header that read back exactly as they were written.
+"""UTF-8 CSV files with a header that read back exactly as they were written, and that people may edit.
 
 Null is an empty field and empty text is `""`. Outer spaces, quotes, separators and line breaks all
 survive. A file is a folder of parts, each with the header, so tasks write and read it in parallel.
 """
 
-import csv
-import io
 import uuid
 from dataclasses import dataclass, replace
 
@@ -13,26 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from panelhouse.errors import MissingInputError
 from panelhouse.scratch import measured
 from panelhouse.sources.filesystem import FileSystem
+from panelhouse.sources.saved_csv import DIALECT, SavedCsv
 
 # A part whose fields may span lines cannot be split between tasks, so parts are kept short.
 ROWS_PER_PART = 2_000_000
 
-_DIALECT = {
-    "encoding": "UTF-8",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-# Spark reads a quoted empty field as null unless its null marker is some other text. This one is
-# framed by Unicode noncharacters and is never written.
-_NULL_MARKER = "\ufdd0null\ufdd1"
-
 
 @dataclass(frozen=True)
 class CsvFile:
@@ -47,25 +32,25 @@ class CsvFile:
     def path(self) -> str:
         return f"{self.folder}/{self.name}.csv"
 
+    def as_saved(self) -> SavedCsv:
+        """The file as it is now, whoever saved it last."""
+        return SavedCsv(self.spark, self.path, self.separator)
+
     def exists(self) -> bool:
-        return FileSystem(self.spark).exists(self.path)
+        return self.as_saved().exists()
 
     def write(self, rows: DataFrame) -> int:
         """Replace the file's content, which `rows` may be derived from, and return the number of rows written.
 
         The new file is completed in `<folder>.versions` and then changes places with the earlier one.
         """
-        files, workplace = FileSystem(self.spark), f"{self.folder}.versions/{self.name}-{uuid.uuid4().hex}"
+        draft = f"{self.folder}.versions/{self.name}-{uuid.uuid4().hex}"
 
         def save(frame: DataFrame) -> None:
-            writer = frame.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_PART)
-            writer.csv(f"{workplace}.new", sep=self.separator, header=True)
+            frame.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_PART).csv(draft, sep=self.separator, lineSep="\n")
 
         _, totals = measured(save, rows, n_rows=F.count("*"))
-        files.make_folder(self.folder)
-        if files.exists(self.path):
-            files.rename(self.path, f"{workplace}.old")
-        files.rename(f"{workplace}.new", self.path)
+        FileSystem(self.spark).publish(draft, self.path)
         return totals["n_rows"]
 
     def round_trip(self, rows: DataFrame) -> DataFrame:
@@ -75,59 +60,34 @@ class CsvFile:
 
     def read(self, schema: StructType) -> DataFrame:
         """Read the columns by position. A field that doesn't fit its type fails the read."""
-        self._require()
-        reader = self.spark.read.options(**_DIALECT, sep=self.separator, multiLine=True, nullValue=_NULL_MARKER)
-        reader = reader.options(header=True, mode="FAILFAST", maxColumns=len(schema) + 1)
-        if len({name.lower() for name in schema.names}) == len(schema):
-            return reader.csv(self.path, schema)
-        # Spark refuses a schema with names that differ only in case.
-        numbered = StructType([StructField(f"_{position}", field.dataType) for position, field in enumerate(schema)])
-        return reader.csv(self.path, numbered).toDF(*schema.names)
+        return self.as_saved().typed(schema)
 
     def read_by_name(self, schema: StructType) -> DataFrame:
         """Read the schema's columns wherever the header has them, naming all that it lacks."""
-        header = self.header()
-        absent = [name for name in schema.names if name not in header]
-        if absent:
-            raise MissingInputError(f"{self.path} lacks the columns {', '.join(absent)}.")
-        stored = _text_schema(header).fields
-        for field in schema:
-            stored[header.index(field.name)] = field
-        return self.read(StructType(stored)).select(*schema.names)
+        saved = self.as_saved()
+        stored = _text_schema(saved.header).fields
+        for field, position in zip(schema, saved.positions(schema.names)):
+            stored[position] = field
+        return saved.typed(StructType(stored)).select(*schema.names)
 
     def copy_to(self, folder: str, name: str) -> int:
         """Copy the file and count the rows that the copy reads back with.
 
         A file that is absent or has no rows is not copied.
         """
-        header = self.header() if self.exists() else []
-        if not header:
+        saved = self.as_saved()
+        if not (saved.exists() and saved.header):
             return 0
-        rows = self.read(_text_schema(header))
+        rows = saved.typed(_text_schema(saved.header))
         if rows.isEmpty():
             return 0
         copy = replace(self, folder=folder, name=name)
-        copy.write(rows.toDF(*header))
+        copy.write(rows.toDF(*saved.header))
         return copy.read(rows.schema).count()
 
     def header(self) -> list[str]:
-        """The column names as written. Spark's own reading renames those that differ only in case."""
-        self._require()
-        files = FileSystem(self.spark)
-        parts = [f"{self.path}/{name}" for name in files.children(self.path) if name[0] not in "._"]
-        headers = (self._first_record(files, part) for part in ([self.path] if files.is_file(self.path) else parts))
-        return next(filter(None, headers), [])
-
-    def _first_record(self, files: FileSystem, part: str, n_bytes: int = 4096) -> list[str]:
-        start = files.read_start(part, n_bytes)
-        text = io.StringIO(start.decode("utf-8-sig", "ignore"), newline="")
-        record = next(csv.reader(text, delimiter=self.separator), [])
-        is_whole = len(start) < n_bytes or text.read(1)
-        return record if is_whole else self._first_record(files, part, 16 * n_bytes)
-
-    def _require(self) -> None:
-        if not self.exists():
-            raise MissingInputError(f"The file {self.path} is missing.")
+        """The column names as written."""
+        return self.as_saved().header
 
 
 def _text_schema(header: list[str]) -> StructType:

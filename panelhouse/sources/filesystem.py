@@ -2,6 +2,10 @@
 
 from pyspark.sql import SparkSession
 
+# On local and mounted disks Hadoop keeps hidden checksum files, and rejects a file that was edited since.
+# With these options it neither writes nor reads them.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 class FileSystem:
     """Reaches paths through the session's Hadoop configuration. It never removes one."""
@@ -18,6 +22,18 @@ class FileSystem:
         storage, location = self._locate(path)
         storage.mkdirs(location)
 
+    def publish(self, draft: str, path: str) -> None:
+        """Move a finished draft to its place. What was there is kept as `<draft>.old`, or put back on a fault."""
+        self.make_folder(path.rpartition("/")[0])
+        if replaces := self.exists(path):
+            self.rename(path, f"{draft}.old")
+        try:
+            self.rename(draft, path)
+        except Exception:
+            if replaces:
+                self.rename(f"{draft}.old", path)
+            raise
+
     def rename(self, path: str, new_path: str) -> None:
         """Give a file or folder a name that is not yet taken."""
         storage, location = self._locate(path)
@@ -53,12 +69,22 @@ class FileSystem:
     def read_start(self, path: str, n_bytes: int) -> bytes:
         """The first bytes of a file; fewer only if it is shorter."""
         storage, location = self._locate(path)
-        stream = storage.open(location)
+        stream = _open_unverified(storage, location)
         try:
             return bytes(stream.readNBytes(n_bytes))
         finally:
             stream.close()
 
+    def read_end(self, path: str, n_bytes: int) -> bytes:
+        """The last bytes of a file; fewer only if it is shorter."""
+        storage, location = self._locate(path)
+        stream = _open_unverified(storage, location)
+        try:
+            stream.seek(max(storage.getFileStatus(location).getLen() - n_bytes, 0))
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def remember(self, path: str, number: int) -> int:
         """The number that was first stored under `path`, whatever is offered after a restart."""
         if stored := self.read_text(path):
@@ -77,3 +103,8 @@ class FileSystem:
     def _locate(self, path: str):
         location = self._path(path)
         return location.getFileSystem(self._configuration), location
+
+
+def _open_unverified(storage, location):
+    """Open a file that may have been edited since a checksum file was written for it."""
+    return (storage.getRawFileSystem() if "getChecksumFile" in dir(storage) else storage).open(location)
