@@ -7,7 +7,7 @@ from panelhouse.functions.numbers import parse_digits
 from panelhouse.operators.joins import find_ids
 from panelhouse.operators.merge import upsert
 from panelhouse.plans.load.parameters import list_lines
-from panelhouse.plans.steps import Outcome, screen, step, write_merged
+from panelhouse.plans.steps import Outcome, load_step, screen, write_merged
 from panelhouse.sources.schemas import CLASS_LIMITS
 from panelhouse.sources.warehouse import Warehouse
 
@@ -27,7 +27,7 @@ def load_classes(spark: SparkSession, source_dir: str, warehouse_dir: str | None
     return merge_classes.run(Warehouse(spark, source_dir, warehouse_dir))
 
 
-@step("load_classes", "dim_class")
+@load_step("load_classes", "dim_class", reads=["run_parameters"])
 def merge_classes(warehouse: Warehouse) -> Outcome:
     lines = (
         list_lines(warehouse, "classes")

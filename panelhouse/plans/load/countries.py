@@ -10,7 +10,7 @@ from panelhouse.operators.merge import insert_missing, upsert
 from panelhouse.operators.validation import is_missing
 from panelhouse.plans.load.classes import UNASSIGNED, find_class_id
 from panelhouse.plans.load.parameters import listed_codes
-from panelhouse.plans.steps import Outcome, append_inserts, screen, step, write_merged
+from panelhouse.plans.steps import Outcome, append_inserts, load_step, run_steps, screen, write_merged
 from panelhouse.sources.audit import RowCounts
 from panelhouse.sources.literals import literal_rows
 from panelhouse.sources.schemas import BIGINT, COUNTRY_LIMITS, DOUBLE, STRING, schema
@@ -34,8 +34,8 @@ def load_continents(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     The load runs twice, so that the audit log shows a second pass that found nothing to insert.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    add_continents.run(warehouse)
-    add_continents.run(warehouse)
+    warehouse.require("dim_country", *add_continents.reads)
+    run_steps(warehouse, add_continents, add_continents)
     in_use = warehouse.read("dim_country").groupBy("continent_no").agg(F.count("*").alias("n_countries"))
     return warehouse.read("dim_continent").join(in_use, "continent_no", "left").fillna({"n_countries": 0})
 
@@ -54,12 +54,10 @@ def load_countries(spark: SparkSession, source_dir: str, warehouse_dir: str | No
     A stored country keeps its id and class when its attributes change, and a new one starts out
     unassigned. Rows with a missing or overlong field are set aside.
     """
-    warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    stage_countries.run(warehouse)
-    return merge_countries.run(warehouse)
+    return run_steps(Warehouse(spark, source_dir, warehouse_dir), stage_countries, merge_countries)
 
 
-@step("load_continents", "dim_continent")
+@load_step("load_continents", "dim_continent")
 def add_continents(warehouse: Warehouse) -> Outcome:
     table = warehouse.table("dim_continent")
     offered = literal_rows(warehouse.spark, CONTINENTS, table.schema)
@@ -69,7 +67,7 @@ def add_continents(warehouse: Warehouse) -> Outcome:
     return append_inserts(table, merge, len(CONTINENTS))
 
 
-@step("extract_countries")
+@load_step("extract_countries", reads=["run_parameters", "country_catalog"])
 def stage_countries(warehouse: Warehouse) -> Outcome:
     listed = listed_codes(warehouse, "countries", "country_code")
     staged = (
@@ -84,7 +82,7 @@ def stage_countries(warehouse: Warehouse) -> Outcome:
     return Outcome(file.read(STAGE_SCHEMA), RowCounts(n_rows))
 
 
-@step("load_countries", "dim_country")
+@load_step("load_countries", "dim_country", reads=["dim_class"])
 def merge_countries(warehouse: Warehouse) -> Outcome:
     staged = warehouse.file(STAGE_FILE).read(STAGE_SCHEMA)
     lacks_field = F.greatest(*(is_missing(staged, name) for name in staged.columns))

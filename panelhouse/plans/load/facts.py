@@ -10,7 +10,7 @@ from panelhouse.operators.merge import Comparison, Merge, differs_beyond_noise,
 from panelhouse.operators.reshape import SeriesPanel
 from panelhouse.plans.load.indicators import indicator_ids
 from panelhouse.plans.load.panel import RECORD_SCHEMA, RECORDS_FILE, write_panel_records, write_wide_panel
-from panelhouse.plans.steps import Outcome, step, write_merged
+from panelhouse.plans.steps import Outcome, load_step, run_steps, write_merged
 from panelhouse.scratch import checkpoint, measured
 from panelhouse.sources.warehouse import Warehouse
 
@@ -30,13 +30,11 @@ def load_facts(
     New cells are inserted, changed values updated and nothing is deleted. Records whose country or
     indicator is not stored are set aside; if `strict`, any such record stops the load before it writes.
     """
-    warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    write_wide_panel.run(warehouse)
-    write_panel_records.run(warehouse)
-    return merge_facts.using(rules=rules, strict=strict).run(warehouse)
+    merge = merge_facts.using(rules=rules, strict=strict)
+    return run_steps(Warehouse(spark, source_dir, warehouse_dir), write_wide_panel, write_panel_records, merge)
 
 
-@step("load_facts", "indicator_facts")
+@load_step("load_facts", "indicator_facts", reads=["dim_country", "dim_indicator"])
 def merge_facts(warehouse: Warehouse, rules: CleaningRules = DEFAULT_RULES, strict: bool = False) -> Outcome:
     panel = SeriesPanel.from_records(warehouse.file(RECORDS_FILE).read_by_name(RECORD_SCHEMA))
     incoming, totals = measured(

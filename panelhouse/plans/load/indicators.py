@@ -9,7 +9,7 @@ from panelhouse.operators.joins import lowest_ids
 from panelhouse.operators.merge import DELETE, INSERT, insert_missing, is_change, sync_links, upsert
 from panelhouse.operators.validation import split_valid
 from panelhouse.plans.load.parameters import listed_codes
-from panelhouse.plans.steps import Outcome, append_inserts, counts_label, screen, step, write_merged
+from panelhouse.plans.steps import Outcome, append_inserts, load_step, require_inputs, screen, write_merged
 from panelhouse.scratch import checkpoint, counted, measured
 from panelhouse.sources.audit import RowCounts
 from panelhouse.sources.schemas import INDICATOR_LIMITS, TOPIC_LIMITS
@@ -18,6 +18,8 @@ from panelhouse.sources.warehouse import Warehouse
 # The source's official topics are numbered from 1 to this.
 LAST_TOPIC_NO = 21
 
+_LISTED_CATALOG = ("run_parameters", "indicator_catalog")
+
 
 def load_categories(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Add the topics of the listed indicators to `dim_category`, and return it with `change_type`.
@@ -44,11 +46,12 @@ def sync_indicator_categories(spark: SparkSession, source_dir: str, warehouse_di
     their links.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    require_inputs(warehouse, add_categories, merge_indicators, link_categories)
     side_by_side(spark, lambda load: load.run(warehouse), [add_categories, merge_indicators])
     return link_categories.run(warehouse)
 
 
-@step("load_categories", "dim_category")
+@load_step("load_categories", "dim_category", reads=_LISTED_CATALOG)
 def add_categories(warehouse: Warehouse) -> Outcome:
     named, _ = split_valid(_listed_topics(warehouse), TOPIC_LIMITS)
     by_name = named.groupBy(F.col("topic_name").alias("category_name"))
@@ -64,7 +67,7 @@ def add_categories(warehouse: Warehouse) -> Outcome:
     return append_inserts(table, merge, n_read)
 
 
-@step("load_indicators", "dim_indicator")
+@load_step("load_indicators", "dim_indicator", reads=_LISTED_CATALOG)
 def merge_indicators(warehouse: Warehouse) -> Outcome:
     descriptions = warehouse.read("indicator_catalog").select("indicator_code", "description").distinct()
     descriptions = descriptions.withColumn("in_catalog", F.lit(True))
@@ -89,7 +92,7 @@ def merge_indicators(warehouse: Warehouse) -> Outcome:
     return write_merged(table, merge, n_read)
 
 
-@step("load_indicators", "indicator_category")
+@load_step("load_indicators", "indicator_category", reads=[*_LISTED_CATALOG, "dim_indicator", "dim_category"])
 def link_categories(warehouse: Warehouse) -> Outcome:
     stored = indicator_ids(warehouse.read("dim_indicator"))
     in_scope = stored.join(_listed_indicators(warehouse), "indicator_code", "left_semi")
@@ -107,8 +110,7 @@ def link_categories(warehouse: Warehouse) -> Outcome:
         inserted=F.count_if(is_change(INSERT)),
         deleted=F.count_if(is_change(DELETE)),
     )
-    table.replace(links.where(~is_change(DELETE)), counts_label(RowCounts(**counts)))
-    return Outcome(links, RowCounts(**counts))
+    return Outcome(links, RowCounts(**counts), lambda: table.replace(links.where(~is_change(DELETE))))
 
 
 def indicator_ids(indicators: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from panelhouse.operators.joins import prefilter
 from panelhouse.operators.reshape import WIDE_KEYS, SeriesPanel, WidePanel, dense_panel
 from panelhouse.operators.revisions import current_cells
 from panelhouse.plans.load.parameters import listed_codes
-from panelhouse.plans.steps import Outcome, step
+from panelhouse.plans.steps import Outcome, load_step, run_steps
 from panelhouse.sources.audit import RowCounts
 from panelhouse.sources.csv_files import CsvFile
 from panelhouse.sources.literals import literal_rows
@@ -21,6 +22,7 @@ from panelhouse.sources.schemas import BIGINT, DOUBLE, STRING, schema
 from panelhouse.sources.warehouse import Warehouse
 
 EXTRACTED_YEARS = 36
+PANEL_INPUTS = ("observations", "run_parameters")
 
 WIDE_FILE = "panel_wide"
 RECORDS_FILE = "panel_long"
@@ -47,9 +49,7 @@ def wide_panel_to_records(spark: SparkSession, source_dir: str, warehouse_dir: s
 
     Gaps keep their record, because cleaning has to count them.
     """
-    warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    write_wide_panel.run(warehouse)
-    return write_panel_records.run(warehouse)
+    return run_steps(Warehouse(spark, source_dir, warehouse_dir), write_wide_panel, write_panel_records)
 
 
 def export_described_panel(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -59,6 +59,7 @@ def export_described_panel(spark: SparkSession, source_dir: str, warehouse_dir:
     each column of the export reads back as: its header, its number of values, their years and their mean.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    warehouse.require(*PANEL_INPUTS, "indicator_catalog")
     panel, file = extract_panel(warehouse), warehouse.file(DESCRIBED_FILE)
     listed = _listed(warehouse, "indicators", "indicator_code")
     catalog = warehouse.read("indicator_catalog").select("indicator_code", "description").distinct()
@@ -127,15 +128,23 @@ def extract_series(warehouse: Warehouse, n_years: int = EXTRACTED_YEARS) -> Seri
     return SeriesPanel.from_feed(warehouse.read("observations"), countries, indicators, n_years)
 
 
-def extract_panel(warehouse: Warehouse, n_years: int = EXTRACTED_YEARS) -> WidePanel:
-    """The current cells of the listed countries and indicators, on a dense grid with a column per indicator."""
+def extract_panel(
+    warehouse: Warehouse, n_years: int = EXTRACTED_YEARS, released_before: date | None = None
+) -> WidePanel:
+    """The current cells of the listed countries and indicators, on a dense grid with a column per indicator.
+
+    With `released_before`, they are the cells that were current when that day began in UTC.
+    """
+    feed = warehouse.read("observations")
+    if released_before:
+        feed = feed.where(F.col("released_at") < F.lit(released_before).cast("timestamp_ntz"))
     countries = _listed(warehouse, "countries", "country_code")
     indicators = sorted(code for (code,) in _listed(warehouse, "indicators", "indicator_code").collect())
-    cells = current_cells(prefilter(warehouse.read("observations"), countries))
+    cells = current_cells(prefilter(feed, countries))
     return dense_panel(cells, countries, indicators, n_years)
 
 
-@step("extract_panel")
+@load_step("extract_panel", reads=PANEL_INPUTS)
 def write_wide_panel(warehouse: Warehouse, n_years: int = EXTRACTED_YEARS) -> Outcome:
     panel = extract_panel(warehouse, n_years)
     n_rows = warehouse.file(WIDE_FILE).write(panel.to_columns())
@@ -148,7 +157,7 @@ def write_wide_panel(warehouse: Warehouse, n_years: int = EXTRACTED_YEARS) -> Ou
     return Outcome(digest, RowCounts(n_rows))
 
 
-@step("reshape_panel")
+@load_step("reshape_panel")
 def write_panel_records(warehouse: Warehouse) -> Outcome:
     records = _read_wide_panel(warehouse.file(WIDE_FILE)).to_records()
     return Outcome(records, RowCounts(warehouse.file(RECORDS_FILE).write(records)))

@@ -9,7 +9,7 @@ from panelhouse.concurrency import side_by_side
 from panelhouse.errors import MissingInputError
 from panelhouse.functions.text import is_blank
 from panelhouse.operators.duplicates import collapse_copies
-from panelhouse.plans.steps import Outcome, step
+from panelhouse.plans.steps import Outcome, load_step
 from panelhouse.scratch import checkpoint
 from panelhouse.sources.audit import RowCounts
 from panelhouse.sources.literals import literal_rows
@@ -38,6 +38,7 @@ def check_parameter_lists(spark: SparkSession, source_dir: str, warehouse_dir: s
     A list is present if it has a line whose entry is not blank. The run takes the next run number.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    warehouse.require("run_parameters", "audit_log")
     lists = ListCheck(warehouse)
     run_no = warehouse.audit.run_no + 1
     try:
@@ -82,7 +83,7 @@ class ListCheck:
         self._audit.record("check_parameters", None, RowCounts(n_lines), opens_run=True)
 
 
-@step("dedupe_parameters")
+@load_step("dedupe_parameters", reads=["run_parameters"])
 def write_parameter_files(warehouse: Warehouse) -> Outcome:
     line = ["list_name", "entry", "detail"]
     lines = checkpoint(collapse_copies(list_lines(warehouse, *LOAD_LISTS), line, "line_id"))

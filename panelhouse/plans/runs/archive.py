@@ -8,7 +8,7 @@ from panelhouse.concurrency import side_by_side
 from panelhouse.plans.load.countries import STAGE_FILE, stage_countries
 from panelhouse.plans.load.panel import RECORDS_FILE, WIDE_FILE, write_panel_records, write_wide_panel
 from panelhouse.plans.load.parameters import LOAD_LISTS, ListCheck, list_lines, write_parameter_files
-from panelhouse.plans.segments.features import EXTRACT_FILE, named_facts
+from panelhouse.plans.segments.features import EXTRACT_FILE, MODEL_INPUTS, named_facts
 from panelhouse.plans.segments.publish import SELECTED_FILE
 from panelhouse.plans.steps import Outcome, step
 from panelhouse.sources.audit import RowCounts
@@ -38,6 +38,7 @@ def archive_run_files(
     Originals and the copies of other dates stay as they are.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    warehouse.require(*write_wide_panel.reads, *stage_countries.reads, *MODEL_INPUTS)
     selection = list_lines(warehouse, "selected").drop("list_name")
     producers = [
         lambda: [panel_step.run(warehouse) for panel_step in (write_wide_panel, write_panel_records)],

@@ -10,16 +10,19 @@ from typing import TypeVar
 from panelhouse.concurrency import side_by_side
 from panelhouse.errors import InputError
 from panelhouse.plans.load.parameters import ListCheck
-from panelhouse.plans.steps import Step, committed_counts, forget_open_run, open_run_marker
+from panelhouse.plans.steps import Step, forget_open_run, open_run_marker
 from panelhouse.sources.audit import RowCounts
 from panelhouse.sources.filesystem import FileSystem
+from panelhouse.sources.literals import literal_rows
+from panelhouse.sources.schemas import AUDIT_COUNTS, BIGINT, DELIVERY, LOAD_INPUTS, schema
+from panelhouse.sources.tables import Table
 from panelhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
-LOAD_INPUTS = ("observations", "run_parameters", "country_catalog", "indicator_catalog")
+_COUNTS_SCHEMA = schema(**dict.fromkeys(AUDIT_COUNTS, BIGINT))
 
 # Chains of steps. The chains of a stage don't depend on each other, only on earlier stages.
 Stage = Sequence[Sequence[Step]]
@@ -42,9 +45,10 @@ class Run:
     def open(cls, warehouse: Warehouse, job: str, resume: bool = True) -> "Run":
         """Continue the open run if it did the same `job` on the same inputs, or else start the next.
 
-        `job` names the entry point and the options that affect results. Nothing is written if a required
-        list is absent.
+        `job` names the entry point and the options that affect results. Nothing is written if an input is unfit
+        or a required list is absent.
         """
+        warehouse.require(*DELIVERY)
         lists = ListCheck(warehouse)
         lists.require()
         files, latest = FileSystem(warehouse.spark), warehouse.audit.run_no
@@ -77,13 +81,16 @@ class Run:
                 logger.info("Run %d finished %s: %s", self.run_no, step.name, counts)
 
     def _attempt(self, step: Step) -> RowCounts:
-        """Do a step. If an earlier attempt wrote its rows and stopped before the audit row, those counts stand."""
-        if step.target_table is None:
-            return step.action(self.warehouse).counts
-        table = self.warehouse.table(step.target_table)
-        note = f"{self.warehouse.folder}/runs/{self.token}/{step.name}-{step.target_table}"
-        first_version = FileSystem(self.warehouse.spark).remember(note, table.next_number())
-        return committed_counts(table, first_version) or step.action(self.warehouse).counts
+        """Do a step. The first attempt's counts stand, since a later one may find the changes already written."""
+        outcome = step.action(self.warehouse)
+        folder = f"{self.warehouse.folder}/runs/{self.token}/{step.name}-{step.target_table}"
+        noted, counts = Table(self.warehouse.spark, folder, _COUNTS_SCHEMA), outcome.counts
+        if noted.snapshot():
+            counts = RowCounts(*noted.read().first())
+        elif step.target_table and counts != RowCounts(counts.read):
+            noted.replace(literal_rows(noted.spark, [counts], noted.schema))
+        outcome.write()
+        return counts
 
 
 def _retry_once(step: Step, attempt: Callable[[], Result]) -> Result:

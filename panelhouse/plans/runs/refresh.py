@@ -28,10 +28,11 @@ from panelhouse.plans.segments.labels import (
 )
 from panelhouse.plans.segments.model import N_SEGMENTS, SEED
 from panelhouse.plans.segments.publish import cluster_countries
-from panelhouse.plans.steps import forget_open_run
+from panelhouse.plans.steps import forget_open_run, require_inputs, run_steps
 from panelhouse.sources import schemas
 from panelhouse.sources.literals import literal_rows
-from panelhouse.sources.schemas import BIGINT, STRING, schema
+from panelhouse.sources.schemas import BIGINT, BOOLEAN, STRING, schema
+from panelhouse.sources.tables import APPEND
 from panelhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -72,7 +73,7 @@ def warehouse_load_run(
     rules or the warehouse have changed since. A second run on the same input changes nothing.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    run_no = _whole_load(warehouse, rules, strict, resume)
+    run_no = whole_load(warehouse, rules, strict, resume)
     changes = warehouse.read("audit_log").where(F.col("run_no") == run_no)
     tagged = (warehouse.read(name).select(F.lit(name).alias("target_table")) for name in LOADED_TABLES)
     sizes = reduce(DataFrame.union, tagged).groupBy("target_table").agg(F.count("*").alias("rows_after"))
@@ -94,7 +95,7 @@ def load_rejections(
 ) -> DataFrame:
     """Load the warehouse and count the rows that this run set aside, for every step and possible reason."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    run_no = _whole_load(warehouse, rules)
+    run_no = whole_load(warehouse, rules)
     causes = [(f"load_{name}", reason, 0) for name, reasons in REJECTION_REASONS.items() for reason in reasons]
     zeros = literal_rows(spark, causes, schema(step_name=STRING, reason=STRING, n_rows=BIGINT))
     kept_aside = (
@@ -119,7 +120,7 @@ def resume_load_run(
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     _open_load(warehouse, rules).perform(PREPARATION)
-    _whole_load(Warehouse(spark, source_dir, warehouse.folder), rules)
+    whole_load(Warehouse(spark, source_dir, warehouse.folder), rules)
     return (
         warehouse.read("indicator_facts")
         .groupBy("indicator_id")
@@ -146,10 +147,11 @@ def rebuild_warehouse(
     their codes.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    warehouse.require(*schemas.LOAD_INPUTS)
     ListCheck(warehouse).require()
     forget_open_run(warehouse)
-    side_by_side(spark, lambda name: warehouse.table(name).truncate(), schemas.TABLES)
-    _whole_load(warehouse, rules)
+    side_by_side(spark, lambda name: warehouse.table(name).truncate(), schemas.TABLES.keys() - schemas.INPUTS.keys())
+    whole_load(warehouse, rules)
     return (
         warehouse.look_up(warehouse.read("indicator_facts"), "dim_indicator", "indicator_id")
         .join(warehouse.read("dim_country"), "country_id")
@@ -174,10 +176,11 @@ def segmentation_run(
     only if `reset` is on.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    profitable_class_id(warehouse)
     clustering = cluster_countries.using(k=k, seed=seed, segment=segment)
-    for step in (write_ml_extract, clustering, label_selected_segment.using(reset=reset)):
-        step.run(warehouse)
+    steps = write_ml_extract, clustering, label_selected_segment.using(reset=reset)
+    require_inputs(warehouse, *steps)
+    profitable_class_id(warehouse)
+    run_steps(warehouse, *steps)
     return _labelled_segments(warehouse)
 
 
@@ -189,6 +192,7 @@ def reviewed_relabel_run(
     Returns every stored country with its segment, how it came to be chosen and its class before and after.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    warehouse.require("run_parameters", *cluster_countries.reads, *label_published_selection.reads)
     profitable_class_id(warehouse)
     segments = cluster_countries.run(warehouse)
     add_listed_names(warehouse)
@@ -232,17 +236,32 @@ def full_refresh_run(
     )
 
 
-def _open_load(warehouse: Warehouse, rules: CleaningRules, resume: bool = True) -> Run:
-    return Run.open(warehouse, f"load by {rules}", resume)
+def compact_tables(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rewrite every table that has appended folders as one snapshot, so that readers have less to list and join.
 
+    No row changes. Run this now and then between loads. Returns each table's number of folders before.
+    """
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    writes = {name: warehouse.table(name).live_writes() for name in schemas.TABLES}
+    scattered = [name for name, live in writes.items() if any(write.kind == APPEND for write in live)]
+    warehouse.require(*scattered)
+    side_by_side(spark, lambda name: warehouse.table(name).replace(warehouse.read(name)), scattered)
+    report = [(name, len(live), name in scattered) for name, live in writes.items()]
+    return literal_rows(spark, report, schema(table_name=STRING, n_folders=BIGINT, was_compacted=BOOLEAN))
 
-def _whole_load(warehouse: Warehouse, rules: CleaningRules, strict: bool = False, resume: bool = True) -> int:
+
+def whole_load(warehouse: Warehouse, rules: CleaningRules, strict: bool = False, resume: bool = True) -> int:
+    """Do or finish a load run, and return its number."""
     run = _open_load(warehouse, rules, resume)
     _load(run, rules, strict)
     run.close()
     return run.run_no
 
 
+def _open_load(warehouse: Warehouse, rules: CleaningRules, resume: bool = True) -> Run:
+    return Run.open(warehouse, f"load by {rules}", resume)
+
+
 def _load(run: Run, rules: CleaningRules, strict: bool) -> None:
     run.perform(PREPARATION, [[merge_facts.using(rules=rules, strict=strict)]])
 

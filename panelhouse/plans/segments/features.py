@@ -10,7 +10,7 @@ from panelhouse.errors import MissingInputError
 from panelhouse.functions.continents import is_continent, spanish_name
 from panelhouse.functions.numbers import finite, is_finite
 from panelhouse.operators.joins import attach
-from panelhouse.operators.kmeans import Points
+from panelhouse.operators.points import Points
 from panelhouse.operators.scaling import Scaler
 from panelhouse.plans.steps import Outcome, step
 from panelhouse.scratch import checkpoint
@@ -18,6 +18,7 @@ from panelhouse.sources.audit import RowCounts
 from panelhouse.sources.warehouse import Warehouse
 
 MODEL_YEARS = (2017, 2021)
+MODEL_INPUTS = ("indicator_facts", "dim_country", "dim_indicator")
 
 # The features in model order, each with the indicator it is read from, or None if it is a share.
 FEATURE_SOURCES = {
@@ -116,7 +117,7 @@ def named_facts(warehouse: Warehouse) -> DataFrame:
     )
 
 
-@step("export_extract")
+@step("export_extract", reads=MODEL_INPUTS)
 def write_ml_extract(warehouse: Warehouse) -> Outcome:
     reporting = _indicator_facts(warehouse).select("country_id").distinct()
     if reporting.join(_placed_countries(warehouse), "country_id").isEmpty():

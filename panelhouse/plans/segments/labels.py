@@ -3,21 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelhouse.errors import MissingInputError
+from panelhouse.errors import InputError, MissingInputError
 from panelhouse.operators.joins import attach
 from panelhouse.plans.load.classes import PROFITABLE, find_class_id
 from panelhouse.plans.load.parameters import list_lines, listed_codes
 from panelhouse.plans.segments.publish import SELECTED_FILE
 from panelhouse.plans.steps import Outcome, step
-from panelhouse.scratch import counted, measured
+from panelhouse.scratch import checkpoint, measured
 from panelhouse.sources.audit import RowCounts
-from panelhouse.sources.schemas import BIGINT, STRING, schema
 from panelhouse.sources.warehouse import Warehouse
 
 # A reset turns the first of these class ids into the second.
 PROFITABLE_ID, UNASSIGNED_ID = 3, 1
 
-SELECTION_SCHEMA = schema(country_id=BIGINT, country_name=STRING)
+# Programs that keep a column with gaps as decimals save the id 7 as `7.0`.
+_SAVED_ID = r"^ *([+-]?[0-9]+)(?:\.0*)? *\z"
 
 
 def label_profitable_countries(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -34,8 +34,9 @@ def label_from_selection(
 ) -> DataFrame:
     """Mark the countries in the published selection file as profitable, with whatever edits it has had.
 
-    A line with a `country_id` matches that country, and a line without one every country of its name. Earlier
-    labels are withdrawn only if `reset` is on. The file must exist and is not changed.
+    A line with a `country_id` matches that country, and a line without one every country of its name. Any editor
+    will do, and a name alone on its line counts too. Earlier labels are withdrawn only if `reset` is on. The file
+    must exist and is not changed.
     """
     labelled = label_published_selection.using(reset=reset).run(Warehouse(spark, source_dir, warehouse_dir))
     return labelled.select("country_id", "country_name", "class_before", "class_id", "is_matched")
@@ -50,7 +51,9 @@ def reset_profitable_labels(
     unassigned_id: int = UNASSIGNED_ID,
 ) -> DataFrame:
     """Make all profitable countries unassigned again, to clear the way for a new segmentation."""
-    table = Warehouse(spark, source_dir, warehouse_dir).table("dim_country")
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    warehouse.require("dim_country")
+    table = warehouse.table("dim_country")
     countries = (
         table.read()
         .withColumn("was_reset", F.col("class_id") == profitable_id)
@@ -60,32 +63,48 @@ def reset_profitable_labels(
     return countries.select("country_id", "country_code", "class_id", "was_reset")
 
 
-@step("label_countries", "dim_country")
+@step("label_countries", "dim_country", reads=["run_parameters", "dim_class"])
 def label_listed_countries(warehouse: Warehouse) -> Outcome:
     names = listed_codes(warehouse, "selected", "country_name")
     return _label(warehouse, _flag(warehouse.read("dim_country"), names, "country_name", "is_matched"))
 
 
-@step("label_countries", "dim_country")
+@step("label_countries", "dim_country", reads=["dim_class"])
 def label_selected_segment(warehouse: Warehouse, reset: bool = False) -> Outcome:
     members = warehouse.read("country_segments").where("is_selected")
     return _label(warehouse, _flag(warehouse.read("dim_country"), members, "country_id", "is_matched"), reset)
 
 
-@step("label_countries", "dim_country")
+@step("label_countries", "dim_country", reads=["dim_class"])
 def label_published_selection(warehouse: Warehouse, reset: bool = False) -> Outcome:
-    lines, n_lines = counted(warehouse.file(SELECTED_FILE).read_by_name(SELECTION_SCHEMA))
+    lines, n_lines = read_selection(warehouse)
     countries = _flag(warehouse.read("dim_country"), lines, "country_id", "has_line")
     countries = _flag(countries, lines.where(F.col("country_id").isNull()), "country_name", "is_added")
-    labelled, counts = _label(warehouse, countries.withColumn("is_matched", F.expr("has_line OR is_added")), reset)
-    return Outcome(labelled, counts._replace(read=n_lines))
+    outcome = _label(warehouse, countries.withColumn("is_matched", F.expr("has_line OR is_added")), reset)
+    return Outcome(outcome.rows, outcome.counts._replace(read=n_lines))
+
+
+def read_selection(warehouse: Warehouse) -> tuple[DataFrame, int]:
+    """The lines of the published selection as `country_id` and `country_name`, and their number.
+
+    A line with a name and an id that is no number is an error, because it cannot be told what was meant.
+    """
+    fields = warehouse.file(SELECTED_FILE).as_saved().columns(["country_id", "country_name"], keep_empty_text=True)
+    written, name = F.when(F.trim("country_id") != "", F.col("country_id")), F.col("country_name")
+    country_id = F.regexp_extract(written, _SAVED_ID, 1).try_cast("bigint")
+    is_unclear = written.isNotNull() & country_id.isNull() & name.isNotNull()
+    fields, found = measured(checkpoint, fields, n_lines=F.count("*"), unclear=F.min(F.when(is_unclear, written)))
+    if found["unclear"]:
+        raise InputError(f"The selection has {found['unclear']!r} as a country_id. Quote names that hold a comma.")
+    lines = fields.select(country_id.alias("country_id"), F.coalesce(name, written).alias("country_name"))
+    return lines, found["n_lines"]
 
 
 def add_listed_names(warehouse: Warehouse) -> None:
     """Add the entries of the list `selected` to the published selection, as lines without an id."""
-    file = warehouse.file(SELECTED_FILE)
+    lines, _ = read_selection(warehouse)
     names = list_lines(warehouse, "selected").select(F.col("entry").alias("country_name")).dropna()
-    file.write(file.read_by_name(SELECTION_SCHEMA).unionByName(names, allowMissingColumns=True))
+    warehouse.file(SELECTED_FILE).write(lines.unionByName(names, allowMissingColumns=True))
 
 
 def profitable_class_id(warehouse: Warehouse) -> int:

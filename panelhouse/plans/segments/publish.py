@@ -8,7 +8,7 @@ from panelhouse.errors import InputError
 from panelhouse.functions.numbers import NOISE
 from panelhouse.operators.joins import find_ids
 from panelhouse.operators.merge import insert_missing
-from panelhouse.plans.segments.features import FEATURES, POPULATION_SHARES, REPORTED_FEATURES
+from panelhouse.plans.segments.features import FEATURES, MODEL_INPUTS, POPULATION_SHARES, REPORTED_FEATURES
 from panelhouse.plans.segments.model import N_SEGMENTS, SEED, Segmentation, most_promising
 from panelhouse.plans.steps import Outcome, append_inserts, step
 from panelhouse.scratch import counted
@@ -82,7 +82,7 @@ def envelope_screening(
     )
 
 
-@step("cluster_countries", "segment_envelope")
+@step("cluster_countries", "segment_envelope", reads=MODEL_INPUTS)
 def cluster_countries(
     warehouse: Warehouse, k: int = N_SEGMENTS, seed: int = SEED, segment: int | None = None
 ) -> Outcome:
@@ -104,7 +104,7 @@ def cluster_countries(
     return Outcome(segments.read(), RowCounts(n_countries, inserted=len(FEATURES)))
 
 
-@step("cluster_countries", "segment_envelope")
+@step("cluster_countries", "segment_envelope", reads=MODEL_INPUTS)
 def publish_fixed_envelope(warehouse: Warehouse, k: int = N_SEGMENTS) -> Outcome:
     members, n_countries = _select(Segmentation.from_fixed_start(warehouse, k))
     _write_envelope(warehouse, members)
@@ -120,6 +120,7 @@ def _select(segmentation: Segmentation, segment: int | None = None) -> tuple[Dat
 
 
 def _register_shares(warehouse: Warehouse) -> DataFrame:
+    warehouse.require("dim_indicator")
     table = warehouse.table("dim_indicator")
     shares = [(position, DERIVED_CODE, share) for position, share in enumerate(POPULATION_SHARES)]
     merge = insert_missing(
@@ -129,7 +130,8 @@ def _register_shares(warehouse: Warehouse) -> DataFrame:
         id_column="indicator_id",
         order=["indicator_id"],
     )
-    return append_inserts(table, merge, len(shares)).rows
+    append_inserts(table, merge, len(shares)).write()
+    return merge.rows
 
 
 def _write_envelope(warehouse: Warehouse, members: DataFrame) -> None:

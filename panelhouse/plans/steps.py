@@ -1,6 +1,6 @@
 """Audited steps: the units of work that jobs run alone and that runs string together."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any, NamedTuple
@@ -16,25 +16,29 @@ from panelhouse.sources.filesystem import FileSystem
 from panelhouse.sources.tables import Table
 from panelhouse.sources.warehouse import Warehouse
 
-# Readers have to merge an upsert in, so a change to a larger share of the rows is written as a snapshot.
-MAX_UPSERT_SHARE = 0.5
-
-_COUNTS_LABEL = "counts"
+# Readers have to join appended changes in, so a change to a larger share of the rows is written as a snapshot.
+MAX_APPENDED_SHARE = 0.5
 
 
 class Outcome(NamedTuple):
-    """What a step shows its caller, and what it tells the audit log."""
+    """What a step shows its caller, what it tells the audit log, and the table write that is still to be made.
+
+    A merge finds nothing to change when it is repeated. So it leaves its write to the caller, who can note the counts
+    first.
+    """
 
     rows: DataFrame
     counts: RowCounts
+    write: Callable[[], None] = lambda: None
 
 
 @dataclass(frozen=True)
 class Step:
-    """An action on the warehouse that is safe to repeat, and the names it is audited under."""
+    """An action on the warehouse that is safe to repeat, the names it is audited under and the tables it `reads`."""
 
     name: str
     target_table: str | None
+    reads: Sequence[str]
     action: Callable[..., Outcome]
 
     def using(self, **options: Any) -> "Step":
@@ -42,19 +46,37 @@ class Step:
         return replace(self, action=partial(self.action, **options))
 
     def run(self, warehouse: Warehouse) -> DataFrame:
-        """Do the work on its own, append the audit row and return the step's rows.
+        """Check the inputs, do the work on its own, append the audit row and return the step's rows.
 
         A run that stopped midway can then no longer rely on what it had done, so it will start afresh.
         """
+        require_inputs(warehouse, self)
         forget_open_run(warehouse)
         outcome = self.action(warehouse)
+        outcome.write()
         warehouse.audit.record(self.name, self.target_table, outcome.counts)
         return outcome.rows
 
 
-def step(name: str, target_table: str | None = None) -> Callable[[Callable[..., Outcome]], Step]:
+def step(name: str, target_table: str | None = None, reads: Sequence[str] = ()) -> Callable[[Callable], Step]:
     """Declare a function of the warehouse as a step."""
-    return partial(Step, name, target_table)
+    return partial(Step, name, target_table, (*reads, target_table) if target_table else reads)
+
+
+def load_step(name: str, target_table: str | None = None, reads: Sequence[str] = ()) -> Callable[[Callable], Step]:
+    """Declare a step of a load, which also depends on the run numbers in the audit log."""
+    return step(name, target_table, (*reads, "audit_log"))
+
+
+def require_inputs(warehouse: Warehouse, *steps: Step) -> None:
+    """Fail before the first of several steps has written if any of them would, naming all faults together."""
+    warehouse.require(*(name for each in steps for name in each.reads))
+
+
+def run_steps(warehouse: Warehouse, *steps: Step) -> DataFrame:
+    """Check the inputs of all steps, run them in turn and return the rows of the last."""
+    require_inputs(warehouse, *steps)
+    return [each.run(warehouse) for each in steps][-1]
 
 
 def open_run_marker(warehouse: Warehouse) -> str:
@@ -80,30 +102,20 @@ def screen(
 
 
 def append_inserts(table: Table, merge: Merge, n_read: int) -> Outcome:
-    """Store an insert-only merge by appending its new rows, if there are any."""
-    counts = RowCounts(n_read, merge.n_inserted)
-    if merge.n_inserted:
-        table.append(merge.inserted, counts_label(counts))
-    return Outcome(merge.rows, counts)
+    """The outcome of an insert-only merge, whose write appends the new rows if there are any."""
+    outcome = Outcome(merge.rows, RowCounts(n_read, merge.n_inserted))
+    return outcome._replace(write=partial(table.append, merge.inserted)) if merge.n_inserted else outcome
 
 
 def write_merged(table: Table, merge: Merge, n_read: int) -> Outcome:
-    """Store an upsert, unless it changes nothing. A table with a key is sent only the changed rows."""
+    """The outcome of an upsert. Nothing is written without a change, and a keyed table is sent only the changes."""
     n_stored, n_updated = merge.stored.agg(F.count("*"), F.count_if(is_change(UPDATE))).first()
-    counts, n_changed = RowCounts(n_read, merge.n_inserted, n_updated), merge.n_inserted + n_updated
-    if table.key and 0 < n_changed <= MAX_UPSERT_SHARE * n_stored:
-        table.upsert(merge.rows.where(is_change(INSERT, UPDATE)), counts_label(counts))
-    elif n_changed:
-        table.replace(merge.rows, counts_label(counts))
-    return Outcome(merge.rows, counts)
-
-
-def counts_label(counts: RowCounts) -> str:
-    """A label that commits a step's counts together with its rows."""
-    return "-".join(map(str, (_COUNTS_LABEL, *counts)))
+    n_changed = merge.n_inserted + n_updated
 
+    def write() -> None:
+        if table.key and 0 < n_changed <= MAX_APPENDED_SHARE * n_stored:
+            table.append(merge.rows.where(is_change(INSERT, UPDATE)))
+        elif n_changed:
+            table.replace(merge.rows)
 
-def committed_counts(table: Table, first_version: int) -> RowCounts | None:
-    """The counts that were first committed from that version on, if any were."""
-    labels = (label.split("-") for label in table.labels_from(first_version))
-    return next((RowCounts(*map(int, counts)) for kind, *counts in labels if kind == _COUNTS_LABEL), None)
+    return Outcome(merge.rows, RowCounts(n_read, merge.n_inserted, n_updated), write)

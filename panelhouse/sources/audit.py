@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from panelhouse.sources.literals import literal_rows
 from panelhouse.sources.tables import Table
 
-# Every audit row is a folder of its own until a new run folds this many into one.
-MAX_LOOSE_ROWS = 64
-
 
 class RowCounts(NamedTuple):
     read: int = 0
@@ -41,7 +38,6 @@ class AuditLog:
             audit_id, run_no = self._highest_id_and_run()
             if opens_run or run_no == 0:
                 run_no += 1
-                self._table.compact(MAX_LOOSE_ROWS)
             now = datetime.now(UTC).replace(tzinfo=None)
             row = (audit_id + 1, run_no, self._environment, step, target_table, *counts, now)
             self._table.append(literal_rows(self._table.spark, [row], self._table.schema))

@@ -55,6 +55,7 @@ INPUTS = {
 }
 
 TABLES = {
+    "run_parameters": INPUTS["run_parameters"],
     "dim_continent": schema(continent_no=BIGINT, continent_es=STRING, continent_en=STRING),
     "dim_class": schema(class_id=BIGINT, class_code=BIGINT, description=STRING),
     "dim_country": schema(
@@ -87,10 +88,26 @@ TABLES = {
     ),
 }
 
+# What a load reads from the source folder: the landed inputs, and the tables that earlier runs may hand over.
+LOAD_INPUTS = ("observations", "run_parameters", "country_catalog", "indicator_catalog")
+HANDED_OVER = (
+    "dim_country",
+    "dim_indicator",
+    "dim_category",
+    "indicator_category",
+    "dim_class",
+    "indicator_facts",
+    "audit_log",
+)
+DELIVERY = (*LOAD_INPUTS, *HANDED_OVER)
+
+# The tables that facts and countries are looked up in, and that don't grow with them.
+LOOKUPS = ("dim_class", "dim_indicator", "dim_category", "indicator_category")
+
 # Keys of the tables that are changed row by row.
 TABLE_KEYS = {"indicator_facts": ("fact_id",)}
 # The columns that reports filter the large tables by.
-SORT_COLUMNS = {"indicator_facts": ("indicator_id", "obs_year")}
+CLUSTER_COLUMNS = {"indicator_facts": ("indicator_id", "obs_year")}
 
 # Fields that the warehouse requires, with the most characters that a text may have.
 COUNTRY_LIMITS = {"country_name": 30, "capital": 50, "region_code": 3, "latitude": None, "longitude": None}

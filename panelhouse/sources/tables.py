@@ -1,167 +1,131 @@
-"""Parquet tables that can be changed while they are being read.
+"""Parquet tables whose writes are atomic.
 
-Plain Parquet cannot be updated in place, and overwriting it destroys the old rows before the new
-ones are safe. So every write goes to a new numbered folder, which counts only once Spark has put
-its `_SUCCESS` marker there:
+Overwriting plain Parquet destroys the old rows before the new ones are safe. So every write goes to a new
+numbered folder, which counts only once Spark has put its `_SUCCESS` marker there:
 
-    indicator_facts/000001-snapshot/         all rows
-    indicator_facts/000002-append/           further rows
-    indicator_facts/000003-upsert-<label>/   rows that replace those with the same key
+    dim_category/000001-snapshot/   all rows
+    dim_category/000002-append/     further rows
 
-The table is its latest snapshot plus the later folders. Earlier folders are never read again and
-may be expired by the storage's own retention rules. A label is a note that is committed together with
-its rows. A table has one writer at a time.
+The table is its latest snapshot plus the later folders. Earlier folders are never read again and may be expired
+by the storage's own retention rules. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
+from panelhouse.errors import InputError
+from panelhouse.functions.text import column_named
 from panelhouse.operators.joins import Narrowing
-from panelhouse.operators.ranking import first_per_key
+from panelhouse.operators.revisions import VERSION, latest_versions
 from panelhouse.sources.filesystem import FileSystem
 from panelhouse.sources.literals import literal_rows
 
-SNAPSHOT, APPEND, UPSERT = "snapshot", "append", "upsert"
-# The label of a snapshot that holds the same rows as the folders before it.
-COMPACTED = "compacted"
+SNAPSHOT, APPEND = "snapshot", "append"
 
-# Readers have to merge upserts, so this many are folded into a new snapshot.
-UPSERTS_PER_SNAPSHOT = 32
+_WRITE_NAME = re.compile(rf"(\d+)-({SNAPSHOT}|{APPEND})")
 
-_VERSION_NAME = re.compile(rf"(\d+)-({SNAPSHOT}|{APPEND}|{UPSERT})(?:-(.+))?")
 
-
-class Version(NamedTuple):
+class Write(NamedTuple):
     number: int
     kind: str
-    label: str | None
     path: str
 
 
 @dataclass(frozen=True)
 class Table:
-    """A typed table in `folder`. Until its first snapshot it starts from the read-only `seed`."""
+    """A typed table in `folder`. Until its first snapshot it starts from the read-only `seed`.
+
+    If it has a `key`, appended rows are stored with a `version` column, and replace earlier rows with their key.
+    """
 
     spark: SparkSession
     folder: str
     schema: StructType
     key: Sequence[str] = ()
     seed: str | None = None
-    # Files are sorted by these columns, so that filters on them can skip row groups.
-    sort_by: Sequence[str] = ()
+    # Snapshots have a folder for each value of the first column, and all files are sorted by all columns.
+    cluster_by: Sequence[str] = ()
+    after_write: Callable[[], None] = lambda: None
 
     def read(self, narrow: Narrowing = lambda rows: rows) -> DataFrame:
         """The rows as of now. Later writes don't affect the returned frame.
 
-        `narrow` drops rows before upserts are merged in, and so spares them that join. It may only look
-        at columns that never change for a key.
+        `narrow` drops rows right at each scan. It may only look at columns that never change for a key.
         """
-        live = self.live_versions()
-        parts = [narrow(self._scan(self.seed))] if self._builds_on_seed(live) else []
-        if plain := [version.path for version in live if version.kind != UPSERT]:
-            parts.append(narrow(self._scan(*plain)))
-        if upserts := [version.path for version in live if version.kind == UPSERT]:
-            history = narrow(self._scan(*upserts).withColumn("_version", _version_of_file()))
-            newest = first_per_key(history, self.key, [F.desc("_version")]) if upserts[1:] else history
-            parts = [*(part.join(history, list(self.key), "left_anti") for part in parts), newest]
-        if not parts:
-            return literal_rows(self.spark, [], self.schema)
-        return reduce(DataFrame.union, (part.select(*self.schema.names) for part in parts))
-
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
+        live = self.live_writes()
+        base = [write.path for write in live if write.kind == SNAPSHOT] or ([self.seed] if self.has_seed() else [])
+        parts = [narrow(self.spark.read.schema(self.schema).parquet(path)) for path in base]
+        if appended := [write.path for write in live if write.kind == APPEND]:
+            later = narrow(self.spark.read.schema(self._appended_schema).parquet(*appended))
+            if self.key:
+                parts = [part.join(later, list(self.key), "left_anti") for part in parts]
+            parts.append(latest_versions(later, self.key) if self.key and appended[1:] else later)
+        return reduce(DataFrame.union, map(self._columns, parts or [literal_rows(self.spark, [], self.schema)]))
+
+    def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be derived from `read()`."""
-        self._write(rows, SNAPSHOT, label)
+        self._write(rows, SNAPSHOT, partition_by=self.cluster_by[:1])
 
     def truncate(self) -> None:
         """Empty the table and keep its schema."""
-        self.replace(literal_rows(self.spark, [], self.schema))
-
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows."""
-        self._write(rows, APPEND, label)
-
-    def append_batch(self, rows: DataFrame, batch_no: int) -> None:
-        """Add a stream's batch unless it is there, without listing the earlier ones. Don't mix with other writes."""
-        if not self.has_batch(batch_no):
-            self._save(rows, self._path(batch_no + 1, APPEND), "overwrite")
-
-    def has_batch(self, batch_no: int) -> bool:
-        """Whether `append_batch` has completed this batch."""
-        return self._is_complete(self._path(batch_no + 1, APPEND))
-
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows with unique keys in place of stored rows with those keys, writing only them."""
-        if not self.key:
-            raise ValueError(f"{self.folder} has no key to match rows on.")
-        self._write(rows, UPSERT, label)
-        self.compact(UPSERTS_PER_SNAPSHOT)
-
-    def compact(self, max_folders: int = 1) -> None:
-        """Rewrite the table as one snapshot if it is spread over more than `max_folders`."""
-        if len(self.live_versions()) > max_folders:
-            self.replace(self.read(), COMPACTED)
-
-    def next_number(self) -> int:
-        """The number that the next write will get."""
-        return max((version.number for version in self._versions()), default=0) + 1
-
-    def labels_from(self, number: int) -> list[str]:
-        """The labels of the completed writes from that number on."""
-        labelled = (version for version in self._versions() if version.number >= number and version.label)
-        return [version.label for version in labelled if self._is_complete(version.path)]
-
-    def generation(self) -> int:
-        """The number of the latest write that replaced all rows, or 0. Compaction doesn't count."""
-        replacements = (v for v in reversed(self._versions()) if v.kind == SNAPSHOT and v.label != COMPACTED)
-        return next((version.number for version in replacements if self._is_complete(version.path)), 0)
-
-    def live_versions(self) -> list[Version]:
+        self._write(literal_rows(self.spark, [], self.schema), SNAPSHOT)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, whose keys must be unique if the table has a key."""
+        self._write(rows, APPEND)
+
+    def live_writes(self) -> list[Write]:
         """The complete folders from the latest snapshot on, oldest first."""
         live = []
-        for version in reversed(self._versions()):
-            if self._is_complete(version.path):
-                live.append(version)
-                if version.kind == SNAPSHOT:
+        for write in reversed(self._writes()):
+            if self._files.exists(f"{write.path}/_SUCCESS"):
+                live.append(write)
+                if write.kind == SNAPSHOT:
                     break
         return live[::-1]
 
+    def snapshot(self) -> Write | None:
+        """The latest snapshot. Once there is one, the seed no longer counts."""
+        return next((write for write in self.live_writes() if write.kind == SNAPSHOT), None)
+
+    def has_seed(self) -> bool:
+        """Whether there are rows to start from."""
+        return self.seed is not None and self._files.exists(self.seed)
+
     @cached_property
     def _files(self) -> FileSystem:
         return FileSystem(self.spark)
 
-    def _versions(self) -> list[Version]:
-        names = filter(None, map(_VERSION_NAME.fullmatch, self._files.children(self.folder)))
-        return sorted(Version(int(name[1]), name[2], name[3], f"{self.folder}/{name[0]}") for name in names)
-
-    def _is_complete(self, path: str) -> bool:
-        return self._files.exists(f"{path}/_SUCCESS")
-
-    def _builds_on_seed(self, live: list[Version]) -> bool:
-        has_snapshot = bool(live) and live[0].kind == SNAPSHOT
-        return self.seed is not None and not has_snapshot and self._files.exists(self.seed)
-
-    def _scan(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _path(self, number: int, kind: str, label: str | None = None) -> str:
-        return f"{self.folder}/{number:06d}-{kind}" + (f"-{label}" if label else "")
-
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        self._save(rows, self._path(self.next_number(), kind, label), "errorifexists")
-
-    def _save(self, rows: DataFrame, path: str, mode: str) -> None:
-        rows = rows.select(*self.schema.names).to(self.schema)
-        writer = (rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path, mode)
-
-
-def _version_of_file() -> Column:
-    folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
-    return F.substring_index(folder_and_file, "-", 1).cast("bigint")
+    @property
+    def _appended_schema(self) -> StructType:
+        return StructType([*self.schema, StructField(VERSION, LongType())]) if self.key else self.schema
+
+    def _writes(self) -> list[Write]:
+        names = {name: _WRITE_NAME.fullmatch(name) for name in self._files.children(self.folder) if name[0].isdigit()}
+        if foreign := [name for name, match in names.items() if not match]:
+            raise InputError(f"{self.folder} has folders that are neither snapshots nor appends: {', '.join(foreign)}.")
+        return sorted(Write(int(match[1]), match[2], f"{self.folder}/{name}") for name, match in names.items())
+
+    def _columns(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*map(column_named, self.schema.names))
+
+    def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> None:
+        number = max((write.number for write in self._writes()), default=0) + 1
+        rows = self._columns(rows).to(self.schema)
+        if self.key and kind == APPEND:
+            rows = rows.withColumn(VERSION, F.lit(number).cast("bigint"))
+        if partition_by:
+            # Gives each folder few files, and still shares a large one among many tasks.
+            rows = rows.hint("rebalance", *partition_by)
+        if self.cluster_by:
+            rows = rows.sortWithinPartitions(*self.cluster_by)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.folder}/{number:06d}-{kind}", partitionBy=list(partition_by) or None)
+        self.after_write()

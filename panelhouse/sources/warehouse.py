@@ -1,21 +1,26 @@
 """The two folders that a job works with: the read-only source and the warehouse it maintains."""
 
 from collections.abc import Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelhouse.concurrency import side_by_side
 from panelhouse.errors import MissingInputError
-from panelhouse.operators.joins import Narrowing, join_by_size, total_bytes
-from panelhouse.scratch import new_folder
+from panelhouse.operators.joins import Narrowing, broadcast_limit, join_by_size, total_bytes
+from panelhouse.scratch import measured, new_folder
 from panelhouse.sources import schemas
 from panelhouse.sources.audit import AuditLog
 from panelhouse.sources.csv_files import CsvFile
 from panelhouse.sources.filesystem import FileSystem
+from panelhouse.sources.inspection import TableCheck, check_tables
+from panelhouse.sources.parameter_files import ParameterFiles
 from panelhouse.sources.tables import Table
 
 ENVIRONMENT_SETTING = "spark.panelhouse.environment"
+# The folder of the warehouse whose tables the session knows by name.
+NAMED_WAREHOUSE_SETTING = "spark.panelhouse.namedWarehouse"
 
 # Source files up to this size are recognised by their content, and larger ones by their date and size.
 SMALL_FILE_BYTES = 2**20
@@ -28,9 +33,12 @@ class Warehouse:
     """Inputs, tables and files of one deployment.
 
     `source_dir` holds `<name>.parquet` for every landed input and, optionally, for warehouse tables
-    taken over from earlier runs. It is never written. Everything a job writes goes below `folder`:
+    taken over from earlier runs. CSV lists there, or else an earlier import of such, can stand in for
+    `run_parameters`. The source is never written. Everything a job writes goes below `folder`:
 
         tables/<name>/             warehouse tables
+        imports/<name>/            tables made from saved CSV files
+        history/panel/             dated snapshots of the extracted panel
         files/<name>.csv/          staged files and reports
         files.versions/            the files that those have replaced
         rejected/<name>/run_no=N/  rows that a load set aside, with the reason
@@ -48,14 +56,51 @@ class Warehouse:
             raise MissingInputError(f"The source folder {source_dir} is missing.")
         self.folder = str(folder).rstrip("/") if folder else new_folder(spark, "warehouse")
         self.audit = AuditLog(self.table("audit_log"), self.spark.conf.get(ENVIRONMENT_SETTING, "manual"))
-        self._measured: dict[tuple[str, int], tuple[DataFrame, int]] = {}
+        self._measured: dict[tuple, tuple[DataFrame, int]] = {}
+        self._found_sound: set[str] = set()
+
+    @cached_property
+    def parameter_files(self) -> ParameterFiles:
+        """The CSV lists of the source folder."""
+        return ParameterFiles(self.spark, self.source_dir)
 
     def read(self, name: str) -> DataFrame:
         """Read a landed input, or a warehouse table as it stands now."""
+        if name == "run_parameters" and not self._is_landed(name):
+            return self.parameter_files.lines if self.parameter_files.present else self.table(name).read()
         if name in schemas.INPUTS:
             return self.spark.read.schema(schemas.INPUTS[name]).parquet(self.source_path(name))
         return self.table(name).read()
 
+    def inspect(self, names: Sequence[str]) -> tuple[list[TableCheck], list[str]]:
+        """Check those of the named tables that the source folder has to supply, and list all faults in words.
+
+        A source that hands over no warehouse table starts a new warehouse. One that hands over some must have all that
+        are needed, or their ids would be given out again. What the warehouse has since replaced is no longer needed.
+        """
+        expected = {name: self.source_path(name) for name in names if self._is_landed(name)}
+        checks = check_tables(self.spark, expected, schemas.INPUTS | schemas.TABLES)
+        faults = [fault for check in checks for fault in check.faults]
+        if "run_parameters" in names and "run_parameters" not in expected and self.parameter_files.present:
+            faults += self.parameter_files.faults
+        return checks, faults
+
+    def require(self, *names: str) -> None:
+        """Fail if any of the named tables is unfit to be read, naming all faults together."""
+        _, faults = self.inspect([name for name in names if name not in self._found_sound])
+        if faults:
+            raise MissingInputError(" ".join(faults))
+        self._found_sound.update(names)
+
+    def name_tables(self) -> None:
+        """Make the warehouse's tables queryable by name in this session, in place of any other warehouse's.
+
+        Every later write by the session moves the name on to the new rows. To see what another application has
+        written, call this again. A lookup is measured whenever it is named, and is broadcast only while it is small.
+        """
+        self.spark.conf.set(NAMED_WAREHOUSE_SETTING, self.folder)
+        side_by_side(self.spark, self._renew_name, schemas.HANDED_OVER)
+
     def look_up(
         self, rows: DataFrame, name: str, key: str, narrow: Narrowing = lambda rows: rows, how: str = "inner"
     ) -> DataFrame:
@@ -78,7 +123,8 @@ class Warehouse:
             schemas.TABLES[name],
             key=schemas.TABLE_KEYS.get(name, ()),
             seed=self.source_path(name),
-            sort_by=schemas.SORT_COLUMNS.get(name, ()),
+            cluster_by=schemas.CLUSTER_COLUMNS.get(name, ()),
+            after_write=partial(self._renew_name, name),
         )
 
     def file(self, name: str) -> CsvFile:
@@ -96,7 +142,7 @@ class Warehouse:
     def input_identity(self, names: Sequence[str]) -> int:
         """A hash that changes when a file of these inputs is added, removed or altered."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = reader.load([self.source_path(name) for name in names])
+        files = reader.load([path for name in names for path in self._input_paths(name)])
         small = files.where(F.col("length") <= SMALL_FILE_BYTES).select(F.xxhash64("path", "content").alias("stamp"))
         large = files.where(F.col("length") > SMALL_FILE_BYTES).select(F.xxhash64("path", "length", "modificationTime"))
         return small.union(large).agg(F.bit_xor("stamp")).first()[0] or 0
@@ -104,9 +150,38 @@ class Warehouse:
     def source_path(self, name: str) -> str:
         return f"{self.source_dir}/{name}.parquet"
 
+    def _is_landed(self, name: str) -> bool:
+        """Whether a table is, or has to be, read from a Parquet table of the source folder."""
+        if name == "run_parameters":
+            table = self.table(name)
+            return table.has_seed() or not (self.parameter_files.present or table.snapshot())
+        if name in schemas.HANDED_OVER:
+            return self._hands_over and not self.table(name).snapshot()
+        return name in schemas.INPUTS
+
+    @cached_property
+    def _hands_over(self) -> bool:
+        return any(self.table(name).has_seed() for name in schemas.HANDED_OVER)
+
+    def _input_paths(self, name: str) -> list[str]:
+        if self._is_landed(name):
+            return [self.source_path(name)]
+        return [file.path for file in self.parameter_files.present.values()] or [self.table(name).snapshot().path]
+
+    def _renew_name(self, name: str) -> None:
+        if name not in schemas.HANDED_OVER or self.spark.conf.get(NAMED_WAREHOUSE_SETTING, None) != self.folder:
+            return
+        if name in schemas.LOOKUPS:
+            rows, n_bytes = self._with_size(name)
+            rows = rows.hint("broadcast" if n_bytes <= broadcast_limit(self.spark) else "merge")
+        else:
+            rows = self.read(name)
+        rows.createOrReplaceTempView(name)
+
     def _with_size(self, name: str) -> tuple[DataFrame, int]:
-        version = name, self.table(name).next_number()
-        if version not in self._measured:
+        state = name, *self.table(name).live_writes()
+        if state not in self._measured:
             rows = self.read(name)
-            self._measured[version] = rows, rows.agg(total_bytes(rows)).first()[0]
-        return self._measured[version]
+            _, size = measured(lambda frame: frame.write.save(None, "noop", "append"), rows, n_bytes=total_bytes(rows))
+            self._measured[state] = rows, size["n_bytes"]
+        return self._measured[state]

@@ -13,11 +13,12 @@ from panelhouse.streaming.feeds import StreamJob, first_deliveries
 def stream_audit_steps(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep totals per load step and per day in the operators' zone. A row logged twice counts once.
 
-    After a rebuild has emptied the log, the totals start afresh too.
+    Once a rebuild has emptied the log or a compaction has rewritten it, the totals are made afresh from what it holds.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     log = warehouse.table("audit_log")
-    job = StreamJob(warehouse, f"audit_steps/generation-{log.generation()}")
+    snapshot = log.snapshot()
+    job = StreamJob(warehouse, f"audit_steps/from-{snapshot.number if snapshot else 0}")
     entries = job.follow(log).dropna(subset=["logged_at", "step_name"])
     totals = (
         first_deliveries(entries, entries.columns)

@@ -23,6 +23,7 @@ def stream_upsert_facts(spark: SparkSession, source_dir: str, warehouse_dir: str
     those that were there before the stream first started.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    warehouse.require("observations", "indicator_facts", "dim_country", "dim_indicator")
     job = StreamJob(warehouse, "upsert_facts")
     feed = job.read("observations", without=["footnote"])
     cells = current_cells(feed).where(F.col("obs_year") != UNFINISHED_YEAR)
@@ -35,10 +36,10 @@ def stream_upsert_facts(spark: SparkSession, source_dir: str, warehouse_dir: str
         nonlocal last_id
         resolved, affected = checkpoint_with_key_filter(resolve_codes(warehouse, changed_cells), FACT_CELL)
         if not (unknown := unresolved_rows(resolved)).isEmpty():
-            unresolved.upsert(unknown)
+            unresolved.append(unknown)
         merge = upsert_facts(checkpoint(facts.read(affected)), resolved, differs_at_all, last_id)
         if merge.n_inserted or not merge.stored.where(is_change(UPDATE)).isEmpty():
-            facts.upsert(merge.rows.where(is_change(INSERT, UPDATE)))
+            facts.append(merge.rows.where(is_change(INSERT, UPDATE)))
         last_id += merge.n_inserted
 
     job.run(cells, merge_batch)

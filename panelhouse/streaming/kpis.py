@@ -29,8 +29,8 @@ def stream_annual_kpis(spark: SparkSession, source_dir: str, warehouse_dir: str
 
     def rescore(changed_cells: DataFrame, _: int) -> None:
         changed_cells, affected = checkpoint_with_key_filter(changed_cells, SERIES)
-        cells.upsert(changed_cells)
-        verdicts.upsert(_score(cells.read(affected)))
+        cells.append(changed_cells)
+        verdicts.append(_score(cells.read(affected)))
 
     job.run(stream, rescore)
     return verdicts.read().where(F.col("current_year").isNotNull())

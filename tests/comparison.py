@@ -9,16 +9,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from panelhouse.sources import schemas
-
 
 def run_sql(query: str, source_dir: Path | str) -> pa.Table:
     """Run DuckDB SQL over the tables of a source folder."""
     with duckdb.connect() as connection:
-        for name in schemas.INPUTS | schemas.TABLES:
-            path = Path(source_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(source_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(query).to_arrow_table()
 
 

@@ -110,7 +110,7 @@ def test_a_failed_step_is_retried_and_a_second_run_changes_nothing(
     second = jobs.warehouse_load_run(spark, source(), warehouse_dir, rules=RULES)
     assert_rows(second, [(table, 4, 0, 0, 0, rows_after) for table, *_, rows_after in FIRST_LOAD])
     warehouse = Warehouse(spark, source(), warehouse_dir)
-    assert [version.number for version in warehouse.table("indicator_facts").live_versions()] == [1]
+    assert [write.number for write in warehouse.table("indicator_facts").live_writes()] == [1]
     for name in LOADED_TABLES:
         assert_same_table(warehouse.read(name), unbroken.read(name))
 
@@ -228,8 +228,17 @@ def test_a_load_of_newer_input_does_not_take_over_a_stopped_refresh_and_writes_o
     folder = with_revision(source)
     report = jobs.warehouse_load_run(spark, folder, warehouse_dir, rules=RULES)
     assert_rows(report.where("target_table = 'indicator_facts'"), [("indicator_facts", 4, 0, 1, 0, 16)])
-    written = Warehouse(spark, folder, warehouse_dir).table("indicator_facts").live_versions()[-1]
-    assert_rows(spark.read.parquet(written.path), [(15, 7, 4, 2021, 15.0)])
+    written = Warehouse(spark, folder, warehouse_dir).table("indicator_facts").live_writes()[-1]
+    assert_rows(spark.read.parquet(written.path).drop("version"), [(15, 7, 4, 2021, 15.0)])
+
+    warehouse = Warehouse(spark, folder, warehouse_dir)
+    appended_to = "indicator_facts", "audit_log", "dim_category", "dim_continent", "dim_indicator"
+    before = {name: warehouse.read(name) for name in appended_to}
+    compacted = jobs.compact_tables(spark, folder, warehouse_dir).where("was_compacted")
+    assert_rows(compacted.select("table_name"), [(name,) for name in before])
+    for name, rows in before.items():
+        assert len(warehouse.table(name).live_writes()) == 1
+        assert_same_table(warehouse.read(name), rows)
 
 
 def test_inputs_are_identified_by_their_content(spark, source):

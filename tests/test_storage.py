@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 
 from panelhouse import scratch
 from panelhouse.concurrency import side_by_side
-from panelhouse.errors import MissingInputError
-from panelhouse.sources import tables
+from panelhouse.errors import InputError, MissingInputError
 from panelhouse.sources.audit import RowCounts
 from panelhouse.sources.csv_files import CsvFile
-from panelhouse.sources.filesystem import FileSystem
 from panelhouse.sources.schemas import BIGINT, DOUBLE, STRING, schema
 from panelhouse.sources.tables import Table
 from panelhouse.sources.warehouse import Warehouse
@@ -55,7 +53,7 @@ def test_a_failed_export_leaves_the_earlier_one_and_a_file_can_be_rewritten_from
 
 
 def test_a_long_and_awkward_header_reads_back_exactly(spark, tmp_path):
-    names = [" padded ", 'a,"b"\nc', "A", "a", "é" * 5000, "#"]
+    names = [" padded ", 'a,"b"\nc', "A", "a", "é" * 200_000, "#"]
     file = CsvFile(spark, str(tmp_path / "files"), "names")
     file.write(spark.range(1).select(*["id"] * len(names)).toDF(*names))
     assert file.header() == names
@@ -109,27 +107,25 @@ def test_files_of_an_unfinished_write_are_invisible(table):
     assert_rows(table.read(), [(1, "seed")])
 
 
-def test_the_latest_upsert_wins_before_and_after_compaction(frame, table, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_PER_SNAPSHOT", 2)
-    table.upsert(frame(PAIR, [(1, "first"), (2, "first")]))
-    table.upsert(frame(PAIR, [(2, None), (3, "second")]))
+def test_the_latest_version_of_a_key_wins_before_and_after_a_rewrite(frame, table):
+    table.append(frame(PAIR, [(1, "first"), (2, "first")]))
+    table.append(frame(PAIR, [(2, None), (3, "second")]))
     assert_rows(table.read(), [(1, "first"), (2, None), (3, "second")])
-    table.upsert(frame(PAIR, [(3, "third")]))
-    assert [version.kind for version in table.live_versions()] == ["snapshot"]
+    table.append(frame(PAIR, [(3, "third")]))
+    table.replace(table.read())
+    assert [write.kind for write in table.live_writes()] == ["snapshot"]
     assert_rows(table.read(), [(1, "first"), (2, None), (3, "third")])
 
 
-def test_a_batch_is_appended_once_and_without_listing_the_others(frame, table, monkeypatch):
-    with monkeypatch.context() as patch:
-        patch.delattr(FileSystem, "children")
-        for batch_no in (1, 1, 11):
-            table.append_batch(frame(PAIR, [(2, f"batch{batch_no}")]), batch_no)
-    assert_rows(table.read(), [(1, "seed"), (2, "batch1"), (2, "batch11")])
+def test_a_numbered_folder_of_an_unknown_kind_is_not_passed_over(table):
+    Path(table.folder, "000001-upsert").mkdir(parents=True)
+    with pytest.raises(InputError, match="000001-upsert"):
+        table.read()
 
 
 def test_a_truncated_table_keeps_its_schema_for_any_reader(spark, table):
     table.truncate()
-    [version] = table.live_versions()
+    [version] = table.live_writes()
     assert table.read().isEmpty()
     assert spark.read.parquet(version.path).schema == table.schema
 

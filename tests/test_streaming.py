@@ -70,15 +70,14 @@ def deliver(landing, *numbers):
 def crash_after_writes(patch, n_writes):
     """Fail once the given number of table writes has succeeded, before Spark records the batch as done."""
     written = []
-    for name in ("append_batch", "upsert"):
 
-        def write_and_count(table, *arguments, write=getattr(Table, name)):
-            write(table, *arguments)
-            written.append(table)
-            if len(written) == n_writes:
-                raise OSError("made-up crash")
+    def append_and_count(table, rows, append=Table.append):
+        append(table, rows)
+        written.append(table)
+        if len(written) == n_writes:
+            raise OSError("made-up crash")
 
-        patch.setattr(Table, name, write_and_count)
+    patch.setattr(Table, "append", append_and_count)
 
 
 @pytest.mark.parametrize("name", [name for name in jobs.__all__ if name.startswith("stream_")])
@@ -125,7 +124,7 @@ def test_every_record_is_accepted_or_quarantined_exactly_once(spark, landing, wa
     accepted = spark.read.parquet(f"{warehouse_dir}/streams/validate_feed/accepted/*")
     assert sorted(row.obs_id for row in quarantine.collect()) == [4, 8, 10, 12]
     assert sorted(row.obs_id for row in accepted.collect()) == [1, 2, 5, 6, 7, 9, 11]
-    assert_rows(accepted.where("obs_id = 1"), [REVISION])
+    assert_rows(accepted.where("obs_id = 1").drop("batch_no"), [REVISION])
 
 
 def test_a_single_file_is_read_in_several_batches_and_only_once(spark, source, warehouse_dir):
@@ -139,7 +138,7 @@ def test_the_audit_stream_follows_the_rows_that_jobs_append(spark, source, wareh
     folder = source()
     assert jobs.stream_audit_steps(spark, folder, warehouse_dir).count() == 1
     jobs.extract_countries(spark, folder, warehouse_dir)
-    Warehouse(spark, folder, warehouse_dir).table("audit_log").compact(max_folders=0)
+    jobs.compact_tables(spark, folder, warehouse_dir)
     totals = jobs.stream_audit_steps(spark, folder, warehouse_dir).select("step_name", "n_entries", "rows_read")
     assert_rows(totals, [("load_classes", 1, 1), ("extract_countries", 1, 3)])
 
@@ -176,7 +175,7 @@ def test_the_audit_stream_forgets_an_emptied_log_and_ignores_unfinished_writes(s
 def test_a_batch_that_changes_no_fact_writes_nothing(spark, source, warehouse_dir):
     already_stored = (1, "AAAAA", "GDP.PC", "YR2017", 10.0, day(1), None)
     assert jobs.stream_upsert_facts(spark, source(observations=[already_stored]), warehouse_dir).count() == 3
-    assert not any(Path(warehouse_dir).rglob("*-upsert"))
+    assert not any(Path(warehouse_dir).rglob("*-append"))
 
 
 def test_only_the_keys_of_redelivered_records_enter_python(spark, source, capsys):

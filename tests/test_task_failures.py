@@ -37,6 +37,8 @@ def test_an_upsert_gives_the_same_ids_and_counts(spark, tmp_path, as_if_large):
     incoming = spark.range(200, 900).selectExpr("id AS key", "'new' AS name")
     merge = upsert(flaky(stored), flaky(incoming), key=["key"], id_column="id", order=["key"], update=["name"])
     table = Table(spark, str(tmp_path), stored.schema.toNullable())
-    assert write_merged(table, merge, 700).counts == RowCounts(read=700, inserted=600, updated=100)
+    outcome = write_merged(table, merge, 700)
+    assert outcome.counts == RowCounts(read=700, inserted=600, updated=100)
+    outcome.write()
     expected = spark.range(900).selectExpr("id", "id AS key", "if(id < 200, 'old', 'new') AS name")
     assert_same_table(table.read(), expected)
