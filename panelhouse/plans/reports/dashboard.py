@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from panelhouse.functions.continents import english_name, is_continent
 from panelhouse.functions.numbers import NOISE
 from panelhouse.operators.recency import FACT_SERIES, compare_blocks, latest_facts
+from panelhouse.plans.reports.views import BLOCK_YEARS, publish_views
 from panelhouse.sources.warehouse import Warehouse
 
-BLOCK_YEARS = 5
-
 _CATEGORY_LOOKUPS = ("dim_indicator", "indicator_category", "dim_category")
 
 _TREND_OVERVIEW = """
@@ -23,8 +22,10 @@ _TREND_OVERVIEW = """
                sum(n_facts) AS n_facts,
                count(*) AS n_series,
                count_if(current_value > previous_value) AS n_rising,
-               count_if(current_mean - previous_mean > {noise} * abs(previous_mean)) AS n_rising_blocks
-        FROM series JOIN {trends} USING (country_id, indicator_id)
+               count_if(current_mean - previous_mean > :noise * abs(previous_mean)) AS n_rising_blocks
+        FROM series
+        JOIN latest_vs_previous USING (country_id, indicator_id)
+        JOIN five_year_blocks USING (country_id, indicator_id)
         GROUP BY country_id, category_name
     )
     SELECT continent, class_name, category_name,
@@ -75,31 +76,10 @@ def class_distribution(spark: SparkSession, source_dir: str, warehouse_dir: str
 def dashboard_views(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the four views to SQL users, and count the series that rise according to them.
 
-    Returns one row per continent, class and category. Both kinds of rise come from one ranking of the facts.
-    """
-    warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    register_views(warehouse)
-    places = {"current_value": 1, "previous_value": 2}
-    recency, value = F.col("recency"), F.col("obs_value")
-    values = (F.max(F.when(recency == place, value)).alias(name) for name, place in places.items())
-    trends = compare_blocks(latest_facts(warehouse.read("indicator_facts"), 2 * BLOCK_YEARS), BLOCK_YEARS, *values)
-    return spark.sql(_TREND_OVERVIEW, trends=trends, noise=NOISE)
-
-
-def register_views(warehouse: Warehouse) -> None:
-    """Make the dashboard's jobs queryable under their own names in this session.
-
-    The views store no rows. They read the tables as they stand now, so register them again after a load.
+    Returns one row per continent, class and category. The views follow every later write of this session.
     """
-    warehouse.measure("dim_class", *_CATEGORY_LOOKUPS)
-    views = {
-        "latest_vs_previous": _latest_vs_previous,
-        "five_year_blocks": _compare_series,
-        "country_profiles": _country_profiles,
-        "facts_by_category": _facts_by_category,
-    }
-    for name, view in views.items():
-        view(warehouse).createOrReplaceTempView(name)
+    publish_views(Warehouse(spark, source_dir, warehouse_dir))
+    return spark.sql(_TREND_OVERVIEW, {"noise": NOISE})
 
 
 def _latest_vs_previous(warehouse: Warehouse) -> DataFrame:

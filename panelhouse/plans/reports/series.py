@@ -36,10 +36,10 @@ def continent_series(
     continent_no: int = ASIA,
     country_code: str | None = None,
 ) -> DataFrame:
-    """Fetch one indicator's yearly values for a line chart, ordered by country and year.
+    """Fetch one indicator's yearly values for a line chart, ordered by country code, id and year.
 
-    Covers every country of the continent, or just `country_code` if that is given. A year stored
-    twice is averaged.
+    Covers every country of the continent, or just `country_code` if that is given. Countries that share a
+    code stay separate, and a year stored twice is averaged.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     is_wanted = F.col("continent_no") == continent_no
@@ -51,8 +51,8 @@ def continent_series(
         .groupBy("country_id", "obs_year")
         .agg(F.avg(finite("obs_value")).alias("obs_value"))
         .join(warehouse.read("dim_country").where(is_wanted), "country_id")
-        .select("country_code", "country_name", "obs_year", "obs_value")
-        .orderBy("country_code", "obs_year")
+        .select("country_id", "country_code", "country_name", "obs_year", "obs_value")
+        .orderBy("country_code", "country_id", "obs_year")
     )
 
 
@@ -92,9 +92,19 @@ def indicators_per_country(spark: SparkSession, source_dir: str, warehouse_dir:
 
 
 def _indicator_facts(warehouse: Warehouse, indicator_code: str) -> DataFrame:
-    indicators = warehouse.read("dim_indicator").where(F.col("indicator_code") == indicator_code)
-    # A join alone would read every fact; a range of ids lets the scan skip other indicators' row groups.
-    id_range = indicators.agg(F.min("indicator_id"), F.max("indicator_id")).first()
-    facts = warehouse.read("indicator_facts").where(F.col("indicator_id").between(*id_range))
-    coded = warehouse.look_up(facts, "dim_indicator", "indicator_id").drop("description")
-    return coded.where(F.col("indicator_code") == indicator_code)
+    """The facts of all indicators with this code, without reading those of others.
+
+    A snapshot has a folder per indicator, which Spark prunes by the ids that the join finds. Appended and handed-over
+    files have none, so for them the range of the ids skips row groups.
+    """
+
+    def with_code(indicators: DataFrame) -> DataFrame:
+        return indicators.where(F.col("indicator_code") == indicator_code).select("indicator_id")
+
+    id_range = with_code(warehouse.read("dim_indicator")).agg(F.min("indicator_id"), F.max("indicator_id")).first()
+
+    def of_indicator(facts: DataFrame) -> DataFrame:
+        in_range = facts.where(F.col("indicator_id").between(*id_range))
+        return warehouse.look_up(in_range, "dim_indicator", "indicator_id", with_code, "left_semi")
+
+    return warehouse.table("indicator_facts").read(of_indicator).withColumn("indicator_code", F.lit(indicator_code))

@@ -130,10 +130,10 @@ FACTS_FOR_INDICATOR = """
 """
 
 CONTINENT_SERIES = """
-    SELECT country_code, country_name, obs_year, avg(obs_value) FILTER (isfinite(obs_value)) AS obs_value
+    SELECT country_id, country_code, country_name, obs_year, avg(obs_value) FILTER (isfinite(obs_value)) AS obs_value
     FROM indicator_facts JOIN dim_indicator USING (indicator_id) JOIN dim_country USING (country_id)
     WHERE indicator_code = 'GDP.GROWTH' AND continent_no = 4 AND obs_year IS NOT NULL
-    GROUP BY ALL ORDER BY country_code, obs_year
+    GROUP BY ALL ORDER BY country_code, country_id, obs_year
 """
 
 CONTINENT_YEAR_MEANS = """

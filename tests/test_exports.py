@@ -55,6 +55,17 @@ def test_series_are_delivered_in_order(spark, odd_source, as_if_large):
     assert jobs.facts_for_indicator(spark, odd_source, indicator_code="NO.SUCH").isEmpty()
 
 
+def test_countries_that_share_a_code_keep_their_own_series(spark, source, as_if_large):
+    folder = source(
+        dim_country=[(n, 4, 1, code, "Land", "", "", 0.0, 0.0) for n, code in [(1, "Z"), (9, "A"), (2, "A")]],
+        indicator_facts=[(n * year, n, 4, year, float(n)) for n in (9, 1, 2) for year in (2021, 2020)],
+    )
+    series = jobs.continent_series(spark, folder, indicator_code="GDP.PC")
+    assert series.columns == ["country_id", "country_code", "country_name", "obs_year", "obs_value"]
+    expected = [(n, code, "Land", year, n) for n, code in [(2, "A"), (9, "A"), (1, "Z")] for year in (2020, 2021)]
+    assert list(map(tuple, series.collect())) == expected
+
+
 def test_described_headers_fall_back_to_codes_and_are_made_distinct(spark, source, warehouse_dir):
     descriptions = {"GDP.PC": "Same", "B": "Same", "C": "Same [B]", "D": None, "E": "", "F": "Year", "G": ' é, "x" '}
     folder = source(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from panelhouse import jobs
 from panelhouse.operators.cleaning import CleaningRules
 from panelhouse.operators.joins import attach
+from panelhouse.operators.revisions import current_cells
 from panelhouse.plans.segments.features import yearly_features
 from panelhouse.sources.warehouse import Warehouse
 from tests.comparison import assert_same_table
@@ -104,7 +105,32 @@ def test_a_tiny_file_of_very_many_links_is_not_broadcast(spark, source, plan):
 
 
 def test_the_dashboard_ranks_the_facts_once(spark, tables, plan):
-    assert len(re.findall(r"^\(\d+\) Window$", plan(jobs.dashboard_views(spark, tables)), re.MULTILINE)) == 1
+    overview = jobs.dashboard_views(spark, tables)
+    overview.collect()
+    executed = plan(overview).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"- Exchange .*\n.*WindowGroupLimit", executed)) == 1
+
+
+def test_current_cells_are_found_without_sorting_the_feed(spark, tables, plan):
+    text = plan(current_cells(Warehouse(spark, tables).read("observations")))
+    assert n_shuffles(text) == 1 and "Sort" not in text + plan(jobs.current_observations(spark, tables))
+
+
+def test_two_far_apart_ids_of_an_indicator_read_only_their_own_files(spark, source, warehouse_dir, plan):
+    codes = {1: "WANTED", 50: "OTHER", 99: "WANTED"}
+    folder = source(
+        dim_indicator=[(indicator_id, code, "") for indicator_id, code in codes.items()],
+        indicator_facts=[(indicator_id, 7, indicator_id, 2020, 1.0) for indicator_id in codes],
+    )
+    facts = Warehouse(spark, folder, warehouse_dir).table("indicator_facts")
+    facts.replace(facts.read())
+    facts.append(facts.read().where("fact_id = 99").withColumn("obs_value", F.lit(2.0)))
+    # The files in between are deliberately corrupted, so opening one would fail the job.
+    [unwanted] = Path(facts.snapshot().path, "indicator_id=50").glob("*.parquet")
+    unwanted.write_bytes(b"not Parquet")
+    found = jobs.facts_for_indicator(spark, folder, warehouse_dir, indicator_code="WANTED")
+    assert re.search("PartitionFilters: .*dynamicpruning", plan(found))
+    assert [(row.fact_id, row.obs_value) for row in found.collect()] == [(1, 1.0), (99, 2.0)]
 
 
 def test_cleaning_neither_pivots_nor_shuffles_its_records(spark, tables, plan):
