@@ -1,7 +1,8 @@
 """The results of the runs in plain DuckDB SQL, over views named like the tables."""
 
 from panelhouse.plans.load import sql as load
-from panelhouse.plans.segments.sql import EXPORT_ML_EXTRACT
+from panelhouse.plans.reports import sql as reports
+from panelhouse.plans.segments.sql import EXPORT_ML_EXTRACT, LABEL_PROFITABLE_COUNTRIES
 
 # The fact load as it sees the dimensions after their own loads.
 LOADED_FACTS = f"""
@@ -101,3 +102,71 @@ ARCHIVE_RUN_FILES = f"""
     )
     GROUP BY dataset
 """
+
+
+def _with_tables(query: str, **tables: str) -> str:
+    """A query as it sees other rows in some tables. Those may be derived from the tables' old rows."""
+    made = ", ".join(f"next_{name} AS MATERIALIZED ({rows})" for name, rows in tables.items())
+    renamed = ", ".join(f"{name} AS (FROM next_{name})" for name in tables)
+    return f"WITH {made} SELECT * FROM (WITH {renamed} SELECT * FROM ({query}))"
+
+
+_VIEW_SUMMARY = f"""
+    SELECT view_name, group_name, count(*) AS n_rows, count(DISTINCT country_id) AS n_countries,
+           avg(figure) FILTER (isfinite(figure)) AS mean_value
+    FROM (
+        SELECT 'latest_vs_previous' AS view_name, indicator_name AS group_name, country_id, current_value AS figure
+        FROM ({reports.LATEST_VS_PREVIOUS})
+        UNION ALL SELECT 'five_year_blocks', indicator_name, country_id, current_mean FROM ({reports.FIVE_YEAR_BLOCKS})
+        UNION ALL SELECT 'country_profiles', class_name, country_id, NULL FROM ({reports.COUNTRY_PROFILES})
+        UNION ALL SELECT 'facts_by_category', category_name, country_id, obs_value FROM ({reports.FACTS_BY_CATEGORY})
+    )
+    GROUP BY view_name, group_name
+"""
+
+_LABELLED_COUNTRIES = f"""
+    SELECT stored.* REPLACE (labelled.class_id AS class_id)
+    FROM dim_country stored JOIN ({LABEL_PROFITABLE_COUNTRIES}) labelled USING (country_id)
+"""
+
+_LATER_STAGES = _with_tables(
+    f"""
+    SELECT 'loaded', * FROM ({_VIEW_SUMMARY})
+    UNION ALL SELECT 'labelled', * FROM ({_with_tables(_VIEW_SUMMARY, dim_country=_LABELLED_COUNTRIES)})
+    """,
+    dim_class=load.LOAD_CLASSES,
+    dim_country=_with_tables(load.LOAD_COUNTRIES, dim_class=load.LOAD_CLASSES),
+    dim_category=load.LOAD_CATEGORIES,
+    dim_indicator=load.LOAD_INDICATORS,
+    indicator_category=f"SELECT * FROM ({load.SYNC_INDICATOR_CATEGORIES}) WHERE change_type <> 'delete'",
+    indicator_facts=LOADED_FACTS,
+)
+
+DASHBOARD_REFRESH_RUN = f"SELECT 'stored' AS stage, * FROM ({_VIEW_SUMMARY}) UNION ALL SELECT * FROM ({_LATER_STAGES})"
+
+
+def _panel_before(day: str) -> str:
+    return _with_tables(load.WIDE_PANEL_TO_RECORDS, observations=f"FROM observations WHERE released_at < '{day}'")
+
+
+PANEL_SNAPSHOT_HISTORY = f"""
+    WITH history AS (
+        SELECT 1 AS run, * FROM ({_panel_before("2023-05-01")})
+        UNION ALL SELECT 2, * FROM ({_panel_before("2023-09-01")})
+        UNION ALL SELECT 3, * FROM ({load.WIDE_PANEL_TO_RECORDS})
+    )
+    SELECT ['2023-05-01', '2023-09-01', '2024-01-05'][run] AS snapshot_date, indicator_code,
+           count(is_present) AS n_rows, count(obs_value) AS n_values,
+           count(obs_value) FILTER (earlier IS NULL) AS n_added, count(*) FILTER (obs_value <> earlier) AS n_revised,
+           count(earlier) FILTER (obs_value IS NULL) AS n_lost
+    FROM (SELECT *, true AS is_present FROM history)
+    FULL JOIN (SELECT run + 1 AS run, country_code, indicator_code, obs_year, obs_value AS earlier FROM history)
+        USING (run, country_code, indicator_code, obs_year)
+    GROUP BY ALL HAVING n_rows > 0
+"""
+
+# The first snapshot of a history, in which every value is new.
+SNAPSHOT_PANEL = f"""
+    SELECT country_code, indicator_code, obs_year, obs_value, NULL::DOUBLE AS previous_value, 'added' AS change
+    FROM ({load.WIDE_PANEL_TO_RECORDS}) WHERE obs_value IS NOT NULL
+"""
