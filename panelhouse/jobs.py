@@ -3,6 +3,7 @@
 from panelhouse.plans.load.classes import load_classes
 from panelhouse.plans.load.countries import extract_countries, load_continents, load_countries
 from panelhouse.plans.load.facts import load_facts
+from panelhouse.plans.load.imports import check_landed_inputs, import_parameter_files, import_saved_csv
 from panelhouse.plans.load.indicators import load_categories, load_indicators, sync_indicator_categories
 from panelhouse.plans.load.panel import (
     clean_panel,
@@ -46,7 +47,10 @@ from panelhouse.plans.reports.statistics import (
     indicator_summary,
 )
 from panelhouse.plans.runs.archive import archive_run_files
+from panelhouse.plans.runs.dashboard import dashboard_refresh_run
+from panelhouse.plans.runs.history import panel_snapshot_history, snapshot_panel
 from panelhouse.plans.runs.refresh import (
+    compact_tables,
     full_refresh_run,
     load_rejections,
     rebuild_warehouse,
@@ -127,17 +131,20 @@ __all__ = [
     "assign_country_years",
     "audit_run_summary",
     "audit_tail",
+    "check_landed_inputs",
     "check_parameter_lists",
     "class_distribution",
     "clean_panel",
     "cluster_box_stats",
     "cluster_histograms",
     "cluster_profiles",
+    "compact_tables",
     "continent_series",
     "continent_year_means",
     "country_features",
     "country_profiles",
     "current_observations",
+    "dashboard_refresh_run",
     "dashboard_views",
     "dedupe_parameter_lists",
     "elbow_curve",
@@ -152,6 +159,8 @@ __all__ = [
     "feed_value_counts",
     "five_year_blocks",
     "full_refresh_run",
+    "import_parameter_files",
+    "import_saved_csv",
     "indicator_box_stats",
     "indicator_correlation_matrix",
     "indicator_coverage",
@@ -179,6 +188,7 @@ __all__ = [
     "merged_sheets_to_records",
     "merged_year_coverage",
     "orphan_codes",
+    "panel_snapshot_history",
     "population_ratios",
     "prepare_gdp_sheet",
     "prepare_growth_sheet",
@@ -207,6 +217,7 @@ __all__ = [
     "sheet_year_summary",
     "silhouette_curve",
     "silhouette_estimate",
+    "snapshot_panel",
     "sparse_series_report",
     "split_by_indicator",
     "spreadsheet_run",

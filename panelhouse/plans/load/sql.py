@@ -1,5 +1,17 @@
 """The results of the load jobs in plain DuckDB SQL, over views named like the tables."""
 
+from panelhouse.sources.schemas import DELIVERY
+
+# The check of a delivery that has all its tables and columns.
+CHECK_LANDED_INPUTS = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, if(count(*) = 0, 'empty', 'ok') AS status, '' AS missing_columns,
+           count(*) AS n_rows, true AS can_load
+    FROM {name}
+    """
+    for name in DELIVERY
+)
+
 CONTINENTS = """
     SELECT continent_no::BIGINT AS continent_no, continent_es, continent_en
     FROM (VALUES (1, 'América del Norte', 'North America'), (2, 'Sudamérica', 'South America'),
@@ -237,7 +249,8 @@ CLEAN_PANEL = f"""
 LOAD_FACTS = f"""
     WITH incoming AS (
         SELECT * FROM ({CLEAN_PANEL})
-        JOIN dim_country USING (country_code) JOIN ({INDICATOR_IDS}) USING (indicator_code)
+        JOIN (SELECT country_code, min(country_id) AS country_id FROM dim_country GROUP BY 1) USING (country_code)
+        JOIN ({INDICATOR_IDS}) USING (indicator_code)
     ), compared AS (
         SELECT s.*, i.obs_value AS offered,
                offered IS NOT NULL AND (s.obs_value IS NULL OR NOT isfinite(s.obs_value)
