@@ -134,7 +134,12 @@ def is_near(one: str, other: str) -> bool:
 
 def spelling_variants(counts: Mapping[str, int], min_length: int = 6, min_count: int = 5, ratio: int = 5) -> list:
     counts = {word: n for word, n in sorted(counts.items()) if len(word) >= min_length and n >= min_count}
-    near = {word: [other for other in counts if is_near(word, other)] for word in counts}
+    letters = {"", *"".join(counts)}
+
+    def edits(word: str) -> set[str]:
+        return {word[:at] + new + word[at + n :] for at in range(len(word) + 1) for n in (0, 1) for new in letters}
+
+    near = {word: sorted(other for other in edits(word) if other in counts and other != word) for word in counts}
     best = {word: max(others, key=counts.get) for word, others in near.items() if others}
     forms = {word: form for word, form in best.items() if counts[form] >= ratio * counts[word]}
 

@@ -45,7 +45,7 @@ def test_the_two_search_schemes_find_each_near_word_once(words):
 
 
 @pytest.mark.parametrize("capacity", [10_000, 12])
-def test_variants_equal_those_of_all_pairs(frame, as_if_large, capacity):
+def test_variants_equal_those_of_trying_every_edit(frame, as_if_large, capacity):
     draw = random.Random(0)
     words = ["".join(draw.choices("abé", k=draw.randint(1, 7))) for _ in range(500)]
     words += [f"internationally{word}" for word in words[:150]] + [f"{word}internationally" for word in words[:150]]
