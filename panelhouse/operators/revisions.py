@@ -4,7 +4,6 @@ A cell is one year of one country and indicator. These operators work on batches
 """
 
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,27 +30,17 @@ def current_cells(observations: DataFrame, **aggregates: Column) -> DataFrame:
 
     Simultaneous releases go to the highest `obs_id`, and a null value withdraws earlier ones. Being
     a maximum, the choice ignores arrival order and shrinks a much revised cell before the shuffle.
+    Spark sorts to find the maximum of a struct. That beats hashing, which needs a 128-bit decimal as its key.
     """
-    latest = (F.max_by(name, "_revision").alias(name) for name in ("obs_id", "obs_value"))
+    latest = F.max(F.struct("released_at", "obs_id", "obs_value")).alias("_latest")
     return (
         yearly_observations(observations)
-        .withColumn("_revision", revision_key())
         .groupBy(*CELL)
-        .agg(*latest, *(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        .agg(latest, *(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        .select(*CELL, "_latest.obs_id", "_latest.obs_value", *aggregates)
     )
 
 
-def revision_key() -> Column:
-    """One number that sorts like `released_at` and then `obs_id`, exactly, for any id and the years 1 to 9999.
-
-    Spark can keep a number of fixed width in its hash table. For the maximum of a struct it would sort the whole
-    feed, before and after the shuffle. A row without a release time counts as the oldest.
-    """
-    since_year_one = F.col("released_at") - F.expr("TIMESTAMP_NTZ'0001-01-01 00:00:00'")
-    microseconds = F.coalesce((since_year_one.cast("decimal(18, 6)") * 10**6).cast("decimal(18, 0)"), F.lit(-1))
-    return microseconds * F.lit(Decimal(2**64)) + F.col("obs_id")
-
-
 def latest_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's row with the highest `version`, which no two of its rows may share."""
     return rows.groupBy(*key).agg(*(F.max_by(name, VERSION).alias(name) for name in rows.columns if name not in key))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from panelhouse import jobs
 from panelhouse.operators.cleaning import CleaningRules
 from panelhouse.operators.joins import attach
-from panelhouse.operators.revisions import current_cells
 from panelhouse.plans.segments.features import yearly_features
 from panelhouse.sources.warehouse import Warehouse
 from tests.comparison import assert_same_table
@@ -111,11 +110,6 @@ def test_the_dashboard_ranks_the_facts_once(spark, tables, plan):
     assert len(re.findall(r"- Exchange .*\n.*WindowGroupLimit", executed)) == 1
 
 
-def test_current_cells_are_found_without_sorting_the_feed(spark, tables, plan):
-    text = plan(current_cells(Warehouse(spark, tables).read("observations")))
-    assert n_shuffles(text) == 1 and "Sort" not in text + plan(jobs.current_observations(spark, tables))
-
-
 def test_two_far_apart_ids_of_an_indicator_read_only_their_own_files(spark, source, warehouse_dir, plan):
     codes = {1: "WANTED", 50: "OTHER", 99: "WANTED"}
     folder = source(
