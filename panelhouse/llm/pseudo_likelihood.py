@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panelhouse.llm.arrays import offsets_of, run_offsets
 from panelhouse.llm.documents import doc_rank, ranked_texts, spare_name, text_tag, whole_text
-from panelhouse.llm.shards import buffered, number_distinct
+from panelhouse.llm.shards import buffered
 from panelhouse.llm.texts import blocks, bytes_of, characters_of, per_text, words_of
 from panelhouse.llm.window_network import N_CELLS, initial_weights, log_probabilities, train
 from panelhouse.scratch import checkpoint, measured, new_folder
@@ -31,19 +31,25 @@ _WEIGHTS_PER_ROW = 2**14
 _TERMS = "doc_rank bigint, text_tag int, token bigint, n_tokens bigint, millionths bigint, n_uses bigint"
 
 
-class Vocabulary(NamedTuple):
+class Vocabulary:
     """The tokens that have a cell to themselves, in ascending order, and their cells."""
 
-    tokens: np.ndarray
-    cells: np.ndarray
+    def __init__(self, tokens: np.ndarray, cells: np.ndarray) -> None:
+        self.tokens = tokens
+        self._ended, self._cells = np.append(tokens, np.iinfo(np.int64).max), np.append(cells, np.int32(SHARED_CELL))
+        # Tokens are evenly spread hashes, so their highest bits nearly tell their place.
+        n_bits = len(tokens).bit_length() + 1
+        self._shift = 64 - n_bits
+        self._first_places = np.searchsorted(tokens, np.arange(2**n_bits) << self._shift).astype(np.int32)
 
     def cells_of(self, tokens: np.ndarray) -> np.ndarray:
         """Each token's own cell, or else the shared one."""
-        if not len(self.tokens):
-            return np.full(len(tokens), SHARED_CELL, np.int32)
-        numbers, distinct = map(np.asarray, number_distinct(pa.chunked_array([tokens])))
-        places = np.searchsorted(self.tokens[:-1], distinct)
-        return np.where(self.tokens[places] == distinct, self.cells[places], SHARED_CELL)[numbers]
+        places = self._first_places.take(tokens >> self._shift)
+        behind = np.flatnonzero(self._ended.take(places) < tokens)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[self._ended.take(places[behind]) < tokens[behind]]
+        return np.where(self._ended.take(places) == tokens, self._cells.take(places), SHARED_CELL)
 
 
 class MaskedModel(NamedTuple):

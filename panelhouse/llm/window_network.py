@@ -5,6 +5,7 @@ levels picks first a group and then one of the first `N_CELLS` cells. Any number
 branch off the last `N_ROOTS` of those cells in binary trees, so a token costs time logarithmic in their number.
 """
 
+from collections.abc import Iterator
 from math import prod
 from typing import NamedTuple
 
@@ -27,6 +28,8 @@ EXTRA_SIZE = EMBEDDING_SIZE + HIDDEN_SIZE
 EDGE = -1
 
 BATCH_SIZE = 2048
+# The forks of so many tokens stay in the processor's cache while they are worked on.
+_TREE_STEP = 320
 _DENSE_SHAPES = (
     (HIDDEN_SIZE, EMBEDDING_SIZE * 2 * REACH),
     (HIDDEN_SIZE, 1),
@@ -83,7 +86,7 @@ def log_probabilities(weights: np.ndarray, cells: np.ndarray, offsets: np.ndarra
     scores, order = np.empty(len(cells)), _by_root(cells)
     for start in range(0, len(cells), BATCH_SIZE):
         batch = order[start : start + BATCH_SIZE]
-        scores[batch] = _Pass(layers, padded, positions[batch]).log_probabilities
+        scores[batch] = _Pass(layers, padded, positions[batch]).log_probabilities()
     return scores
 
 
@@ -132,41 +135,60 @@ class _Pass:
         self.hidden += layers.hidden_bias
         np.tanh(self.hidden, out=self.hidden)[-1] = 1
 
-        cells = padded[positions]
-        groups, places = np.divmod(_roots(cells), GROUP_SIZE)
+        self.cells = padded[positions]
+        groups, places = np.divmod(_roots(self.cells), GROUP_SIZE)
         cuts = run_offsets(groups).tolist()
         self.runs = list(zip(groups[cuts[:-1]].tolist(), map(slice, cuts, cuts[1:])))
         self.group_errors, self.cell_errors = layers.groups @ self.hidden, np.empty_like(self.hidden)
         for group, run in self.runs:
             np.matmul(layers.cells[group], self.hidden[:, run], out=self.cell_errors[:, run])
-        self.log_probabilities = _to_errors(self.group_errors, groups) + _to_errors(self.cell_errors, places)
+        self.root_scores = _to_errors(self.group_errors, groups) + _to_errors(self.cell_errors, places)
 
-        self.in_trees = slice(np.count_nonzero(cells < FIRST_ROOT), None)
-        self.forks, turns = _ways(cells[self.in_trees], len(layers.forks))
-        self.fork_weights, self.tree_inputs = layers.forks.take(self.forks, axis=0), self.hidden.T[self.in_trees].copy()
-        odds = (self.fork_weights @ self.tree_inputs[:, :, None])[:, :, 0] * turns
+        self.in_trees = slice(np.count_nonzero(self.cells < FIRST_ROOT), None)
+        self.forks, self.turns = _ways(self.cells[self.in_trees], len(layers.forks))
+        self.tree_inputs = self.hidden.T[self.in_trees].copy()
+
+    def log_probabilities(self) -> np.ndarray:
+        """That of each token's root, plus that of each turn on its way from there."""
+        odds = np.empty(self.forks.shape, self.hidden.dtype)
+        for step, _, step_odds in self._tree_steps():
+            odds[step] = step_odds
         log_chances = np.minimum(odds, 0) - np.log(1 + np.exp(-np.abs(odds)))
-        self.log_probabilities[self.in_trees] += np.einsum("ij,ij->i", log_chances, turns * turns)
-        self.fork_errors = (np.exp(log_chances) - 1) * turns
+        scores = self.root_scores.copy()
+        scores[self.in_trees] += np.einsum("ij,ij->i", log_chances, self.turns * self.turns)
+        return scores
 
     def backpropagate(self, into: Layers, embedding_scales: np.ndarray, fork_scales: np.ndarray) -> np.ndarray:
         """Add the gradients of the embeddings and forks in use to `into`, scaled by row, and return the dense ones."""
-        layers, cell_slopes = self.layers, np.zeros_like(self.layers.cells)
-        errors = np.empty_like(self.hidden)
+        tree_errors = np.empty_like(self.tree_inputs)
+        for step, fork_weights, odds in self._tree_steps():
+            forks, fork_errors = self.forks[step], (np.tanh(odds / 2) - 1) / 2 * self.turns[step]
+            np.matmul(fork_errors[:, None], fork_weights, out=tree_errors[step, None])
+            changes = np.einsum("ij,ik->ijk", fork_errors * fork_scales.take(forks), self.tree_inputs[step])
+            _add_mostly_distinct_rows(into.forks, forks.ravel(), changes.reshape(-1, HIDDEN_SIZE))
+
+        layers, cell_slopes, errors = self.layers, np.zeros_like(self.layers.cells), np.empty_like(self.hidden)
         for group, run in self.runs:
-            np.matmul(self.cell_errors[:, run], self.hidden[:, run].T, out=cell_slopes[group])
-            np.matmul(layers.cells[group].T, self.cell_errors[:, run], out=errors[:, run])
+            cell_errors = self.cell_errors[:, run]
+            np.matmul(cell_errors, self.hidden[:, run].T, out=cell_slopes[group])
+            np.matmul(layers.cells[group].T, cell_errors, out=errors[:, run])
         errors += layers.groups.T @ self.group_errors
-        errors[:, self.in_trees] += (self.fork_errors[:, None] @ self.fork_weights)[:, 0].T
+        errors[:, self.in_trees] += tree_errors.T
         errors *= 1 - self.hidden * self.hidden
 
-        scaled = self.fork_errors * fork_scales.take(self.forks)
-        _add_rows(into.forks, self.forks.ravel(), np.einsum("ij,ik->ijk", scaled, self.tree_inputs))
-        input_errors = (errors.T @ layers.hidden).reshape(-1, EMBEDDING_SIZE)
-        _add_rows(into.embeddings, self.neighbours, input_errors * embedding_scales.take(self.neighbours)[:, None])
+        input_changes = (errors.T @ layers.hidden).ravel()
+        input_changes *= embedding_scales.take(self.neighbours).repeat(EMBEDDING_SIZE)
+        _add_rows(into.embeddings, self.neighbours, input_changes)
         dense = errors @ self.inputs, errors.sum(axis=1), self.group_errors @ self.hidden.T, cell_slopes
         return np.concatenate(dense, axis=None)
 
+    def _tree_steps(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For some tokens in the trees at a time: the weights of their forks, and the log-odds of their turns."""
+        for start in range(0, len(self.forks), _TREE_STEP):
+            step = slice(start, start + _TREE_STEP)
+            fork_weights = self.layers.forks.take(self.forks[step], axis=0)
+            yield step, fork_weights, (fork_weights @ self.tree_inputs[step, :, None])[:, :, 0] * self.turns[step]
+
 
 def _roots(cells: np.ndarray) -> np.ndarray:
     """The cell that the softmax must pick on the way to each of these."""
@@ -190,6 +212,18 @@ def _ways(cells: np.ndarray, n_extras: int) -> tuple[np.ndarray, np.ndarray]:
     return (forks * exists).T.copy(), turns.T.copy()
 
 
+def _add_mostly_distinct_rows(totals: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Like `_add_rows`, but one use of each row is added as a whole, which is far faster. `values` are used up."""
+    uses, chosen = np.arange(len(rows), dtype=np.int32), np.empty(len(totals), np.int32)
+    chosen[rows] = uses
+    others = np.flatnonzero(chosen.take(rows) != uses)
+    other_values = values.take(others, axis=0)
+    values += totals.take(rows, axis=0)
+    whole_row = np.dtype((np.void, totals.shape[1] * totals.itemsize))
+    totals.view(whole_row).put(rows, values.view(whole_row))
+    _add_rows(totals, rows.take(others), other_values)
+
+
 def _add_rows(totals: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Add to rows that may repeat. NumPy is fastest at this on flat arrays, two numbers at a time as a complex one."""
     pair = np.result_type(totals, 1j)
