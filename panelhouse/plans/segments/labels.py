@@ -96,7 +96,8 @@ def read_selection(warehouse: Warehouse) -> tuple[DataFrame, int]:
     fields, found = measured(checkpoint, fields, n_lines=F.count("*"), unclear=F.min(F.when(is_unclear, written)))
     if found["unclear"]:
         raise InputError(f"The selection has {found['unclear']!r} as a country_id. Quote names that hold a comma.")
-    lines = fields.select(country_id.alias("country_id"), F.coalesce(name, written).alias("country_name"))
+    lone_name = F.when(country_id.isNull(), written)
+    lines = fields.select(country_id.alias("country_id"), F.coalesce(name, lone_name).alias("country_name"))
     return lines, found["n_lines"]
 
 

@@ -65,7 +65,7 @@ class ParameterFiles:
         for name in self._files.keys() - self.present.keys():
             logger.warning("The parameter file %s is absent and was skipped.", self._files[name].path)
         records = checkpoint(reduce(DataFrame.union, map(self._records, self.present)))
-        numbered, _ = number_rows(records, ["list_no", "part", "place"], "line_id")
+        numbered, _ = number_rows(records, ["list_no", "part", "split", "place"], "line_id")
         return numbered.select((F.col("line_id") + 1).alias("line_id"), "list_name", "entry", "detail")
 
     def _records(self, name: str) -> DataFrame:
@@ -74,6 +74,7 @@ class ParameterFiles:
         return file.columns([entry_header, DETAIL_HEADER] if has_detail else [entry_header]).select(
             F.lit(list(LIST_FORMATS).index(name)).alias("list_no"),
             F.input_file_name().alias("part"),
+            F.input_file_block_start().alias("split"),
             F.monotonically_increasing_id().alias("place"),
             F.lit(name).alias("list_name"),
             F.col(entry_header).alias("entry"),

@@ -3,8 +3,8 @@
 Lines may end in LF, CRLF or CR. A byte order mark, blank lines and a missing last line end make no difference. Quoted
 separators, quotes and line breaks survive, in headers and fields of any length.
 
-Only a file's start tells whether a line break is quoted, so each file is read by one task. Deliver large data as a
-folder of parts that each start with the header.
+Only a file's start tells whether a line break is quoted, so a file that has such breaks is read by one task. Deliver
+large data of that kind as a folder of parts that each start with the header.
 """
 
 import re
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -36,6 +36,7 @@ DIALECT = {
 _NULL_MARKER = "\ufdd0null\ufdd1"
 # Editors keep the earlier version of a file under its name with this ending.
 _BACKUP_ENDING = "~"
+_QUOTED = '(?:[^"]++|"")*+'
 _LISTING = {"pathGlobFilter": f"*[^{_BACKUP_ENDING}]", **NO_CHECKSUM_FILES}
 
 
@@ -81,9 +82,10 @@ class SavedCsv:
                 raise InputError(f"The part {part} has another header than the first.")
         schema = StructType([StructField(f"_{position}", StringType()) for position in range(len(self.header))])
         reader = self._reader().options(maxColumns=len(schema), nullValue=_NULL_MARKER if keep_empty_text else "")
-        if self._header.line_end == "\r" or self._header.follows_blank_line or self._has_quoted_return():
+        if self._header.line_end == "\r" or self._header.follows_blank_line or self._survey.has_quoted_return:
             return reader.csv(self.path, schema)
-        records = reader.csv(self.path, schema, lineSep="\n").where(~F.col("_0").eqNullSafe("\r"))
+        reader = reader.options(lineSep="\n", multiLine=self._survey.needs_whole_files, columnPruning=False)
+        records = reader.csv(self.path, schema).where(~F.col("_0").eqNullSafe("\r"))
         return records.select(*(_without_return(F.col(name)).alias(name) for name in schema.names))
 
     def columns(self, names: Sequence[str], keep_empty_text: bool = False) -> DataFrame:
@@ -110,9 +112,19 @@ class SavedCsv:
         options = DIALECT | _LISTING | {"sep": self.separator, "lineSep": self._header.line_end, "multiLine": True}
         return self.spark.read.options(**options)
 
-    def _has_quoted_return(self) -> bool:
+    @cached_property
+    def _survey(self) -> Row:
+        """What a parallel scan of the raw lines tells about how they can be parsed."""
+        line, separator = F.col("value"), f"\\x{{{ord(self.separator):x}}}"
+        opens_quote = line.rlike(rf'^(?:(?:"{_QUOTED}"|(?!"))[^{separator}]*+{separator})*+"{_QUOTED}\z')
+        # When Spark splits a file, it drops the lines that hold only white space, though they are records.
+        is_white = line.rlike(r"^(?!\r\z)[\x00- ]++\z")
+        findings = {
+            "has_quoted_return": line.contains('\r"'),
+            "needs_whole_files": (line.contains('"') & opens_quote) | is_white,
+        }
         lines = self.spark.read.options(**_LISTING).text(self.path, lineSep="\n")
-        return lines.where(F.col("value").contains('\r"')).count() > 0
+        return lines.agg(*((F.count_if(found) > 0).alias(name) for name, found in findings.items())).first()
 
     @cached_property
     def _files(self) -> FileSystem:
@@ -148,7 +160,7 @@ def _without_return(field: Column) -> Column:
 
 def _split_record(text: str, separator: str) -> tuple[list[str], int]:
     """The fields of the first record, and where it ends. Python's `csv` module would limit their length."""
-    field = re.compile(rf'(?:"((?:[^"]++|"")*+)"?)?([^{re.escape(separator)}\r\n]*)')
+    field = re.compile(rf'(?:"({_QUOTED})"?)?([^{re.escape(separator)}\r\n]*)')
     fields, start = [], 0
     while True:
         match = field.match(text, start)

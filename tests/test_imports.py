@@ -49,6 +49,18 @@ def test_what_another_program_saves_reads_back_exactly(spark, tmp_path, line_end
     assert [list(row) for row in saved.fields().collect()] == [[field or None for field in row] for row in records]
 
 
+def test_a_large_file_without_quoted_breaks_is_split_among_tasks_and_keeps_its_order(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4096"})
+    draw = random.Random(1)
+    records = [["".join(draw.choices(' \t",\\#é', k=draw.randint(0, 5))) for _ in "ab"] for _ in range(3000)]
+    lines = (csv_line(fields, ",", draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])) for fields in records)
+    text = "".join(line + draw.choice(["\n", "\r\n", "\r\n\r\n"]) for line in lines)
+    folder = save(tmp_path, countries=f"{BYTE_ORDER_MARK}CodPais,Descripcion\n{text}", indicators="CodIndicador\n \n")
+    assert SavedCsv(spark, f"{folder}/countries.csv").fields().rdd.getNumPartitions() > 5
+    expected = [("countries", n, entry or None, detail or None) for n, (entry, detail) in enumerate(records, 1)]
+    assert_rows(jobs.import_parameter_files(spark, folder), [*expected, ("indicators", 1, " ", None)])
+
+
 def test_short_records_are_padded_but_long_ones_and_changed_headers_fail(spark, tmp_path):
     folder = save(tmp_path, short="\r\na,b\r\n1\r\n2,\r\n", long="a,b\n1,2\n1,Land, Rep. of\n")
     assert_rows(SavedCsv(spark, f"{folder}/short.csv").fields(), [("1", None), ("2", None)])

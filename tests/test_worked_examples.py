@@ -193,3 +193,28 @@ def test_topics_are_described_and_correlated_after_their_gaps_are_filled(spark,
     assert_rows(boxes, [("H", 1.0, 2.0, 3.0, 0), ("E", 0.0, 2.0, 4.0, 0)])
     pair = jobs.topic_correlation_matrix(spark, folder).where("indicator_a < indicator_b")
     assert_rows(pair, [("education/E", "health/H", 3, -1.0)])
+
+
+def test_the_wide_panel_has_a_row_for_every_listed_country_and_year(spark, source):
+    panel = jobs.extract_wide_panel(spark, source(), n_years=2)
+    assert_rows(
+        panel.drop("pop_total"),
+        [
+            ("AAAAA", "YR2020", 1, None, 13.0),
+            ("AAAAA", "YR2021", 2, 77.0, 14.0),
+            ("BBBBB", "YR2020", 1, None, 4.0),
+            ("BBBBB", "YR2021", 2, 61.0, 5.0),
+            ("NOCAP", "YR2020", 1, None, 5.0),
+            ("NOCAP", "YR2021", 1, None, 5.0),
+        ],
+    )
+
+
+def test_only_the_links_of_listed_indicators_follow_their_topics(spark, source):
+    links = [(4, 1, "keep"), (4, 2, "delete"), (5, 3, "insert"), (9, 2, "keep")]
+    assert_rows(jobs.sync_indicator_categories(spark, source()), links)
+
+
+def test_a_share_is_registered_unless_its_description_is_stored(spark, source):
+    indicators = jobs.register_derived_indicators(spark, source(dim_indicator=[(6, "ANY", "senior_ratio")]))
+    assert_rows(indicators, [(6, "ANY", "senior_ratio", "keep"), (7, "ML.OPS.CLUSTER", "urban_ratio", "insert")])
