@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from panelhouse.llm.arrays import offsets_of, run_offsets
 from panelhouse.llm.documents import doc_rank, ranked_texts, spare_name, text_tag, whole_text
 from panelhouse.llm.shards import buffered
-from panelhouse.llm.texts import blocks, bytes_of, characters_of, per_text, words_of
+from panelhouse.llm.texts import blocks, bytes_of, characters_of, words_of
 from panelhouse.llm.window_network import N_CELLS, initial_weights, log_probabilities, train
 from panelhouse.scratch import checkpoint, measured, new_folder
 
@@ -28,6 +28,9 @@ MIN_TOKENS_PER_COPY, MAX_TOKENS_PER_COPY = 500_000, 4_000_000
 # Weights are averaged as integers of this precision, so that the order of the sum doesn't matter.
 _FIXED_POINT = 2**40
 _WEIGHTS_PER_ROW = 2**14
+# Large enough for most tokens to find others of their cell to be bundled with.
+_SCORING_BLOCK_BYTES = 2**23
+_ENCODED = "doc_rank bigint, text_tag int, cells binary, rare_tokens binary"
 _TERMS = "doc_rank bigint, text_tag int, token bigint, n_tokens bigint, millionths bigint, n_uses bigint"
 
 
@@ -56,7 +59,8 @@ class MaskedModel(NamedTuple):
     """The network, which grows with its vocabulary, and a table with the count `n` of every `token`.
 
     Tokens that the corpus lacks get as much mass as those seen once have (Good-Turing), spread over all hashes.
-    This `unseen_mass` and the counts of the tokens in the shared cell make up its `shared_mass`.
+    This `unseen_mass` and the counts of the tokens in the shared cell make up its `shared_mass`. The `corpus` that
+    was learned from is kept `encoded`, so that scoring it need not read its words again.
     """
 
     vocabulary: Vocabulary
@@ -64,6 +68,8 @@ class MaskedModel(NamedTuple):
     counts: DataFrame
     unseen_mass: int
     shared_mass: int
+    corpus: DataFrame
+    encoded: DataFrame
 
 
 def train_masked_model(
@@ -89,14 +95,14 @@ def train_masked_model(
     n_tokens, unseen_mass = totals["n_tokens"] or 0, totals["n_single"] + 1
     frequent = counts.where(n >= max(min_count, min_share * n_tokens))
     vocabulary, cell_counts = _assign_cells(frequent.toArrow(), n_tokens + unseen_mass)
-    encoded = _store_cells(docs, vocabulary, rounds_per_epoch, seed)
+    encoded = _store_in_shares(_encode(docs, vocabulary), rounds_per_epoch, seed)
     weights, n_rounds = initial_weights(cell_counts, seed), epochs * rounds_per_epoch
     for round_no in range(n_rounds):
         epoch, share = divmod(round_no, rounds_per_epoch)
         texts = encoded.where(F.col("share") == share).select(F.xxhash64("draw", F.lit(epoch)).alias("draw"), "cells")
         rate = learning_rate * (1 - round_no / n_rounds) ** 2
         weights = _train_round(texts, weights, n_tokens / rounds_per_epoch, rate)
-    return MaskedModel(vocabulary, weights, counts, unseen_mass, int(cell_counts[SHARED_CELL]))
+    return MaskedModel(vocabulary, weights, counts, unseen_mass, int(cell_counts[SHARED_CELL]), docs, encoded)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -107,7 +113,8 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     are passed on, unless named like a result column.
     """
     rank, tag, name = spare_name(), spare_name(), spare_name()
-    sums = _document_sums(docs, model).select(F.struct("*").alias(name))
+    encoded = model.encoded if docs is model.corpus else _encode(docs, model.vocabulary)
+    sums = _document_sums(encoded, model).select(F.struct("*").alias(name))
     # With the keys made before the join, a text is shuffled only if the caller keeps it.
     keyed = docs.withColumns({rank: doc_rank(), tag: text_tag()})
     matches = (F.col(rank) == F.col(name)["doc_rank"]) & (F.col(tag) == F.col(name)["text_tag"])
@@ -141,31 +148,41 @@ def _assign_cells(frequent: pa.Table, total_mass: int) -> tuple[Vocabulary, np.n
     return Vocabulary(tokens[order], (order + 1).astype(np.int32)), cell_counts
 
 
-def _store_cells(docs: DataFrame, vocabulary: Vocabulary, n_shares: int, seed: int) -> DataFrame:
-    """Every text as the `cells` of its tokens, with a random `draw`, stored so that each `share` can be read alone."""
-    shared_vocabulary = docs.sparkSession.sparkContext.broadcast(vocabulary)
+def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Every text as the `cells` of its tokens, and its `rare_tokens`, which are those in the shared cell."""
 
-    def encode(block: pa.Array) -> pa.Array:
-        tokens, offsets = tokens_of(block)
-        cells = shared_vocabulary.value.cells_of(tokens)
-        return pa.array([part.tobytes() for part in np.split(cells, offsets[1:-1])], pa.binary())
+    def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+        return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
-    draw, cells = F.xxhash64(doc_rank(), F.lit(seed)), per_text(encode, "binary", whole_text())
-    encoded = docs.select(draw.alias("draw"), cells.alias("cells"), F.pmod(draw, F.lit(n_shares)).alias("share"))
-    folder = new_folder(docs.sparkSession, "cells")
-    encoded.write.parquet(folder, partitionBy="share")
-    return docs.sparkSession.read.schema(encoded.schema).parquet(folder)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            tokens, offsets = tokens_of(block["text"])
+            cells = vocabulary.cells_of(tokens)
+            rare = np.flatnonzero(cells == SHARED_CELL)
+            keys = block.select(["doc_rank", "text_tag"]).append_column("cells", packed(cells, offsets))
+            yield keys.append_column("rare_tokens", packed(tokens[rare], np.searchsorted(rare, offsets)))
+
+    return ranked_texts(docs).mapInArrow(encode, _ENCODED)
+
+
+def _store_in_shares(encoded: DataFrame, n_shares: int, seed: int) -> DataFrame:
+    """Give every text a random `draw`, and store them so that each `share` of the draws can be read alone."""
+    drawn = encoded.withColumn("draw", F.xxhash64("doc_rank", F.lit(seed)))
+    drawn, folder = drawn.withColumn("share", F.pmod("draw", F.lit(n_shares))), new_folder(drawn.sparkSession, "cells")
+    drawn.write.option("parquet.enable.dictionary", False).parquet(folder, partitionBy="share")
+    return drawn.sparkSession.read.schema(drawn.schema).parquet(folder)
 
 
 def _train_round(texts: DataFrame, weights: np.ndarray, n_tokens: float, rate: float) -> np.ndarray:
     def fit(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("draw", "ascending"), ("cells", "ascending")])
-        data, offsets = bytes_of(shard["cells"].combine_chunks())
-        trained = train(weights, data.view(np.int32), offsets // 4, rate, abs(shard["draw"][0].as_py()))
+        cells, offsets = _unpacked(shard["cells"].combine_chunks(), np.int32)
+        trained = train(weights, cells, offsets, rate, abs(shard["draw"][0].as_py()))
         # Half precision rounds a change by far less than the shards disagree on it.
         changes, starts = (trained - weights).astype(np.float16), np.arange(0, len(weights), _WEIGHTS_PER_ROW)
         parts = [part.tobytes() for part in np.split(changes, starts[1:])]
-        shares = np.full(len(starts), len(data) / 4 / max(n_tokens, 1) * _FIXED_POINT)
+        shares = np.full(len(starts), len(cells) / max(n_tokens, 1) * _FIXED_POINT)
         return pa.table({"start": starts, "share": shares, "changes": parts})
 
     def average(copies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,14 +204,15 @@ def _train_round(texts: DataFrame, weights: np.ndarray, n_tokens: float, rate: f
     return weights + np.frombuffer(b"".join(means["changes"].to_pylist()), np.float32) if len(means) else weights
 
 
-def _document_sums(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    vocabulary, weights = model.vocabulary, model.weights
+def _document_sums(encoded: DataFrame, model: MaskedModel) -> DataFrame:
+    weights = model.weights
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            yield from _terms(block, vocabulary, weights).combine_chunks().to_batches()
+        for block in blocks(batches, _SCORING_BLOCK_BYTES):
+            yield from _terms(block, weights).combine_chunks().to_batches()
 
-    terms = ranked_texts(docs).mapInArrow(score, _TERMS).join(model.counts.hint("merge"), "token", "left")
+    texts = encoded.select("doc_rank", "text_tag", F.col("cells").alias("text"), "rare_tokens")
+    terms = texts.mapInArrow(score, _TERMS).join(model.counts.hint("merge"), "token", "left")
     log_share = F.log((F.zeroifnull("n") + model.unseen_mass / 2**64) / model.shared_mass)
     millionths = F.sum(F.coalesce("millionths", F.col("n_uses") * F.rint(log_share * 1e6).cast("bigint")))
     # Repeated rows bring the same terms once each.
@@ -202,19 +220,23 @@ def _document_sums(docs: DataFrame, model: MaskedModel) -> DataFrame:
     return terms.groupBy("doc_rank", "text_tag").agg(F.max("n_tokens").alias("n_tokens"), total.alias("total"))
 
 
-def _terms(block: pa.RecordBatch, vocabulary: Vocabulary, weights: np.ndarray) -> pa.Table:
+def _terms(block: pa.RecordBatch, weights: np.ndarray) -> pa.Table:
     """A row for each text with the network's sum, and one for each of its distinct tokens in the shared cell."""
-    tokens, offsets = tokens_of(block["text"])
-    cells = vocabulary.cells_of(tokens)
+    cells, offsets = _unpacked(block["text"], np.int32)
     # Whole millionths add up exactly, whatever else is in the block.
     sums = np.diff(offsets_of(np.rint(log_probabilities(weights, cells, offsets) * 1e6).astype(np.int64))[offsets])
-    keys, is_rare = {name: block[name] for name in ("doc_rank", "text_tag")}, cells == SHARED_CELL
-    rows = np.searchsorted(offsets, np.flatnonzero(is_rare), "right") - 1
-    order = np.lexsort((tokens[is_rare], rows))
-    rows, rare_tokens = rows[order], tokens[is_rare][order]
+    keys = {name: block[name] for name in ("doc_rank", "text_tag")}
+    rare_tokens, rare_offsets = _unpacked(block["rare_tokens"], np.int64)
+    rows = np.repeat(np.arange(len(block)), np.diff(rare_offsets))
+    rare_tokens = rare_tokens[np.lexsort((rare_tokens, rows))]
     cuts = run_offsets(rows, rare_tokens)
     rare = {name: column.take(rows[cuts[:-1]]) for name, column in keys.items()}
     rare |= {"token": rare_tokens[cuts[:-1]], "n_uses": np.diff(cuts)}
     # A text's own row needs no count. Its rank stands in for a token, which spreads these rows over the join.
     whole = keys | {"token": block["doc_rank"], "n_tokens": np.diff(offsets), "millionths": sums}
     return pa.concat_tables([pa.table(whole), pa.table(rare)], promote_options="default")
+
+
+def _unpacked(column: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = bytes_of(column)
+    return data.view(dtype), offsets // np.dtype(dtype).itemsize

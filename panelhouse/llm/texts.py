@@ -40,11 +40,11 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def blocks(batches: Iterable[pa.RecordBatch], n_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into non-empty blocks by the size of their column `text`. No text is ever split."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy() + ROW_BYTES
-        cuts = run_offsets(offsets_of(sizes)[1:] // BLOCK_BYTES)
+        cuts = run_offsets(offsets_of(sizes)[1:] // n_bytes)
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
 

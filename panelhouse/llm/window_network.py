@@ -5,13 +5,12 @@ levels picks first a group and then one of the first `N_CELLS` cells. Any number
 branch off the last `N_ROOTS` of those cells in binary trees, so a token costs time logarithmic in their number.
 """
 
-from collections.abc import Iterator
 from math import prod
 from typing import NamedTuple
 
 import numpy as np
 
-from panelhouse.llm.arrays import run_offsets
+from panelhouse.llm.arrays import enumerate_items, run_offsets
 
 REACH = 2
 EMBEDDING_SIZE = 12
@@ -28,8 +27,8 @@ EXTRA_SIZE = EMBEDDING_SIZE + HIDDEN_SIZE
 EDGE = -1
 
 BATCH_SIZE = 2048
-# The forks of so many tokens stay in the processor's cache while they are worked on.
-_TREE_STEP = 320
+# So many tokens of one cell go down its tree together, so its forks are fetched and moved less often.
+BUNDLE_SIZE = 4
 _DENSE_SHAPES = (
     (HIDDEN_SIZE, EMBEDDING_SIZE * 2 * REACH),
     (HIDDEN_SIZE, 1),
@@ -83,7 +82,8 @@ def initial_weights(cell_counts: np.ndarray, seed: int) -> np.ndarray:
 def log_probabilities(weights: np.ndarray, cells: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The log-probability of every token of the texts at `offsets`, given its neighbours."""
     layers, (padded, positions) = layers_of(weights), _with_edges(cells, offsets)
-    scores, order = np.empty(len(cells)), _by_root(cells)
+    by_cell = _sorted_by(cells, np.arange(len(cells)))
+    scores, order = np.empty(len(cells)), by_cell[_by_root(np.sort(cells))]
     for start in range(0, len(cells), BATCH_SIZE):
         batch = order[start : start + BATCH_SIZE]
         scores[batch] = _Pass(layers, padded, positions[batch]).log_probabilities()
@@ -113,7 +113,7 @@ def train(weights: np.ndarray, cells: np.ndarray, offsets: np.ndarray, rate: flo
         (-rate / slope / np.sqrt(np.maximum(n_uses, 1))).astype(weights.dtype)
         for slope, n_uses in [(_EMBEDDING_SLOPE, uses * len(_NEIGHBOURS)), (_FORK_SLOPE, fork_uses)]
     ]
-    np.random.default_rng(seed).shuffle(positions)
+    positions = positions[_shuffled_in_bundles(cells, np.random.default_rng(seed))]
     for n_steps, start in enumerate(range(0, len(cells), BATCH_SIZE), 1):
         batch = positions[start : start + BATCH_SIZE]
         slope = _Pass(layers, padded, batch[_by_root(padded[batch])]).backpropagate(layers, *steps) / len(batch)
@@ -145,27 +145,28 @@ class _Pass:
         self.root_scores = _to_errors(self.group_errors, groups) + _to_errors(self.cell_errors, places)
 
         self.in_trees = slice(np.count_nonzero(self.cells < FIRST_ROOT), None)
-        self.forks, self.turns = _ways(self.cells[self.in_trees], len(layers.forks))
-        self.tree_inputs = self.hidden.T[self.in_trees].copy()
+        places = _places_in_runs(self.cells[self.in_trees]) % BUNDLE_SIZE
+        self.slots = (np.cumsum(places == 0) - 1) * BUNDLE_SIZE + places
+        self.forks, turns = _ways(self.cells[self.in_trees][places == 0], len(layers.forks))
+        self.fork_weights, self.turns = layers.forks.take(self.forks, axis=0), turns[:, None].repeat(BUNDLE_SIZE, 1)
+        # A bundle that is not full is padded with zeros, which change no weight.
+        self.bundles = np.zeros((len(self.forks), BUNDLE_SIZE, HIDDEN_SIZE), self.hidden.dtype)
+        self.bundles.reshape(-1, HIDDEN_SIZE)[self.slots] = self.hidden.T[self.in_trees].copy()
+        self.odds = self.bundles @ self.fork_weights.mT * self.turns
 
     def log_probabilities(self) -> np.ndarray:
         """That of each token's root, plus that of each turn on its way from there."""
-        odds = np.empty(self.forks.shape, self.hidden.dtype)
-        for step, _, step_odds in self._tree_steps():
-            odds[step] = step_odds
-        log_chances = np.minimum(odds, 0) - np.log(1 + np.exp(-np.abs(odds)))
+        log_chances = np.minimum(self.odds, 0) - np.log(1 + np.exp(-np.abs(self.odds)))
         scores = self.root_scores.copy()
-        scores[self.in_trees] += np.einsum("ij,ij->i", log_chances, self.turns * self.turns)
+        scores[self.in_trees] += np.einsum("ijk,ijk->ij", log_chances, self.turns * self.turns).take(self.slots)
         return scores
 
     def backpropagate(self, into: Layers, embedding_scales: np.ndarray, fork_scales: np.ndarray) -> np.ndarray:
         """Add the gradients of the embeddings and forks in use to `into`, scaled by row, and return the dense ones."""
-        tree_errors = np.empty_like(self.tree_inputs)
-        for step, fork_weights, odds in self._tree_steps():
-            forks, fork_errors = self.forks[step], (np.tanh(odds / 2) - 1) / 2 * self.turns[step]
-            np.matmul(fork_errors[:, None], fork_weights, out=tree_errors[step, None])
-            changes = np.einsum("ij,ik->ijk", fork_errors * fork_scales.take(forks), self.tree_inputs[step])
-            _add_mostly_distinct_rows(into.forks, forks.ravel(), changes.reshape(-1, HIDDEN_SIZE))
+        fork_errors = (np.tanh(self.odds / 2) - 1) / 2 * self.turns
+        tree_errors = (fork_errors @ self.fork_weights).reshape(-1, HIDDEN_SIZE).take(self.slots, axis=0)
+        fork_errors *= fork_scales.take(self.forks)[:, None]
+        _add_rows(into.forks, self.forks.ravel(), fork_errors.mT @ self.bundles)
 
         layers, cell_slopes, errors = self.layers, np.zeros_like(self.layers.cells), np.empty_like(self.hidden)
         for group, run in self.runs:
@@ -182,12 +183,21 @@ class _Pass:
         dense = errors @ self.inputs, errors.sum(axis=1), self.group_errors @ self.hidden.T, cell_slopes
         return np.concatenate(dense, axis=None)
 
-    def _tree_steps(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """For some tokens in the trees at a time: the weights of their forks, and the log-odds of their turns."""
-        for start in range(0, len(self.forks), _TREE_STEP):
-            step = slice(start, start + _TREE_STEP)
-            fork_weights = self.layers.forks.take(self.forks[step], axis=0)
-            yield step, fork_weights, (fork_weights @ self.tree_inputs[step, :, None])[:, :, 0] * self.turns[step]
+
+def _shuffled_in_bundles(cells: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """A random order in which the tokens of each cell in the trees come in bundles."""
+    by_cell, ascending = _sorted_by(cells, np.arange(len(cells))), np.sort(cells)
+    bundles = np.cumsum((_places_in_runs(ascending) % BUNDLE_SIZE == 0) | (ascending < FIRST_ROOT)) - 1
+    return _sorted_by(random.integers(2**31, size=len(cells), dtype=np.int32)[bundles], by_cell)
+
+
+def _sorted_by(keys: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """Sort 32-bit items by their keys. Packed into one number, they sort far faster than by `argsort`."""
+    return np.sort(keys.astype(np.int64) << 32 | items) & 2**32 - 1
+
+
+def _places_in_runs(values: np.ndarray) -> np.ndarray:
+    return enumerate_items(np.diff(run_offsets(values)))[1]
 
 
 def _roots(cells: np.ndarray) -> np.ndarray:
@@ -212,18 +222,6 @@ def _ways(cells: np.ndarray, n_extras: int) -> tuple[np.ndarray, np.ndarray]:
     return (forks * exists).T.copy(), turns.T.copy()
 
 
-def _add_mostly_distinct_rows(totals: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """Like `_add_rows`, but one use of each row is added as a whole, which is far faster. `values` are used up."""
-    uses, chosen = np.arange(len(rows), dtype=np.int32), np.empty(len(totals), np.int32)
-    chosen[rows] = uses
-    others = np.flatnonzero(chosen.take(rows) != uses)
-    other_values = values.take(others, axis=0)
-    values += totals.take(rows, axis=0)
-    whole_row = np.dtype((np.void, totals.shape[1] * totals.itemsize))
-    totals.view(whole_row).put(rows, values.view(whole_row))
-    _add_rows(totals, rows.take(others), other_values)
-
-
 def _add_rows(totals: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Add to rows that may repeat. NumPy is fastest at this on flat arrays, two numbers at a time as a complex one."""
     pair = np.result_type(totals, 1j)
