@@ -28,6 +28,9 @@ MIN_TOKENS_PER_COPY, MAX_TOKENS_PER_COPY = 500_000, 4_000_000
 # Weights are averaged as integers of this precision, so that the order of the sum doesn't matter.
 _FIXED_POINT = 2**40
 _WEIGHTS_PER_ROW = 2**14
+# Changes travel as one byte each, in short runs that share a unit. That rounds by far less than the shards disagree.
+_RUN_LENGTH = 32
+_RUN = np.dtype([("unit", np.float32), ("steps", np.int8, _RUN_LENGTH)])
 # Large enough for most tokens to find others of their cell to be bundled with.
 _SCORING_BLOCK_BYTES = 2**23
 _ENCODED = "doc_rank bigint, text_tag int, cells binary, rare_tokens binary"
@@ -179,9 +182,8 @@ def _train_round(texts: DataFrame, weights: np.ndarray, n_tokens: float, rate: f
         shard = shard.sort_by([("draw", "ascending"), ("cells", "ascending")])
         cells, offsets = _unpacked(shard["cells"].combine_chunks(), np.int32)
         trained = train(weights, cells, offsets, rate, abs(shard["draw"][0].as_py()))
-        # Half precision rounds a change by far less than the shards disagree on it.
-        changes, starts = (trained - weights).astype(np.float16), np.arange(0, len(weights), _WEIGHTS_PER_ROW)
-        parts = [part.tobytes() for part in np.split(changes, starts[1:])]
+        starts = np.arange(0, len(weights), _WEIGHTS_PER_ROW)
+        parts = [part.tobytes() for part in np.split(_as_runs(trained - weights), starts[1:] // _RUN_LENGTH)]
         shares = np.full(len(starts), len(cells) / max(n_tokens, 1) * _FIXED_POINT)
         return pa.table({"start": starts, "share": shares, "changes": parts})
 
@@ -189,7 +191,8 @@ def _train_round(texts: DataFrame, weights: np.ndarray, n_tokens: float, rate: f
         sums = 0
         for copy in (row for batch in copies for row in batch.to_pylist()):
             # The last entry carries the shard's share of the tokens, which the sums are divided by.
-            changes = np.append(np.frombuffer(copy["changes"], np.float16).astype(float), 1)
+            runs = np.frombuffer(copy["changes"], _RUN)
+            changes = np.append(runs["steps"] * runs["unit"].astype(float)[:, None], 1)
             sums = sums + (changes * copy["share"]).astype(np.int64)
         means = (sums[:-1] / max(sums[-1], 1)).astype(np.float32)
         yield pa.record_batch({"start": [copy["start"]], "changes": [means.tobytes()]})
@@ -201,7 +204,16 @@ def _train_round(texts: DataFrame, weights: np.ndarray, n_tokens: float, rate: f
     shards = dealt.repartitionById(n_shards, "shard").groupBy("shard")
     copies = shards.applyInArrow(fit, "start bigint, share double, changes binary")
     means = copies.groupBy("start").applyInArrow(average, "start bigint, changes binary").toArrow().sort_by("start")
-    return weights + np.frombuffer(b"".join(means["changes"].to_pylist()), np.float32) if len(means) else weights
+    changes = np.frombuffer(b"".join(means["changes"].to_pylist()), np.float32)
+    return weights + changes[: len(weights)] if len(changes) else weights
+
+
+def _as_runs(changes: np.ndarray) -> np.ndarray:
+    changes = np.pad(changes, (0, -len(changes) % _RUN_LENGTH)).reshape(-1, _RUN_LENGTH)
+    runs = np.empty(len(changes), _RUN)
+    runs["unit"] = np.abs(changes).max(axis=1, initial=1e-12) / np.iinfo(np.int8).max
+    runs["steps"] = np.rint(changes / runs["unit"][:, None])
+    return runs
 
 
 def _document_sums(encoded: DataFrame, model: MaskedModel) -> DataFrame:
