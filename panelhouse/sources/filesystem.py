@@ -1,5 +1,8 @@
 """The few file system calls that DataFrames don't offer, for any storage that Spark can reach."""
 
+from urllib.parse import quote
+
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 # On local and mounted disks Hadoop keeps hidden checksum files, and rejects a file that was edited since.
@@ -105,6 +108,11 @@ class FileSystem:
         return location.getFileSystem(self._configuration), location
 
 
+def locate_in_task(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """PyArrow's way to a file that Spark has listed, for Python tasks, which cannot use Hadoop's connectors."""
+    return pyarrow.fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), ":/@"))
+
+
 def _open_unverified(storage, location):
     """Open a file that may have been edited since a checksum file was written for it."""
     return (storage.getRawFileSystem() if "getChecksumFile" in dir(storage) else storage).open(location)
