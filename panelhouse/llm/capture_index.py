@@ -96,9 +96,11 @@ def merge_runs(runs: Sequence[Iterable[Item]]) -> Iterator[Item]:
 
 def _resolve_revisits(entries: DataFrame) -> DataFrame:
     responses = entries.where(F.col("record_type") == "response")
-    facts = F.struct(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
-    originals = responses.groupBy(F.col("record_id").alias("original_id")).agg(F.max(facts).alias("facts"))
     revisits = entries.where(F.col("record_type") == "revisit").drop("payload_bytes", "payload_digest")
+    wanted = revisits.select(F.col("original_id").alias("record_id")).distinct()
+    referred_to = attach(responses, wanted, ["record_id"], "left_semi")
+    facts = F.struct(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
+    originals = referred_to.groupBy(F.col("record_id").alias("original_id")).agg(F.max(facts).alias("facts"))
     revisits = attach(revisits, originals.select("original_id", "facts.*"), ["original_id"], "left")
     return responses.unionByName(revisits, allowMissingColumns=True)
 

@@ -1,28 +1,34 @@
 """Writing web pages as WARC archives, with revisit records for repeated payloads, and reading archives."""
 
 from base64 import b32encode
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Iterable, Iterator
+from functools import partial
 from string import punctuation
 from urllib.parse import quote
 from uuid import UUID
 
 import pyarrow as pa
+from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from panelhouse.llm.warc_format import format_record, gzip_member, parse_archive
-from panelhouse.operators.joins import attach
-from panelhouse.sources.filesystem import FileSystem
+from panelhouse.llm.warc_format import Record, format_record, gzip_member, parse_archive
+from panelhouse.llm.warc_ranges import naming_damage, open_archive, record_spans
+from panelhouse.operators.joins import attach, spread
+from panelhouse.scratch import checkpoint
+from panelhouse.sources.filesystem import NO_CHECKSUM_FILES, FileSystem, locate_in_task
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNKNOWN_URL = "about:blank"
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 COMPRESSION_LEVEL = 3
+# The most of an archive that a task holds by default, when it writes and when it reads.
+ARCHIVE_BYTES = 2**25
 
 _HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 _RECORDS_PER_BATCH = 256
+_BYTES_PER_BATCH = 2**23
 # The columns that are read from headers.
 _HEADERS = {
     "record_id": "warc-record-id",
@@ -38,12 +44,15 @@ _RECORDS = pa.schema(
 )
 
 
-def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000, records_per_file: int = 5000) -> None:
+def write_archives(
+    pages: DataFrame, folder: str, min_revisit_bytes: int = 1000, file_bytes: int = ARCHIVE_BYTES
+) -> None:
     """Write a record for every row of `page_id`, `url` and `html` to `.warc.gz` files in a new folder.
 
     Of equal payloads with at least `min_revisit_bytes`, the page with the largest id is stored as a response
     and the others as revisits of it. Records are dated by the column `captured_at` if there is one. Spark
-    commits the files, so a lost task leaves no partial archive.
+    commits the files, so a lost task leaves no partial archive. No file exceeds `file_bytes` unless a single record
+    does, and a task holds one file at a time, a few times over.
 
     Null html is an empty payload, a null URL is `about:blank` and an unknown time is the start of 1970. Null ids
     rank lowest, ties are broken by a hash, and repeated rows give equal records. Other columns are ignored. A very
@@ -64,24 +73,28 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000,
     originals = payloads.agg(F.max(capture).alias("original"), F.count("*").alias("n_captures"))
     originals = originals.where(F.col("n_captures") > 1).select("digest", "original.*")
 
-    lines = attach(captures, originals, ["digest"], "left").mapInArrow(_as_lines, "line binary")
-    writer = lines.select(F.col("line").cast("string")).write.option("maxRecordsPerFile", records_per_file)
-    writer.text(folder, compression="none", lineSep="\0")
-    files = FileSystem(pages.sparkSession)
-    for name in files.children(folder):
-        if name.endswith(".txt"):
-            files.rename(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+    captures = attach(captures, originals, ["digest"], "left")
+    lines = captures.mapInArrow(partial(_as_lines, file_bytes), "line binary").select(F.col("line").cast("string"))
+    # Every gzip member has a checksum of its own.
+    lines.write.options(maxRecordsPerFile=1, **NO_CHECKSUM_FILES).text(folder, compression="none", lineSep="\0")
+    _name_archives(pages.sparkSession, folder)
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of the `.warc` and `.warc.gz` files in a folder. A task holds whole files in memory.
+def read_archives(spark: SparkSession, folder: str, range_bytes: int = ARCHIVE_BYTES) -> DataFrame:
+    """One row per record of the `.warc` and `.warc.gz` files in a folder.
 
     `file`, `offset` and `length` locate the record. The other columns are `record_id`, `record_type`, `url`,
     `captured_at`, `page_id`, `payload` and, for a revisit, the `original_id` that it refers to. Missing headers
     give nulls. A damaged archive stops the job with its name.
+
+    Files of up to `range_bytes` are read whole. Larger ones, of any size, are streamed in ranges by several tasks,
+    which give the same rows but must be able to open them with PyArrow. A gzip member is always held whole.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
-    records = files.select("path", "content").mapInArrow(_as_records, from_arrow_schema(_RECORDS))
+    schema, is_large = from_arrow_schema(_RECORDS), F.col("length") > range_bytes
+    records = files.where(~is_large).select("path", "content").mapInArrow(_read_contents, schema)
+    if files.where(is_large).count():
+        records = records.union(record_spans(files.where(is_large), range_bytes).mapInArrow(_read_spans, schema))
     return records.withColumns(
         {"captured_at": F.col("captured_at").try_cast("timestamp"), "page_id": F.col("page_id").try_cast("bigint")}
     )
@@ -93,20 +106,56 @@ def _warc_date(moment: Column) -> Column:
     return F.concat(F.replace(utc_clock.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
 
 
-def _as_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _as_lines(file_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One line of the text writer for each archive."""
+    archive = bytearray()
+    for member in _members(batches):
+        if archive and len(archive) + len(member) > file_bytes:
+            yield _as_line(archive)
+            archive = bytearray()
+        archive += member
+    if archive:
+        yield _as_line(archive)
+
+
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+    """Each record, gzipped and ending in a zero byte: the top of its size, or else that of an empty member after it."""
     for batch in batches:
         for start in range(0, batch.num_rows, _RECORDS_PER_BATCH):
-            captures = batch.slice(start, _RECORDS_PER_BATCH).to_pylist()
-            yield pa.record_batch({"line": [_as_line(_record(capture)) for capture in captures]})
+            for capture in batch.slice(start, _RECORDS_PER_BATCH).to_pylist():
+                member = gzip_member(_record(capture), COMPRESSION_LEVEL)
+                yield member + gzip_member(b"", COMPRESSION_LEVEL) if member[-1] else member
+
+
+def _as_line(archive: bytearray) -> pa.RecordBatch:
+    """An archive without its final zero byte, which the text writer puts back as the line separator."""
+    return pa.record_batch({"line": pa.array([memoryview(archive)[:-1]], pa.binary())})
 
 
-def _as_line(record: bytes) -> bytes:
-    """A gzip member without its final zero byte, which the text writer puts back as the line separator.
+def _name_archives(spark: SparkSession, folder: str) -> None:
+    """Let tasks give the text writer's files their proper extension. A retried task skips what is already done.
 
-    That byte is the top of the record's size. Where it isn't zero, an empty member follows.
+    Only on storage that PyArrow cannot reach are the files renamed one by one, through Spark's own connectors.
     """
-    member = gzip_member(record, COMPRESSION_LEVEL)
-    return (member + gzip_member(b"", COMPRESSION_LEVEL) if member[-1] else member)[:-1]
+
+    def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
+            try:
+                storage, path = locate_in_task(uri)
+                if storage.get_file_info(_archive_name(path)).type == FileType.NotFound:
+                    storage.move(path, _archive_name(path))
+            except (pa.ArrowException, OSError):
+                yield pa.record_batch({"path": [uri]})
+
+    # The list is stored first, since a scan could not be repeated once some of its files have moved.
+    drafts = checkpoint(spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(folder).select("path"))
+    files = FileSystem(spark)
+    for (uri,) in spread(drafts, "path").mapInArrow(rename, drafts.schema).collect():
+        files.rename(uri, _archive_name(uri))
+
+
+def _archive_name(draft: str) -> str:
+    return f"{draft.removesuffix('.txt')}.warc.gz"
 
 
 def _record(capture: dict) -> bytes:
@@ -133,18 +182,27 @@ def _record_id(identity: str) -> str:
     return f"<{UUID(identity, version=3).urn}>"
 
 
-def _as_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            rows = _rows(path, content.as_py())
-            while some := list(islice(rows, _RECORDS_PER_BATCH)):
-                yield pa.RecordBatch.from_pylist(some, _RECORDS)
-
-
-def _rows(path: str, content: bytes) -> Iterator[dict]:
-    try:
-        for record in parse_archive(content):
-            place = {"file": path, "offset": record.offset, "length": record.length, "payload": record.payload()}
-            yield place | {column: record.headers.get(header) for column, header in _HEADERS.items()}
-    except ValueError as error:
-        raise ValueError(f"{path}: {error}") from error
+            with naming_damage(path):
+                yield from _as_batches(path, parse_archive(content.as_py()))
+
+
+def _read_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for span in (row for batch in batches for row in batch.to_pylist()):
+        with open_archive(span["path"]) as archive:
+            yield from _as_batches(span["path"], archive.records(span["start"], span["end"]))
+
+
+def _as_batches(path: str, records: Iterable[Record]) -> Iterator[pa.RecordBatch]:
+    rows, n_bytes = [], 0
+    for record in records:
+        place = {"file": path, "offset": record.offset, "length": record.length, "payload": record.payload()}
+        rows.append(place | {column: record.headers.get(header) for column, header in _HEADERS.items()})
+        n_bytes += len(record.block)
+        if len(rows) == _RECORDS_PER_BATCH or n_bytes >= _BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(rows, _RECORDS)
+            rows, n_bytes = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, _RECORDS)

@@ -1,11 +1,15 @@
 """The bytes of WARC 1.1 records (ISO 28500)."""
 
+import re
 import zlib
 from collections.abc import Iterator, Mapping
-from typing import NamedTuple
+from contextlib import suppress
+from io import SEEK_END, BytesIO
+from typing import BinaryIO, NamedTuple
 
 _BLANK_LINE = b"\r\n\r\n"
-_GZIP_MAGIC = b"\x1f\x8b"
+_RECORD_MAGIC = b"WARC/"
+_GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _FEED_BYTES = 2**14
 
@@ -38,44 +42,75 @@ def gzip_member(content: bytes, level: int) -> bytes:
 
 def parse_archive(content: bytes) -> Iterator[Record]:
     """The records of a plain or gzipped archive. Damage raises a ValueError."""
-    if not content.startswith(_GZIP_MAGIC):
-        yield from _plain_records(content)
-        return
-    offset = 0
-    while offset < len(content):
-        member, end = _inflate(content, offset)
-        for record in _plain_records(member):
-            yield record._replace(offset=offset, length=end - offset)
-        offset = end
-
-
-def _inflate(content: bytes, offset: int) -> tuple[bytes, int]:
-    inflater, parts, position = zlib.decompressobj(_GZIP_WINDOW), [], offset
+    return Archive(BytesIO(content)).records(0, len(content))
+
+
+class Archive:
+    """An archive in a seekable stream. Only one unit of it, a gzip member or a plain record, is held at a time."""
+
+    def __init__(self, stream: BinaryIO) -> None:
+        self._stream, self._is_gzipped = stream, stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+        self._size = stream.seek(0, SEEK_END)
+
+    def records(self, start: int, end: int) -> Iterator[Record]:
+        """The records of the unit at `start`, and of all later ones that start before `end`."""
+        while start < end:
+            records, start = self._unit(start)
+            yield from records
+
+    def walk(self, start: int, end: int) -> int:
+        """Follow the units from the one at `start` to the first boundary that is not before `end`."""
+        while start < end:
+            _, start = self._unit(start)
+        return start
+
+    def guess_start(self, start: int, end: int) -> int | None:
+        """The first place in a range from which a sound unit can be read. It may lie inside another's payload."""
+        magic = _GZIP_MAGIC if self._is_gzipped else _RECORD_MAGIC
+        self._stream.seek(start)
+        for match in re.finditer(re.escape(magic), self._stream.read(end - start + len(magic) - 1)):
+            with suppress(ValueError):
+                self._unit(start + match.start())
+                return start + match.start()
+        return None
+
+    def _unit(self, offset: int) -> tuple[list[Record], int]:
+        if not self._is_gzipped:
+            record = _plain_record(self._stream, offset, self._size)
+            return [record], offset + record.length
+        content, end = _inflate(self._stream, offset)
+        member, records = BytesIO(content), []
+        while member.tell() < len(content):
+            record = _plain_record(member, member.tell(), len(content))
+            records.append(record._replace(offset=offset, length=end - offset))
+        return records, end
+
+
+def _inflate(stream: BinaryIO, offset: int) -> tuple[bytes, int]:
+    inflater, parts = zlib.decompressobj(_GZIP_WINDOW), []
+    stream.seek(offset)
     while not inflater.eof:
-        feed = content[position : position + _FEED_BYTES]
-        if not feed:
+        if not (feed := stream.read(_FEED_BYTES)):
             raise ValueError(f"The gzip member at byte {offset} is cut off.")
         try:
             parts.append(inflater.decompress(feed))
         except zlib.error as error:
             raise ValueError(f"The gzip member at byte {offset} is damaged.") from error
-        position += len(feed)
-    return b"".join(parts), position - len(inflater.unused_data)
-
-
-def _plain_records(content: bytes) -> Iterator[Record]:
-    offset = 0
-    while offset < len(content):
-        header_end = content.find(_BLANK_LINE, offset)
-        if header_end < 0 or not content.startswith(b"WARC/", offset):
-            raise ValueError(f"There is no record header at byte {offset}.")
-        fields = (line.partition(":") for line in content[offset:header_end].decode(errors="replace").split("\r\n")[1:])
-        headers = {name.lower(): value.strip(" \t") for name, _, value in fields}
-        if not headers.get("content-length", "").isdecimal():
-            raise ValueError(f"The record at byte {offset} states no length.")
-        start = header_end + len(_BLANK_LINE)
-        end = start + int(headers["content-length"])
-        if not content.startswith(_BLANK_LINE, end):
-            raise ValueError(f"The record at byte {offset} does not end where its length says.")
-        yield Record(offset, end + len(_BLANK_LINE) - offset, headers, content[start:end])
-        offset = end + len(_BLANK_LINE)
+    return b"".join(parts), stream.tell() - len(inflater.unused_data)
+
+
+def _plain_record(stream: BinaryIO, offset: int, size: int) -> Record:
+    stream.seek(offset)
+    if not stream.readline(_FEED_BYTES).startswith(_RECORD_MAGIC):
+        raise ValueError(f"There is no record header at byte {offset}.")
+    headers = {}
+    while (line := stream.readline()) not in (b"\r\n", b""):
+        name, _, value = line.decode(errors="replace").partition(":")
+        headers[name.lower()] = value.strip(" \t\r\n")
+    if not headers.get("content-length", "").isdecimal():
+        raise ValueError(f"The record at byte {offset} states no length.")
+    n_bytes = int(headers["content-length"])
+    block = stream.read(n_bytes) if stream.tell() + n_bytes <= size else None
+    if block is None or stream.read(len(_BLANK_LINE)) != _BLANK_LINE:
+        raise ValueError(f"The record at byte {offset} does not end where its length says.")
+    return Record(offset, stream.tell() - offset, headers, block)

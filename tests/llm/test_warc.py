@@ -1,19 +1,22 @@
 """Writing, reading and indexing web archives. The pages are made up."""
 
 import gzip
+import random
 from datetime import UTC, datetime
 from hashlib import sha1
-from itertools import chain
+from itertools import accumulate, chain
 from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from panelhouse.llm.capture_index import index_captures, merge_runs, url_key
 from panelhouse.llm.warc import read_archives, write_archives
 from panelhouse.llm.warc_format import format_record, gzip_member, parse_archive
+from panelhouse.llm.warc_ranges import record_spans
 from tests.comparison import assert_rows
 
 PAGES = "page_id bigint, url string, html string"
@@ -37,16 +40,52 @@ def test_the_loser_tree_merges_any_number_of_runs(runs):
 def test_awkward_payloads_read_back_exactly_and_from_their_offset_alone(frame, archived):
     texts = ["", "é🌍\0", "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n", "x" * (2**24 + 5), "last"]
     pages = [(page_id, "http://a.org/a b\r\nX: é", text) for page_id, text in enumerate(texts)]
-    rows = archived(frame(PAGES, pages), records_per_file=3).orderBy("page_id").collect()
+    rows = archived(frame(PAGES, pages), file_bytes=5000).orderBy("page_id").collect()
     assert [row.payload.decode() for row in rows] == texts
     assert {row.url for row in rows} == {"http://a.org/a%20b%0D%0AX:%20%C3%A9"}
-    assert len({row.file for row in rows if row.file.endswith(".warc.gz")}) == 2
+    assert len({row.file for row in rows if row.file.endswith(".warc.gz")}) == 3
     for row in rows:
         archive = Path(row.file.removeprefix("file:")).read_bytes()
         record = gzip.decompress(archive[row.offset : row.offset + row.length])
         assert record.startswith(b"WARC/1.1\r\n") and record.endswith(row.payload + b"\r\n\r\n")
 
 
+def test_files_are_filled_up_to_their_size_and_only_a_single_record_exceeds_it(frame, archived, tmp_path):
+    draw = random.Random(0)
+    pages = [(n, None, draw.randbytes(9000 if n == 20 else draw.randrange(900)).hex()) for n in range(40)]
+    rows = archived(frame(PAGES, pages).coalesce(1), file_bytes=6000).orderBy("page_id").collect()
+    assert [row.payload.decode() for row in rows] == [html for _, _, html in pages]
+    sizes = {f"file:{path}": path.stat().st_size for path in (tmp_path / "archives").glob("*part-*")}
+    assert set(sizes) == {row.file for row in rows}
+    assert [row.page_id for row in rows if sizes[row.file] > 6000] == [20]
+    assert all(sizes[last.file] + first.length > 6000 for last, first in zip(rows, rows[1:]) if first.offset == 0)
+
+
+@pytest.mark.parametrize("range_bytes", [37, 1500])
+def test_ranges_give_every_record_once_even_where_payloads_are_archives(spark, tmp_path, range_bytes):
+    draw, inner = random.Random(1), format_record({"WARC-Type": "resource"}, b"inner")
+    payloads = [b"", inner * 40, gzip_member(inner, 1) * 40, *(draw.randbytes(draw.randrange(600)) for _ in range(9))]
+    records = [format_record({"WARC-Type": "resource"}, payload) for payload in payloads]
+    # Level 0 stores a payload as it is, so the members inside it look like the archive's own.
+    archives, expected = {"a b.warc": records, "c%.warc.gz": [gzip_member(record, 0) for record in records]}, []
+    for name, units in archives.items():
+        (tmp_path / name).write_bytes(b"".join(units))
+        places = zip(accumulate(map(len, units), initial=0), map(len, units), payloads)
+        expected += [(f"file:{tmp_path / name}", *place) for place in places]
+    for size in (range_bytes, 2**20):
+        found = read_archives(spark, str(tmp_path), size).select("file", "offset", "length", "payload").collect()
+        assert sorted(map(tuple, found)) == expected
+    assert record_spans(spark.read.format("binaryFile").load(str(tmp_path)), range_bytes).count() > 6
+
+
+def test_damage_in_a_later_range_is_reported_with_the_file(spark, tmp_path):
+    member = gzip_member(format_record({"WARC-Type": "resource"}, b"abc"), 1)
+    # A deliberately corrupted archive.
+    (tmp_path / "torn.warc.gz").write_bytes(member * 9 + member[5:] + member * 9)
+    with pytest.raises(PythonException, match=f"torn.warc.gz: The gzip member at byte {9 * len(member)} is damaged"):
+        read_archives(spark, str(tmp_path), 3 * len(member)).collect()
+
+
 def test_equal_payloads_from_a_thousand_bytes_on_revisit_the_largest_id(frame, archived, as_if_large):
     large, small = "é" * 500, "x" * 999
     cases = [(1, large, 7), (7, large, None), (None, large, 7), (2, small, None), (3, small, None), (4, None, None)]
