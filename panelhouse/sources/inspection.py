@@ -2,16 +2,15 @@
 
 Spark reads a column that a file lacks as null, and a load would take that for withdrawn values and links. So the
 footer of every file is read before a load starts. Tasks do that in parallel, without touching any rows, and only one
-summary for each table and kind of fault is collected.
+summary for each table and kind of fault is collected. A handful of files is opened directly, with the same result.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
-from urllib.parse import quote
+from urllib.parse import unquote
 
 import pyarrow as pa
-import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +18,15 @@ from pyspark.sql import types as T
 
 from panelhouse.concurrency import side_by_side
 from panelhouse.operators.joins import task_count
-from panelhouse.sources.filesystem import FileSystem
+from panelhouse.sources.filesystem import FileSystem, locate_in_task
 
 ABSENT, MISSING_COLUMNS, WRONG_TYPES, UNREADABLE = "absent", "missing_columns", "wrong_types", "unreadable"
 EMPTY, OK = "empty", "ok"
 
+# Up to so many footers are read sooner than the executors could start their Python workers.
+DIRECT_FOOTERS_SETTING = "spark.panelhouse.directFooterLimit"
+DEFAULT_DIRECT_FOOTERS = 32
+
 # How the names of the Arrow types start that Spark can read as each declared type.
 _READABLE_AS = {
     T.IntegerType: ("int8", "int16", "int32", "uint8", "uint16"),
@@ -122,10 +125,30 @@ def check_tables(
         missing, mistyped = ([name for name, kind in departures if kind == k] for k in (MISSING_COLUMNS, WRONG_TYPES))
         return group.table_name, Layout(group.path, group.n_files, n_rows, missing, mistyped)
 
+    limit = int(spark.conf.get(DIRECT_FOOTERS_SETTING, str(DEFAULT_DIRECT_FOOTERS)))
+    if listings and sum(files.count_files(paths[name]) for name in listings) > limit:
+        groups = _group_by_layout(listings).collect()
+    else:
+        groups = [
+            Row(table_name=name, path=unquote(uri), n_files=1, layout=None)
+            for name, listing in listings.items()
+            for uri in listing.inputFiles()
+        ]
     layouts = {name: [] for name in listings}
-    for name, layout in side_by_side(spark, judge, _group_by_layout(listings).collect() if listings else []):
+    for name, layout in side_by_side(spark, judge, groups):
         layouts[name].append(layout)
-    return [TableCheck(name, layouts.get(name)) for name in paths]
+    return [TableCheck(name, _merge_alike(layouts[name]) if name in layouts else None) for name in paths]
+
+
+def _merge_alike(layouts: Sequence[Layout]) -> list[Layout]:
+    """One layout for each set of faults, in the order of their first files."""
+    merged: dict[tuple[str, ...], Layout] = {}
+    for layout in sorted(layouts, key=lambda each: each.first_path):
+        if earlier := merged.get(faults := tuple(layout.faults)):
+            n_rows = None if layout.n_rows is None else earlier.n_rows + layout.n_rows
+            layout = replace(earlier, n_files=earlier.n_files + layout.n_files, n_rows=n_rows)
+        merged[faults] = layout
+    return list(merged.values())
 
 
 def _group_by_layout(listings: Mapping[str, DataFrame]) -> DataFrame:
@@ -136,7 +159,7 @@ def _group_by_layout(listings: Mapping[str, DataFrame]) -> DataFrame:
             n_rows, layouts = [None] * len(batch), [None] * len(batch)
             for place, uri in enumerate(batch["path"].to_pylist()):
                 try:
-                    storage, path = pyarrow.fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), ":/@"))
+                    storage, path = locate_in_task(uri)
                     footer = pq.read_metadata(path, filesystem=storage)
                 except (pa.ArrowException, OSError):
                     continue

@@ -85,6 +85,7 @@ def as_if_large(configure: Callable[[dict], None]) -> None:
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.panelhouse.broadcastLimitBytes": "-1",
+            "spark.panelhouse.directFooterLimit": "-1",
             "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
         }
     )

@@ -9,7 +9,7 @@ import pytest
 from panelhouse import jobs
 from panelhouse.errors import MissingInputError
 from panelhouse.sources.filesystem import FileSystem
-from panelhouse.sources.inspection import check_tables
+from panelhouse.sources.inspection import DIRECT_FOOTERS_SETTING, check_tables
 from panelhouse.sources.schemas import BIGINT, INPUTS, LOAD_INPUTS, STRING, schema
 from panelhouse.sources.warehouse import Warehouse
 from tests.comparison import assert_rows
@@ -41,7 +41,7 @@ def damaged(tmp_path):
     return folder
 
 
-def test_every_file_of_a_table_is_judged_by_its_own_footer(spark, tmp_path, monkeypatch):
+def test_every_file_of_a_table_is_judged_by_its_own_footer(spark, tmp_path, monkeypatch, as_if_large):
     monkeypatch.delattr(FileSystem, "read_end")
     recoded = pa.table({"extra": [1], "NAME": pa.array(["a"]).dictionary_encode(), "Id": pa.array([1], pa.int32())})
     cases = {
@@ -63,13 +63,39 @@ def test_every_file_of_a_table_is_judged_by_its_own_footer(spark, tmp_path, monk
     assert found == {name: case[1:] for name, case in cases.items()} | {"gone": ("absent", None, None)}
 
 
+def test_a_few_files_take_no_spark_job_and_give_the_same_findings(spark, tmp_path, configure):
+    files = {"a": WHOLE, "b": WHOLE.select([0]), "c": WHOLE.select([0]), "d": b"junk", "e": b"more junk"}
+    paths = {"t": land(tmp_path / "é %20", **files), "p": land(tmp_path / "p", **{"name=x__a": WHOLE.select([0])})}
+
+    def findings():
+        return [
+            (check.status, Path(layout.first_path).name, layout.n_files, layout.n_rows, layout.faults)
+            for check in check_tables(spark, paths, dict.fromkeys(paths, PAIR))
+            for layout in check.layouts
+        ]
+
+    jobs_before = set(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    direct = findings()
+    assert set(spark.sparkContext.statusTracker().getJobIdsForGroup()) <= jobs_before
+    assert direct == [
+        ("missing_columns", "a", 1, 2, []),
+        ("missing_columns", "b", 2, 4, ["lacks the columns name"]),
+        ("missing_columns", "d", 2, None, ["is not readable as Parquet"]),
+        ("ok", "a", 1, 2, []),
+    ]
+    configure({DIRECT_FOOTERS_SETTING: "5"})
+    assert findings() == direct
+
+
 def test_fields_within_lists_are_required_too(spark, tmp_path):
     catalog = pa.table({"indicator_code": ["A"], "description": ["a"], "topics": [[{"topic_name": "Aid"}]]})
     [check] = check_tables(spark, {"indicator_catalog": land(tmp_path / "catalog", a=catalog)}, INPUTS)
     assert check.missing_columns == ["topics.topic_id"]
 
 
-def test_files_that_only_spark_can_reach_are_checked_too(spark, tmp_path, configure):
+@pytest.mark.parametrize("n_direct", [0, 32])
+def test_files_that_only_spark_can_reach_are_checked_too(spark, tmp_path, configure, n_direct):
+    configure({DIRECT_FOOTERS_SETTING: str(n_direct)})
     land(tmp_path / "table", a=WHOLE, b=WHOLE.select(["id"]))
     configure({"fs.viewfs.mounttable.landing.link./data": tmp_path.as_uri()})
     [check] = check_tables(spark, {"table": "viewfs://landing/data/table"}, {"table": PAIR})
