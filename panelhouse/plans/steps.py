@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelhouse.operators.merge import INSERT, UPDATE, Merge, is_change
 from panelhouse.operators.validation import FieldLimits, split_valid
-from panelhouse.scratch import counted
+from panelhouse.scratch import counted, measured
 from panelhouse.sources.audit import RowCounts
 from panelhouse.sources.filesystem import FileSystem
 from panelhouse.sources.tables import Table
@@ -108,14 +108,26 @@ def append_inserts(table: Table, merge: Merge, n_read: int) -> Outcome:
 
 
 def write_merged(table: Table, merge: Merge, n_read: int) -> Outcome:
-    """The outcome of an upsert. Nothing is written without a change, and a keyed table is sent only the changes."""
-    n_stored, n_updated = merge.stored.agg(F.count("*"), F.count_if(is_change(UPDATE))).first()
+    """The outcome of an upsert. Nothing is written without a change, and a keyed table is sent only the changes.
+
+    The pass that counts its updated rows also keeps them, so appending them doesn't read the stored rows again.
+    """
+    if table.key:
+        (updated, n_updated), stored = measured(_keep_updated, merge.stored, n_rows=F.count("*"))
+        n_appendable = MAX_APPENDED_SHARE * stored["n_rows"]
+    else:
+        updated = merge.stored.where(is_change(UPDATE))
+        n_updated, n_appendable = updated.count(), 0
     n_changed = merge.n_inserted + n_updated
 
     def write() -> None:
-        if table.key and 0 < n_changed <= MAX_APPENDED_SHARE * n_stored:
-            table.append(merge.rows.where(is_change(INSERT, UPDATE)))
+        if 0 < n_changed <= n_appendable:
+            table.append(updated.unionByName(merge.inserted))
         elif n_changed:
             table.replace(merge.rows)
 
     return Outcome(merge.rows, RowCounts(n_read, merge.n_inserted, n_updated), write)
+
+
+def _keep_updated(rows: DataFrame) -> tuple[DataFrame, int]:
+    return counted(rows.where(is_change(UPDATE)))

@@ -42,3 +42,19 @@ def test_an_upsert_gives_the_same_ids_and_counts(spark, tmp_path, as_if_large):
     outcome.write()
     expected = spark.range(900).selectExpr("id", "id AS key", "if(id < 200, 'old', 'new') AS name")
     assert_same_table(table.read(), expected)
+
+
+def test_a_few_changes_are_appended_without_reading_the_stored_rows_again(spark, tmp_path, as_if_large):
+    stored = spark.range(300).selectExpr("id", "id AS key", "'old' AS name")
+    stored.write.parquet(str(tmp_path / "stored"))
+    incoming = spark.range(280, 310).selectExpr("id AS key", "if(id < 290, 'old', 'new') AS name")
+    options = {"key": ["key"], "id_column": "id", "order": ["key"], "update": ["name"]}
+    merge = upsert(flaky(spark.read.parquet(str(tmp_path / "stored"))), incoming, **options)
+    table = Table(spark, str(tmp_path / "changes"), stored.schema.toNullable(), key=["key"])
+    outcome = write_merged(table, merge, 30)
+    assert outcome.counts == RowCounts(read=30, inserted=10, updated=10)
+    # Deliberately corrupted, so that another scan would fail.
+    for file in (tmp_path / "stored").glob("part-*"):
+        file.write_bytes(b"junk")
+    outcome.write()
+    assert_same_table(table.read(), spark.range(290, 310).selectExpr("id", "id AS key", "'new' AS name"))
