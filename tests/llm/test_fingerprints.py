@@ -1,10 +1,15 @@
-"""One-permutation MinHash against exact Jaccard similarities."""
+"""One-permutation MinHash against exact Jaccard similarities, and against filling one bin at a time."""
+
+from itertools import count
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from panelhouse.llm.arrays import mix
 from panelhouse.llm.fingerprints import FingerprintFormat, add_fingerprints, fingerprint, likeness
+from panelhouse.llm.texts import shingles_of
 from tests.llm import brute_force
 from tests.llm.samples import prose
 
@@ -14,6 +19,29 @@ def estimates(frame, pairs, form=FingerprintFormat()):
     return np.array(prints.select(likeness(F.col("a"), F.col("b"), form)).collect()).ravel()
 
 
+def plain_fingerprint(text, form):
+    def scrambled(number):
+        return int(mix(np.array([number % 2**64], np.uint64))[0])
+
+    def bin_of(hashed):
+        return (hashed >> 32) * form.n_bins >> 32
+
+    hashes, _ = shingles_of(pa.array([text or ""]), form.shingle_words)
+    least, packed = {bin_of(hashed): hashed for hashed in sorted(hashes.tolist(), reverse=True)}, 0
+    for number in range(form.n_bins):
+        probes = (bin_of(scrambled(attempt * form.n_bins + number)) for attempt in count())
+        donor = number if number in least else next(probe for probe in probes if probe in least)
+        packed |= scrambled(least[donor] + number) % 2**form.n_bits << number * form.n_bits
+    return packed.to_bytes(form.n_bins * form.n_bits // 8, "little")
+
+
+@pytest.mark.parametrize("form", [FingerprintFormat(), FingerprintFormat(96, 1, 2), FingerprintFormat(12, 8, 1)])
+def test_every_bit_is_that_of_filling_one_bin_at_a_time(frame, form):
+    texts = [None, "é 🌍", "again " * 40, *(prose(n_words, n_words) for n_words in (6, 30, 300, 5000))]
+    found = add_fingerprints(frame("text string", [(text,) for text in texts]), form).collect()
+    assert dict(found) == {text: plain_fingerprint(text, form) for text in texts}
+
+
 @pytest.mark.parametrize("n_bits", [1, 2, 4, 8])
 @pytest.mark.parametrize("n_words", [12, 600])
 def test_estimates_are_unbiased_with_many_empty_bins_and_with_none(frame, n_bits, n_words):

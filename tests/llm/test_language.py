@@ -1,5 +1,8 @@
 """Support vector machines and language identification, on made-up languages."""
 
+from collections import Counter
+from math import exp, inf, sqrt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -23,6 +26,52 @@ def test_the_machine_reaches_the_known_optimum():
     assert fit_svm(np.array([[1.0], [-1.0]]), np.array([True, False]), cost=1.0) == pytest.approx([0.8])
 
 
+def test_the_machine_is_as_good_as_slow_gradient_descent_on_overlapping_sides():
+    is_positive = np.arange(60) < 15
+    features = np.random.default_rng(0).normal(0, 1, (60, 5)) + is_positive[:, None]
+    signed, costs = np.where(is_positive[:, None], features, -features), np.where(is_positive, 3 / 15, 3 / 45)
+
+    def objective(weights):
+        return weights @ weights / 2 + costs @ np.maximum(1 - signed @ weights, 0) ** 2
+
+    slow = np.zeros(5)
+    for _ in range(5000):
+        slow -= 0.005 * (slow - 2 * (costs * np.maximum(1 - signed @ slow, 0)) @ signed)
+    assert objective(fit_svm(features, is_positive, cost=3.0)) == pytest.approx(objective(slow), rel=1e-3)
+
+
+def plain_verdict(text, classifier):
+    """Count one gram at a time, and hold one duel at a time."""
+    codes, grams = [ord(each.casefold()[0]) if each.isalpha() else 0 for each in f"  {text} "], Counter()
+    for gram in (codes[end - size : end] for end in range(3, len(codes) + 1) for size in (1, 2, 3)):
+        hashed = 0
+        for place, code in enumerate(gram):
+            hashed = ((hashed ^ hashed >> 15) + code * 3**place) * 0x9E3779B1 % 2**32
+        grams[hashed >> 20] += 1
+    del grams[0]
+    n_grams = grams.total()
+
+    def winner(machines):
+        margins = {name: [] for name in machines.classes}
+        for (first, second), weights in zip(machines.classes[machines.pairs], machines.weights):
+            margins[first].append(sum(weights[slot] * sqrt(n / n_grams) for slot, n in grams.items()))
+            margins[second].append(-margins[first][-1])
+        _, closest, name = max((sum(m > 0 for m in own), min(own, default=inf), name) for name, own in margins.items())
+        return name, 1 / (1 + exp(-4 * closest))
+
+    family, family_confidence = winner(classifier.families)
+    language, confidence = winner(classifier.languages[family])
+    familiar = [code in classifier.letters for code in codes if code]
+    return language, family, family_confidence * confidence * sum(familiar) / len(familiar)
+
+
+def test_verdicts_on_short_and_mixed_texts_are_those_of_plain_duels(frame, classifier):
+    texts = [f"{prose(1, 3, first)}, 12 {prose(2, 4, second).upper()}" for first in SYLLABLES for second in SYLLABLES]
+    texts += ["a", "the мир", "\nque\n\nos"]
+    for row in identify_languages(frame("text string", [(text,) for text in texts]), classifier).collect():
+        assert (row.lang_pred, row.family, row.score) == pytest.approx(plain_verdict(row.text, classifier), abs=1e-6)
+
+
 def test_one_versus_one_separates_several_classes():
     labels = np.arange(200) % 4
     features = np.eye(4)[labels] + np.random.default_rng(0).normal(0, 0.1, (200, 4))
