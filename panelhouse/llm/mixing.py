@@ -36,7 +36,8 @@ def mix_sources(
     copy in order of `shuffle_key`, with `target_weight`, `repetition_rate`, `n_copies` and `copy_no` (from 1).
 
     Null is a source like any other. Null and empty texts have no size but are repeated with their source, and
-    a source of nothing else is left out. Repeated rows draw alike. An empty table gives an empty result.
+    a source of nothing else is left out. Rows that share an id draw alike, and their copies follow each other in the
+    order of their values as text. A very long text is copied whole, and an empty table gives an empty result.
     """
     if not all(isfinite(number) and number >= 0 for number in (epochs, *(weights or {}).values())):
         raise ValueError("Weights and epochs must be finite and not negative.")
@@ -53,7 +54,7 @@ def mix_sources(
     # The keys are uniform, so their ranges are known without the extra scan that a sort samples them with.
     n_tasks = task_count(docs.sparkSession)
     shuffled = copies.repartitionById(n_tasks, (F.col("shuffle_key") * n_tasks).cast("int"))
-    shuffled = shuffled.sortWithinPartitions("shuffle_key")
+    shuffled = shuffled.sortWithinPartitions("shuffle_key", F.struct(*copies.columns).cast("string"))
     return unstow(shuffled, docs, "target_weight", "repetition_rate", "n_copies", "copy_no", "shuffle_key")
 
 

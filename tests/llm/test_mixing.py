@@ -66,3 +66,10 @@ def test_the_copies_of_a_heavily_repeated_document_are_numbered_through(frame):
 def test_negative_weights_are_refused(docs):
     with pytest.raises(ValueError):
         mix_sources(docs, {"web": -1})
+
+
+def test_rows_that_share_an_id_come_in_one_order_however_they_arrive(frame):
+    rows = [(7, "a", "web", 1), (7, "a", "web", 2), (7, "b", "web", 0)]
+    for arrival in (rows, rows[::-1]):
+        mixture = mix_sources(frame("doc_id bigint, text string, source string, n int", arrival), epochs=9).collect()
+        assert [row[:4] for row in mixture] == rows * mixture[0].n_copies
