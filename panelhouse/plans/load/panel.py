@@ -41,7 +41,7 @@ def extract_wide_panel(
     Every cell holds its current revision, and every listed country has a row for every extracted
     year. Returns a digest of each written row: its number of values and three headline indicators.
     """
-    return write_wide_panel.using(n_years=n_years).run(Warehouse(spark, source_dir, warehouse_dir))
+    return write_wide_panel.using(n_years=n_years, compress=False).run(Warehouse(spark, source_dir, warehouse_dir))
 
 
 def wide_panel_to_records(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -49,7 +49,8 @@ def wide_panel_to_records(spark: SparkSession, source_dir: str, warehouse_dir: s
 
     Gaps keep their record, because cleaning has to count them.
     """
-    return run_steps(Warehouse(spark, source_dir, warehouse_dir), write_wide_panel, write_panel_records)
+    exports = (each.using(compress=False) for each in (write_wide_panel, write_panel_records))
+    return run_steps(Warehouse(spark, source_dir, warehouse_dir), *exports)
 
 
 def export_described_panel(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -145,9 +146,9 @@ def extract_panel(
 
 
 @load_step("extract_panel", reads=PANEL_INPUTS)
-def write_wide_panel(warehouse: Warehouse, n_years: int = EXTRACTED_YEARS) -> Outcome:
+def write_wide_panel(warehouse: Warehouse, n_years: int = EXTRACTED_YEARS, compress: bool = True) -> Outcome:
     panel = extract_panel(warehouse, n_years)
-    n_rows = warehouse.file(WIDE_FILE).write(panel.to_columns())
+    n_rows = warehouse.file(WIDE_FILE).write(panel.to_columns(), compress)
     written = _read_wide_panel(warehouse.file(WIDE_FILE))
     digest = written.rows.select(
         *WIDE_KEYS,
@@ -158,9 +159,9 @@ def write_wide_panel(warehouse: Warehouse, n_years: int = EXTRACTED_YEARS) -> Ou
 
 
 @load_step("reshape_panel")
-def write_panel_records(warehouse: Warehouse) -> Outcome:
+def write_panel_records(warehouse: Warehouse, compress: bool = True) -> Outcome:
     records = _read_wide_panel(warehouse.file(WIDE_FILE)).to_records()
-    return Outcome(records, RowCounts(warehouse.file(RECORDS_FILE).write(records)))
+    return Outcome(records, RowCounts(warehouse.file(RECORDS_FILE).write(records, compress)))
 
 
 def _listed(warehouse: Warehouse, list_name: str, column: str) -> DataFrame:

@@ -46,7 +46,7 @@ def export_ml_extract(spark: SparkSession, source_dir: str, warehouse_dir: str |
 
     Returns the file as it reads back. An empty extract is an error and leaves the earlier file alone.
     """
-    return write_ml_extract.run(Warehouse(spark, source_dir, warehouse_dir))
+    return write_ml_extract.using(compress=False).run(Warehouse(spark, source_dir, warehouse_dir))
 
 
 def population_ratios(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -118,12 +118,12 @@ def named_facts(warehouse: Warehouse) -> DataFrame:
 
 
 @step("export_extract", reads=MODEL_INPUTS)
-def write_ml_extract(warehouse: Warehouse) -> Outcome:
+def write_ml_extract(warehouse: Warehouse, compress: bool = True) -> Outcome:
     reporting = _indicator_facts(warehouse).select("country_id").distinct()
     if reporting.join(_placed_countries(warehouse), "country_id").isEmpty():
         raise MissingInputError("There are no facts of stored countries and indicators to export.")
     extract, file = named_facts(warehouse), warehouse.file(EXTRACT_FILE)
-    n_rows = file.write(extract)
+    n_rows = file.write(extract, compress)
     return Outcome(file.read(extract.schema), RowCounts(n_rows))
 
 

@@ -18,6 +18,11 @@ from panelhouse.sources.saved_csv import DIALECT, SavedCsv
 # A part whose fields may span lines cannot be split between tasks, so parts are kept short.
 ROWS_PER_PART = 2_000_000
 
+_PLAIN = {"maxRecordsPerFile": ROWS_PER_PART}
+# Spark fills a task by bytes and charges a fixed amount per file. With parts this short, a task gets about as many
+# rows as it would from plain ones.
+_GZIP = {"maxRecordsPerFile": ROWS_PER_PART // 10, "compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 @dataclass(frozen=True)
 class CsvFile:
@@ -39,15 +44,17 @@ class CsvFile:
     def exists(self) -> bool:
         return self.as_saved().exists()
 
-    def write(self, rows: DataFrame) -> int:
+    def write(self, rows: DataFrame, compress: bool = False) -> int:
         """Replace the file's content, which `rows` may be derived from, and return the number of rows written.
 
         The new file is completed in `<folder>.versions` and then changes places with the earlier one.
+        With `compress`, its parts are gzip files.
         """
         draft = f"{self.folder}.versions/{self.name}-{uuid.uuid4().hex}"
 
         def save(frame: DataFrame) -> None:
-            frame.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_PART).csv(draft, sep=self.separator, lineSep="\n")
+            writer = frame.write.options(**DIALECT, **(_GZIP if compress else _PLAIN))
+            writer.csv(draft, sep=self.separator, lineSep="\n")
 
         _, totals = measured(save, rows, n_rows=F.count("*"))
         FileSystem(self.spark).publish(draft, self.path)

@@ -14,6 +14,7 @@ class FileSystem:
     """Reaches paths through the session's Hadoop configuration. It never removes one."""
 
     def __init__(self, spark: SparkSession) -> None:
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
@@ -69,11 +70,13 @@ class FileSystem:
         """The content of a small file; empty if it doesn't exist."""
         return self.read_start(path, 2**31 - 1).decode() if self.exists(path) else ""
 
-    def read_start(self, path: str, n_bytes: int) -> bytes:
-        """The first bytes of a file; fewer only if it is shorter."""
+    def read_start(self, path: str, n_bytes: int, gzipped: bool = False) -> bytes:
+        """The first bytes of a file, or of its content if it is `gzipped`; fewer only if that is shorter."""
         storage, location = self._locate(path)
         stream = _open_unverified(storage, location)
         try:
+            if gzipped:
+                stream = self._jvm.java.util.zip.GZIPInputStream(stream)
             return bytes(stream.readNBytes(n_bytes))
         finally:
             stream.close()

@@ -144,7 +144,7 @@ class SavedCsv:
         return next((header for header in map(self._read_header, self._parts) if header.names), _Header([]))
 
     def _read_header(self, part: str, n_bytes: int = 4096) -> _Header:
-        start = self._files.read_start(part, n_bytes)
+        start = self._files.read_start(part, n_bytes, gzipped=part.endswith(".gz"))
         whole = start.decode("utf-8-sig", "replace")
         text = whole.lstrip("\r\n")
         names, end = _split_record(text, self.separator) if text else ([], 0)
