@@ -15,9 +15,16 @@ from panelhouse.scratch import checkpoint, measured
 BROADCAST_LIMIT_SETTING = "spark.panelhouse.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
+ROWS_PER_TASK_SETTING = "spark.panelhouse.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 1_000_000
+
 BUCKETS_PER_TASK = 64
 SALTS_PER_SHARE = 16
 
+# `gather` counts rows in this many hash buckets, and never divides a key that has fewer rows than the least share.
+GATHER_BUCKETS = 2048
+LEAST_SHARE = 1000
+
 Narrowing = Callable[[DataFrame], DataFrame]
 
 
@@ -93,10 +100,28 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         return rows.join(lookup.hint("merge"), list(keys), how)
 
     n_salts = F.coalesce(translate(bucket, hot), F.lit(1))
-    scalars = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *scalars), n_salts))
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(replicated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return _salted(rows, n_salts).join(replicated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def gather(rows: DataFrame, *keys: str, fan_out: int = 1) -> DataFrame:
+    """Bring each key's rows together in tasks of bounded size, for rows that will each become `fan_out` rows.
+
+    Groupings that include the keys then need no shuffle of their own, and hold only one task's groups in memory. That
+    pays where they would combine little before a shuffle. The rows are counted first, by a scan of the keys. A key with
+    more than a task's share is divided as in `salted_join`, and the grouping then shuffles its partial results.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(GATHER_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    n_rows = sum(sizes.values())
+    n_tasks = task_count(rows.sparkSession, n_rows * fan_out)
+    share = max(n_rows / n_tasks, LEAST_SHARE)
+    most = max(share, 4 * n_rows / GATHER_BUCKETS)
+    hot = {number: ceil(SALTS_PER_SHARE * size / share) for number, size in sizes.items() if size > most}
+    if not hot:
+        return rows.repartition(n_tasks, *keys)
+    salted = _salted(rows, F.coalesce(translate(bucket, hot), F.lit(1)))
+    return salted.repartition(n_tasks, *keys, "_salt").drop("_salt")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -107,9 +132,10 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def task_count(spark: SparkSession) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def task_count(spark: SparkSession, n_rows: int = 0) -> int:
+    """The number of tasks that the session gives a shuffle, or more if `n_rows` would overfill them."""
+    rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(n_rows / rows_per_task))
 
 
 def lowest_ids(dimension: DataFrame, natural_key: str, id_column: str) -> DataFrame:
@@ -122,3 +148,8 @@ def find_ids(dimension: DataFrame, natural_key: str, id_column: str, wanted: Seq
     lowest = (F.min(F.when(F.col(natural_key) == value, F.col(id_column))) for value in wanted)
     found = dimension.where(F.col(natural_key).isin(*wanted)).agg(*lowest).first()
     return {value: row_id for value, row_id in zip(wanted, found) if row_id is not None}
+
+
+def _salted(rows: DataFrame, n_salts: Column) -> DataFrame:
+    scalars = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *scalars), n_salts))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelhouse.concurrency import side_by_side
-from panelhouse.operators.joins import attach, prefilter
+from panelhouse.operators.joins import attach, gather, prefilter, task_count
 from panelhouse.plans.sheets.merged import correlate_with_life, join_prepared_files, write_merged_records
 from panelhouse.plans.sheets.prepared import (
     ALL_RECIPES,
@@ -18,9 +18,10 @@ from panelhouse.plans.sheets.prepared import (
     measures_of,
     write_prepared,
 )
-from panelhouse.plans.sheets.records import SHEET_SERIES
+from panelhouse.plans.sheets.records import SHEET_SERIES, coded_rows
 from panelhouse.plans.sheets.topics import correlate_topics, topic_records, write_stacked_topics
 from panelhouse.scratch import checkpoint
+from panelhouse.sources.schemas import SHEET_YEARS
 from panelhouse.sources.warehouse import Warehouse
 
 
@@ -71,15 +72,19 @@ def sheet_chart_series(
             return rows
         return prefilter(rows, _matching(continents, continent=continent).drop("continent"))
 
+    def by_country(rows: DataFrame) -> DataFrame:
+        return gather(wanted_countries(rows), "country_code", fan_out=len(SHEET_YEARS))
+
+    n_cells = _matching(coded_rows(warehouse), country_code=country_code).count() * len(SHEET_YEARS)
     filled = topic_records(warehouse, lambda rows: _matching(wanted_countries(rows), series_code=series_code))
     topics = filled.groupBy(*SHEET_SERIES, "obs_year").agg(F.avg("obs_value").alias("obs_value"))
-    prepared = _prepared_points(country_years(warehouse, ALL_RECIPES, wanted_countries))
+    prepared = _prepared_points(country_years(warehouse, ALL_RECIPES, by_country))
     points = topics.withColumn("source", F.lit("topic")).unionByName(prepared.withColumn("source", F.lit("prepared")))
     placed = attach(_matching(points, series_code=series_code), continents, ["country_code"], "left")
     return (
         _matching(placed, continent=continent)
         .select("source", *SHEET_SERIES, "obs_year", "continent", "obs_value")
-        .repartition("source", *SHEET_SERIES)
+        .repartition(task_count(spark, n_cells), "source", *SHEET_SERIES)
         .sortWithinPartitions("source", *SHEET_SERIES, "obs_year")
     )
 

@@ -7,10 +7,11 @@ from panelhouse.functions.text import translate
 from panelhouse.operators.correlation import correlation_matrix
 from panelhouse.operators.distributions import box_stats, describe
 from panelhouse.operators.imputation import series_means
-from panelhouse.operators.joins import Narrowing, attach
+from panelhouse.operators.joins import Narrowing, attach, gather
 from panelhouse.plans.sheets.insights import leading_countries
 from panelhouse.plans.sheets.records import SHEET_SERIES, series_rows, year_records
 from panelhouse.scratch import checkpoint
+from panelhouse.sources.schemas import SHEET_YEARS
 from panelhouse.sources.warehouse import Warehouse
 
 # The topic sheets, each with the number of leading countries that its reports show.
@@ -64,8 +65,9 @@ def write_stacked_topics(warehouse: Warehouse) -> DataFrame:
 
 
 def topic_records(warehouse: Warehouse, narrow: Narrowing = lambda rows: rows) -> DataFrame:
-    """One filled record per topic row and year, of the series that `narrow` keeps."""
-    return _filled_records(_rows_with_means(narrow(_topic_rows(warehouse))))
+    """One filled record per topic row and year, of the series that `narrow` keeps, in tasks of bounded size."""
+    rows = _rows_with_means(narrow(_topic_rows(warehouse)))
+    return _filled_records(gather(rows, *SHEET_SERIES, fan_out=len(SHEET_YEARS)))
 
 
 def correlate_topics(means: DataFrame) -> DataFrame:

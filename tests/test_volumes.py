@@ -3,9 +3,14 @@
 import gzip
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from panelhouse import jobs
+from panelhouse.operators import joins
 from panelhouse.operators.cleaning import CleaningRules
 from panelhouse.sources.warehouse import Warehouse
+from tests.comparison import assert_same_table
+from tests.sources import sheet_row
 
 LENIENT = CleaningRules(thin_limit=0)
 
@@ -15,9 +20,28 @@ def unzipped_records(folder):
     return [line for part in parts for line in gzip.decompress(part.read_bytes()).decode().splitlines()[1:]]
 
 
+def largest_partition(rows):
+    return max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
 def test_a_refresh_compresses_the_files_that_grow_with_the_facts(spark, source, warehouse_dir):
     jobs.full_refresh_run(spark, source(), warehouse_dir, rules=LENIENT)
     warehouse = Warehouse(spark, source(), warehouse_dir)
     sizes = {"panel_wide": 15, "panel_long": 45, "ml_extract": 16}
     assert {name: len(unzipped_records(warehouse.file(name).path)) for name in sizes} == sizes
     assert warehouse.file("panel_long").header() == ["country_code", "obs_year", "indicator_code", "obs_value"]
+
+
+def test_gathering_divides_a_hot_key_and_loses_no_row(spark):
+    rows = spark.range(20_000).selectExpr("id", "if(id % 2 = 0, NULL, id % 500) AS key")
+    gathered = joins.gather(rows, "key")
+    assert largest_partition(gathered) < 5000
+    assert_same_table(gathered.groupBy("key").count(), rows.groupBy("key").count())
+
+
+def test_more_chart_series_make_more_tasks_and_not_larger_ones(spark, source, configure):
+    configure({"spark.panelhouse.rowsPerTask": "720"})
+    sheets = [sheet_row("health", f"C{number}", "HEALTH.PUBLIC", ["1", ".."]) for number in range(480)]
+    points = jobs.sheet_chart_series(spark, source(year_sheets=sheets))
+    assert largest_partition(points) <= 2 * 720
+    assert [point.obs_year for point in points.collect()] == [*range(1987, 2023)] * 480
