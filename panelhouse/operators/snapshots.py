@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelhouse.functions.text import translate
+from panelhouse.operators.joins import gather
 
 SNAPSHOT_DATE = "snapshot_date"
 ADDED, REVISED, LOST = "added", "revised", "lost"
@@ -17,12 +18,14 @@ def compare_snapshots(history: DataFrame, key: Sequence[str], value: str, dates:
 
     A cell is a `key`, which must be unique in a snapshot. Returns `snapshot_date`, the key, `value`, `previous_value`,
     whether the cell `is_present` at that date, and its `change`: `added`, `revised`, `lost` or null. An absent cell
-    counts as null, so one that has vanished with its value still gets a row. All dates share one scan and one shuffle.
+    counts as null, so one that has vanished with its value still gets a row. All dates share one shuffle, by
+    the key's first column, in which the cells that were stored side by side stay so and compress well.
     """
     day, figure = F.col(SNAPSHOT_DATE), F.col(value)
     next_day = translate(day, dict(zip(dates, dates[1:]))).cast("date")
     seen_on = F.explode(F.array(day, F.when(figure.isNotNull(), next_day))).alias("_seen_on")
-    sightings = history.where(day.isin(*dates)).select(day, *key, value, seen_on).dropna(subset=["_seen_on"])
+    stored = gather(history.where(day.isin(*dates)).select(day, *key, value), key[0], fan_out=2)
+    sightings = stored.select("*", seen_on).dropna(subset=["_seen_on"])
     is_own = F.col("_seen_on") == day
     cells = sightings.groupBy(F.col("_seen_on").alias(SNAPSHOT_DATE), *key).agg(
         F.max(F.when(is_own, figure)).alias(value),

@@ -1,6 +1,7 @@
 """What the jobs write, shuffle and keep in one task. All rows are made up for these tests."""
 
 import gzip
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from panelhouse import jobs
 from panelhouse.operators import joins
 from panelhouse.operators.cleaning import CleaningRules
+from panelhouse.operators.snapshots import compare_snapshots
 from panelhouse.sources.warehouse import Warehouse
-from tests.comparison import assert_same_table
+from tests.comparison import assert_rows, assert_same_table
 from tests.sources import sheet_row
 
 LENIENT = CleaningRules(thin_limit=0)
@@ -45,3 +47,12 @@ def test_more_chart_series_make_more_tasks_and_not_larger_ones(spark, source, co
     points = jobs.sheet_chart_series(spark, source(year_sheets=sheets))
     assert largest_partition(points) <= 2 * 720
     assert [point.obs_year for point in points.collect()] == [*range(1987, 2023)] * 480
+
+
+def test_snapshots_are_compared_in_tasks_of_bounded_size(spark, configure):
+    configure({"spark.panelhouse.rowsPerTask": "1000"})
+    dates = [date(2023, 3, 1), date(2023, 3, 2)]
+    history = spark.range(6000).withColumn("snapshot_date", F.explode(F.lit(dates))).withColumn("value", F.lit(1.0))
+    cells = compare_snapshots(history, ["id"], "value", dates)
+    assert largest_partition(cells) <= 1000
+    assert_rows(cells.groupBy("snapshot_date", "change").count(), [(dates[0], "added", 6000), (dates[1], None, 6000)])
