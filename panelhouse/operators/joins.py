@@ -25,6 +25,10 @@ SALTS_PER_SHARE = 16
 GATHER_BUCKETS = 2048
 LEAST_SHARE = 1000
 
+# The memory that one 64-bit word of a Bloom filter takes in a broadcast, and the bits that a key sets in its word.
+BYTES_PER_WORD = 32
+BITS_PER_KEY = 3
+
 Narrowing = Callable[[DataFrame], DataFrame]
 
 
@@ -56,6 +60,26 @@ def prefilter(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(wanted_keys), wanted_keys.columns, "left_semi")
 
 
+def sift(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split `rows`, without a shuffle, into those that may have a key of `lookup` and those that surely have none.
+
+    Only the former need an exact join. The keys are broadcast as a Bloom filter that stays within the broadcast limit
+    however many they are; more keys only let more rows through.
+    """
+    n_words = broadcast_limit(rows.sparkSession) // BYTES_PER_WORD
+    if n_words < 1:
+        return rows, rows.limit(0)
+    key_hash = _key_hash(rows, keys)
+    word = F.pmod(F.shiftright(key_hash, 6 * BITS_PER_KEY), F.lit(n_words))
+    places = (F.shiftright(key_hash, 6 * number).bitwiseAND(63).cast("int") for number in range(BITS_PER_KEY))
+    single_bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = reduce(lambda so_far, bit: so_far.bitwiseOR(bit), single_bits)
+    words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(may_match).drop("_word", "_bits"), probed.where(~may_match).drop("_word", "_bits")
+
+
 def checkpoint_with_key_filter(changes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Narrowing]:
     """Checkpoint some rows, and return them with a filter for the rows that have one of their keys.
 
@@ -90,8 +114,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     and partition but not on row order, so a retried task sends every row to the same place.
     """
     n_tasks = task_count(rows.sparkSession)
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    bucket = F.pmod(key_hash, F.lit(BUCKETS_PER_TASK * n_tasks))
+    bucket = F.pmod(_key_hash(rows, keys), F.lit(BUCKETS_PER_TASK * n_tasks))
     sizes, totals = measured(checkpoint, rows.groupBy(bucket).count(), n_rows=F.sum("count"))
     share = max((totals["n_rows"] or 0) / n_tasks, 1)
     fewer_than_tasks = sizes.where(F.col("count") > share).collect()
@@ -150,6 +173,10 @@ def find_ids(dimension: DataFrame, natural_key: str, id_column: str, wanted: Seq
     return {value: row_id for value, row_id in zip(wanted, found) if row_id is not None}
 
 
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+
+
 def _salted(rows: DataFrame, n_salts: Column) -> DataFrame:
     scalars = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
     return rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *scalars), n_salts))

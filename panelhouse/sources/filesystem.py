@@ -53,6 +53,11 @@ class FileSystem:
         storage, location = self._locate(folder)
         return storage.getContentSummary(location).getFileCount()
 
+    def count_bytes(self, folder: str) -> int:
+        """The size of all files below a folder."""
+        storage, location = self._locate(folder)
+        return storage.getContentSummary(location).getLength()
+
     def fingerprint(self, path: str) -> str:
         """A text that changes when the file is replaced."""
         storage, location = self._locate(path)

@@ -22,13 +22,16 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from panelhouse.errors import InputError
 from panelhouse.functions.text import column_named
-from panelhouse.operators.joins import Narrowing
+from panelhouse.operators.joins import Narrowing, broadcast_limit, sift
 from panelhouse.operators.revisions import VERSION, latest_versions
 from panelhouse.sources.filesystem import FileSystem
 from panelhouse.sources.literals import literal_rows
 
 SNAPSHOT, APPEND = "snapshot", "append"
 
+# Rows may take this many times the size of their Parquet files in memory.
+MEMORY_PER_FILE_BYTE = 32
+
 _WRITE_NAME = re.compile(rf"(\d+)-({SNAPSHOT}|{APPEND})")
 
 
@@ -65,7 +68,7 @@ class Table:
         if appended := [write.path for write in live if write.kind == APPEND]:
             later = narrow(self.spark.read.schema(self._appended_schema).parquet(*appended))
             if self.key:
-                parts = [part.join(later, list(self.key), "left_anti") for part in parts]
+                parts = [self._not_replaced(part, later, appended) for part in parts]
             parts.append(latest_versions(later, self.key) if self.key and appended[1:] else later)
         return reduce(DataFrame.union, map(self._columns, parts or [literal_rows(self.spark, [], self.schema)]))
 
@@ -113,6 +116,16 @@ class Table:
             raise InputError(f"{self.folder} has folders that are neither snapshots nor appends: {', '.join(foreign)}.")
         return sorted(Write(int(match[1]), match[2], f"{self.folder}/{name}") for name, match in names.items())
 
+    def _not_replaced(self, base: DataFrame, later: DataFrame, appended: Sequence[str]) -> DataFrame:
+        """The base rows without a later version. If there are many such versions, only likely matches meet them."""
+        key = list(self.key)
+        if MEMORY_PER_FILE_BYTE * sum(map(self._files.count_bytes, appended)) <= broadcast_limit(self.spark):
+            return base.join(later, key, "left_anti")
+        # Keys above all of the base, such as new ids, replace nothing and would only fill the filter.
+        replacing = later.where(F.col(key[0]) <= base.agg(F.max(key[0])).scalar())
+        likely, untouched = sift(base, replacing, key)
+        return untouched.unionByName(likely.join(replacing, key, "left_anti"))
+
     def _columns(self, rows: DataFrame) -> DataFrame:
         return rows.select(*map(column_named, self.schema.names))
 

@@ -4,12 +4,14 @@ import gzip
 from datetime import date
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelhouse import jobs
 from panelhouse.operators import joins
 from panelhouse.operators.cleaning import CleaningRules
 from panelhouse.operators.snapshots import compare_snapshots
+from panelhouse.sources.tables import Table
 from panelhouse.sources.warehouse import Warehouse
 from tests.comparison import assert_rows, assert_same_table
 from tests.sources import sheet_row
@@ -17,6 +19,23 @@ from tests.sources import sheet_row
 LENIENT = CleaningRules(thin_limit=0)
 
 
+@pytest.fixture
+def shuffled_rows(spark, configure):
+    """Runs an action and counts the rows that it shuffles. Spark broadcasts only where it is told to."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    context = spark.sparkContext._jsc.sc()
+
+    def count(action):
+        first = context.dagScheduler().nextStageId()
+        action()
+        context.listenerBus().waitUntilEmpty()
+        stages = range(first, context.dagScheduler().nextStageId())
+        known = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
+        return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+
+    return count
+
+
 def unzipped_records(folder):
     parts = Path(folder).glob("part-*")
     return [line for part in parts for line in gzip.decompress(part.read_bytes()).decode().splitlines()[1:]]
@@ -56,3 +75,16 @@ def test_snapshots_are_compared_in_tasks_of_bounded_size(spark, configure):
     cells = compare_snapshots(history, ["id"], "value", dates)
     assert largest_partition(cells) <= 1000
     assert_rows(cells.groupBy("snapshot_date", "change").count(), [(dates[0], "added", 6000), (dates[1], None, 6000)])
+
+
+def test_reading_a_table_with_many_appended_rows_leaves_the_others_unshuffled(
+    spark, tmp_path, configure, shuffled_rows
+):
+    configure({"spark.panelhouse.broadcastLimitBytes": "3200"})
+    stored = spark.range(20_000).selectExpr("id", "'old' AS name")
+    final = spark.range(25_000).selectExpr("id", "if(id % 50 = 49 OR id >= 20000, 'new', 'old') AS name")
+    table = Table(spark, str(tmp_path), stored.schema.toNullable(), ["id"])
+    table.replace(stored)
+    table.append(final.where("name = 'new'"))
+    assert 0 < shuffled_rows(table.read().collect) < 4000
+    assert_same_table(table.read(), final)
