@@ -44,7 +44,7 @@ def archive_run_files(
         lambda: [panel_step.run(warehouse) for panel_step in (write_wide_panel, write_panel_records)],
         lambda: write_parameter_files.run(warehouse),
         lambda: stage_countries.run(warehouse),
-        lambda: warehouse.file(EXTRACT_FILE).write(named_facts(warehouse)),
+        lambda: warehouse.file(EXTRACT_FILE).write(named_facts(warehouse), compress=True),
         lambda: warehouse.file(SELECTED_LIST_FILE).write(selection),
     ]
     side_by_side(spark, lambda produce: produce(), producers)

@@ -78,7 +78,7 @@ class CsvFile:
         return saved.typed(StructType(stored)).select(*schema.names)
 
     def copy_to(self, folder: str, name: str) -> int:
-        """Copy the file and count the rows that the copy reads back with.
+        """Copy the file into compressed parts and count the rows that the copy reads back with.
 
         A file that is absent or has no rows is not copied.
         """
@@ -89,7 +89,7 @@ class CsvFile:
         if rows.isEmpty():
             return 0
         copy = replace(self, folder=folder, name=name)
-        copy.write(rows.toDF(*saved.header))
+        copy.write(rows.toDF(*saved.header), compress=True)
         return copy.read(rows.schema).count()
 
     def header(self) -> list[str]:

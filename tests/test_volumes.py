@@ -88,3 +88,11 @@ def test_reading_a_table_with_many_appended_rows_leaves_the_others_unshuffled(
     table.append(final.where("name = 'new'"))
     assert 0 < shuffled_rows(table.read().collect) < 4000
     assert_same_table(table.read(), final)
+
+
+def test_archived_copies_are_compressed_and_hold_every_record(spark, source, warehouse_dir):
+    copies = jobs.archive_run_files(spark, source(), warehouse_dir).collect()
+    records = {dataset: unzipped_records(f"{warehouse_dir}/archive/{name}") for dataset, name, _ in copies}
+    assert [len(records[copy.dataset]) for copy in copies] == [copy.n_rows for copy in copies]
+    for name in ("panel_long", "ml_extract"):
+        assert sorted(records[name]) == sorted(unzipped_records(f"{warehouse_dir}/files/{name}.csv"))
