@@ -127,12 +127,13 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return _salted(rows, n_salts).join(replicated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def gather(rows: DataFrame, *keys: str, fan_out: int = 1) -> DataFrame:
+def gather(rows: DataFrame, *keys: str, fan_out: int = 1, shrink: Narrowing | None = None) -> DataFrame:
     """Bring each key's rows together in tasks of bounded size, for rows that will each become `fan_out` rows.
 
     Groupings that include the keys then need no shuffle of their own, and hold only one task's groups in memory. That
     pays where they would combine little before a shuffle. The rows are counted first, by a scan of the keys. A key with
     more than a task's share is divided as in `salted_join`, and the grouping then shuffles its partial results.
+    If `shrink` can reduce any key's rows to a bounded number, it is applied to such keys instead.
     """
     bucket = F.pmod(F.xxhash64(*keys), F.lit(GATHER_BUCKETS))
     sizes = dict(rows.groupBy(bucket).count().collect())
@@ -143,6 +144,9 @@ def gather(rows: DataFrame, *keys: str, fan_out: int = 1) -> DataFrame:
     hot = {number: ceil(SALTS_PER_SHARE * size / share) for number, size in sizes.items() if size > most}
     if not hot:
         return rows.repartition(n_tasks, *keys)
+    if shrink:
+        is_hot = bucket.isin(*hot)
+        return rows.where(~is_hot).unionByName(shrink(rows.where(is_hot))).repartition(n_tasks, *keys)
     salted = _salted(rows, F.coalesce(translate(bucket, hot), F.lit(1)))
     return salted.repartition(n_tasks, *keys, "_salt").drop("_salt")
 

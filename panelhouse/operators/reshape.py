@@ -113,12 +113,12 @@ class WidePanel:
 def dense_panel(cells: DataFrame, countries: DataFrame, indicators: Sequence[str], n_years: int) -> WidePanel:
     """Lay unique cells out on a grid of all `countries` and the latest `n_years` that have a value.
 
-    Cells are shuffled while they are still narrow, and only then pivoted. All rows of a country end up in
-    one partition, so that later work per series combines fully before it shuffles.
+    Cells that are gathered by country stay where they are; others are shuffled while they are still narrow, and only
+    then pivoted. A country's values end up in one partition, so that later work per series combines before it shuffles.
     """
     keys = ["country_code", "obs_year"]
     reported = cells.where(F.col("obs_value").isNotNull() & F.col("indicator_code").isin(*indicators))
-    listed = spread(reported, "country_code").join(countries, "country_code", "left_semi")
+    listed = reported.join(countries.hint("shuffle_hash"), "country_code", "left_semi")
     filled = pivot_to_array(listed, keys, "indicator_code", indicators).drop("n_values")
     filled, seen = measured(checkpoint, filled, years=F.collect_set("obs_year"))
 

@@ -13,6 +13,7 @@ from panelhouse.functions.periods import is_year_label, label_year
 
 SERIES = ("country_code", "indicator_code")
 CELL = (*SERIES, "obs_year")
+RELEASE = ("released_at", "obs_id", "obs_value")
 VERSION = "version"
 
 
@@ -32,7 +33,7 @@ def current_cells(observations: DataFrame, **aggregates: Column) -> DataFrame:
     a maximum, the choice ignores arrival order and shrinks a much revised cell before the shuffle.
     Spark sorts to find the maximum of a struct. That beats hashing, which needs a 128-bit decimal as its key.
     """
-    latest = F.max(F.struct("released_at", "obs_id", "obs_value")).alias("_latest")
+    latest = F.max(F.struct(*RELEASE)).alias("_latest")
     return (
         yearly_observations(observations)
         .groupBy(*CELL)
@@ -41,6 +42,14 @@ def current_cells(observations: DataFrame, **aggregates: Column) -> DataFrame:
     )
 
 
+def drop_superseded(observations: DataFrame) -> DataFrame:
+    """Of the observations that differ only in their release, the one that `current_cells` would choose."""
+    others = [name for name in observations.columns if name not in RELEASE]
+    latest = F.max(F.struct(*RELEASE)).alias("_latest")
+    usable = observations.withColumn("obs_value", finite("obs_value"))
+    return usable.groupBy(*others).agg(latest).select(*others, "_latest.*")
+
+
 def latest_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's row with the highest `version`, which no two of its rows may share."""
     return rows.groupBy(*key).agg(*(F.max_by(name, VERSION).alias(name) for name in rows.columns if name not in key))

@@ -10,9 +10,9 @@ from pyspark.sql.types import StructField, StructType
 
 from panelhouse.operators import cleaning
 from panelhouse.operators.cleaning import DEFAULT_RULES, CleaningRules
-from panelhouse.operators.joins import prefilter
+from panelhouse.operators.joins import gather, prefilter
 from panelhouse.operators.reshape import WIDE_KEYS, SeriesPanel, WidePanel, dense_panel
-from panelhouse.operators.revisions import current_cells
+from panelhouse.operators.revisions import current_cells, drop_superseded
 from panelhouse.plans.load.parameters import listed_codes
 from panelhouse.plans.steps import Outcome, load_step, run_steps
 from panelhouse.sources.audit import RowCounts
@@ -141,7 +141,7 @@ def extract_panel(
         feed = feed.where(F.col("released_at") < F.lit(released_before).cast("timestamp_ntz"))
     countries = _listed(warehouse, "countries", "country_code")
     indicators = sorted(code for (code,) in _listed(warehouse, "indicators", "indicator_code").collect())
-    cells = current_cells(prefilter(feed, countries))
+    cells = current_cells(gather(prefilter(feed.drop("footnote"), countries), "country_code", shrink=drop_superseded))
     return dense_panel(cells, countries, indicators, n_years)
 
 

@@ -2,6 +2,7 @@
 
 import gzip
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -11,10 +12,11 @@ from panelhouse import jobs
 from panelhouse.operators import joins
 from panelhouse.operators.cleaning import CleaningRules
 from panelhouse.operators.snapshots import compare_snapshots
+from panelhouse.plans.load.panel import extract_panel
 from panelhouse.sources.tables import Table
 from panelhouse.sources.warehouse import Warehouse
 from tests.comparison import assert_rows, assert_same_table
-from tests.sources import sheet_row
+from tests.sources import day, parameter_lines, sheet_row
 
 LENIENT = CleaningRules(thin_limit=0)
 
@@ -36,6 +38,21 @@ def shuffled_rows(spark, configure):
     return count
 
 
+@pytest.fixture
+def feed(source):
+    """A source with 8000 values: 100 countries, 4 indicators and 20 years. Four more indicators have none.
+
+    One cell has been revised 3000 times.
+    """
+    countries = [f"C{number}" for number in range(100)]
+    cells = list(product(countries, "ABCD", (f"YR{year}" for year in range(2000, 2020))))
+    cells += cells[:1] * 3000
+    return source(
+        observations=[(number, *cell, 1.0, day(1), None) for number, cell in enumerate(cells)],
+        run_parameters=parameter_lines(countries=countries, indicators=list("ABCDEFGH")),
+    )
+
+
 def unzipped_records(folder):
     parts = Path(folder).glob("part-*")
     return [line for part in parts for line in gzip.decompress(part.read_bytes()).decode().splitlines()[1:]]
@@ -96,3 +113,7 @@ def test_archived_copies_are_compressed_and_hold_every_record(spark, source, war
     assert [len(records[copy.dataset]) for copy in copies] == [copy.n_rows for copy in copies]
     for name in ("panel_long", "ml_extract"):
         assert sorted(records[name]) == sorted(unzipped_records(f"{warehouse_dir}/files/{name}.csv"))
+
+
+def test_an_extract_shuffles_the_feed_once_even_if_one_country_floods_it(spark, feed, shuffled_rows):
+    assert 8000 <= shuffled_rows(lambda: extract_panel(Warehouse(spark, feed))) < 9000
