@@ -52,6 +52,14 @@ def join_by_size(
     return salted_join(rows, lookup, keys, how)
 
 
+def join_few(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_bytes: int) -> DataFrame:
+    """A left `join_by_size` in which most rows find nothing. Those stay unshuffled even if the lookup is large."""
+    if lookup_bytes <= broadcast_limit(rows.sparkSession):
+        return join_by_size(rows, lookup, keys, lookup_bytes, "left")
+    likely, unmatched = sift(rows, lookup, keys)
+    return salted_join(likely, lookup, keys, "left").unionByName(unmatched, allowMissingColumns=True)
+
+
 def prefilter(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
     """Drop rows without a wanted key if that takes no shuffle. The caller must still filter exactly."""
     wanted_keys, size = measured(checkpoint, wanted_keys, n_bytes=total_bytes(wanted_keys))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelhouse.functions.numbers import NOISE, finite
-from panelhouse.operators.joins import join_by_size, total_bytes
+from panelhouse.operators.joins import join_few, total_bytes
 from panelhouse.operators.numbering import number_rows
 from panelhouse.scratch import checkpoint, counted, measured
 
@@ -107,7 +107,7 @@ def upsert(
     offer = F.col("_offer")
     offers = delta.where(~is_new).select(*key, values.alias("_offer"))
     updated = (
-        join_by_size(stored, offers, key, size["offer_bytes"], "left")
+        join_few(stored, offers, key, size["offer_bytes"])
         .withColumn(CHANGE_TYPE, F.when(offer.isNotNull() & any_differs(values, offer), UPDATE).otherwise(KEEP))
         .withColumns({name: F.when(is_change(UPDATE), offer[name]).otherwise(F.col(name)) for name in update})
         .select(*stored.columns, CHANGE_TYPE)

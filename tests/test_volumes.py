@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from panelhouse import jobs
 from panelhouse.operators import joins
 from panelhouse.operators.cleaning import CleaningRules
+from panelhouse.operators.merge import upsert
 from panelhouse.operators.snapshots import compare_snapshots
 from panelhouse.plans.load.panel import extract_panel
 from panelhouse.sources.tables import Table
@@ -117,3 +118,13 @@ def test_archived_copies_are_compressed_and_hold_every_record(spark, source, war
 
 def test_an_extract_shuffles_the_feed_once_even_if_one_country_floods_it(spark, feed, shuffled_rows):
     assert 8000 <= shuffled_rows(lambda: extract_panel(Warehouse(spark, feed))) < 9000
+
+
+def test_updates_too_many_to_broadcast_leave_the_other_stored_rows_unshuffled(spark, configure, shuffled_rows):
+    configure({"spark.panelhouse.broadcastLimitBytes": "3200"})
+    stored = spark.range(20_000).selectExpr("id", "nullif(id, 7) AS key", "'old' AS name")
+    incoming = spark.range(0, 20_000, 50).selectExpr("id AS key", "'new' AS name")
+    merge = upsert(stored, incoming, key=["key"], id_column="id", order=["key"], update=["name"])
+    assert 0 < shuffled_rows(merge.rows.collect) < 4000
+    changes = "if(id % 50 = 0, 'new', 'old') AS name", "if(id % 50 = 0, 'update', 'keep') AS change_type"
+    assert_same_table(merge.rows, stored.selectExpr("id", "key", *changes))
