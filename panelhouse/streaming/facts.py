@@ -1,15 +1,16 @@
 """The stream that merges the feed into the fact table as it arrives."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from panelhouse.functions.periods import UNFINISHED_YEAR
-from panelhouse.operators.joins import checkpoint_with_key_filter
+from panelhouse.functions.periods import UNFINISHED_YEAR, year_label
+from panelhouse.operators.joins import checkpoint_with_key_filter, gather, prefilter
 from panelhouse.operators.merge import INSERT, UPDATE, differs_at_all, highest_id, is_change
-from panelhouse.operators.revisions import CELL, current_cells
+from panelhouse.operators.revisions import CELL, SERIES, current_cells, drop_superseded
 from panelhouse.plans.load.facts import FACT_CELL, resolve_codes, unresolved_rows, upsert_facts
-from panelhouse.scratch import checkpoint
 from panelhouse.sources.schemas import STRING
 from panelhouse.sources.warehouse import Warehouse
 from panelhouse.streaming.feeds import StreamJob
@@ -21,27 +22,43 @@ def stream_upsert_facts(spark: SparkSession, source_dir: str, warehouse_dir: str
     A withdrawn value becomes null, and the unfinished year is left out. Cells whose codes are not
     stored go to the stream's `unresolved` table. Returns all facts, with the `stored_fact_id` of
     those that were there before the stream first started.
+
+    Every batch keeps the latest releases of its cells in Parquet, for later batches to compare with in bulk. A state
+    store would be read and written once for every single cell.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     warehouse.require("observations", "indicator_facts", "dim_country", "dim_indicator")
     job = StreamJob(warehouse, "upsert_facts")
     feed = job.read("observations", without=["footnote"])
-    cells = current_cells(feed).where(F.col("obs_year") != UNFINISHED_YEAR)
+    cell_fields = current_cells(feed).schema.fields
+    release_schema = StructType([*cell_fields, feed.schema["released_at"]])
     facts = warehouse.table("indicator_facts")
-    unresolved = job.table("unresolved", StructType([*cells.schema, StructField("reason", STRING)]), CELL)
+    unresolved = job.table("unresolved", StructType([*cell_fields, StructField("reason", STRING)]), CELL)
     last_id = highest_id(facts.read(), "fact_id")
     highest_stored_id = job.starting_point("highest_fact_id", last_id)
 
-    def merge_batch(changed_cells: DataFrame, _: int) -> None:
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
         nonlocal last_id
-        resolved, affected = checkpoint_with_key_filter(resolve_codes(warehouse, changed_cells), FACT_CELL)
+        cells = _touched_cells(batch, job.kept_before("releases", batch_id, release_schema))
+        keep = partial(job.keep, "releases", batch_id)
+        resolved, affected = checkpoint_with_key_filter(resolve_codes(warehouse, cells), FACT_CELL, keep, exact=False)
         if not (unknown := unresolved_rows(resolved)).isEmpty():
             unresolved.append(unknown)
-        merge = upsert_facts(checkpoint(facts.read(affected)), resolved, differs_at_all, last_id)
+        merge = upsert_facts(facts.read(affected), resolved, differs_at_all, last_id)
         if merge.n_inserted or not merge.stored.where(is_change(UPDATE)).isEmpty():
             facts.append(merge.rows.where(is_change(INSERT, UPDATE)))
         last_id += merge.n_inserted
 
-    job.run(cells, merge_batch)
+    job.run(feed.where(F.col("period_label") != year_label(F.lit(UNFINISHED_YEAR))), merge_batch)
     stored_fact_id = F.when(F.col("fact_id") <= highest_stored_id, F.col("fact_id"))
     return facts.read().withColumn("stored_fact_id", stored_fact_id).drop("fact_id")
+
+
+def _touched_cells(batch: DataFrame, earlier_cells: DataFrame) -> DataFrame:
+    """The cells that a batch names, each with its latest release in this batch or any before."""
+    earlier = earlier_cells.withColumn("period_label", year_label(F.col("obs_year"))).drop("obs_year")
+    rivals = prefilter(earlier, batch.select("country_code").distinct())
+    releases = batch.withColumn("in_batch", F.lit(True)).unionByName(rivals.withColumn("in_batch", F.lit(False)))
+    figures = {"released_at": F.max("released_at"), "in_batch": F.bool_or("in_batch")}
+    gathered = gather(releases, "country_code", shrink=drop_superseded)
+    return current_cells(gathered, **figures).where("in_batch").drop("in_batch")

@@ -184,3 +184,12 @@ def test_only_the_keys_of_redelivered_records_enter_python(spark, source, capsys
     [python_step] = (line for line in capsys.readouterr().out.splitlines() if "Python" in line)
     assert "obs_id" in python_step and "footnote" not in python_step
     assert_rows(records, [REVISION])
+
+
+def test_an_outdated_release_loses_after_a_restart_without_a_state_entry_per_cell(spark, landing, warehouse_dir):
+    deliver(landing, 0)
+    jobs.stream_upsert_facts(spark, str(landing), warehouse_dir)
+    deliver(landing, 1)
+    facts = jobs.stream_upsert_facts(spark, str(landing), warehouse_dir)
+    assert_rows(facts.where("obs_year = 2018"), [(7, 4, 2018, 20.0, 12)])
+    assert not Path(warehouse_dir, "streams/upsert_facts/checkpoint/state").exists()
