@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelhouse.functions.numbers import NOISE, finite
-from panelhouse.operators.joins import join_few, total_bytes
+from panelhouse.operators.joins import gather, join_few, total_bytes
 from panelhouse.operators.numbering import number_rows
 from panelhouse.scratch import checkpoint, counted, measured
+from panelhouse.session import PARTIAL_KEY_JOIN_SETTINGS, default_settings
 
 CHANGE_TYPE = "change_type"
 INSERT, UPDATE, DELETE, KEEP = "insert", "update", "delete", "keep"
@@ -78,6 +79,7 @@ def upsert(
     update: Sequence[str],
     differs: Comparison = differs_at_all,
     last_id: int | None = None,
+    gather_by: Sequence[str] = (),
 ) -> Merge:
     """Like `insert_missing`, and every stored row takes its key's `update` columns if any differs.
 
@@ -85,6 +87,9 @@ def upsert(
     side enters it with one row per key. It leaves the incoming rows that may change something; these
     are then numbered or, if they are few enough, broadcast over the stored rows. If `stored` is only
     a part of its table, `last_id` must give the table's highest id.
+
+    `gather_by` may name a part of the key that has many values. Both tables are then shuffled by that part, so rows
+    that share it stay side by side and compress well.
     """
 
     def any_differs(stored_values: Column, offer: Column) -> Column:
@@ -92,17 +97,19 @@ def upsert(
 
     values = F.struct(*update)
     is_new = F.col("_copies").isNull()
-    per_key = stored.groupBy(*key).agg(
+    compared = gather(stored.select(*key, *update), *gather_by) if gather_by else stored
+    per_key = compared.groupBy(*key).agg(
         F.count("*").alias("_copies"), F.struct(*(F.first(name).alias(name) for name in update)).alias("_first")
     )
-    delta, size = measured(
-        checkpoint,
-        incoming.join(per_key.hint("merge"), list(key), "left")
-        .where(is_new | (F.col("_copies") > 1) | any_differs(F.col("_first"), values))
-        .drop("_first"),
-        n_new=F.count_if(is_new),
-        offer_bytes=total_bytes(incoming.select(*key, *update), where=~is_new),
-    )
+    with default_settings(incoming.sparkSession, PARTIAL_KEY_JOIN_SETTINGS if gather_by else {}):
+        delta, size = measured(
+            checkpoint,
+            incoming.join(per_key.hint("merge"), list(key), "left")
+            .where(is_new | (F.col("_copies") > 1) | any_differs(F.col("_first"), values))
+            .drop("_first"),
+            n_new=F.count_if(is_new),
+            offer_bytes=total_bytes(incoming.select(*key, *update), where=~is_new),
+        )
 
     offer = F.col("_offer")
     offers = delta.where(~is_new).select(*key, values.alias("_offer"))

@@ -7,6 +7,7 @@ from panelhouse.errors import UnresolvedCodesError
 from panelhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, clean
 from panelhouse.operators.joins import lowest_ids
 from panelhouse.operators.merge import Comparison, Merge, differs_beyond_noise, upsert
+from panelhouse.operators.recency import FACT_SERIES
 from panelhouse.operators.reshape import SeriesPanel
 from panelhouse.plans.load.indicators import indicator_ids
 from panelhouse.plans.load.panel import RECORD_SCHEMA, RECORDS_FILE, write_panel_records, write_wide_panel
@@ -83,4 +84,5 @@ def upsert_facts(stored: DataFrame, resolved: DataFrame, differs: Comparison, la
         update=["obs_value"],
         differs=differs,
         last_id=last_id,
+        gather_by=FACT_SERIES,
     )

@@ -31,6 +31,9 @@ STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Lets a join use rows as they are partitioned, even if that is by only some of its keys.
+PARTIAL_KEY_JOIN_SETTINGS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by `settings`."""

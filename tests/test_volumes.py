@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from panelhouse import jobs
 from panelhouse.operators import joins
 from panelhouse.operators.cleaning import CleaningRules
-from panelhouse.operators.merge import upsert
+from panelhouse.operators.merge import differs_at_all, upsert
 from panelhouse.operators.snapshots import compare_snapshots
+from panelhouse.plans.load.facts import FACT_CELL, upsert_facts
 from panelhouse.plans.load.panel import extract_panel
 from panelhouse.sources.tables import Table
 from panelhouse.sources.warehouse import Warehouse
@@ -24,17 +25,17 @@ LENIENT = CleaningRules(thin_limit=0)
 
 @pytest.fixture
 def shuffled_rows(spark, configure):
-    """Runs an action and counts the rows that it shuffles. Spark broadcasts only where it is told to."""
+    """Runs an action and counts the rows, or another figure, that it shuffles. Spark broadcasts only where it is told to."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     context = spark.sparkContext._jsc.sc()
 
-    def count(action):
+    def count(action, figure="shuffleWriteRecords"):
         first = context.dagScheduler().nextStageId()
         action()
         context.listenerBus().waitUntilEmpty()
         stages = range(first, context.dagScheduler().nextStageId())
         known = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
-        return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+        return sum(getattr(context.statusStore().lastStageAttempt(stage), figure)() for stage in known)
 
     return count
 
@@ -128,3 +129,18 @@ def test_updates_too_many_to_broadcast_leave_the_other_stored_rows_unshuffled(sp
     assert 0 < shuffled_rows(merge.rows.collect) < 4000
     changes = "if(id % 50 = 0, 'new', 'old') AS name", "if(id % 50 = 0, 'update', 'keep') AS change_type"
     assert_same_table(merge.rows, stored.selectExpr("id", "key", *changes))
+
+
+def facts_and_their_cells(spark):
+    ids = "id AS fact_id", "xxhash64(id DIV 30) AS country_id", "id DIV 30000 AS indicator_id"
+    facts = spark.range(0, 60_000, 1, 2).selectExpr(*ids, "1990 + id % 30 AS obs_year", "1D AS obs_value")
+    codes = {"country_code": F.hex("country_id"), "indicator_code": F.lit("A")}
+    return facts, facts.drop("fact_id").withColumns(codes)
+
+
+def test_facts_are_compared_series_by_series_in_fewer_bytes_than_cell_by_cell(spark, configure, shuffled_rows):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    stored, cells = facts_and_their_cells(spark)
+    options = {"key": FACT_CELL, "id_column": "fact_id", "order": FACT_CELL, "update": ["obs_value"]}
+    by_cell = shuffled_rows(lambda: upsert(stored, cells, **options), "shuffleWriteBytes")
+    assert shuffled_rows(lambda: upsert_facts(stored, cells, differs_at_all), "shuffleWriteBytes") < 0.6 * by_cell
