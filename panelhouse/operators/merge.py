@@ -95,6 +95,11 @@ def upsert(
     def any_differs(stored_values: Column, offer: Column) -> Column:
         return reduce(or_, (differs(stored_values[name], offer[name]) for name in update))
 
+    if stored.isEmpty():
+        new, n_new = counted(incoming)
+        inserted = _with_new_ids(stored, new, n_new, id_column, order, last_id or 0)
+        return Merge(stored.withColumn(CHANGE_TYPE, F.lit(KEEP)), inserted, n_new)
+
     values = F.struct(*update)
     is_new = F.col("_copies").isNull()
     compared = gather(stored.select(*key, *update), *gather_by) if gather_by else stored

@@ -144,3 +144,10 @@ def test_facts_are_compared_series_by_series_in_fewer_bytes_than_cell_by_cell(sp
     options = {"key": FACT_CELL, "id_column": "fact_id", "order": FACT_CELL, "update": ["obs_value"]}
     by_cell = shuffled_rows(lambda: upsert(stored, cells, **options), "shuffleWriteBytes")
     assert shuffled_rows(lambda: upsert_facts(stored, cells, differs_at_all), "shuffleWriteBytes") < 0.6 * by_cell
+
+
+def test_the_first_facts_of_a_table_are_shuffled_only_to_be_numbered(spark, shuffled_rows):
+    stored, cells = facts_and_their_cells(spark)
+    empty, merges = stored.where("fact_id < 0"), []
+    assert shuffled_rows(lambda: merges.append(upsert_facts(empty, cells, differs_at_all))) < 61_000
+    assert_same_table(merges[0].rows.select("fact_id"), spark.range(1, 60_001).toDF("fact_id"))
