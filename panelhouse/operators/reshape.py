@@ -123,15 +123,19 @@ def dense_panel(cells: DataFrame, countries: DataFrame, indicators: Sequence[str
     filled, seen = measured(checkpoint, filled, years=F.collect_set("obs_year"))
 
     years = sorted(seen["years"])[-n_years:]
-    blanks = countries.withColumn("obs_year", F.explode(F.lit(years).cast("array<bigint>")))
-    grid = filled.where(F.col("obs_year").isin(*years)).unionByName(blanks, allowMissingColumns=True)
-    no_cells = F.array_repeat(F.lit(None).cast("double"), len(indicators))
-    rows = (
-        spread(grid, "country_code")
-        .groupBy(*keys)
-        .agg(F.coalesce(F.first("cells", ignorenulls=True), no_cells).alias("cells"))
-        .select("country_code", year_label(F.col("obs_year")).alias("period_label"), "cells")
+    filled = filled.where(F.col("obs_year").isin(*years))
+    covered = filled.groupBy("country_code").agg(F.collect_list("obs_year").alias("years"))
+    all_years = F.lit(years).cast("array<bigint>")
+    blank_years = F.coalesce(F.array_except(all_years, "years"), all_years)
+    blanks = (
+        spread(countries, "country_code")
+        .join(covered.hint("merge"), "country_code", "left")
+        .select("country_code", F.explode(blank_years).alias("obs_year"))
+        .distinct()
+        .withColumn("cells", F.array_repeat(F.lit(None).cast("double"), len(indicators)))
     )
+    grid = filled.unionByName(blanks)
+    rows = grid.select("country_code", year_label(F.col("obs_year")).alias("period_label"), "cells")
     return WidePanel(rows, indicators)
 
 

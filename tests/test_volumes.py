@@ -151,3 +151,9 @@ def test_the_first_facts_of_a_table_are_shuffled_only_to_be_numbered(spark, shuf
     empty, merges = stored.where("fact_id < 0"), []
     assert shuffled_rows(lambda: merges.append(upsert_facts(empty, cells, differs_at_all))) < 61_000
     assert_same_table(merges[0].rows.select("fact_id"), spark.range(1, 60_001).toDF("fact_id"))
+
+
+def test_completing_the_grid_does_not_shuffle_the_rows_that_have_values(spark, feed, shuffled_rows):
+    panel = extract_panel(Warehouse(spark, feed))
+    assert shuffled_rows(panel.rows.collect) < 500
+    assert panel.rows.count() == 2000
