@@ -193,3 +193,13 @@ def test_an_outdated_release_loses_after_a_restart_without_a_state_entry_per_cel
     facts = jobs.stream_upsert_facts(spark, str(landing), warehouse_dir)
     assert_rows(facts.where("obs_year = 2018"), [(7, 4, 2018, 20.0, 12)])
     assert not Path(warehouse_dir, "streams/upsert_facts/checkpoint/state").exists()
+
+
+def test_redeliveries_are_dropped_without_a_state_entry_per_record(spark, source, warehouse_dir):
+    singles = [(obs_id, *REVISION[1:]) for obs_id in range(10, 40)]
+    copies = [REVISION, UNKNOWN, (None, *UNKNOWN[1:])] * 2
+    quarantine = jobs.stream_validate_feed(spark, source(observations=[*copies, *singles, *copies]), warehouse_dir)
+    assert_rows(quarantine.select("obs_id"), [(4,), (None,)])
+    accepted = spark.read.parquet(f"{warehouse_dir}/streams/validate_feed/accepted/*")
+    assert_rows(accepted.drop("batch_no"), [REVISION, *singles])
+    assert not Path(warehouse_dir, "streams/validate_feed/checkpoint/state").exists()
