@@ -9,7 +9,7 @@ from panelhouse.concurrency import side_by_side
 from panelhouse.errors import MissingInputError
 from panelhouse.functions.continents import is_continent, spanish_name
 from panelhouse.functions.numbers import finite, is_finite
-from panelhouse.operators.joins import attach
+from panelhouse.operators.joins import attach, gather
 from panelhouse.operators.points import Points
 from panelhouse.operators.scaling import Scaler
 from panelhouse.plans.steps import Outcome, step
@@ -142,7 +142,8 @@ def _coded_values(warehouse: Warehouse) -> DataFrame:
 def _mean_per_country_year(values: DataFrame, codes: Mapping[str, str]) -> DataFrame:
     code, value = F.col("indicator_code"), F.col("obs_value")
     means = (F.avg(F.when(code == wanted, value)).alias(name) for name, wanted in codes.items())
-    return values.groupBy("country_id", "obs_year").agg(*means)
+    cells = gather(values.select("country_id", "obs_year", code, value), "country_id")
+    return cells.groupBy("country_id", "obs_year").agg(*means)
 
 
 def _with_shares(values: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from panelhouse.operators.merge import differs_at_all, upsert
 from panelhouse.operators.snapshots import compare_snapshots
 from panelhouse.plans.load.facts import FACT_CELL, upsert_facts
 from panelhouse.plans.load.panel import extract_panel
+from panelhouse.plans.segments.features import yearly_features
 from panelhouse.sources.tables import Table
 from panelhouse.sources.warehouse import Warehouse
 from tests.comparison import assert_rows, assert_same_table
@@ -157,3 +158,14 @@ def test_completing_the_grid_does_not_shuffle_the_rows_that_have_values(spark, f
     panel = extract_panel(Warehouse(spark, feed))
     assert shuffled_rows(panel.rows.collect) < 500
     assert panel.rows.count() == 2000
+
+
+def test_yearly_features_are_built_in_tasks_of_bounded_size(spark, source, configure):
+    configure({"spark.panelhouse.rowsPerTask": "200"})
+    folder = source(
+        dim_country=[(number, 4, 1, f"C{number}", "Land", "", "", 0.0, 0.0) for number in range(1200)],
+        indicator_facts=[(number, number // 4, 4, 2018 + number % 4, 2.0) for number in range(4800)],
+    )
+    features = yearly_features(Warehouse(spark, folder))
+    assert largest_partition(features) <= 2 * 200
+    assert_rows(features.groupBy("gdp_pc").count(), [(2.0, 4800)])
