@@ -46,7 +46,9 @@ def snapshot_panel(
     """
     history = _store(Warehouse(spark, source_dir, warehouse_dir), [SnapshotRun(run_date, backdated)])
     last_two = [day for day in history.dates() if day <= run_date][-2:]
-    changes = compare_snapshots(history.read(), CELL, "obs_value", last_two).dropna(subset=["change"])
+    # A gap compares like an absent cell, so the gaps need not be shuffled.
+    values = history.read().where(F.col("obs_value").isNotNull())
+    changes = compare_snapshots(values, CELL, "obs_value", last_two).dropna(subset=["change"])
     return changes.where(F.col(SNAPSHOT_DATE) == run_date).drop(SNAPSHOT_DATE, "is_present")
 
 

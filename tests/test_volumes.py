@@ -169,3 +169,9 @@ def test_yearly_features_are_built_in_tasks_of_bounded_size(spark, source, confi
     features = yearly_features(Warehouse(spark, folder))
     assert largest_partition(features) <= 2 * 200
     assert_rows(features.groupBy("gdp_pc").count(), [(2.0, 4800)])
+
+
+def test_the_changes_of_a_snapshot_are_found_without_shuffling_its_gaps(spark, feed, warehouse_dir, shuffled_rows):
+    changes = jobs.snapshot_panel(spark, feed, warehouse_dir)
+    assert shuffled_rows(changes.collect) == changes.count() == 8000
+    assert spark.read.parquet(f"{warehouse_dir}/history/panel").count() == 16_000
