@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from panelhouse.llm.arrays import enumerate_items, run_offsets
+from panelhouse.llm.arrays import starts_run
 
 REACH = 2
 EMBEDDING_SIZE = 12
@@ -27,7 +27,7 @@ EXTRA_SIZE = EMBEDDING_SIZE + HIDDEN_SIZE
 EDGE = -1
 
 BATCH_SIZE = 2048
-# So many tokens of one cell go down its tree together, so its forks are fetched and moved less often.
+# So many tokens of one cell go down its tree together, so its forks are fetched and moved less often. A power of two.
 BUNDLE_SIZE = 4
 _DENSE_SHAPES = (
     (HIDDEN_SIZE, EMBEDDING_SIZE * 2 * REACH),
@@ -38,7 +38,8 @@ _DENSE_SHAPES = (
 _N_DENSE = sum(map(prod, _DENSE_SHAPES))
 # The size of a network without extra cells.
 N_WEIGHTS = _N_DENSE + (N_CELLS + 1) * EMBEDDING_SIZE
-_NEIGHBOURS = np.array([offset for offset in range(-REACH, REACH + 1) if offset])
+_NEIGHBOURS = [offset for offset in range(-REACH, REACH + 1) if offset]
+_GROUP_STARTS = np.arange(0, N_CELLS + 1, GROUP_SIZE, dtype=np.int16)
 _SQUARE_DECAY = 0.99
 # About the root mean square of one example's gradient, for an embedding and for a fork.
 _EMBEDDING_SLOPE, _FORK_SLOPE = 0.05, 0.3
@@ -82,11 +83,12 @@ def initial_weights(cell_counts: np.ndarray, seed: int) -> np.ndarray:
 def log_probabilities(weights: np.ndarray, cells: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The log-probability of every token of the texts at `offsets`, given its neighbours."""
     layers, (padded, positions) = layers_of(weights), _with_edges(cells, offsets)
-    by_cell = _sorted_by(cells, np.arange(len(cells)))
-    scores, order = np.empty(len(cells)), by_cell[_by_root(np.sort(cells))]
+    # The cells of one root differ by multiples of `N_ROOTS`, so this sorts by root and then by cell.
+    order = _sorted_by(_roots(cells) * np.int32(2**31 // N_CELLS) + cells // N_ROOTS, np.arange(len(cells)))
+    scores, positions = np.empty(len(cells)), positions.take(order)
     for start in range(0, len(cells), BATCH_SIZE):
-        batch = order[start : start + BATCH_SIZE]
-        scores[batch] = _Pass(layers, padded, positions[batch]).log_probabilities()
+        batch = slice(start, start + BATCH_SIZE)
+        scores[order[batch]] = _Pass(layers, padded, positions[batch]).log_probabilities()
     return scores
 
 
@@ -113,12 +115,12 @@ def train(weights: np.ndarray, cells: np.ndarray, offsets: np.ndarray, rate: flo
         (-rate / slope / np.sqrt(np.maximum(n_uses, 1))).astype(weights.dtype)
         for slope, n_uses in [(_EMBEDDING_SLOPE, uses * len(_NEIGHBOURS)), (_FORK_SLOPE, fork_uses)]
     ]
-    positions = positions[_shuffled_in_bundles(cells, np.random.default_rng(seed))]
+    positions = positions.take(_shuffled_in_bundles(cells, np.random.default_rng(seed)))
     for n_steps, start in enumerate(range(0, len(cells), BATCH_SIZE), 1):
         batch = positions[start : start + BATCH_SIZE]
-        slope = _Pass(layers, padded, batch[_by_root(padded[batch])]).backpropagate(layers, *steps) / len(batch)
-        squares += (slope * slope + 1e-10 - squares) * max(1 - _SQUARE_DECAY, 1 / n_steps)
-        weights[:_N_DENSE] -= rate * slope / np.sqrt(squares)
+        slope = _Pass(layers, padded, batch.take(_by_root(padded.take(batch)))).backpropagate(layers, *steps)
+        slope /= len(batch)
+        _rms_prop(weights[:_N_DENSE], squares, slope, rate, max(1 - _SQUARE_DECAY, 1 / n_steps))
     return weights
 
 
@@ -126,38 +128,36 @@ class _Pass:
     """The network applied to the tokens at `positions`, which must be sorted by root.
 
     Activations have a column per token. Embeddings and forks are looked up as rows, for all levels at once.
+    A pass serves for one call of one of its methods, which overwrite its arrays to stay in the processor's cache.
     """
 
     def __init__(self, layers: Layers, padded: np.ndarray, positions: np.ndarray) -> None:
-        self.layers, self.neighbours = layers, padded.take(positions[:, None] + _NEIGHBOURS).ravel() - EDGE
+        self.layers, self.neighbours = layers, _neighbours(padded, positions)
         self.inputs = layers.embeddings.take(self.neighbours, axis=0).reshape(len(positions), -1)
         self.hidden = layers.hidden @ self.inputs.T
         self.hidden += layers.hidden_bias
         np.tanh(self.hidden, out=self.hidden)[-1] = 1
 
-        self.cells = padded[positions]
-        groups, places = np.divmod(_roots(self.cells), GROUP_SIZE)
-        cuts = run_offsets(groups).tolist()
-        self.runs = list(zip(groups[cuts[:-1]].tolist(), map(slice, cuts, cuts[1:])))
-        self.group_errors, self.cell_errors = layers.groups @ self.hidden, np.empty_like(self.hidden)
-        for group, run in self.runs:
-            np.matmul(layers.cells[group], self.hidden[:, run], out=self.cell_errors[:, run])
-        self.root_scores = _to_errors(self.group_errors, groups) + _to_errors(self.cell_errors, places)
+        cells = padded.take(positions)
+        self.roots = _roots(cells)
+        cuts = self.roots.searchsorted(_GROUP_STARTS).tolist()
+        self.runs = [(group, run) for group, run in enumerate(map(slice, cuts, cuts[1:])) if run.start < run.stop]
 
-        self.in_trees = slice(np.count_nonzero(self.cells < FIRST_ROOT), None)
-        places = _places_in_runs(self.cells[self.in_trees]) % BUNDLE_SIZE
-        self.slots = (np.cumsum(places == 0) - 1) * BUNDLE_SIZE + places
-        self.forks, turns = _ways(self.cells[self.in_trees][places == 0], len(layers.forks))
+        self.in_trees = slice(cuts[FIRST_ROOT // GROUP_SIZE], None)
+        starts, self.slots = _bundled(cells[self.in_trees])
+        self.forks, turns = _ways(cells[self.in_trees][starts], len(layers.forks))
         self.fork_weights, self.turns = layers.forks.take(self.forks, axis=0), turns[:, None].repeat(BUNDLE_SIZE, 1)
         # A bundle that is not full is padded with zeros, which change no weight.
         self.bundles = np.zeros((len(self.forks), BUNDLE_SIZE, HIDDEN_SIZE), self.hidden.dtype)
-        self.bundles.reshape(-1, HIDDEN_SIZE)[self.slots] = self.hidden.T[self.in_trees].copy()
+        _as_items(self.bundles).put(self.slots, _as_items(self.hidden.T[self.in_trees].copy()))
         self.odds = self.bundles @ self.fork_weights.mT * self.turns
 
     def log_probabilities(self) -> np.ndarray:
         """That of each token's root, plus that of each turn on its way from there."""
         log_chances = np.minimum(self.odds, 0) - np.log(1 + np.exp(-np.abs(self.odds)))
-        scores = self.root_scores.copy()
+        choices = self.layers.groups @ self.hidden
+        scores = _log_softmax_at(choices, self.roots // GROUP_SIZE)
+        scores += _log_softmax_at(self._cell_scores(out=choices), self.roots % GROUP_SIZE)
         scores[self.in_trees] += np.einsum("ijk,ijk->ij", log_chances, self.turns * self.turns).take(self.slots)
         return scores
 
@@ -165,39 +165,80 @@ class _Pass:
         """Add the gradients of the embeddings and forks in use to `into`, scaled by row, and return the dense ones."""
         fork_errors = (np.tanh(self.odds / 2) - 1) / 2 * self.turns
         tree_errors = (fork_errors @ self.fork_weights).reshape(-1, HIDDEN_SIZE).take(self.slots, axis=0)
-        fork_errors *= fork_scales.take(self.forks)[:, None]
-        _add_rows(into.forks, self.forks.ravel(), fork_errors.mT @ self.bundles)
+        fork_errors *= fork_scales.take(self.forks)[:, None].repeat(BUNDLE_SIZE, 1)
+        _add_rows(into.forks, self.forks.ravel(), np.matmul(fork_errors.mT, self.bundles, out=self.fork_weights))
 
-        layers, cell_slopes, errors = self.layers, np.zeros_like(self.layers.cells), np.empty_like(self.hidden)
+        layers, hidden, cell_slopes = self.layers, self.hidden, np.zeros_like(self.layers.cells)
+        errors = np.empty_like(hidden)
+        cell_errors = _to_errors(self._cell_scores(out=np.empty_like(hidden)), self.roots % GROUP_SIZE)
         for group, run in self.runs:
-            cell_errors = self.cell_errors[:, run]
-            np.matmul(cell_errors, self.hidden[:, run].T, out=cell_slopes[group])
-            np.matmul(layers.cells[group].T, cell_errors, out=errors[:, run])
-        errors += layers.groups.T @ self.group_errors
+            run_errors = cell_errors[:, run]
+            np.matmul(run_errors, hidden[:, run].T, out=cell_slopes[group])
+            np.matmul(layers.cells[group].T, run_errors, out=errors[:, run])
+        group_errors = _to_errors(np.matmul(layers.groups, hidden, out=cell_errors), self.roots // GROUP_SIZE)
+        group_slopes = group_errors @ hidden.T
+        errors += layers.groups.T @ group_errors
         errors[:, self.in_trees] += tree_errors.T
-        errors *= 1 - self.hidden * self.hidden
+        errors *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
 
-        input_changes = (errors.T @ layers.hidden).ravel()
+        dense = errors @ self.inputs, errors.sum(axis=1), group_slopes, cell_slopes
+        input_changes = np.matmul(errors.T, layers.hidden, out=self.inputs).ravel()
         input_changes *= embedding_scales.take(self.neighbours).repeat(EMBEDDING_SIZE)
         _add_rows(into.embeddings, self.neighbours, input_changes)
-        dense = errors @ self.inputs, errors.sum(axis=1), self.group_errors @ self.hidden.T, cell_slopes
         return np.concatenate(dense, axis=None)
 
+    def _cell_scores(self, out: np.ndarray) -> np.ndarray:
+        """Each token's scores for the cells of its own group."""
+        for group, run in self.runs:
+            np.matmul(self.layers.cells[group], self.hidden[:, run], out=out[:, run])
+        return out
+
+
+def _rms_prop(weights: np.ndarray, squares: np.ndarray, slope: np.ndarray, rate: float, share: float) -> None:
+    """Give the slope its `share` in the mean `squares` and take a step. All three arrays are overwritten."""
+    change = slope * slope
+    change += 1e-10
+    change -= squares
+    change *= share
+    squares += change
+    slope *= rate
+    slope /= np.sqrt(squares, out=change)
+    weights -= slope
+
+
+def _neighbours(padded: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The rows of the embeddings around each position, end to end."""
+    rows = np.empty((len(positions), len(_NEIGHBOURS)), np.intp)
+    for column, offset in zip(rows.T, _NEIGHBOURS):
+        column[:] = padded.take(positions + offset) - EDGE
+    return rows.ravel()
+
 
 def _shuffled_in_bundles(cells: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """A random order in which the tokens of each cell in the trees come in bundles."""
-    by_cell, ascending = _sorted_by(cells, np.arange(len(cells))), np.sort(cells)
-    bundles = np.cumsum((_places_in_runs(ascending) % BUNDLE_SIZE == 0) | (ascending < FIRST_ROOT)) - 1
-    return _sorted_by(random.integers(2**31, size=len(cells), dtype=np.int32)[bundles], by_cell)
+    by_cell, in_trees = _sorted_by(cells, np.arange(len(cells))), np.sort(cells.compress(cells >= FIRST_ROOT))
+    draws = random.integers(2**31, size=len(cells), dtype=np.int32)
+    shared_draws = draws[len(cells) - len(in_trees) :]
+    shared_draws[:] = shared_draws.take(_bundled(in_trees)[1] // BUNDLE_SIZE)
+    return _sorted_by(draws, by_cell)
 
 
 def _sorted_by(keys: np.ndarray, items: np.ndarray) -> np.ndarray:
     """Sort 32-bit items by their keys. Packed into one number, they sort far faster than by `argsort`."""
-    return np.sort(keys.astype(np.int64) << 32 | items) & 2**32 - 1
+    packed = keys.astype(np.int64)
+    packed <<= 32
+    packed |= items
+    packed.sort()
+    packed &= 2**32 - 1
+    return packed
 
 
-def _places_in_runs(values: np.ndarray) -> np.ndarray:
-    return enumerate_items(np.diff(run_offsets(values)))[1]
+def _bundled(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut runs of equal cells into bundles: where each starts, and each token's slot if all had `BUNDLE_SIZE`."""
+    numbers = np.arange(len(cells))
+    places = (numbers - np.maximum.accumulate(numbers * starts_run(cells))) & BUNDLE_SIZE - 1
+    is_first = places == 0
+    return is_first.nonzero()[0], (is_first.cumsum() - 1) * BUNDLE_SIZE + places
 
 
 def _roots(cells: np.ndarray) -> np.ndarray:
@@ -222,23 +263,36 @@ def _ways(cells: np.ndarray, n_extras: int) -> tuple[np.ndarray, np.ndarray]:
     return (forks * exists).T.copy(), turns.T.copy()
 
 
+def _as_items(rows: np.ndarray) -> np.ndarray:
+    """A view with each row as one item, which NumPy copies in one go."""
+    return rows.view(f"V{rows.shape[-1] * rows.itemsize}")
+
+
 def _add_rows(totals: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """Add to rows that may repeat. NumPy is fastest at this on flat arrays, two numbers at a time as a complex one."""
-    pair = np.result_type(totals, 1j)
-    width = totals.shape[1] // 2
-    places = (rows.astype(np.intp) * width)[:, None] + np.arange(width)
-    np.add.at(totals.ravel().view(pair), places.ravel(), values.astype(totals.dtype, copy=False).ravel().view(pair))
+    """Add to rows that may repeat. NumPy is fastest at this on single columns, two at a time as a complex one."""
+    pair, values = np.result_type(totals, 1j), values.astype(totals.dtype, copy=False).reshape(-1, totals.shape[1])
+    for column, added in zip(totals.view(pair).T, values.view(pair).T):
+        np.add.at(column, rows, added)
+
+
+def _log_softmax_at(scores: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The log-probability of each column's target. The scores are overwritten."""
+    scores -= scores.max(axis=0)
+    target_scores = scores.take(_flat_places(targets))
+    return target_scores - np.log(np.exp(scores, out=scores).sum(axis=0))
 
 
 def _to_errors(scores: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Turn scores, in place, into their softmax less 1 at the targets. Returns the targets' log-probabilities."""
-    at_targets = targets.astype(np.intp) * len(targets) + np.arange(len(targets))
+    """Turn scores, in place, into their softmax less 1 at the targets."""
     scores -= scores.max(axis=0)
-    target_scores = scores.take(at_targets)
-    totals = np.exp(scores, out=scores).sum(axis=0)
-    scores *= 1 / totals
-    scores.ravel()[at_targets] -= 1
-    return target_scores - np.log(totals)
+    np.exp(scores, out=scores)
+    scores *= 1 / scores.sum(axis=0)
+    np.subtract.at(scores.ravel(), _flat_places(targets), scores.dtype.type(1))
+    return scores
+
+
+def _flat_places(targets: np.ndarray) -> np.ndarray:
+    return targets.astype(np.intp) * len(targets) + np.arange(len(targets))
 
 
 def _with_edges(cells: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

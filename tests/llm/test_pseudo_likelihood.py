@@ -1,6 +1,7 @@
 """The masked language model, on a made-up language in which each word fixes the next."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 
 from panelhouse.llm import pseudo_likelihood, window_network
 from panelhouse.llm.pseudo_likelihood import SHARED_CELL, score_documents, tokens_of, train_masked_model
-from panelhouse.llm.window_network import EXTRA_SIZE, N_CELLS, N_WEIGHTS, log_probabilities
+from panelhouse.llm.window_network import BATCH_SIZE, EXTRA_SIZE, N_CELLS, N_WEIGHTS, log_probabilities
 from tests.llm import brute_force
 from tests.llm.samples import DOCS
 
@@ -105,6 +106,31 @@ def test_scores_equal_a_plain_pass_token_by_token():
     np.testing.assert_allclose(log_probabilities(weights, cells, np.array([0, 1, 1, 4, 300])), expected)
 
 
+@pytest.mark.parametrize("apply, bytes_per_token", [(log_probabilities, 750), (window_network.gradient, 1600)])
+def test_a_batch_takes_little_working_memory(apply, bytes_per_token):
+    cells, offsets = np.arange(BATCH_SIZE, dtype=np.int32) // 4 * 2, np.array([0, BATCH_SIZE])
+    weights = window_network.initial_weights(np.ones(N_CELLS + 512), 0)
+    apply(weights, cells, offsets)
+    tracemalloc.start()
+    try:
+        apply(weights, cells, offsets)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak / BATCH_SIZE < bytes_per_token
+
+
+def test_repeated_cells_in_several_batches_score_like_a_plain_pass_and_leave_the_inputs_alone():
+    cells = (np.random.default_rng(4).zipf(1.2, BATCH_SIZE + 300) % 3000 * 701 % 3000).astype(np.int32)
+    inputs = window_network.initial_weights(np.bincount(cells) + 1, 0), cells, np.array([0, len(cells)])
+    for array in inputs:
+        array.setflags(write=False)
+    learned = window_network.train(*inputs, 0.01, 0).astype(float)
+    learned.setflags(write=False)
+    expected = list(brute_force.masked_scores(learned, cells))
+    np.testing.assert_allclose(log_probabilities(learned, *inputs[1:]), expected)
+
+
 def test_every_word_has_its_exact_count(varied):
     texts, model = varied
     counts = Counter(" ".join(texts).split())
